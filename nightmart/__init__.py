@@ -1 +1,8 @@
 """A layered warehouse on PySpark: nightly files to RAW, CORE, a star mart and a dashboard."""
+
+from nightmart.plans.dashboard import read_dashboard
+from nightmart.plans.nightly import run_night
+from nightmart.session import build_session
+from nightmart.warehouse import Warehouse
+
+__all__ = ["Warehouse", "build_session", "read_dashboard", "run_night"]

@@ -63,8 +63,8 @@ def core_lineitem(spark: SparkSession, data_dir: str) -> DataFrame:
 def promote_insert_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the inserts of the order change stream to CORE: an update adds a row, a delete does nothing."""
     folder = scratch_folder(spark, "inserted_orders")
-    core = Table(folder / "core", StructType([ORDER_CHANGES_SCHEMA["change_id"], *ORDERS.core_schema])).create()
-    quarantine = Table(folder / "unfit_rows", with_faults(ORDER_CHANGES_SCHEMA)).create()
+    core = Table(folder / "core", StructType([ORDER_CHANGES_SCHEMA["change_id"], *ORDERS.core_schema]))
+    quarantine = Table(folder / "unfit_rows", with_faults(ORDER_CHANGES_SCHEMA))
     promote(inserts_only(Extract(spark, data_dir).order_change_stream()), ORDERS, core, quarantine)
     return core.read()
 

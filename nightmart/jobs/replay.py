@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,10 +38,13 @@ def ingest_nights(tables: FeedTables, landings: Mapping[date, Location], set_asi
 
 def raw_nights(extract: Extract, *targets: FeedTables) -> Iterator[date]:
     """Append the extract's RAW rows to ``targets`` a night at a time, yielding after each night."""
-    sources = [extract.raw(tables.feed) for tables in targets]
-    for night in load_dates(*sources):
-        for tables, rows in zip(targets, sources):
-            tables.raw.append(rows.where(F.col("load_date") == night), night.isoformat())
+    sources = extract.raws(*(tables.feed for tables in targets))
+
+    def deliver(night: date, tables: FeedTables) -> None:
+        tables.raw.append(sources[tables.feed].where(F.col("load_date") == night), night.isoformat())
+
+    for night in load_dates(*sources.values()):
+        side_by_side(extract.spark, partial(deliver, night), targets)
         yield night
 
 
@@ -83,4 +87,4 @@ def refreshed_nightly(extract: Extract, table: MartTable) -> DataFrame:
     """The stored rows of one mart table after the last night."""
     replay = MartReplay(extract, [table])
     replay.play_all()
-    return stored(replay.warehouse, table).create().read()
+    return stored(replay.warehouse, table).read()

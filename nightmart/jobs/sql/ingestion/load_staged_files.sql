@@ -6,6 +6,7 @@ WITH files AS (
         count(reason) AS bad_lines,
         sha256(string_agg(line, chr(10) ORDER BY line)) AS content
     FROM archived_lines LEFT JOIN staged_line_errors USING (file_name, load_date, line_no)
+    WHERE file_name IN (SELECT file_name FROM declared_columns)
     GROUP BY file_name, load_date
 ), outcomes AS (
     SELECT *, CASE

@@ -82,7 +82,7 @@ def stream_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.in_scratch(spark, "changes")
     tables = warehouse.feed(SUPPLIER)
     schema = SUPPLIER.raw_schema.add("change_action", "string").add("batch_number", "long")
-    seen = Table(warehouse.root / "seen", schema).create()
+    seen = Table(warehouse.root / "seen", schema)
 
     def keep(rows: DataFrame, batch: str) -> None:
         labels = {"change_action": F.lit(INSERT), "batch_number": F.lit(batch).cast("long")}

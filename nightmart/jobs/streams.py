@@ -6,27 +6,24 @@ from nightmart.feeds import CUSTOMER, LINEITEM, NATION, ORDERS, core_schema_of
 from nightmart.jobs.replay import raw_nights
 from nightmart.operators.cleaning import clean
 from nightmart.operators.faults import with_faults
-from nightmart.operators.ranking import frequent_values
 from nightmart.plans.mart import stored
 from nightmart.plans.star import FACT
 from nightmart.sources.extract import ORDER_CHANGES_SCHEMA, Extract
 from nightmart.sources.scratch import scratch_folder
 from nightmart.sources.tables import Table
 from nightmart.streaming.changes import apply_changes
-from nightmart.streaming.pairing import HotOrders, pair_lines_with_orders, stored_pairs
+from nightmart.streaming.pairing import PAIRS_SCHEMA, pair_lines_with_orders
 from nightmart.streaming.resent import append_unseen_rows
 from nightmart.streaming.sales import BUYER_COUNTS_SCHEMA, count_buyers, extend_fact
 from nightmart.warehouse import Warehouse
 
-_HOT_SHARE = 0.01
-
 
 def apply_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored orders after merging in the stream of inserts, updates and deletes."""
     extract, folder = Extract(spark, data_dir), scratch_folder(spark, "changed_orders")
     orders = Table(folder / "orders", core_schema_of(ORDERS.columns))
     orders.replace(extract.core(ORDERS))
-    quarantine = Table(folder / "unfit_rows", with_faults(ORDER_CHANGES_SCHEMA)).create()
+    quarantine = Table(folder / "unfit_rows", with_faults(ORDER_CHANGES_SCHEMA))
     apply_changes(extract.order_change_stream(), ORDERS, orders, quarantine)
     return orders.read()
 
@@ -34,7 +31,7 @@ def apply_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact, extended from arriving order lines without reading old lines again."""
     extract = Extract(spark, data_dir)
-    fact = stored(Warehouse.in_scratch(spark, "stream"), FACT).create()
+    fact = stored(Warehouse.in_scratch(spark, "stream"), FACT)
     extend_fact(_clean_lines(extract), extract.cores(ORDERS, CUSTOMER, NATION), fact)
     return fact.read()
 
@@ -42,7 +39,7 @@ def stream_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_customers_per_nation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct buyers of each nation key, kept current as order lines arrive."""
     extract = Extract(spark, data_dir)
-    counts = Warehouse.in_scratch(spark, "stream").mart_table("buyer_counts", BUYER_COUNTS_SCHEMA).create()
+    counts = Warehouse.in_scratch(spark, "stream").mart_table("buyer_counts", BUYER_COUNTS_SCHEMA)
     count_buyers(_clean_lines(extract), extract.cores(ORDERS, CUSTOMER, NATION), counts)
     return counts.read()
 
@@ -57,20 +54,12 @@ def stream_lines_meet_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines paired with headers loaded up to two days apart; the join is restarted for every night."""
     extract, warehouse = Extract(spark, data_dir), Warehouse.in_scratch(spark, "stream")
     lines, orders = warehouse.feed(LINEITEM), warehouse.feed(ORDERS)
-    folder = warehouse.root / "lines_with_orders"
-    hot = HotOrders(
-        by_lines=_hot_keys(extract.raw(LINEITEM), "l_orderkey"),
-        by_headers=_hot_keys(extract.raw(ORDERS), "o_orderkey"),
-    )
+    pairs = warehouse.mart_table("lines_with_orders", PAIRS_SCHEMA)
+    streams = clean(lines.raw.stream(), LINEITEM), clean(orders.raw.stream(), ORDERS)
     for _ in raw_nights(extract, lines, orders):
-        pair_lines_with_orders(clean(lines.raw.stream(), LINEITEM), clean(orders.raw.stream(), ORDERS), folder, hot)
-    return stored_pairs(folder)
+        pair_lines_with_orders(*streams, pairs)
+    return pairs.read()
 
 
 def _clean_lines(extract: Extract) -> DataFrame:
     return clean(extract.raw_stream(LINEITEM), LINEITEM)
-
-
-def _hot_keys(rows: DataFrame, column: str) -> list[int]:
-    """The at most 100 keys that each hold 1% of the rows."""
-    return [row.key_value for row in frequent_values(rows, [column], _HOT_SHARE).collect()]

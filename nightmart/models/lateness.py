@@ -14,8 +14,8 @@ from nightmart.sources.scratch import materialize
 # Placeholder dates put some promises decades from the shipping day; beyond these they say no more.
 _OVERDUE_DAYS, _AMPLE_DAYS = -1, 120
 
-# The most used modes each get a weight; rare, misspelt, missing and unseen ones share the baseline.
-_WEIGHTED_MODES = 32
+# The at most 200 modes with this share of the lines get a weight each; all others share the baseline.
+_COMMON_MODE_SHARE = 0.005
 
 
 def score_lateness(lines: DataFrame, night: date | None) -> DataFrame:
@@ -43,10 +43,13 @@ def score_lateness(lines: DataFrame, night: date | None) -> DataFrame:
 
 def _learn(cases: DataFrame) -> Column:
     """Fit the model and return it as a plain expression on ``mode`` and ``days``."""
-    if cases.select("label").distinct().count() < 2:
+    outcomes = dict(cases.groupBy("label").sum("count").collect())
+    if len(outcomes) < 2:
         return F.lit(0.5)
     usage = cases.dropna().groupBy("mode").agg(F.sum("count").alias("lines"))
-    modes = [row.mode for row in usage.orderBy(F.desc("lines"), "mode").take(_WEIGHTED_MODES)]
+    common = usage.where(F.col("lines") >= _COMMON_MODE_SHARE * sum(outcomes.values()))
+    modes = sorted(row.mode for row in common.collect())
+
     days = F.col("days")
     inputs = [days / 7, F.log1p(days - _OVERDUE_DAYS), days == _OVERDUE_DAYS, *map(F.col("mode").eqNullSafe, modes)]
     features = [value.cast("double") for value in inputs]

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightmart.operators.sizing import is_small
+from nightmart.sources.scratch import materialize
 
 # Half a billion bits: of other keys 3% pass a filter on 50 million keys, and 18% on 150 million.
 MAX_WORDS = 2**23
@@ -24,7 +25,8 @@ class KeyFilter:
         self._size = words
         self._types = [field.dataType for field in keys.schema]
         word, bits = self._place(keys.columns)
-        self._words = keys.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+        table = keys.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+        self._words = materialize(table, "key_filter")
 
     def passing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose ``key`` may be among the keys, found without shuffling them."""

@@ -15,6 +15,8 @@ from nightmart.operators.joins import matched, unmatched
 from nightmart.operators.key_filter import KeyFilter, narrowed
 from nightmart.operators.sizing import is_small
 
+_COPIES_PER_RUN = 100_000
+
 
 def new_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str], null_safe: bool = False) -> DataFrame:
     """What an insert-only merge adds: every row whose key is not stored, copies included.
@@ -24,6 +26,20 @@ def new_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str], null_safe:
     return unmatched(rows, narrowed(stored.select(*key), rows, key), key, null_safe)
 
 
+def new_whole_rows(rows: DataFrame, stored: DataFrame, null_safe: bool = False) -> DataFrame:
+    """What an insert-only merge on all columns adds.
+
+    Equal rows are interchangeable here, so large tables need no join: copies are counted before one
+    shuffle of both sides, and the counts of the rows that are not stored are written out again.
+    """
+    if is_small(stored):
+        return unmatched(rows, stored, rows.columns, null_safe)
+    matchable = (stored if null_safe else stored.dropna()).withColumn("is_stored", F.lit(True))
+    both = rows.withColumn("is_stored", F.lit(False)).unionByName(matchable)
+    counts = both.groupBy(*rows.columns).agg(F.count("*").alias("copies"), F.bool_or("is_stored").alias("is_stored"))
+    return _written_out(counts.where(~F.col("is_stored"))).select(*rows.columns)
+
+
 def without_keys(stored: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows whose key does not occur in ``changed``."""
     if is_small(stored):
@@ -74,3 +90,17 @@ def differences(before: DataFrame, after: DataFrame) -> DataFrame:
         F.greatest(-F.col("gain"), F.lit(0)).alias("rows_deleted"),
         F.greatest("gain", F.lit(0)).alias("rows_inserted"),
     )
+
+
+def _written_out(counts: DataFrame) -> DataFrame:
+    """Repeat each row ``copies`` times. Long runs of one row are dealt out over all cores."""
+    copies = F.col("copies")
+    runs = (
+        counts.where(copies >= _COPIES_PER_RUN)
+        .withColumn("run", F.explode(F.sequence(F.lit(1), F.floor(copies / _COPIES_PER_RUN))))
+        .repartition(counts.sparkSession.sparkContext.defaultParallelism, *counts.columns, "run")
+        .withColumn("copies", F.lit(_COPIES_PER_RUN))
+        .drop("run")
+    )
+    pieces = counts.withColumn("copies", copies % _COPIES_PER_RUN).union(runs)
+    return pieces.withColumn("copy", F.explode(F.array_repeat(F.lit(True), copies.cast("int"))))

@@ -150,9 +150,10 @@ def waits_for_parents(core: Core) -> DataFrame:
 
 def late_lines(lines: DataFrame) -> DataFrame:
     """The lines that came after their order's first night, which a merge by order key never adds."""
+    lines = lines.select("l_orderkey", "l_linenumber", "load_date").where(F.col("l_orderkey").isNotNull())
     orders = _versions(lines, ["l_orderkey"]).where(F.col("first") < F.col("last"))
     spread_out = orders.select("l_orderkey", F.col("first").alias("order_first_load"))
-    candidates = narrowed(lines.select("l_orderkey", "l_linenumber", "load_date"), spread_out, ["l_orderkey"])
+    candidates = narrowed(lines, spread_out, ["l_orderkey"])
     firsts = candidates.groupBy("l_orderkey", "l_linenumber").agg(F.min("load_date").alias("line_first_load"))
     return (
         balanced_join(firsts, spread_out, ["l_orderkey"])

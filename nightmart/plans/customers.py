@@ -22,12 +22,12 @@ _HISTORY_SCHEMA = core_schema_of(CUSTOMER.columns).add("valid_from", DateType())
 
 def current_customers(warehouse: Warehouse) -> Table:
     """The dimension with exactly one row for each customer."""
-    return warehouse.mart_table("dim_customer_current", DIM_CUSTOMER.schema).create()
+    return warehouse.mart_table("dim_customer_current", DIM_CUSTOMER.schema)
 
 
 def customer_versions(warehouse: Warehouse) -> Table:
     """Every version of each customer, with the nights from which and until which it held."""
-    return warehouse.mart_table("dim_customer_history", _HISTORY_SCHEMA).create()
+    return warehouse.mart_table("dim_customer_history", _HISTORY_SCHEMA)
 
 
 def update_current_customers(warehouse: Warehouse, rows: DataFrame, night: date) -> None:

@@ -60,7 +60,8 @@ def publish_dashboard(warehouse: Warehouse) -> str:
 
 
 def read_dashboard(warehouse: Warehouse) -> DataFrame:
-    """The rows of the published view, or none if the mart has never been built."""
-    if not stored(warehouse, FACT).exists():
-        return warehouse.spark.createDataFrame([], "customer_number bigint, n_name string")
-    return warehouse.spark.table(warehouse.catalog_name("mart", VIEW))
+    """The dashboard: from the view where it is published, and empty if the mart was never built."""
+    spark, view = warehouse.spark, warehouse.catalog_name("mart", VIEW)
+    if view and spark.catalog.tableExists(view):
+        return spark.table(view)
+    return dashboard(stored(warehouse, FACT).read(), stored(warehouse, DIM_NATION).read())

@@ -85,8 +85,8 @@ def load_file(tables: FeedTables, delivery: Location, load_date: date) -> Load:
     loaded them appear in the same step. Repeating a load adds nothing and gives the same answer.
     """
     feed = tables.feed
-    lines = read_lines(delivery).withColumn("load_date", F.lit(load_date))
-    is_data = ~F.col("is_header")
+    lines = read_lines(delivery)
+    is_data, tonight = ~F.col("is_header"), F.lit(load_date)
     fault = F.when(is_data, F.col("fault"))
     seen = Observation()
     parsed = parse_lines(lines, feed).observe(
@@ -97,13 +97,13 @@ def load_file(tables: FeedTables, delivery: Location, load_date: date) -> Load:
         F.min(fault).alias("fault"),
     )
 
-    with tables.raw.trial_append(parsed.where(is_data)) as commit:
+    with tables.raw.trial_append(parsed.where(is_data).withColumn("load_date", tonight)) as commit:
         found = seen.get
         batch = f"{load_date}_{found['fingerprint']}"
         same_lines = [name for name in tables.raw.batches() if name.endswith(found["fingerprint"])]
         if found["bad_lines"]:
             status = REJECTED
-            tables.bad_lines.append(bad_lines(lines.where(is_data), feed), batch)
+            tables.bad_lines.append(bad_lines(lines.where(is_data), feed).withColumn("load_date", tonight), batch)
         elif same_lines:
             status = LOADED if batch in same_lines else UNCHANGED
         else:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from nightmart.feeds import CUSTOMER, LINEITEM, NATION, ORDERS
 from nightmart.operators.joins import unmatched
 from nightmart.operators.key_filter import KeyFilter
-from nightmart.operators.merges import differences, new_rows
+from nightmart.operators.merges import differences, new_rows, new_whole_rows
 from nightmart.operators.sizing import is_small
 from nightmart.plans.star import FACT, MART, Core, MartTable
 from nightmart.session import side_by_side
@@ -33,6 +33,9 @@ class TableSize:
     rows_written: int
     row_count: int
 
+    def __str__(self) -> str:
+        return f"{self.table_name}: {self.rows_written:,} rows written, {self.row_count:,} in all"
+
 
 def stored(warehouse: Warehouse, table: MartTable) -> Table:
     return warehouse.mart_table(table.name, table.schema)
@@ -73,17 +76,16 @@ def refresh_mart(
 
 def missing_rows(table: MartTable, present: DataFrame, core: Core, arrived: Core | None = None) -> DataFrame:
     """The rows that a refresh adds to ``present``, the table's stored rows."""
-    key = table.merge_key
     if table.name == FACT.name:
         if arrived is not None and not is_small(present):
             core, present = _touched_orders_only(core, arrived, present)
-        return unmatched(table.rows(core), present, key, table.null_safe)
+        return new_whole_rows(table.rows(core), present, table.null_safe)
 
     # A dimension's key comes from its base feed, so known keys are dropped before any lookup.
     if arrived is None:
-        unseen = unmatched(core[table.base], present, key, table.null_safe)
+        unseen = unmatched(core[table.base], present, table.merge_key, table.null_safe)
     else:
-        unseen = new_rows(arrived[table.base], present, key, table.null_safe)
+        unseen = new_rows(arrived[table.base], present, table.merge_key, table.null_safe)
     return table.rows({**core, table.base: unseen})
 
 
@@ -91,8 +93,7 @@ def table_sizes(warehouse: Warehouse, batch: str | None = None) -> list[TableSiz
     """How many rows each stored mart table has, and how many of them the named batch wrote."""
 
     def size(table: MartTable) -> TableSize:
-        target = stored(warehouse, table)
-        counts = target.row_counts() if target.exists() else {}
+        counts = stored(warehouse, table).row_counts()
         return TableSize(table.name, counts.get(batch, 0), sum(counts.values()))
 
     return side_by_side(warehouse.spark, size, MART)

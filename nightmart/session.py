@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -37,16 +36,3 @@ def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Ite
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         calls = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [call.result() for call in calls]
-
-
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those of ``settings`` that the user has not chosen."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

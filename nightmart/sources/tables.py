@@ -28,7 +28,7 @@ _NEVER_FORGET = "36500d"
 
 
 class Table:
-    """A table with a declared schema. With ``catalog_name`` it can also be queried in SQL."""
+    """A table with a declared schema, empty until written. With ``catalog_name`` SQL can query it too."""
 
     def __init__(self, folder: Location, schema: StructType, catalog_name: str | None = None):
         self.spark = folder.spark
@@ -42,9 +42,6 @@ class Table:
         """For the stream that writes this table: rows and progress are kept, and moved, together."""
         return self.folder / "_checkpoint"
 
-    def exists(self) -> bool:
-        return self.versions.current().exists()
-
     def create(self) -> Table:
         """Create the table without rows, unless it exists."""
         self.versions.current().make_folder()
@@ -121,7 +118,8 @@ class Table:
 
     def _read_with_batch(self) -> DataFrame:
         schema = StructType([*self.schema, StructField("batch", StringType())])
-        return self.spark.read.schema(schema).parquet(self.versions.current().uri)
+        current = self.versions.current()
+        return self.spark.read.schema(schema).parquet(*([current.uri] if current.exists() else []))
 
     def _write(self, rows: DataFrame, folder: Location) -> None:
         declared = rows.select(*self.schema.names)
@@ -129,7 +127,7 @@ class Table:
             raise TypeError(
                 f"{self.folder.uri} holds {self.schema.simpleString()}, not {declared.schema.simpleString()}"
             )
-        declared.write.parquet(folder.uri)
+        declared.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.uri)
 
 
 def stream_parquet(location: Location, schema: StructType, **options: object) -> DataFrame:

@@ -29,7 +29,7 @@ def apply_changes(changes: DataFrame, feed: Feed, target: Table, quarantine: Tab
     arrives late cannot undo a newer one.
     """
     header = [StructField("change_id", LongType()), StructField("change_action", StringType())]
-    log = Table(target.folder / "_changes", StructType([*header, *target.schema])).create()
+    log = Table(target.folder / "_changes", StructType([*header, *target.schema]))
 
     def write(rows: DataFrame, batch: str) -> None:
         quarantine.append(unfit_rows(inserts_only(rows), feed), batch)

@@ -1,129 +1,55 @@
-"""Pairing order lines with their headers when either may be delivered first."""
+"""Pairing order lines with their headers when either may be delivered first.
 
-from __future__ import annotations
+Rows wait for their partners in a Parquet table. A watermarked stream-stream join would keep several
+nights of lines in the state store, send all lines of one order to one task, and drop late nights.
+"""
 
-import json
-from dataclasses import asdict, dataclass, field
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightmart.feeds import core_schema_of
-from nightmart.session import default_settings
-from nightmart.sources.locations import Location
-from nightmart.streaming.batches import run_until_idle
+from nightmart.operators.joins import balanced_join
+from nightmart.sources.tables import Table
+from nightmart.streaming.batches import drain
 
-MAX_GAP_DAYS = 2
+_LINE_COLUMNS = ("l_orderkey", "l_linenumber", "l_partkey", "l_suppkey")
+_ORDER_COLUMNS = ("o_orderkey", "o_custkey", "o_orderdate")
 
-_PAIRED_COLUMNS = ("l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", "o_custkey", "o_orderdate")
-_SECONDS_PER_DAY = 86_400
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    # An inner join emits nothing when only the watermark moves; the next batch evicts instead.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+PAIRS_SCHEMA = core_schema_of(_LINE_COLUMNS + _ORDER_COLUMNS[1:]).add("order_lag_days", "integer")
 
 
-class RowsCameTooLate(Exception):
-    """Rows arrived after their possible partners had been forgotten, and were not paired."""
+def pair_lines_with_orders(lines: DataFrame, orders: DataFrame, pairs: Table, max_gap_days: int = 2) -> None:
+    """Append each line with each header of its order that was loaded at most ``max_gap_days`` from it.
 
-
-@dataclass(frozen=True)
-class HotOrders:
-    """Order keys with so many lines, or so many headers, that these are spread over ``ways`` tasks."""
-
-    by_lines: list[int] = field(default_factory=list)
-    by_headers: list[int] = field(default_factory=list)
-    ways: int = 256
-
-
-def pair_lines_with_orders(
-    lines: DataFrame,
-    orders: DataFrame,
-    folder: Location,
-    hot: HotOrders | None = None,
-    max_delay_days: int = 1,
-) -> None:
-    """Store each line with each header of its order that was loaded at most two days from it.
-
-    ``lines`` and ``orders`` are streams of clean rows. Rows wait for partners in the state store
-    until the watermark has passed them. A night may arrive ``max_delay_days`` behind the newest one;
-    a later one raises :class:`RowsCameTooLate`. The first run fixes ``hot``, which shapes the state.
+    ``lines`` and ``orders`` are streams of clean rows, in any order. A pair is written by the batch
+    that brings the later of its two rows. ``order_lag_days`` is the header's night minus the line's.
     """
-    spark = folder.spark
-    hot = _as_first_given(hot or HotOrders(), folder)
-    waiting_lines = lines.select(
-        "l_orderkey",
-        "l_linenumber",
-        "l_partkey",
-        "l_suppkey",
-        F.col("load_date").alias("line_night"),
-        _event_time().alias("line_time"),
-        _own_share("l_orderkey", hot.by_lines, hot.ways).alias("line_share"),
-        _every_share("l_orderkey", hot.by_headers, hot.ways).alias("wanted_order_share"),
-    ).withWatermark("line_time", _days(max_delay_days))
-    waiting_orders = orders.select(
-        "o_orderkey",
-        "o_custkey",
-        "o_orderdate",
-        F.col("load_date").alias("order_night"),
-        _event_time().alias("order_time"),
-        _own_share("o_orderkey", hot.by_headers, hot.ways).alias("order_share"),
-        _every_share("o_orderkey", hot.by_lines, hot.ways).alias("wanted_line_share"),
-    ).withWatermark("order_time", _days(max_delay_days))
-
-    gap = F.expr(f"INTERVAL {_days(MAX_GAP_DAYS)}")
-    belong_together = [
-        F.col("l_orderkey") == F.col("o_orderkey"),
-        F.col("line_share") == F.col("wanted_line_share"),
-        F.col("wanted_order_share") == F.col("order_share"),
-        F.col("order_time").between(F.col("line_time") - gap, F.col("line_time") + gap),
-    ]
-    lag = F.datediff("order_night", "line_night").alias("order_lag_days")
-    pairs = waiting_lines.join(waiting_orders, belong_together).select(*_PAIRED_COLUMNS, lag)
-
-    writer = pairs.writeStream.format("parquet").option("path", (folder / "pairs").uri)
-    # Partitions that hold state are never coalesced, so by default there is one for each core.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, _STATE_SETTINGS | partitions):
-        query = run_until_idle(writer, folder / "checkpoint")
-    dropped = sum(state.numRowsDroppedByWatermark for done in query.recentProgress for state in done.stateOperators)
-    if dropped:
-        raise RowsCameTooLate(f"{dropped} rows were more than {max_delay_days} days behind the newest night")
-
-
-def stored_pairs(folder: Location) -> DataFrame:
-    """All pairs so far. ``order_lag_days`` is the header's load date minus the line's."""
-    schema = core_schema_of(_PAIRED_COLUMNS).add("order_lag_days", "integer")
-    return folder.spark.read.schema(schema).parquet((folder / "pairs").make_folder().uri)
-
-
-def _event_time() -> Column:
-    """The load date as an instant, whatever the session's time zone."""
-    return F.timestamp_seconds(F.unix_date("load_date").cast("long") * _SECONDS_PER_DAY)
-
-
-def _days(count: int) -> str:
-    """An interval that safely spans ``count`` days and no more, even across a change of the clocks."""
-    return f"{24 * count + 12} HOURS"
-
-
-def _own_share(key: str, hot_keys: list[int], ways: int) -> Column:
-    """Deal the rows of hot keys out by input partition, which also separates identical copies."""
-    return F.when(F.col(key).isin(hot_keys), F.spark_partition_id() % ways).otherwise(0)
-
-
-def _every_share(key: str, hot_keys: list[int], ways: int) -> Column:
-    """Copy a row once for each share of its partners."""
-    return F.explode(F.sequence(F.lit(0), F.when(F.col(key).isin(hot_keys), ways - 1).otherwise(0)))
-
-
-def _as_first_given(hot: HotOrders, folder: Location) -> HotOrders:
-    stored = folder / "hot_orders.json"
-    if not stored.exists():
-        with folder.draft() as draft:
-            draft.write_text(json.dumps(asdict(hot)))
-            draft.move_to(stored)
-    return HotOrders(**json.loads(stored.read_text()))
+    arrivals = lines.select(*_LINE_COLUMNS, "load_date").unionByName(
+        orders.select(*_ORDER_COLUMNS, "load_date"), allowMissingColumns=True
+    )
+    waiting = Table(pairs.folder / "_waiting", arrivals.schema)
+    gap = timedelta(days=max_gap_days)
+
+    def write(rows: DataFrame, batch: str) -> None:
+        waiting.append(rows, batch)
+        new = waiting.read([batch])
+        first, last = new.agg(F.min("load_date"), F.max("load_date")).first()
+        if first is None:
+            return
+        # Parquet's statistics skip the files of nights that are out of reach.
+        in_reach = F.col("load_date").between(first - gap, last + gap)
+        earlier = waiting.read(set(waiting.batches()) - {batch}).where(in_reach)
+        found = _pairs(new, new.union(earlier)).union(_pairs(earlier, new))
+        pairs.append(found.where(F.abs("order_lag_days") <= max_gap_days), batch)
+
+    drain(arrivals, pairs.checkpoint, write)
+
+
+def _pairs(with_lines: DataFrame, with_orders: DataFrame) -> DataFrame:
+    """The lines among some arrivals, each with the headers of its order among other arrivals."""
+    lines = with_lines.select(*_LINE_COLUMNS, F.col("load_date").alias("line_night"))
+    orders = with_orders.select(*_ORDER_COLUMNS, F.col("load_date").alias("order_night"))
+    joined = balanced_join(lines, orders, {"l_orderkey": "o_orderkey"})
+    return joined.withColumn("order_lag_days", F.datediff("order_night", "line_night"))

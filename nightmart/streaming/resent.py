@@ -17,7 +17,7 @@ def append_unseen_rows(stream: DataFrame, folder: Location) -> DataFrame:
     to one task. Here the table itself is the state: each row is stored with a digest, and a batch
     reads only that column. Copies within a batch are combined before they are shuffled.
     """
-    table = Table(folder, StructType([*stream.schema, StructField("digest", BinaryType())])).create()
+    table = Table(folder, StructType([*stream.schema, StructField("digest", BinaryType())]))
 
     def write(rows: DataFrame, batch: str) -> None:
         distinct = rows.distinct().withColumn("digest", row_digest(rows.schema))

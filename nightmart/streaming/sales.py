@@ -29,7 +29,7 @@ def count_buyers(lines: DataFrame, parents: Core, counts: Table) -> None:
     The buyers already counted are stored beside the table; a batch adds only those it is first to see.
     """
     buyer = ["n_nationkey", "c_custkey"]
-    counted = Table(counts.folder / "_buyers", core_schema_of(buyer)).create()
+    counted = Table(counts.folder / "_buyers", core_schema_of(buyer))
 
     def write(rows: DataFrame, batch: str) -> None:
         buyers = purchases(_core_around(rows, parents)).select(*buyer).distinct()
