@@ -1,4 +1,4 @@
-"""Run and look after a warehouse, or run a job on an extract."""
+"""Run and look after a warehouse, or run one of the ready-made jobs."""
 
 from __future__ import annotations
 
@@ -11,10 +11,11 @@ from nightmart.feeds import FEEDS
 from nightmart.jobs.index import all_jobs
 from nightmart.plans import mart
 from nightmart.plans.dashboard import publish_dashboard, read_dashboard
-from nightmart.plans.ingestion import rebuild_feed
+from nightmart.plans.ingestion import import_raw, rebuild_feed
 from nightmart.plans.nightly import run_night
 from nightmart.plans.star import MART
 from nightmart.session import build_session
+from nightmart.sources.extract import Extract
 from nightmart.sources.locations import Location
 from nightmart.sources.tables import PREVIEW_ROWS
 from nightmart.warehouse import Warehouse
@@ -34,7 +35,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _night(options: Namespace) -> int:
     """Ingest one night's files, then build or refresh the mart. Exits with 1 if a feed failed."""
     night = run_night(
-        _warehouse(options),
+        _warehouse(options, may_be_new=True),
         options.landing,
         options.date,
         set_aside=options.set_aside,
@@ -44,6 +45,26 @@ def _night(options: Namespace) -> int:
     return 1 if night.failures else 0
 
 
+def _import_raw(options: Namespace) -> None:
+    """Fill RAW and CORE from the RAW tables of an extract, to move in from another system."""
+    warehouse = _warehouse(options, may_be_new=True)
+    import_raw(warehouse, Extract(warehouse.spark, options.extract).raws(*FEEDS))
+
+
+def _status(options: Namespace) -> None:
+    """Show the rows of every layer and what became of each feed's last file. Reads no table."""
+    warehouse = _warehouse(options)
+    for tables in map(warehouse.feed, FEEDS):
+        load = tables.loads.latest()
+        last_file = f"{load['status']} on {load['load_date']}" if load else "none"
+        print(
+            f"{tables.feed.name}: {tables.raw.row_count():,} in RAW, {tables.core.row_count():,} in CORE,",
+            f"{tables.unfit_rows.row_count():,} set aside, {tables.pending_rows():,} pending; last file {last_file}",
+        )
+    for size in mart.table_sizes(warehouse):
+        print(f"{size.table_name}: {size.row_count:,} in the mart")
+
+
 def _build_mart(options: Namespace) -> None:
     """Build the mart afresh from all of CORE."""
     warehouse = _warehouse(options)
@@ -96,13 +117,13 @@ def _superseded(options: Namespace) -> None:
 
 
 def _jobs(_: Namespace) -> None:
-    """List the jobs that can be run on an extract."""
+    """List the ready-made jobs."""
     for name, job in all_jobs().items():
         print(f"{name}: {job.__doc__}")
 
 
 def _job(options: Namespace) -> None:
-    """Run a job on an extract, and show its first rows or write them all."""
+    """Run a ready-made job, and show its first rows or write them all."""
     result = all_jobs()[options.name](build_session(), options.data_dir)
     if options.output:
         result.write.parquet(options.output)
@@ -110,8 +131,11 @@ def _job(options: Namespace) -> None:
         result.show(PREVIEW_ROWS, truncate=False)
 
 
-def _warehouse(options: Namespace) -> Warehouse:
-    return Warehouse(build_session(), options.warehouse, options.catalog)
+def _warehouse(options: Namespace, may_be_new: bool = False) -> Warehouse:
+    spark = build_session()
+    if not (may_be_new or Warehouse(spark, options.warehouse).exists()):
+        raise FileNotFoundError(f"no warehouse at {options.warehouse}")
+    return Warehouse(spark, options.warehouse, options.catalog)
 
 
 def _parser() -> ArgumentParser:
@@ -133,6 +157,8 @@ def _parser() -> ArgumentParser:
     night.add_argument("--set-aside", action="store_true", help="quarantine unfit rows instead of being blocked")
     night.add_argument("--stop-after-raw", action="store_true", help="load the files and do nothing else")
 
+    add("import-raw", _import_raw).add_argument("extract", help="the folder with the extract's Parquet tables")
+    add("status", _status)
     add("build-mart", _build_mart)
     add("refresh-mart", _refresh_mart)
     add("repair", _repair).add_argument("table", choices=_MART)
@@ -151,6 +177,6 @@ def _parser() -> ArgumentParser:
 
     job = add("job", _job, on_warehouse=False)
     job.add_argument("name", choices=all_jobs(), metavar="NAME")
-    job.add_argument("data_dir", help="the folder with the extract's Parquet tables")
+    job.add_argument("data_dir", help="an extract's folder or, for reports, audits and models, a warehouse's root")
     job.add_argument("--output", help="a new folder for the result, as Parquet")
     return parser

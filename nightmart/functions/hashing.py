@@ -1,18 +1,7 @@
-"""Short stand-ins for whole rows and whole files."""
+"""A short stand-in for a whole file."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
-
-
-def row_digest(schema: StructType) -> Column:
-    """The SHA-256 of the columns of ``schema``: equal exactly where the rows are, nulls included."""
-    # Adding zero turns -0.0 into 0.0, which is the same number but prints differently.
-    values = [
-        (F.col(field.name) + 0.0).alias(field.name) if field.dataType == DoubleType() else F.col(field.name)
-        for field in schema
-    ]
-    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
 
 
 def content_fingerprint(line: Column) -> Column:

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 _NUMBER = r"\A *[+-]?(?:[0-9]++[.,]?[0-9]*|[.,][0-9]+) *\z"
 _INTEGER = r"\A *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
 
+# An integer below 9e18 in magnitude, which fits 64 bits however it is rounded.
+MODEST_INTEGER = r" *+[+-]?+[0-8]?[0-9]{1,18}+(?:\.[0-9]++)?+ *+"
+
 
 def is_number(text: Column) -> Column:
     """Whether ``text`` is a signed number with at most one decimal comma or point."""
@@ -28,5 +31,9 @@ def to_double(text: Column) -> Column:
 
 def to_integer(text: Column) -> Column:
     """Read a 64-bit integer, rounding a fraction half away from zero; null if it is none."""
-    rounded = text.try_cast("decimal(20,0)").try_cast("long")
-    return F.when(text.rlike(_INTEGER), F.coalesce(text.try_cast("long"), rounded))
+    return F.when(text.rlike(_INTEGER), rounded_integer(text))
+
+
+def rounded_integer(text: Column) -> Column:
+    """What :func:`to_integer` reads from a text whose form is already known to be right."""
+    return F.coalesce(text.try_cast("long"), text.try_cast("decimal(20,0)").try_cast("long"))

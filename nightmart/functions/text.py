@@ -9,14 +9,6 @@ def trim_chars(text: Column, characters: str) -> Column:
     return F.btrim(text, F.lit(characters))
 
 
-def is_wider_than(text: Column, width: int) -> Column:
-    """Whether ``text`` has more than ``width`` code points.
-
-    The byte length is known without reading the text and settles most values.
-    """
-    return (F.octet_length(text) > width) & (F.length(text) > width)
-
-
 def without_line_end(line: Column) -> Column:
     """Drop one final carriage return, which belongs to a CRLF line end."""
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

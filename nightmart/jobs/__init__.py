@@ -1,5 +1,6 @@
-"""Ready-made jobs on an extract. Each takes ``(spark, data_dir)`` and returns a DataFrame.
+"""Ready-made jobs. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-A job that stores tables does so in a new warehouse under ``spark.checkpoint.dir``, so it can be
-run on any extract, at any time, without touching a live warehouse.
+``data_dir`` holds an extract. For the reports, the models and the audits of RAW and CORE it may be
+the root of a live warehouse instead. A job that stores tables does so in a new warehouse under
+``spark.checkpoint.dir``, so it can be run at any time without touching a live one.
 """

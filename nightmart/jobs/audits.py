@@ -1,8 +1,9 @@
-"""Data quality checks on an extract."""
+"""Data quality checks. Those of the archived files need an extract; the others also take a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nightmart.feeds import CUSTOMER, FEEDS, LINEITEM, ORDERS, SUPPLIER
+from nightmart.jobs.layers import layers_at
 from nightmart.operators.ranking import frequent_values
 from nightmart.plans import audits
 from nightmart.plans.customers import firms
@@ -29,59 +30,60 @@ def resent_staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def core_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every RAW value that would fail promotion, with its reason and how often it occurs."""
-    return audits.unfit_values(Extract(spark, data_dir).raws(*FEEDS))
+    return audits.unfit_values(layers_at(spark, data_dir).raws(*FEEDS))
 
 
 def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, the longest value and the estimated number of distinct values of every RAW column."""
-    return audits.column_profiles(Extract(spark, data_dir).raws(*FEEDS))
+    return audits.column_profiles(layers_at(spark, data_dir).raws(*FEEDS))
 
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for the RAW rows of every feed and night: promoted or set aside, and the keys that were new."""
-    return audits.layer_balance(Extract(spark, data_dir).raws(*FEEDS))
+    return audits.layer_balance(layers_at(spark, data_dir).raws(*FEEDS))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that CORE holds more than once, which multiply rows in the mart."""
-    return audits.repeated_keys(Extract(spark, data_dir).cores(*FEEDS))
+    return audits.repeated_keys(layers_at(spark, data_dir).cores(*FEEDS))
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parent keys that never reached CORE, which the mart's lookups silently turn into nulls."""
-    return audits.orphans(Extract(spark, data_dir).cores(*FEEDS))
+    return audits.orphans(layers_at(spark, data_dir).cores(*FEEDS))
 
 
 def late_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days child rows waited for their parents, for every link between feeds."""
-    return audits.waits_for_parents(Extract(spark, data_dir).cores(*FEEDS))
+    return audits.waits_for_parents(layers_at(spark, data_dir).cores(*FEEDS))
 
 
 def missed_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that the nightly refresh never adds because their order was already known."""
-    return audits.late_lines(Extract(spark, data_dir).core(LINEITEM))
+    layers = layers_at(spark, data_dir)
+    return audits.late_lines(layers.at_rest(layers.core(LINEITEM).select(*LINEITEM.key, "load_date")))
 
 
 def stale_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders, customers and suppliers whose dimension rows are out of date, as merges never update."""
-    core = Extract(spark, data_dir).cores(ORDERS, CUSTOMER, SUPPLIER)
+    core = layers_at(spark, data_dir).cores(ORDERS, CUSTOMER, SUPPLIER)
     return audits.stale_keys(core, [DIM_ORDERS, DIM_CUSTOMER, DIM_SUPPLIER])
 
 
 def order_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order totals that differ from their lines by more than 1: lost lines or misread amounts."""
-    extract = Extract(spark, data_dir)
-    return audits.total_mismatches(extract.core(ORDERS), extract.core(LINEITEM))
+    layers = layers_at(spark, data_dir)
+    return audits.total_mismatches(layers.core(ORDERS), layers.core(LINEITEM))
 
 
 def hot_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders, products, suppliers and customers that hold at least 1% of a feed's rows."""
-    extract = Extract(spark, data_dir)
-    of_lines = frequent_values(extract.raw(LINEITEM), ["l_orderkey", "l_partkey", "l_suppkey"], _HOT_SHARE)
-    of_orders = frequent_values(extract.raw(ORDERS), ["o_custkey"], _HOT_SHARE)
+    layers = layers_at(spark, data_dir)
+    of_lines = frequent_values(layers.raw(LINEITEM), ["l_orderkey", "l_partkey", "l_suppkey"], _HOT_SHARE)
+    of_orders = frequent_values(layers.raw(ORDERS), ["o_custkey"], _HOT_SHARE)
     return of_lines.union(of_orders).withColumnRenamed("row_count", "approx_rows")
 
 
 def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the customer keys that belong to one firm, which the dashboard counts as several buyers."""
-    return firms(Extract(spark, data_dir).core(CUSTOMER))
+    return firms(layers_at(spark, data_dir).core(CUSTOMER))

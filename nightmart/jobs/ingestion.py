@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightmart.feeds import CUSTOMER, FEEDS, LINEITEM, NATION, ORDERS, PART, PARTSUPP, REGION, SUPPLIER, Feed
-from nightmart.jobs.replay import ingest_nights, load_nights, restored_landings
+from nightmart.jobs.replay import restored_landings
 from nightmart.operators.unions import stacked
 from nightmart.plans.dashboard import read_dashboard
-from nightmart.plans.ingestion import rebuild_feed
+from nightmart.plans.ingestion import import_raw, ingest_nights, rebuild_feed
+from nightmart.plans.loading import load_nights
 from nightmart.plans.nightly import run_night
 from nightmart.session import side_by_side
 from nightmart.sources.extract import Extract, load_dates
 from nightmart.sources.locations import Location
 from nightmart.sources.scratch import scratch_folder
+from nightmart.sources.summaries import summary_table
 from nightmart.warehouse import Warehouse
 
 
@@ -77,9 +79,9 @@ def load_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
         load_nights(tables, landings)
         return tables.loads.read()
 
-    so_far = Window.partitionBy("file_name").orderBy("load_date")
-    loads = stacked(side_by_side(spark, load, FEEDS)).drop("fingerprint", "fault")
-    return loads.withColumn("raw_rows", F.sum("rows_added").over(so_far))
+    raw_rows = F.sum("rows_added").over(Window.partitionBy("file_name").orderBy("load_date")).alias("raw_rows")
+    loads = stacked(side_by_side(spark, load, FEEDS))
+    return loads.select("file_name", "load_date", "status", "data_lines", "bad_lines", "rows_added", raw_rows)
 
 
 def rebuild_blocked_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +111,26 @@ def nightly_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dashboard(warehouse)
 
 
+def nightly_run_set_aside(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard after running every night with unfit rows set aside, so that none blocks the mart."""
+    warehouse = Warehouse.in_scratch(spark, "nightly")
+    for night, landing in _every_night(Extract(spark, data_dir)).items():
+        run_night(warehouse, landing.uri, night, set_aside=True)
+    return read_dashboard(warehouse)
+
+
+def imported_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the 16 declared RAW and CORE tables, fill them from the extract, and give the size of each."""
+    warehouse = Warehouse.in_scratch(spark, "import", in_catalog=True)
+    import_raw(warehouse, Extract(spark, data_dir).raws(*FEEDS))
+    sizes = [
+        (layer, tables.feed.name, len(spark.table(table.catalog_name).columns), table.row_count())
+        for tables in map(warehouse.feed, FEEDS)
+        for layer, table in [("raw", tables.raw), ("core", tables.core)]
+    ]
+    return summary_table(spark, sizes, "layer string, table_name string, column_count int, row_count bigint")
+
+
 def _ingested(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     tables = Warehouse.in_scratch(spark, "ingest").feed(feed)
     ingest_nights(tables, restored_landings(Extract(spark, data_dir), feed))

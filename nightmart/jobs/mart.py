@@ -22,10 +22,11 @@ from nightmart.plans.star import (
     FACT,
     MART,
     MartTable,
-    purchases,
+    buyers,
 )
 from nightmart.sources.extract import Extract, load_dates
 from nightmart.sources.scratch import materialize
+from nightmart.sources.summaries import summary_table
 from nightmart.warehouse import Warehouse
 
 # The looked-up column whose nulls mark a row as unresolved.
@@ -36,7 +37,7 @@ def customers_per_nation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard straight from the extract's typed tables: distinct buying customers per nation."""
     extract = Extract(spark, data_dir)
     core = {feed: extract.table(feed.name) for feed in FACT.feeds}
-    return dashboard(purchases(core), core[NATION])
+    return dashboard(buyers(core), core[NATION])
 
 
 def build_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,22 +92,24 @@ def refresh_mart(spark: SparkSession, data_dir: str) -> DataFrame:
         for night in replay.play()
         for size in mart.table_sizes(replay.warehouse, night.isoformat())
     ]
-    return spark.createDataFrame(sizes, "load_date date, table_name string, rows_written bigint, row_count bigint")
+    return summary_table(spark, sizes, "load_date date, table_name string, rows_written bigint, row_count bigint")
 
 
 def refresh_mart_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop the last night's refresh before its last two tables, then run it all again."""
     replay = MartReplay(Extract(spark, data_dir), MART)
-    mart.build_mart(replay.warehouse, replay.core_where(F.col("load_date") < max(replay.nights, default=None)))
+    is_last_night = F.col("load_date") == max(replay.nights, default=None)
+    mart.build_mart(replay.warehouse, replay.core_where(~is_last_night))
     before = mart.table_sizes(replay.warehouse)
 
     reached = [table for table in MART if table not in (DIM_LINEITEM, DIM_PART)]
-    mart.refresh_mart(replay.warehouse, replay.core, reached)
+    arrived = replay.core_where(is_last_night)
+    mart.refresh_mart(replay.warehouse, replay.core, reached, arrived=arrived)
     restarted = replay.warehouse.reopened()
-    mart.refresh_mart(restarted, replay.core)
+    mart.refresh_mart(restarted, replay.core, arrived=arrived)
 
     sizes = [(old.table_name, old.row_count, new.row_count) for old, new in zip(before, mart.table_sizes(restarted))]
-    return spark.createDataFrame(sizes, "table_name string, rows_before bigint, rows_after bigint")
+    return summary_table(spark, sizes, "table_name string, rows_before bigint, rows_after bigint")
 
 
 def refresh_fact(spark: SparkSession, data_dir: str) -> DataFrame:

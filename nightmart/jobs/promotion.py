@@ -1,17 +1,18 @@
 """Promoting the RAW tables of an extract to stored CORE tables, as checkpointed streams."""
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from nightmart.feeds import CUSTOMER, FEEDS, LINEITEM, NATION, ORDERS, PART, PARTSUPP, REGION, SUPPLIER, Feed
 from nightmart.jobs.replay import raw_nights
 from nightmart.operators.faults import with_faults
-from nightmart.operators.unions import stacked
 from nightmart.plans.ingestion import promote_pending
 from nightmart.session import side_by_side
 from nightmart.sources.extract import ORDER_CHANGES_SCHEMA, Extract
-from nightmart.sources.journal import Journal
 from nightmart.sources.scratch import scratch_folder
+from nightmart.sources.summaries import summary_table
 from nightmart.sources.tables import PREVIEW_ROWS, Table
 from nightmart.streaming.changes import inserts_only
 from nightmart.streaming.promotion import promote
@@ -73,24 +74,14 @@ def promote_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promote every feed strictly, night by night; say when each is blocked and how many rows wait."""
     extract, warehouse = Extract(spark, data_dir), Warehouse.in_scratch(spark, "strict")
 
-    def promote_nightly(feed: Feed) -> DataFrame:
-        tables = warehouse.feed(feed)
-        outcomes = Journal(warehouse.root / "promotions" / feed.name, _PROMOTIONS_SCHEMA)
+    def promote_nightly(feed: Feed) -> list[tuple]:
+        tables, outcomes = warehouse.feed(feed), []
         for night in raw_nights(extract, tables):
             status = "blocked" if promote_pending(tables) else "promoted"
-            core_rows = tables.core.read().count()
-            outcomes.record(
-                {
-                    "table_name": feed.raw_name,
-                    "load_date": night,
-                    "status": status,
-                    "core_rows": core_rows,
-                    "pending_rows": tables.raw.read().count() - core_rows,
-                }
-            )
-        return outcomes.read()
-
-    return stacked(side_by_side(spark, promote_nightly, FEEDS))
+            outcomes.append((feed.raw_name, night, status, tables.core.row_count(), tables.pending_rows()))
+        return outcomes
+
+    return summary_table(spark, chain(*side_by_side(spark, promote_nightly, FEEDS)), _PROMOTIONS_SCHEMA)
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:

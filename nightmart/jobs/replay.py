@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightmart.feeds import FEEDS, Feed
-from nightmart.plans.ingestion import ingest, load_to_raw
 from nightmart.plans.mart import build_mart, refresh_mart, stored
 from nightmart.plans.star import Core, MartTable
 from nightmart.session import side_by_side
@@ -18,6 +17,7 @@ from nightmart.sources.extract import Extract, load_dates
 from nightmart.sources.landing import restore_landing
 from nightmart.sources.locations import Location
 from nightmart.sources.scratch import materialize, scratch_folder
+from nightmart.sources.tables import Draft
 from nightmart.warehouse import FeedTables, Warehouse
 
 
@@ -26,26 +26,20 @@ def restored_landings(extract: Extract, *feeds: Feed) -> dict[date, Location]:
     return restore_landing(extract.archived_lines(*feeds), feeds, scratch_folder(extract.spark, "landing"))
 
 
-def load_nights(tables: FeedTables, landings: Mapping[date, Location]) -> None:
-    for night, landing in landings.items():
-        load_to_raw(tables, landing, night)
-
-
-def ingest_nights(tables: FeedTables, landings: Mapping[date, Location], set_aside: bool = False) -> None:
-    for night, landing in landings.items():
-        ingest(tables, landing, night, set_aside)
-
-
 def raw_nights(extract: Extract, *targets: FeedTables) -> Iterator[date]:
     """Append the extract's RAW rows to ``targets`` a night at a time, yielding after each night."""
     sources = extract.raws(*(tables.feed for tables in targets))
+    nights = load_dates(*sources.values())
+    with ExitStack() as unseen:
 
-    def deliver(night: date, tables: FeedTables) -> None:
-        tables.raw.append(sources[tables.feed].where(F.col("load_date") == night), night.isoformat())
+        def prepare(night: date) -> list[Draft]:
+            is_due = F.col("load_date") == night
+            return [unseen.enter_context(each.raw.trial_append(sources[each.feed].where(is_due))) for each in targets]
 
-    for night in load_dates(*sources.values()):
-        side_by_side(extract.spark, partial(deliver, night), targets)
-        yield night
+        for night, drafts in zip(nights, side_by_side(extract.spark, prepare, nights)):
+            for draft in drafts:
+                draft.commit(night.isoformat())
+            yield night
 
 
 class MartReplay:

@@ -1,8 +1,9 @@
-"""Reports and estimates on an extract. The mart tables that they need are derived on the way."""
+"""Reports and estimates, on a warehouse or on an extract."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightmart.feeds import LINEITEM, ORDERS, PART, REGION, SUPPLIER, Feed
+from nightmart.feeds import LINEITEM, ORDERS, SUPPLIER
+from nightmart.jobs.layers import layers_at
 from nightmart.plans import estimates, reports
 from nightmart.plans.star import (
     DIM_CUSTOMER,
@@ -12,83 +13,83 @@ from nightmart.plans.star import (
     DIM_PART,
     DIM_SUPPLIER,
     FACT,
-    Core,
+    buyers,
     purchases,
+    sales,
 )
-from nightmart.sources.extract import Extract
 from nightmart.warehouse import Warehouse
 
 
 def buyers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct buyers in all, per region and per nation."""
-    core = _sales(spark, data_dir, REGION)
-    return reports.buyers_by_region(purchases(core), DIM_NATION.rows(core))
+    layers = layers_at(spark, data_dir)
+    return reports.buyers_by_region(layers.fact_or(buyers), layers.mart(DIM_NATION))
 
 
 def buyers_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each nation's buyers and their orders, by market segment."""
-    core = _sales(spark, data_dir)
-    return reports.buyers_by_segment(purchases(core), DIM_CUSTOMER.rows(core))
+    layers = layers_at(spark, data_dir)
+    return reports.buyers_by_segment(layers.fact_or(purchases), layers.mart(DIM_CUSTOMER))
 
 
 def monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active, first-time and cumulative buyers per nation and order month."""
-    core = _sales(spark, data_dir)
-    return reports.monthly_buyers(purchases(core), DIM_ORDERS.rows(core))
+    layers = layers_at(spark, data_dir)
+    return reports.monthly_buyers(layers.fact_or(purchases), layers.mart(DIM_ORDERS))
 
 
 def nation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each nation's customers who ever bought, including nations without buyers."""
-    return reports.nation_coverage(_sales(spark, data_dir))
+    return reports.nation_coverage(layers_at(spark, data_dir).cores(*FACT.feeds))
 
 
 def revenue_per_nation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by customer nation, with every sale counted once."""
-    return reports.revenue_per_nation(_sales(spark, data_dir))
+    return reports.revenue_per_nation(layers_at(spark, data_dir).cores(*FACT.feeds))
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers with the most revenue in each nation."""
-    return reports.top_customers(_sales(spark, data_dir))
+    return reports.top_customers(layers_at(spark, data_dir).cores(*FACT.feeds))
 
 
 def top_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five brands with the most distinct buyers in each nation."""
-    core = _sales(spark, data_dir, PART)
-    return reports.top_brands(FACT.rows(core), DIM_PART.rows(core))
+    layers = layers_at(spark, data_dir)
+    return reports.top_brands(layers.fact_or(sales), layers.mart(DIM_PART))
 
 
 def supplier_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many products, orders, customers and nations each supplier serves."""
-    core = _sales(spark, data_dir, SUPPLIER)
-    return reports.supplier_reach(FACT.rows(core), DIM_SUPPLIER.rows(core))
+    layers = layers_at(spark, data_dir)
+    return reports.supplier_reach(layers.fact_or(sales), layers.mart(DIM_SUPPLIER))
 
 
 def trade_between_nations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who buys from where: the fact with the supplier's nation, which the mart lacks."""
-    core = _sales(spark, data_dir, SUPPLIER)
-    return reports.trade_between_nations(FACT.rows(core), core[SUPPLIER])
+    layers = layers_at(spark, data_dir)
+    return reports.trade_between_nations(layers.fact_or(sales), layers.core(SUPPLIER))
 
 
 def monthly_shipping_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, supply cost and late receipts by shipping month and mode."""
-    return reports.monthly_shipping(DIM_LINEITEM.rows(Extract(spark, data_dir).cores(*DIM_LINEITEM.feeds)))
+    return reports.monthly_shipping(layers_at(spark, data_dir).mart(DIM_LINEITEM))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of products that are repeatedly ordered together, with their lift."""
-    return reports.products_bought_together(Extract(spark, data_dir).core(LINEITEM))
+    return reports.products_bought_together(layers_at(spark, data_dir).core(LINEITEM))
 
 
 def approx_customers_per_nation(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the dashboard's distinct buyers per nation key."""
-    return estimates.customers_per_nation(purchases(_sales(spark, data_dir)))
+    return estimates.customers_per_nation(layers_at(spark, data_dir).fact_or(buyers))
 
 
 def approx_rolling_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a buyer summary per nation and month; estimate twelve-month buyers from those alone."""
-    core = _sales(spark, data_dir)
-    sketches = estimates.monthly_buyer_sketches(purchases(core), DIM_ORDERS.rows(core))
+    layers = layers_at(spark, data_dir)
+    sketches = estimates.monthly_buyer_sketches(layers.fact_or(purchases), layers.mart(DIM_ORDERS))
     table = Warehouse.in_scratch(spark, "estimates").mart_table("monthly_buyer_sketches", sketches.schema)
     table.replace(sketches)
     return estimates.rolling_buyers(table.read())
@@ -96,9 +97,4 @@ def approx_rolling_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median, 90th and 99th percentile of the order totals of each year."""
-    return estimates.order_value_quantiles(Extract(spark, data_dir).core(ORDERS))
-
-
-def _sales(spark: SparkSession, data_dir: str, *more: Feed) -> Core:
-    """The clean feeds behind the fact, and ``more``."""
-    return Extract(spark, data_dir).cores(*FACT.feeds, *more)
+    return estimates.order_value_quantiles(layers_at(spark, data_dir).core(ORDERS))

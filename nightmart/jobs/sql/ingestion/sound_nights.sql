@@ -17,7 +17,4 @@ WITH unfit AS (
     UNION ALL SELECT load_date FROM judged_orders WHERE is_unfit
     UNION ALL SELECT load_date FROM judged_lineitem WHERE is_unfit
 )
-SELECT DISTINCT load_date AS night
-FROM archived_lines
-WHERE load_date NOT IN (SELECT load_date FROM load_staged_files WHERE status = 'rejected')
-    AND load_date < ALL (SELECT load_date FROM unfit)
+SELECT night FROM nights_without_bad_lines WHERE night < ALL (SELECT load_date FROM unfit)

@@ -1,21 +1,25 @@
 """Single steps of the warehouse on their own, to see what one of them makes of an extract."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightmart.feeds import CUSTOMER, FEEDS, ORDERS, PART, PARTSUPP, REGION, SUPPLIER, Field, Kind
+from nightmart.feeds import CUSTOMER, FEEDS, ORDERS, PART, PARTSUPP, REGION, SUPPLIER, Feed, Field, Kind
 from nightmart.functions.numbers import with_decimal_point
-from nightmart.jobs.replay import ingest_nights, load_nights, raw_nights, refreshed_nightly, restored_landings
+from nightmart.jobs.replay import raw_nights, refreshed_nightly, restored_landings
 from nightmart.operators.cleaning import core_value, is_unfit_value
 from nightmart.operators.parsing import split_lines
 from nightmart.operators.unions import stacked
 from nightmart.plans import audits, dashboard, mart, star
-from nightmart.plans.ingestion import promote_pending
+from nightmart.plans.ingestion import ingest_nights, promote_pending
+from nightmart.plans.loading import load_nights
+from nightmart.session import side_by_side
 from nightmart.sources.extract import Extract, load_dates
 from nightmart.sources.landing import no_lines, read_lines
+from nightmart.sources.locations import Location
 from nightmart.sources.tables import PREVIEW_ROWS, Table
 from nightmart.streaming.batches import drain
 from nightmart.streaming.changes import INSERT, inserts_only
@@ -24,13 +28,19 @@ from nightmart.warehouse import Warehouse
 
 def scan_pipe_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data lines of every order file, split into fields but not yet checked or typed."""
-    landings = restored_landings(Extract(spark, data_dir), ORDERS)
-    files = [(night, read_lines(landing / ORDERS.file_name)) for night, landing in landings.items()]
-    lines = stacked(
-        rows.where(~F.col("is_header")).withColumn("load_date", F.lit(night).cast("date"))
-        for night, rows in files or [(None, no_lines(spark))]
-    )
-    return split_lines(lines, ORDERS).select("load_date", F.size("fields").alias("field_count"), *ORDERS.columns)
+    return _split_files(spark, restored_landings(Extract(spark, data_dir), ORDERS), ORDERS)
+
+
+def field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each file have how many fields, split at commas or pipes as its format says."""
+    landings = restored_landings(Extract(spark, data_dir), *FEEDS)
+
+    def scan(feed: Feed) -> DataFrame:
+        name, delimiter = F.lit(feed.file_name).alias("file_name"), F.lit(feed.delimiter).alias("delimiter")
+        return _split_files(spark, landings, feed).select(name, "load_date", delimiter, "field_count")
+
+    lines = stacked(side_by_side(spark, scan, FEEDS))
+    return lines.groupBy(*lines.columns).agg(F.count("*").alias("line_count"))
 
 
 def refusals_per_column(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +219,7 @@ def truncate_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_distinct_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's first step: distinct buyers per nation key."""
-    return dashboard.customer_counts(star.purchases(Extract(spark, data_dir).cores(*star.FACT.feeds)))
+    return dashboard.customer_counts(star.buyers(Extract(spark, data_dir).cores(*star.FACT.feeds)))
 
 
 def join_aggregate_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,6 +241,17 @@ def create_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(dashboard.publish_dashboard(warehouse))
 
 
+def _split_files(spark: SparkSession, landings: Mapping[date, Location], feed: Feed) -> DataFrame:
+    """The data lines of all files of a feed, with their ``load_date``, ``field_count`` and fields."""
+    deliveries = {night: landing / feed.file_name for night, landing in landings.items()}
+    files = {night: read_lines(delivery) for night, delivery in deliveries.items() if delivery.exists()}
+    lines = stacked(
+        rows.where(~F.col("is_header")).withColumn("load_date", F.lit(night).cast("date"))
+        for night, rows in (files or {None: no_lines(spark)}).items()
+    )
+    return split_lines(lines, feed).select("load_date", F.size("fields").alias("field_count"), *feed.columns)
+
+
 def _rows_of(spark: SparkSession, data_dir: str, table: star.MartTable) -> DataFrame:
     return table.rows(Extract(spark, data_dir).cores(*table.feeds))
 

@@ -46,8 +46,9 @@ def stream_customers_per_nation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_drop_resent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean order lines, each stored once however often and however late it is sent again."""
-    lines = _clean_lines(Extract(spark, data_dir)).select(*LINEITEM.columns)
-    return append_unseen_rows(lines, scratch_folder(spark, "distinct_lines"))
+    lines = Table(scratch_folder(spark, "distinct_lines"), core_schema_of(LINEITEM.columns))
+    append_unseen_rows(_clean_lines(Extract(spark, data_dir)), lines)
+    return lines.read()
 
 
 def stream_lines_meet_orders(spark: SparkSession, data_dir: str) -> DataFrame:

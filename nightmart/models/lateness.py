@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightmart.functions.text import fold_ascii
 from nightmart.sources.scratch import materialize
 
 # Placeholder dates put some promises decades from the shipping day; beyond these they say no more.
@@ -25,33 +26,33 @@ def score_lateness(lines: DataFrame, night: date | None) -> DataFrame:
     promised date. Lines are counted per mode, days and outcome first, so training reads them once
     and iterates over the counts. Without both outcomes to learn from, every score is 0.5.
     """
-    days = F.datediff("l_commitdate", "l_shipdate")
-    shipments = lines.where(days.isNotNull()).select(
+    shipments = lines.select(
         "l_orderkey",
         "l_linenumber",
+        "l_shipmode",
         "load_date",
         (F.col("l_receiptdate") > F.col("l_commitdate")).alias("is_late"),
-        F.upper("l_shipmode").alias("mode"),
-        F.least(F.greatest(days, F.lit(_OVERDUE_DAYS)), F.lit(_AMPLE_DAYS)).alias("days"),
+        F.datediff("l_commitdate", "l_shipdate").alias("days"),
     )
-    known = shipments.where((F.col("load_date") < night) & F.col("is_late").isNotNull())
-    cases = known.groupBy("mode", "days", F.col("is_late").cast("double").alias("label")).count()
-    probability = _learn(materialize(cases, "shipments"))
-    newest = shipments.where(F.col("load_date") == night)
+    earlier = shipments.where(F.col("load_date") < night).groupBy("l_shipmode", "days", "is_late").count()
+    cases = materialize(earlier, "shipments").dropna(subset=["days", "is_late"])
+    probability = _learn(cases.withColumn("label", F.col("is_late").cast("double")))
+    newest = shipments.where((F.col("load_date") == night) & F.col("days").isNotNull())
     return newest.select("l_orderkey", "l_linenumber", "is_late", probability.alias("late_probability"))
 
 
 def _learn(cases: DataFrame) -> Column:
-    """Fit the model and return it as a plain expression on ``mode`` and ``days``."""
+    """Fit the model and return it as a plain expression on ``l_shipmode`` and ``days``."""
     outcomes = dict(cases.groupBy("label").sum("count").collect())
     if len(outcomes) < 2:
         return F.lit(0.5)
-    usage = cases.dropna().groupBy("mode").agg(F.sum("count").alias("lines"))
+    mode = fold_ascii(F.col("l_shipmode"))
+    usage = cases.groupBy(mode.alias("mode")).agg(F.sum("count").alias("lines")).dropna()
     common = usage.where(F.col("lines") >= _COMMON_MODE_SHARE * sum(outcomes.values()))
     modes = sorted(row.mode for row in common.collect())
 
-    days = F.col("days")
-    inputs = [days / 7, F.log1p(days - _OVERDUE_DAYS), days == _OVERDUE_DAYS, *map(F.col("mode").eqNullSafe, modes)]
+    days = F.least(F.greatest("days", F.lit(_OVERDUE_DAYS)), F.lit(_AMPLE_DAYS))
+    inputs = [days / 7, F.log1p(days - _OVERDUE_DAYS), days == _OVERDUE_DAYS, *map(mode.eqNullSafe, modes)]
     features = [value.cast("double") for value in inputs]
 
     regression = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=50, tol=1e-4)

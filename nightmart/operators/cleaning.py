@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from nightmart.feeds import EDGE_CHARACTERS, Feed, Field, Kind
 from nightmart.functions.dates import is_short_date, short_date
 from nightmart.functions.numbers import is_number, to_double
-from nightmart.functions.text import is_wider_than, trim_chars
+from nightmart.functions.text import trim_chars
 from nightmart.operators.faults import fault
 
 _REASONS = {Kind.NUMBER: "bad_number", Kind.DATE: "bad_date"}
@@ -20,12 +20,7 @@ _REASONS = {Kind.NUMBER: "bad_number", Kind.DATE: "bad_date"}
 
 def clean(raw: DataFrame, feed: Feed) -> DataFrame:
     """The fit rows of ``raw`` with CORE's types. Columns outside the feed pass through."""
-    return convert(raw.where(~is_unfit(feed)), feed)
-
-
-def convert(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Give the feed's columns their CORE values, without checking that they are fit."""
-    return raw.withColumns({field.name: core_value(field) for field in _text_fields(feed)})
+    return raw.where(~is_unfit(feed)).withColumns({field.name: core_value(field) for field in _text_fields(feed)})
 
 
 def unfit_rows(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -51,7 +46,7 @@ def is_unfit_value(field: Field) -> Column:
         # Stripping is the costly part, and text that fits without its two quotes needs none.
         quotes = F.when(value.startswith('"') & value.endswith('"'), 2).otherwise(0)
         may_overflow = F.octet_length(value) > quotes + field.core_width
-        unfit = may_overflow & is_wider_than(core_value(field), field.core_width)
+        unfit = may_overflow & (F.length(core_value(field)) > field.core_width)
     return value.isNotNull() & unfit
 
 

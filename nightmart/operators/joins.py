@@ -18,16 +18,16 @@ from nightmart.operators.sizing import has_crowded_key, is_small
 On = Sequence[str] | Mapping[str, str]
 
 
-def lookup(rows: DataFrame, *chain: tuple[DataFrame, Mapping[str, str]]) -> DataFrame:
+def lookup(rows: DataFrame, *chain: tuple[DataFrame, Mapping[str, str]], distinct: bool = False) -> DataFrame:
     """Left-join ``rows`` to their parents, those to their own parents, and so on along ``chain``.
 
-    Every row stays; repeated parent keys multiply it. The chain is joined from its far end, so the
-    largest table is shuffled once and rows without a parent never pile up under a null key.
+    Every row stays; repeated parent keys multiply it, but with ``distinct`` mere copies do not. The
+    chain is joined from its far end, so the largest table is shuffled once and rows without a parent
+    never pile up under a null key. Where one key crowds the parents' side, which a left join cannot
+    split, the join is made as an inner join plus the rows that it leaves out.
     """
-    if not chain:
-        return rows
-    children = [rows, *(parents for parents, _ in chain[:-1])]
-    joined, crowded = chain[-1][0], False
+    *children, joined = rows, *(parents.distinct() if distinct else parents for parents, _ in chain)
+    crowded = False
     for child, (parents, on) in zip(reversed(children), reversed(chain)):
         crowded = crowded or has_crowded_key(parents, list(on.values()))
         if crowded:

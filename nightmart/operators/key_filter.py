@@ -52,6 +52,14 @@ class KeyFilter:
         return F.pmod(code, F.lit(self._size)), bit(40).bitwiseOR(bit(48))
 
 
+def sifted(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, key by key, into those that may occur in ``wanted`` and those that do not."""
+    if is_small(rows):
+        return rows, rows.limit(0)
+    keys = KeyFilter(wanted.select(*key))
+    return keys.passing(rows, key), keys.failing(rows, key)
+
+
 def narrowed(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """All ``rows`` whose key occurs in ``wanted`` and, key by key, possibly more."""
-    return rows if is_small(rows) else KeyFilter(wanted.select(*key)).passing(rows, key)
+    return sifted(rows, wanted, key)[0]

@@ -8,11 +8,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightmart.operators.joins import matched, unmatched
-from nightmart.operators.key_filter import KeyFilter, narrowed
+from nightmart.operators.joins import unmatched
+from nightmart.operators.key_filter import narrowed, sifted
 from nightmart.operators.sizing import is_small
 
 _COPIES_PER_RUN = 100_000
@@ -42,10 +42,8 @@ def new_whole_rows(rows: DataFrame, stored: DataFrame, null_safe: bool = False)
 
 def without_keys(stored: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows whose key does not occur in ``changed``."""
-    if is_small(stored):
-        return unmatched(stored, changed, key)
-    touched = KeyFilter(changed.select(*key))
-    return touched.failing(stored, key).union(unmatched(touched.passing(stored, key), changed, key))
+    touched, untouched = sifted(stored, changed, key)
+    return untouched.union(unmatched(touched, changed, key))
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -54,9 +52,10 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def upserted(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``stored`` with the greatest of ``rows`` for each key put in place of what that key had."""
-    winners = greatest_per_key(rows.select(*stored.columns), key)
-    return without_keys(stored, rows, key).union(winners)
+    """``stored``, which has one row per key, with the greatest of ``rows`` for each key in its place."""
+    touched, untouched = sifted(stored, rows, key)
+    rivals = touched.select(F.lit(False).alias("is_new"), "*").union(rows.select(F.lit(True), *stored.columns))
+    return untouched.union(greatest_per_key(rivals, key).drop("is_new"))
 
 
 def with_new_versions(history: DataFrame, rows: DataFrame, key: Sequence[str], night: date) -> DataFrame:
@@ -65,20 +64,23 @@ def with_new_versions(history: DataFrame, rows: DataFrame, key: Sequence[str], n
     ``history`` ends in ``valid_from`` and ``valid_to``, which is exclusive and null while a version
     is current. The night's earlier effects are undone first, so it can be applied again.
     """
-    values = [name for name in history.columns if name not in ("valid_from", "valid_to")]
-    before = history.where(F.col("valid_from") < night).withColumn(
-        "valid_to", F.nullif(F.col("valid_to"), F.lit(night))
+    tonight, is_current = F.lit(night), F.col("valid_to").isNull()
+    before = history.where(F.col("valid_from") < tonight).withColumn("valid_to", F.nullif("valid_to", tonight))
+    touched, untouched = sifted(before.where(is_current), rows, key)
+
+    # One shuffle brings a key's current version and its greatest new row together.
+    values = F.struct(*history.columns[:-2])
+    rivals = touched.select(*key, values.alias("old"), "valid_from").unionByName(
+        rows.select(*key, values.alias("new")), allowMissingColumns=True
     )
-    current = before.where(F.col("valid_to").isNull())
-    winners = greatest_per_key(rows.select(*values), key)
-    opened = unmatched(winners, narrowed(current, rows, key), values, null_safe=True)
-    closed = matched(narrowed(current, rows, key), opened, key).withColumn("valid_to", F.lit(night))
-    return (
-        before.where(F.col("valid_to").isNotNull())
-        .union(without_keys(current, opened, key))
-        .union(closed)
-        .unionByName(opened.withColumn("valid_from", F.lit(night)), allowMissingColumns=True)
+    met = rivals.groupBy(*key).agg(*(F.max(name).alias(name) for name in ("old", "valid_from", "new")))
+    is_changed = F.col("new").isNotNull() & ~F.col("new").eqNullSafe(F.col("old"))
+    versions = F.array(
+        _version(F.col("old"), F.col("valid_from"), F.when(is_changed, tonight)),
+        _version(F.when(is_changed, F.col("new")), tonight, F.lit(None).cast("date")),
     )
+    revised = met.select(F.inline(versions)).where(F.col("values").isNotNull())
+    return before.where(~is_current).union(untouched).union(revised.select("values.*", "valid_from", "valid_to"))
 
 
 def differences(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -92,6 +94,10 @@ def differences(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def _version(values: Column, valid_from: Column, valid_to: Column) -> Column:
+    return F.struct(values.alias("values"), valid_from.alias("valid_from"), valid_to.alias("valid_to"))
+
+
 def _written_out(counts: DataFrame) -> DataFrame:
     """Repeat each row ``copies`` times. Long runs of one row are dealt out over all cores."""
     copies = F.col("copies")

@@ -2,6 +2,9 @@
 
 Quotes are data and protect no delimiter. An empty field is null. Integers are typed; every other
 field stays exactly as delivered and is checked for its width only.
+
+Nearly all lines are sound, so one pattern per feed clears them and only the suspects are examined
+field by field. That also keeps the generated code short enough for the JVM to compile it.
 """
 
 import re
@@ -10,66 +13,78 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightmart.feeds import Feed, Kind
-from nightmart.functions.numbers import to_integer
-from nightmart.functions.text import is_wider_than
+from nightmart.feeds import Feed, Field, Kind
+from nightmart.functions.numbers import MODEST_INTEGER, rounded_integer, to_integer
 from nightmart.operators.faults import fault
 
 
 def split_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Add the list of ``fields`` and the feed's columns, all still text, to rows with a ``line``."""
-    fields = F.split("line", re.escape(feed.delimiter), -1)
-    return lines.withColumn("fields", fields).withColumns(_by_position(feed))
+    return lines.withColumn("fields", _fields(feed)).withColumns(_by_position(feed))
 
 
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Add the feed's RAW columns and ``fault``, which is the line's leftmost one or null."""
-    checked = split_lines(lines, feed).withColumns(_integers(feed)).withColumn("failed", _failed_check(feed))
-    place = F.col("failed.place")
-    described = fault(
-        column_name=F.get(F.lit(feed.columns), place),
-        raw_value=F.coalesce(F.get("fields", place), "line"),
-        reason=F.col("failed.reason"),
-    )
-    return checked.select(
-        *lines.columns, *feed.columns, F.when(F.col("failed").isNotNull(), described).alias("fault")
-    )
+    """The RAW columns of each ``line``. A bad line raises no error, but its values mean nothing."""
+    return split_lines(lines, feed).select(*_typed(feed))
 
 
 def bad_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """The lines that would fail a load, with ``column_name``, ``raw_value`` and ``reason``."""
-    # Filtering on a generated column keeps the optimizer from copying the split into every check.
-    described = parse_lines(lines, feed).select(*lines.columns, F.inline(F.array("fault")))
-    return described.where(F.col("reason").isNotNull())
+    return lines.where(is_suspect(feed)).select("*", F.inline(leftmost_fault(feed)))
 
 
 @cache
-def _by_position(feed: Feed) -> dict[str, Column]:
-    return {name: F.nullif(F.get("fields", place), F.lit("")) for place, name in enumerate(feed.columns)}
+def is_suspect(feed: Feed) -> Column:
+    """True for every bad ``line``, and for a sound one only if an integer comes close to overflowing."""
+    delimiter = re.escape(feed.delimiter)
+
+    def pattern(field: Field) -> str:
+        filled = MODEST_INTEGER if field.kind is Kind.INTEGER else f"[^{delimiter}]{{1,{field.raw_width}}}+"
+        return filled if field.required else f"(?:{filled})?+"
+
+    return ~F.col("line").rlike(r"\A" + delimiter.join(map(pattern, feed.fields)) + r"\z")
 
 
 @cache
-def _integers(feed: Feed) -> dict[str, Column]:
-    return {field.name: to_integer(F.col(field.name)) for field in feed.fields if field.kind is Kind.INTEGER}
+def leftmost_fault(feed: Feed) -> Column:
+    """A list with the first fault of a ``line``; it is empty for a sound line."""
+    fields, layout = _fields(feed), F.array(*map(_declaration, feed.fields))
+    faults = F.filter(F.zip_with(fields, layout, _verdict), lambda verdict: verdict.reason.isNotNull())
+    miscounted = fault(F.lit(None).cast("string"), F.col("line"), F.lit("field_count"))
+    return F.when(F.size(fields) == len(feed.fields), F.slice(faults, 1, 1)).otherwise(F.array(miscounted))
+
+
+def _declaration(field: Field) -> Column:
+    """A field's declaration as a struct. Integers are the fields without a width."""
+    return F.struct(
+        F.lit(field.name).alias("column_name"),
+        F.lit(field.required).alias("required"),
+        F.lit(field.raw_width).cast("int").alias("width"),
+    )
+
+
+def _verdict(value: Column, declared: Column) -> Column:
+    reason = (
+        F.when(value == "", F.when(declared.required, "missing"))
+        .when(declared.width.isNull(), F.when(to_integer(value).isNull(), "bad_integer"))
+        .when(F.length(value) > declared.width, "too_long")
+    )
+    return fault(declared.column_name, value, reason)
+
+
+@cache
+def _fields(feed: Feed) -> Column:
+    return F.split("line", re.escape(feed.delimiter), -1)
+
+
+@cache
+def _by_position(feed: Feed) -> dict[str, Column]:
+    return {name: F.nullif(F.get("fields", place), F.lit("")) for place, name in enumerate(feed.columns)}
 
 
 @cache
-def _failed_check(feed: Feed) -> Column:
-    """The ``place`` and ``reason`` of the first check that fails.
-
-    The outcomes are constants, which keeps the generated code short enough for the JIT compiler.
-    """
-
-    def outcome(place: int, reason: str) -> Column:
-        return F.struct(F.lit(place).alias("place"), F.lit(reason).alias("reason"))
-
-    checks = F.when(F.size("fields") != len(feed.fields), outcome(-1, "field_count"))
-    for place, field in enumerate(feed.fields):
-        value, is_empty = F.col(field.name), F.get("fields", place) == ""
-        if field.required:
-            checks = checks.when(is_empty, outcome(place, "missing"))
-        if field.kind is Kind.INTEGER:
-            checks = checks.when(value.isNull() & ~is_empty, outcome(place, "bad_integer"))
-        else:
-            checks = checks.when(is_wider_than(value, field.raw_width), outcome(place, "too_long"))
-    return checks
+def _typed(feed: Feed) -> list[Column]:
+    return [
+        rounded_integer(F.col(field.name)).alias(field.name) if field.kind is Kind.INTEGER else F.col(field.name)
+        for field in feed.fields
+    ]

@@ -5,7 +5,7 @@ Rows are combined per key before every shuffle. A window only ever sees one such
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from nightmart.functions.text import without_line_end
 from nightmart.operators.cleaning import is_unfit, unfit_rows
 from nightmart.operators.joins import balanced_join
 from nightmart.operators.key_filter import narrowed
-from nightmart.operators.parsing import bad_lines
+from nightmart.operators.parsing import is_suspect, leftmost_fault
 from nightmart.operators.unions import stacked
 from nightmart.plans.star import Core, MartTable
 
@@ -25,10 +25,13 @@ Raw = Mapping[Feed, DataFrame]
 
 
 def line_errors(archive: DataFrame) -> DataFrame:
-    """The archived lines that would fail a load, unchanged, with their leftmost fault."""
+    """The archived lines that would fail a load, unchanged, with their leftmost fault, in one scan."""
+
+    def by_feed(rule: Callable[[Feed], Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("file_name") == feed.file_name, rule(feed)) for feed in FEEDS))
+
     lines = archive.where(F.col("line_no") != 1).withColumn("line", without_line_end(F.col("line_text")))
-    found = (bad_lines(lines.where(F.col("file_name") == feed.file_name), feed) for feed in FEEDS)
-    return stacked(found).drop("line")
+    return lines.where(by_feed(is_suspect)).select(*archive.columns, F.inline(by_feed(leftmost_fault)))
 
 
 def resent_lines(archive: DataFrame) -> DataFrame:

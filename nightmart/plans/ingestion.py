@@ -4,41 +4,21 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from nightmart.feeds import Feed
-from nightmart.functions.hashing import content_fingerprint
 from nightmart.operators.faults import Fault
-from nightmart.operators.parsing import bad_lines, parse_lines
-from nightmart.sources.landing import read_lines
+from nightmart.plans.loading import Load, load_file, load_nights
+from nightmart.session import side_by_side
 from nightmart.sources.locations import Location
-from nightmart.streaming.promotion import FeedBlocked, promote
+from nightmart.streaming.promotion import FeedBlocked, promote, promote_strictly
 from nightmart.warehouse import FeedTables, Warehouse
 
 log = logging.getLogger(__name__)
 
-LOADED = "loaded"
-UNCHANGED = "unchanged"
-REJECTED = "rejected"
-
-
-@dataclass(frozen=True)
-class Load:
-    """What became of one night's file. ``fault`` is one example of what a rejected file holds."""
-
-    file_name: str
-    load_date: date
-    status: str
-    data_lines: int
-    bad_lines: int
-    rows_added: int
-    fingerprint: str
-    fault: Fault | None
-
 
 @dataclass(frozen=True)
 class Failure:
@@ -59,80 +39,63 @@ def ingest(tables: FeedTables, landing: Location, load_date: date, set_aside: bo
     return [failure for failure in failures if failure]
 
 
+def ingest_nights(tables: FeedTables, landings: Mapping[date, Location], set_aside: bool = False) -> list[Failure]:
+    """Catch up on several nights, with the tables that ingesting them one by one would leave."""
+    rejections: list[Failure | None] = []
+    block = promote_pending(tables, set_aside)
+
+    def follow_up(load: Load) -> None:
+        nonlocal block
+        rejections.append(_rejection(load))
+        block = block or promote_pending(tables, set_aside)
+
+    load_nights(tables, landings, follow_up)
+    return [failure for failure in (*rejections, block) if failure]
+
+
 def load_to_raw(tables: FeedTables, landing: Location, load_date: date) -> Failure | None:
     """Load the feed's file from ``landing``, if there is one, and report it if it is rejected."""
     delivery = landing / tables.feed.file_name
-    if not delivery.exists():
-        return None
-    load = load_file(tables, delivery, load_date)
-    return _reported(Failure(load.file_name, load_date, "RAW", load.fault)) if load.fault else None
+    return _rejection(load_file(tables, delivery, load_date)) if delivery.exists() else None
 
 
 def promote_pending(tables: FeedTables, set_aside: bool = False) -> Failure | None:
     """Promote the feed's pending rows. An unfit one is either set aside or blocks them all."""
+    if tables.pending_rows() == 0:
+        return None
+    if set_aside:
+        promote(tables.raw.stream(), tables.feed, tables.core, tables.unfit_rows)
+        return None
     try:
-        promote(tables.raw.stream(), tables.feed, tables.core, tables.unfit_rows if set_aside else None)
+        promote_strictly(tables.raw.stream(), tables.feed, tables.core)
     except FeedBlocked as blocked:
         return _reported(Failure(tables.feed.file_name, blocked.load_date, "CORE", blocked.fault))
     return None
 
 
-def load_file(tables: FeedTables, delivery: Location, load_date: date) -> Load:
-    """Append a file to RAW whole, unless it has a bad line or the same lines were loaded before.
-
-    One pass, without a shuffle, checks the lines, fingerprints them and writes them out of sight.
-    They are committed under a name that holds the fingerprint, so the rows and the memory of having
-    loaded them appear in the same step. Repeating a load adds nothing and gives the same answer.
-    """
-    feed = tables.feed
-    lines = read_lines(delivery)
-    is_data, tonight = ~F.col("is_header"), F.lit(load_date)
-    fault = F.when(is_data, F.col("fault"))
-    seen = Observation()
-    parsed = parse_lines(lines, feed).observe(
-        seen,
-        F.count_if(is_data).alias("data_lines"),
-        F.count(fault).alias("bad_lines"),
-        content_fingerprint(F.col("line")).alias("fingerprint"),
-        F.min(fault).alias("fault"),
-    )
-
-    with tables.raw.trial_append(parsed.where(is_data).withColumn("load_date", tonight)) as commit:
-        found = seen.get
-        batch = f"{load_date}_{found['fingerprint']}"
-        same_lines = [name for name in tables.raw.batches() if name.endswith(found["fingerprint"])]
-        if found["bad_lines"]:
-            status = REJECTED
-            tables.bad_lines.append(bad_lines(lines.where(is_data), feed).withColumn("load_date", tonight), batch)
-        elif same_lines:
-            status = LOADED if batch in same_lines else UNCHANGED
-        else:
-            status = LOADED
-            commit(batch)
-
-    load = Load(
-        file_name=feed.file_name,
-        load_date=load_date,
-        status=status,
-        data_lines=found["data_lines"],
-        bad_lines=found["bad_lines"],
-        rows_added=found["data_lines"] if status == LOADED else 0,
-        fingerprint=found["fingerprint"],
-        fault=Fault(*found["fault"]) if status == REJECTED else None,
-    )
-    tables.loads.record(asdict(load))
-    return load
-
-
 def rebuild_feed(warehouse: Warehouse, feed: Feed, landings: Mapping[date, Location]) -> FeedTables:
     """Recover a blocked feed: empty it and take its files again, this time setting unfit rows aside."""
     tables = warehouse.reset_feed(feed)
-    for load_date in sorted(landings):
-        load_to_raw(tables, landings[load_date], load_date)
+    load_nights(tables, landings, _rejection)
     promote_pending(tables, set_aside=True)
     return tables
 
 
+def import_raw(warehouse: Warehouse, raw: Mapping[Feed, DataFrame]) -> None:
+    """Start a warehouse from RAW rows exported elsewhere, setting unfit ones aside. A rerun adds nothing."""
+
+    def adopt(feed: Feed) -> None:
+        tables = warehouse.feed(feed)
+        tables.raw.append(raw[feed], "imported")
+        promote_pending(tables, set_aside=True)
+
+    side_by_side(warehouse.spark, adopt, raw)
+
+
+def _rejection(load: Load) -> Failure | None:
+    return _reported(Failure(load.file_name, load.load_date, "RAW", load.fault)) if load.fault else None
+
+
 def _reported(failure: Failure) -> Failure:
     log.warning("%s", failure)
     return failure

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightmart.feeds import CUSTOMER, LINEITEM, NATION, ORDERS
+from nightmart.feeds import CUSTOMER, LINEITEM, ORDERS
 from nightmart.operators.joins import unmatched
 from nightmart.operators.key_filter import KeyFilter
 from nightmart.operators.merges import differences, new_rows, new_whole_rows
@@ -91,12 +91,8 @@ def missing_rows(table: MartTable, present: DataFrame, core: Core, arrived: Core
 
 def table_sizes(warehouse: Warehouse, batch: str | None = None) -> list[TableSize]:
     """How many rows each stored mart table has, and how many of them the named batch wrote."""
-
-    def size(table: MartTable) -> TableSize:
-        counts = stored(warehouse, table).row_counts()
-        return TableSize(table.name, counts.get(batch, 0), sum(counts.values()))
-
-    return side_by_side(warehouse.spark, size, MART)
+    counts = {table.name: stored(warehouse, table).row_counts() for table in MART}
+    return [TableSize(name, batches.get(batch, 0), sum(batches.values())) for name, batches in counts.items()]
 
 
 def repair(warehouse: Warehouse, core: Core, table: MartTable) -> DataFrame:
@@ -114,12 +110,11 @@ def repair(warehouse: Warehouse, core: Core, table: MartTable) -> DataFrame:
 def _touched_orders_only(core: Core, arrived: Core, fact: DataFrame) -> tuple[Core, DataFrame]:
     """Cut CORE and the stored fact down to the orders that a refresh can add rows for.
 
-    An order is touched if a line, header, customer or nation of it has arrived, or if it has an
-    unresolved row. All rows of any other order are complete, and were stored by an earlier refresh.
+    An order is touched if a line or header of it has arrived, if its customer is new or has moved, or
+    if it has an unresolved row, which is all that a new nation can complete. Every row of any other
+    order is complete, and was stored by an earlier refresh.
     """
-    customers = KeyFilter(arrived[NATION].select("n_nationkey")).passing(core[CUSTOMER], ["c_nationkey"])
-    customer_keys = customers.select("c_custkey").union(arrived[CUSTOMER].select("c_custkey"))
-    orders = KeyFilter(customer_keys).passing(core[ORDERS], ["o_custkey"])
+    orders = KeyFilter(_new_or_moved(core[CUSTOMER], arrived[CUSTOMER])).passing(core[ORDERS], ["o_custkey"])
     touched = KeyFilter(
         orders.select("o_orderkey")
         .union(arrived[ORDERS].select("o_orderkey"))
@@ -131,3 +126,14 @@ def _touched_orders_only(core: Core, arrived: Core, fact: DataFrame) -> tuple[Co
         ORDERS: touched.passing(core[ORDERS], ["o_orderkey"]),
     }
     return {**core, **narrowed}, touched.passing(fact, ["l_orderkey"])
+
+
+def _new_or_moved(customers: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The keys that only ``arrived`` rows place in some nation.
+
+    A file that changes in one line is loaded whole, so most arriving customers are nothing new.
+    """
+    home = FACT.columns_read(CUSTOMER)
+    signed = customers.select(*home, F.lit(1).alias("earlier")).union(arrived.select(*home, F.lit(-1)))
+    homes = signed.groupBy(*home).agg(F.sum("earlier").alias("earlier"))
+    return homes.where(F.col("earlier") == 0).select("c_custkey")

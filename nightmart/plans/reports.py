@@ -1,7 +1,7 @@
 """Reports on the mart.
 
-``fact`` may be the stored fact or, where no product or supplier is involved, the cheaper
-:func:`nightmart.plans.star.purchases`. A key with several dimension rows counts under each of them.
+Repeats in ``fact`` change no report, so it may be the stored fact or one of its cheaper stand-ins in
+:mod:`nightmart.plans.star`. A key with several dimension rows counts under each of them.
 Distinct counts are exact and are shuffled by the counted value, so a dominant group is spread out.
 """
 
@@ -148,7 +148,7 @@ def _sales_per_order(core: Core, *buyer: str) -> DataFrame:
     """
     sales = core[LINEITEM].select("l_orderkey", "l_linenumber", "l_extendedprice", "l_discount").distinct()
     orders = sales.groupBy("l_orderkey").agg(F.count("*").alias("sale_count"), F.sum(_worth()).alias("revenue"))
-    attributed = FACT.with_parents(orders, core).groupBy("l_orderkey", *buyer)
+    attributed = lookup(orders, *FACT.parents(core), distinct=True).groupBy("l_orderkey", *buyer)
     return attributed.agg(F.max("sale_count").alias("sale_count"), F.max("revenue").alias("revenue"))
 
 

@@ -60,15 +60,15 @@ class MartTable:
         return [name for name in feed.columns if name in used]
 
     def rows(self, core: Core) -> DataFrame:
-        return self.with_parents(core[self.base], core).select(*self.columns)
+        """The table as a fresh build from ``core`` has it."""
+        return lookup(core[self.base], *self.parents(core)).select(*self.columns)
 
-    def with_parents(self, rows: DataFrame, core: Core) -> DataFrame:
-        """Follow the table's lookups from any ``rows`` that hold the first parent's key."""
-        chain = [
+    def parents(self, core: Core) -> list[tuple[DataFrame, dict[str, str]]]:
+        """The rows and the join columns of each lookup, ready for :func:`lookup`."""
+        return [
             (core[parent].select(*self.columns_read(parent)), dict(zip(link, parent.key)))
             for parent, link in self.lookups
         ]
-        return lookup(rows, *chain)
 
 
 def _all_but(feed: Feed, *left_out: str) -> tuple[str, ...]:
@@ -110,11 +110,23 @@ DIM_PART = MartTable("dim_part", PART, _all_but(PART))
 MART = (FACT, DIM_NATION, DIM_ORDERS, DIM_CUSTOMER, DIM_SUPPLIER, DIM_LINEITEM, DIM_PART)
 
 
-def purchases(core: Core) -> DataFrame:
-    """The fact's ``l_orderkey``, ``c_custkey`` and ``n_nationkey`` with fewer repeats.
+# The next three give some of the fact's columns, with every combination that the fact has but with
+# fewer repeats. Questions about distinct values get the same answer from them, with less to shuffle.
 
-    Questions that count distinct orders or buyers get the same answer from this as from the fact,
-    but the lines are reduced to their orders before anything is shuffled.
-    """
+
+def sales(core: Core) -> DataFrame:
+    """All five columns. Copies of a parent do not multiply the lines."""
+    return lookup(core[LINEITEM], *FACT.parents(core), distinct=True).select(*FACT.columns)
+
+
+def purchases(core: Core) -> DataFrame:
+    """``l_orderkey``, ``c_custkey`` and ``n_nationkey``. Lines are reduced to their orders first."""
     ordered = core[LINEITEM].select("l_orderkey").distinct()
-    return FACT.with_parents(ordered, core).select("l_orderkey", "c_custkey", "n_nationkey")
+    return lookup(ordered, *FACT.parents(core), distinct=True).select("l_orderkey", "c_custkey", "n_nationkey")
+
+
+def buyers(core: Core) -> DataFrame:
+    """``c_custkey`` and ``n_nationkey``. Lines are reduced to their orders, and those to their customers."""
+    orders, *beyond = FACT.parents(core)
+    ordering = lookup(core[LINEITEM].select("l_orderkey").distinct(), orders).select("o_custkey").distinct()
+    return lookup(ordering, *beyond).select("c_custkey", "n_nationkey")

@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_MOST_AT_ONCE = 16
+
 
 def build_session(app_name: str = "nightmart", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the settings that the jobs are designed for."""
@@ -30,11 +32,10 @@ def build_session(app_name: str = "nightmart", overrides: Mapping[str, str] | No
 
 
 def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Call ``work`` on a handful of items at once, so small Spark jobs fill the gaps in large ones.
+    """Call ``work`` on several items at once, so small Spark jobs fill the gaps in large ones.
 
     Every call runs to its end. Results come in the order of ``items``; the first error is raised.
     """
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(_MOST_AT_ONCE) as pool:
         calls = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [call.result() for call in calls]

@@ -48,7 +48,8 @@ class Location:
         return self._files.isDirectory(self._path)
 
     def size(self) -> int:
-        return self._files.getFileStatus(self._path).getLen()
+        """The bytes in the file, or in all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
 
     def children(self) -> list[Location]:
         """The entries that Spark would read, by name: none that starts with ``_`` or ``.``."""

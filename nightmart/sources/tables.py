@@ -3,7 +3,7 @@
 Spark's ``append`` cannot be repeated safely and its ``overwrite`` destroys the old rows before the
 new ones exist. So rows are written to a hidden draft folder, which is then renamed into place::
 
-    <table>/v2/batch=2024-05-01/part-*.parquet
+    <table>/v2/batch=2024-05-01.rows=81250/part-*.parquet
 
 An append adds a batch folder; a replacement adds a version folder. Like Structured Streaming's
 checkpoints, this needs one writer at a time and a file system that renames folders atomically.
@@ -12,12 +12,13 @@ checkpoints, this needs one writer at a time and a file system that renames fold
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from nightmart.sources.locations import Location, Versions
 
@@ -50,14 +51,24 @@ class Table:
 
     def batches(self) -> list[str]:
         """The names of the writes that make up the table."""
-        return [child.name.removeprefix("batch=") for child in self.versions.current().children()]
+        return list(_batch_sizes(self.versions.current()))
+
+    def row_counts(self) -> dict[str, int]:
+        """The number of rows in each batch that has any. They were counted as they were written."""
+        return {batch: rows for batch, rows in _batch_sizes(self.versions.current()).items() if rows}
+
+    def row_count(self) -> int:
+        """The table's size, known without running a job."""
+        return sum(self.row_counts().values())
 
     def read(self, batches: Iterable[str] | None = None) -> DataFrame:
-        """The rows as they are now, or only those of ``batches``. Later writes do not show."""
-        rows = self._read_with_batch()
-        if batches is not None:
-            rows = rows.where(F.col("batch").isin(list(batches)))
-        return rows.drop("batch")
+        """The rows as they are now; later writes do not show. With ``batches``, no other files are listed."""
+        version = self.versions.current()
+        sizes = _batch_sizes(version)
+        wanted = sizes if batches is None else sorted(batches)
+        folders = [version / _batch_folder(batch, sizes[batch]) for batch in wanted if sizes.get(batch)]
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(folder.uri for folder in folders))
 
     def preview(self, rows: int = PREVIEW_ROWS) -> DataFrame:
         """Any ``rows`` rows; the scan stops as soon as it has them."""
@@ -67,30 +78,22 @@ class Table:
         """The appended rows as a stream; the consumer's checkpoint remembers what it has seen."""
         return stream_parquet(self.versions.current(), self.schema, recursiveFileLookup=True)
 
-    def row_counts(self) -> dict[str, int]:
-        """The number of rows in each batch that has any, counted from the Parquet footers."""
-        return dict(self._read_with_batch().groupBy("batch").count().collect())
-
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add ``rows``. A named batch is written only once, however often it is offered."""
-        if batch not in self.batches():
-            with self.trial_append(rows) as commit:
-                commit(batch or uuid.uuid4().hex)
+        if batch in self.batches():
+            self.register()
+            return
+        with self.trial_append(rows) as draft:
+            draft.commit(batch or uuid.uuid4().hex)
 
     @contextmanager
-    def trial_append(self, rows: DataFrame) -> Iterator[Callable[[str], None]]:
-        """Write ``rows`` out of sight and yield a function that commits them under a batch name.
+    def trial_append(self, rows: DataFrame) -> Iterator[Draft]:
+        """Write ``rows`` out of sight. They are discarded unless the draft is committed.
 
-        This lets one pass both write and judge the rows. Rows that are not committed are discarded.
+        This lets one pass both write and judge the rows.
         """
-        with self.folder.draft() as draft:
-            self._write(rows, draft)
-
-            def commit(batch: str) -> None:
-                draft.move_to(self.versions.current() / f"batch={batch}")
-                self.register()
-
-            yield commit
+        with self.folder.draft() as folder:
+            yield Draft(self, folder, self._write(rows, folder))
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         """Make ``rows`` the whole content, unless the table already holds the named batch.
@@ -98,10 +101,10 @@ class Table:
         ``rows`` may be computed from this table. The old version stays on disk for its readers.
         """
         if batch not in self.batches():
-            with self.folder.draft() as draft:
-                self._write(rows, draft / f"batch={batch or uuid.uuid4().hex}")
-                draft.move_to(self.versions.next())
-            self.register()
+            with self.trial_append(rows) as draft, self.folder.draft() as version:
+                draft.folder.move_to(version / _batch_folder(batch or uuid.uuid4().hex, draft.rows))
+                version.move_to(self.versions.next())
+        self.register()
 
     def register(self) -> None:
         """Point the catalog, and so every view of the table, at the current rows."""
@@ -110,24 +113,34 @@ class Table:
         current = self.versions.current()
         if self.spark.catalog.tableExists(self.catalog_name):
             self.spark.sql(f"ALTER TABLE {self.catalog_name} SET LOCATION {current.sql_literal}")
-            self.spark.catalog.refreshTable(self.catalog_name)
         else:
             self.spark.catalog.createTable(
                 self.catalog_name, current.uri, "parquet", self.schema, recursiveFileLookup="true"
             )
 
-    def _read_with_batch(self) -> DataFrame:
-        schema = StructType([*self.schema, StructField("batch", StringType())])
-        current = self.versions.current()
-        return self.spark.read.schema(schema).parquet(*([current.uri] if current.exists() else []))
-
-    def _write(self, rows: DataFrame, folder: Location) -> None:
+    def _write(self, rows: DataFrame, folder: Location) -> int:
         declared = rows.select(*self.schema.names)
         if declared.schema.simpleString() != self.schema.simpleString():
             raise TypeError(
                 f"{self.folder.uri} holds {self.schema.simpleString()}, not {declared.schema.simpleString()}"
             )
-        declared.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.uri)
+        written = Observation()
+        writer = declared.observe(written, F.count("*").alias("rows")).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.uri)
+        return written.get["rows"]
+
+
+@dataclass(frozen=True)
+class Draft:
+    """A number of ``rows`` that are written but not yet part of their table."""
+
+    table: Table
+    folder: Location
+    rows: int
+
+    def commit(self, batch: str) -> None:
+        self.folder.move_to(self.table.versions.current() / _batch_folder(batch, self.rows))
+        self.table.register()
 
 
 def stream_parquet(location: Location, schema: StructType, **options: object) -> DataFrame:
@@ -137,3 +150,12 @@ def stream_parquet(location: Location, schema: StructType, **options: object) ->
     path = location.uri if location.is_folder() else f"{parent}{slash}{{{name}}}"
     reader = location.spark.readStream.schema(schema).options(maxFileAge=_NEVER_FORGET, **options)
     return reader.parquet(path)
+
+
+def _batch_folder(batch: str, rows: int) -> str:
+    return f"batch={batch}.rows={rows}"
+
+
+def _batch_sizes(version: Location) -> dict[str, int]:
+    names = (child.name.removeprefix("batch=").rpartition(".rows=") for child in version.children())
+    return {batch: int(rows) for batch, _, rows in names}

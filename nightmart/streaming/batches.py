@@ -6,7 +6,6 @@ from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from nightmart.sources.locations import Location
 
@@ -26,19 +25,13 @@ def drain(stream: DataFrame, checkpoint: Location, write: Callable[[DataFrame, s
             errors.append(error)
             raise
 
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint.uri)
+    query = writer.trigger(availableNow=True).start()
     try:
-        run_until_idle(stream.writeStream.foreachBatch(write_batch), checkpoint)
+        query.awaitTermination()
     except StreamingQueryException:
         if errors:
             raise errors[0] from None
         raise
-
-
-def run_until_idle(writer: DataStreamWriter, checkpoint: Location) -> StreamingQuery:
-    """Resume a streaming query from ``checkpoint`` and return it once it has caught up."""
-    query = writer.option("checkpointLocation", checkpoint.uri).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
     finally:
         query.stop()
-    return query

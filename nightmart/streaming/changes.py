@@ -35,10 +35,17 @@ def apply_changes(changes: DataFrame, feed: Feed, target: Table, quarantine: Tab
         quarantine.append(unfit_rows(inserts_only(rows), feed), batch)
         deletes = rows.where(F.col("change_action") == DELETE).select("change_id", "change_action", *feed.key)
         usable = clean(inserts_only(rows), feed).unionByName(deletes, allowMissingColumns=True)
-        log.append(greatest_per_key(usable.select(*log.schema.names), feed.key), batch)
+        log.append(_deciding(usable, log.read(), feed), batch)
 
-        deciding = greatest_per_key(narrowed(log.read(), log.read([batch]), feed.key), feed.key)
+        deciding = log.read([batch])
         untouched = without_keys(target.read(), deciding, feed.key)
         target.replace(untouched.union(inserts_only(deciding).select(*target.schema.names)), batch)
 
     drain(changes, target.checkpoint, write)
+
+
+def _deciding(changes: DataFrame, logged: DataFrame, feed: Feed) -> DataFrame:
+    """Of ``changes``, the latest one of each key, unless a later one is ``logged``."""
+    arrived = changes.select(*logged.columns, F.lit(True).alias("is_new"))
+    rivals = narrowed(logged, changes, feed.key).withColumn("is_new", F.lit(False))
+    return greatest_per_key(arrived.union(rivals), feed.key).where("is_new")

@@ -4,9 +4,12 @@ Rows wait for their partners in a Parquet table. A watermarked stream-stream joi
 nights of lines in the state store, send all lines of one order to one task, and drop late nights.
 """
 
-from datetime import timedelta
+from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from nightmart.feeds import core_schema_of
@@ -30,23 +33,48 @@ def pair_lines_with_orders(lines: DataFrame, orders: DataFrame, pairs: Table, ma
         orders.select(*_ORDER_COLUMNS, "load_date"), allowMissingColumns=True
     )
     waiting = Table(pairs.folder / "_waiting", arrivals.schema)
-    gap = timedelta(days=max_gap_days)
 
     def write(rows: DataFrame, batch: str) -> None:
-        waiting.append(rows, batch)
-        new = waiting.read([batch])
-        first, last = new.agg(F.min("load_date"), F.max("load_date")).first()
-        if first is None:
+        if batch not in _spans(waiting):
+            _store_with_span(waiting, rows, batch)
+        spans = _spans(waiting)
+        if batch not in spans:
             return
-        # Parquet's statistics skip the files of nights that are out of reach.
-        in_reach = F.col("load_date").between(first - gap, last + gap)
-        earlier = waiting.read(set(waiting.batches()) - {batch}).where(in_reach)
+        own = spans.pop(batch)
+        new = waiting.read([own.name])
+        earlier = waiting.read(span.name for span in spans.values() if span.days_from(own) <= max_gap_days)
         found = _pairs(new, new.union(earlier)).union(_pairs(earlier, new))
         pairs.append(found.where(F.abs("order_lag_days") <= max_gap_days), batch)
 
     drain(arrivals, pairs.checkpoint, write)
 
 
+@dataclass(frozen=True)
+class _Span:
+    """The first and last night among the waiting rows that are stored under ``name``."""
+
+    name: str
+    first: date
+    last: date
+
+    def days_from(self, other: _Span) -> int:
+        return max(self.first - other.last, other.first - self.last).days
+
+
+def _store_with_span(waiting: Table, rows: DataFrame, batch: str) -> None:
+    """Store rows under a name that holds their nights, so that those out of reach are never opened."""
+    nights = Observation()
+    watched = rows.observe(nights, F.min("load_date").alias("first"), F.max("load_date").alias("last"))
+    with waiting.trial_append(watched) as draft:
+        if draft.rows:
+            draft.commit("{}_{first}_{last}".format(batch, **nights.get))
+
+
+def _spans(waiting: Table) -> dict[str, _Span]:
+    parts = ((name, *name.split("_")) for name in waiting.batches())
+    return {batch: _Span(name, *map(date.fromisoformat, nights)) for name, batch, *nights in parts}
+
+
 def _pairs(with_lines: DataFrame, with_orders: DataFrame) -> DataFrame:
     """The lines among some arrivals, each with the headers of its order among other arrivals."""
     lines = with_lines.select(*_LINE_COLUMNS, F.col("load_date").alias("line_night"))

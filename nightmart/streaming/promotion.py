@@ -1,4 +1,4 @@
-"""Promoting RAW rows to CORE as they arrive, each row once."""
+"""Promoting RAW rows to CORE as they arrive, each row once. Nothing is shuffled."""
 
 from __future__ import annotations
 
@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from nightmart.feeds import Feed
-from nightmart.operators.cleaning import convert, is_unfit, unfit_rows
+from nightmart.operators.cleaning import clean, unfit_rows
 from nightmart.operators.faults import Fault
+from nightmart.session import side_by_side
 from nightmart.sources.tables import Table
 from nightmart.streaming.batches import drain
 
@@ -24,31 +25,40 @@ class FeedBlocked(Exception):
         self.fault = fault
 
 
-def promote(raw: DataFrame, feed: Feed, core: Table, quarantine: Table | None = None) -> None:
-    """Clean the unconsumed rows of the stream ``raw`` and append them to ``core``.
+def promote(raw: DataFrame, feed: Feed, core: Table, quarantine: Table) -> None:
+    """Append the unconsumed rows of the stream ``raw`` to ``core`` cleaned, or to ``quarantine`` if unfit."""
 
-    Unfit rows go to ``quarantine`` as delivered. Without a quarantine, one unfit value raises
-    :class:`FeedBlocked`; CORE then stays as it was and the whole batch stays pending.
-    A batch of fit rows is read once, and nothing is shuffled.
+    def write(rows: DataFrame, batch: str) -> None:
+        shares = {core: clean(rows, feed), quarantine: unfit_rows(rows, feed)}
+        side_by_side(rows.sparkSession, lambda table: table.append(shares[table], batch), shares)
+
+    drain(raw, core.checkpoint, write)
+
+
+def promote_strictly(raw: DataFrame, feed: Feed, core: Table) -> None:
+    """Append all unconsumed rows of the stream ``raw`` to ``core`` cleaned, or none of them.
+
+    One unfit value raises :class:`FeedBlocked`; CORE then stays as it was and the batch stays pending.
+    A new batch is expected to be fit, and is judged by the pass that writes it. One that has blocked
+    before is searched first, which stops at the first unfit row and writes nothing.
     """
 
     def write(rows: DataFrame, batch: str) -> None:
         if batch in core.batches():
             return
-        seen = Observation()
-        judged = rows.withColumn("is_unfit", is_unfit(feed)).observe(seen, F.count_if("is_unfit").alias("unfit"))
-        with core.trial_append(convert(judged.where(~F.col("is_unfit")), feed)) as commit:
-            if seen.get["unfit"]:
-                unfit = unfit_rows(rows, feed)
-                if quarantine is None:
-                    raise _blocked_by(unfit, feed)
-                quarantine.append(unfit, batch)
-            commit(batch)
+        blocked_mark = core.folder / "_blocked" / batch
+        if blocked_mark.exists():
+            _raise_if_unfit(rows, feed)
+        offered = Observation()
+        with core.trial_append(clean(rows.observe(offered, F.count("*").alias("rows")), feed)) as draft:
+            if draft.rows < offered.get["rows"]:
+                blocked_mark.make_folder()
+                _raise_if_unfit(rows, feed)
+            draft.commit(batch)
 
     drain(raw, core.checkpoint, write)
 
 
-def _blocked_by(unfit: DataFrame, feed: Feed) -> FeedBlocked:
-    earliest = F.min(F.struct("load_date", F.col("faults")[0].alias("fault")))
-    load_date, fault = unfit.agg(earliest).first()[0]
-    return FeedBlocked(feed, load_date, Fault(*fault))
+def _raise_if_unfit(rows: DataFrame, feed: Feed) -> None:
+    if example := unfit_rows(rows, feed).select("load_date", "faults").first():
+        raise FeedBlocked(feed, example.load_date, Fault(*example.faults[0]))

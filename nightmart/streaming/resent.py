@@ -1,27 +1,24 @@
 """Keeping rows that are delivered again out of a table, however late they come."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, StructField, StructType
 
-from nightmart.functions.hashing import row_digest
-from nightmart.operators.merges import new_rows
-from nightmart.sources.locations import Location
+from nightmart.operators.joins import unmatched
+from nightmart.operators.key_filter import narrowed
 from nightmart.sources.tables import Table
 from nightmart.streaming.batches import drain
 
 
-def append_unseen_rows(stream: DataFrame, folder: Location) -> DataFrame:
-    """Append the rows of ``stream`` that the table in ``folder`` lacks, and return the table.
+def append_unseen_rows(stream: DataFrame, table: Table) -> None:
+    """Append one copy of each row of ``stream`` that ``table`` lacks. Null equals null.
 
     ``dropDuplicates`` would hold every row ever seen in the state store and send all copies of a row
-    to one task. Here the table itself is the state: each row is stored with a digest, and a batch
-    reads only that column. Copies within a batch are combined before they are shuffled.
+    to one task. Here the table itself is the state: it is scanned, and only the rows that a batch may
+    repeat are shuffled. Copies within a batch are combined before they are shuffled.
     """
-    table = Table(folder, StructType([*stream.schema, StructField("digest", BinaryType())]))
+    columns = table.schema.names
 
     def write(rows: DataFrame, batch: str) -> None:
-        distinct = rows.distinct().withColumn("digest", row_digest(rows.schema))
-        table.append(new_rows(distinct, table.read(), ["digest"]), batch)
+        seen = narrowed(table.read(), rows, columns)
+        table.append(unmatched(rows.distinct(), seen, columns, null_safe=True), batch)
 
-    drain(stream, table.checkpoint, write)
-    return table.read().drop("digest")
+    drain(stream.select(*columns), table.checkpoint, write)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from nightmart.feeds import LINEITEM, ORDERS, core_schema_of
+from nightmart.operators.joins import unmatched
 from nightmart.operators.key_filter import narrowed
-from nightmart.operators.merges import new_rows
-from nightmart.plans.star import FACT, Core, purchases
+from nightmart.plans.star import FACT, Core, buyers
 from nightmart.sources.tables import Table
 from nightmart.streaming.batches import drain
 
@@ -32,8 +32,8 @@ def count_buyers(lines: DataFrame, parents: Core, counts: Table) -> None:
     counted = Table(counts.folder / "_buyers", core_schema_of(buyer))
 
     def write(rows: DataFrame, batch: str) -> None:
-        buyers = purchases(_core_around(rows, parents)).select(*buyer).distinct()
-        counted.append(new_rows(buyers, counted.read(), buyer, null_safe=True), batch)
+        seen = buyers(_core_around(rows, parents)).distinct()
+        counted.append(unmatched(seen, counted.read(), buyer, null_safe=True), batch)
         gains = counted.read([batch]).select("n_nationkey", F.col("c_custkey").isNotNull().cast("long"))
         totals = counts.read().union(gains).groupBy("n_nationkey")
         counts.replace(totals.agg(F.sum("customer_number").alias("customer_number")), batch)

@@ -29,8 +29,8 @@ _BAD_LINES_SCHEMA = StructType(
     [StructField("load_date", DateType()), StructField("line", StringType()), *FAULT_SCHEMA]
 )
 _LOADS_SCHEMA = f"""
-    file_name string, load_date date, status string, data_lines bigint, bad_lines bigint,
-    rows_added bigint, fingerprint string, fault {FAULT_SCHEMA.simpleString()}
+    file_name string, load_date date, status string, data_lines bigint, bad_lines bigint, rows_added bigint,
+    fault {FAULT_SCHEMA.simpleString()}, file_bytes bigint, fingerprint string, header_hash bigint
 """
 _NIGHTS_SCHEMA = f"""
     load_date date, status string,
@@ -51,6 +51,10 @@ class FeedTables:
     unfit_rows: Table
     loads: Journal
 
+    def pending_rows(self) -> int:
+        """How many RAW rows have been neither promoted nor set aside."""
+        return self.raw.row_count() - self.core.row_count() - self.unfit_rows.row_count()
+
 
 class Warehouse:
     """The warehouse stored at ``root``.
@@ -79,6 +83,10 @@ class Warehouse:
         root = scratch_folder(spark, purpose)
         return cls(spark, root.uri, root.name if in_catalog else None)
 
+    def exists(self) -> bool:
+        """Whether any feed has been created here."""
+        return (self.root / "feeds").is_folder()
+
     def reopened(self) -> Warehouse:
         """This warehouse as a new process finds it, knowing nothing but what is stored."""
         return Warehouse(self.spark, self.root.uri, self.catalog)

@@ -46,7 +46,8 @@ def test_firms_are_linked_by_phone_or_by_name_and_address_together(spark):
     ]
     customers = frame(spark, "c_custkey long, c_name string, c_address string, c_phone string", rows)
     assert set(customers.columns) < set(CUSTOMER.columns)
-    assert_same_rows(firms(customers), [*((key, 1, 4) for key in range(1, 5)), *((key, key, 1) for key in range(5, 10))])
+    one_firm, loners = [(key, 1, 4) for key in range(1, 5)], [(key, key, 1) for key in range(5, 10)]
+    assert_same_rows(firms(customers), one_firm + loners)
 
 
 @pytest.mark.parametrize(("seed", "min_shared"), [(1, 2), (2, 2), (3, 3)])
@@ -57,7 +58,9 @@ def test_repeated_pairs_match_brute_force(spark, seed, min_shared):
     baskets += [set(range(100, 104))] * 4 + [set(range(200, 230))] * 3
     popularity = Counter(item for basket in baskets for item in basket)
     together = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
-    expected = [(a, b, popularity[a], popularity[b], count) for (a, b), count in together.items() if count >= min_shared]
+    expected = [
+        (a, b, popularity[a], popularity[b], count) for (a, b), count in together.items() if count >= min_shared
+    ]
 
     contents = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     assert_same_rows(repeated_pairs(frame(spark, "basket long, item long", contents), min_shared), expected)

@@ -1,14 +1,17 @@
 """From landing files to RAW and CORE. The corrupted lines are made up for the tests."""
 
 import gzip
+from unittest.mock import patch
 
 import pytest
 
 from nightmart.feeds import CUSTOMER, ORDERS, PART, REGION, SUPPLIER
 from nightmart.operators.faults import Fault
-from nightmart.plans.ingestion import ingest, load_file, promote_pending, rebuild_feed
+from nightmart.plans.ingestion import ingest, ingest_nights, promote_pending, rebuild_feed
+from nightmart.plans.loading import load_file
 from nightmart.sources.landing import read_lines
 from nightmart.sources.locations import Location
+from nightmart.sources.tables import Table
 from tests.building import column, crash_at_commit, deliver, line, night
 from tests.comparing import assert_same_rows
 
@@ -73,6 +76,26 @@ def test_unchanged_files_are_skipped_and_changed_ones_are_loaded_whole(warehouse
     assert column(warehouse.feed(ORDERS).raw.read(), "o_orderkey") == [1, 1, 1, 2, 2, 2, 2]
 
 
+def test_a_file_that_was_left_in_the_landing_folder_is_recognised_without_being_written(load):
+    load(ORDERS, order(1), order(2), on=1)
+    with patch.object(Table, "trial_append", side_effect=AssertionError("written again")):
+        assert load(ORDERS, order(1), order(2), on=1).status == "loaded"
+        assert load(ORDERS, order(1), order(2), on=2).status == "unchanged"
+    assert load(ORDERS, order(1), order(3), on=3).status == "loaded"
+
+
+def test_the_same_lines_under_another_header_are_judged_afresh(warehouse, load):
+    assert load(ORDERS, order(1), header="header", on=1).status == "loaded"
+    assert load(ORDERS, "header", header=order(1), on=2).status == "rejected"
+    assert column(warehouse.feed(ORDERS).raw.read(), "o_orderkey") == [1]
+
+
+def test_keys_at_the_very_limits_of_64_bits_are_loaded(warehouse, load):
+    limits = [-(2**63), 2**63 - 1]
+    assert load(ORDERS, *map(order, limits)).status == "loaded"
+    assert column(warehouse.feed(ORDERS).raw.read(), "o_orderkey") == limits
+
+
 @pytest.mark.parametrize("after", [False, True])
 def test_a_load_that_dies_at_its_commit_is_taken_exactly_once(warehouse, load, after):
     with crash_at_commit("/raw/", after):
@@ -127,6 +150,27 @@ def test_an_unfit_row_keeps_all_pending_rows_out_until_it_is_set_aside(warehouse
     assert_same_rows(tables.unfit_rows.read().select("o_orderkey", "o_totalprice"), [(3, "1.234,5")])
 
 
+def test_a_batch_that_blocked_its_feed_is_not_written_again_on_later_nights(warehouse, load):
+    load(ORDERS, order(1, "x"))
+    failure = promote_pending(warehouse.feed(ORDERS))
+    with patch.object(Table, "trial_append", side_effect=AssertionError("written again")):
+        assert promote_pending(warehouse.feed(ORDERS)) == failure
+
+
+def test_catching_up_on_several_nights_reports_each_failure_and_can_be_repeated(warehouse, folder, tmp_path):
+    files = {1: [order(1)], 2: [order(1)], 3: ["cut sh"], 4: [order(2)], 5: [order(3, "x")], 6: [order(4)]}
+    for number, lines in files.items():
+        deliver(tmp_path / str(number), ORDERS, *lines)
+    tables, landings = warehouse.feed(ORDERS), {night(number): folder / str(number) for number in range(7, 0, -1)}
+
+    for _ in range(2):
+        failures = ingest_nights(tables, landings)
+        assert [(failure.load_date, failure.layer) for failure in failures] == [(night(3), "RAW"), (night(5), "CORE")]
+        assert column(tables.raw.read(), "load_date") == [night(1), night(4), night(5), night(6)]
+        assert column(tables.core.read(), "o_orderkey") == [1, 2]
+        assert tables.pending_rows() == 2
+
+
 @pytest.mark.parametrize(("table", "after"), [("/unfit_rows/", False), ("/core/", False), ("/core/", True)])
 def test_a_promotion_that_dies_loses_and_repeats_no_row(warehouse, load, table, after):
     load(ORDERS, order(1), order(1), order(2, "x"), on=1)

@@ -119,5 +119,10 @@ def test_history_opens_a_version_only_for_a_change_and_a_night_can_be_corrected(
         customers.update_customer_versions(warehouse, named(either_spark, *rows), night(number))
     assert_same_rows(
         customers.customer_versions(warehouse).read().select("c_custkey", "c_name", "valid_from", "valid_to"),
-        [(1, "a", night(1), night(2)), (1, "b", night(2), night(3)), (1, "a", night(3), None), (2, None, night(1), None)],
+        [
+            (1, "a", night(1), night(2)),
+            (1, "b", night(2), night(3)),
+            (1, "a", night(3), None),
+            (2, None, night(1), None),
+        ],
     )

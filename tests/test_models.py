@@ -48,7 +48,8 @@ def test_few_distinct_customers_get_a_cluster_each(spark, distinct):
 @pytest.mark.parametrize("extract", ["small_extract", "medium_extract"])
 def test_late_lines_of_the_newest_load_score_higher(spark, request, extract):
     scored = models.late_receipt_model(spark, request.getfixturevalue(extract)).collect()
-    late, punctual = (np.array([row.late_probability for row in scored if row.is_late is is_late]) for is_late in (True, False))
+    late = np.array([row.late_probability for row in scored if row.is_late is True])
+    punctual = np.array([row.late_probability for row in scored if row.is_late is False])
     area_under_curve = (np.sign(late[:, None] - punctual).mean() + 1) / 2
     assert area_under_curve >= 0.8
 
@@ -70,7 +71,8 @@ def test_a_lines_own_receipt_does_not_change_its_score(spark):
 
     def scores(received):
         newest = [shipment(2, mode, 5, received) for mode in ("SEA", "AIR", "UNSEEN", None)]
-        return column(score_lateness(frame(spark, LINEITEM.core_schema, earlier + newest), night(2)), "late_probability")
+        lines = frame(spark, LINEITEM.core_schema, earlier + newest)
+        return column(score_lateness(lines, night(2)), "late_probability")
 
     assert scores(received=None) == pytest.approx(scores(received=99))
 
@@ -96,12 +98,14 @@ def test_recommendations_find_held_out_purchases_far_better_than_best_sellers(sp
         for product in [product for product in chart if customer not in buyers[product]][:10]
     }
 
-    suggested = {(row.c_custkey, row.l_partkey) for row in recommend_products(pairs.where(~is_held_out)).collect()}
+    suggested = {(row.c_custkey, row.l_partkey) for row in recommend_products(fact.where(~is_held_out)).collect()}
     assert not suggested & known
     assert len(suggested & held_out) > 1.5 * len(best_sellers & held_out)
 
 
-def test_a_rule_needs_enough_buyers_and_best_sellers_stand_in_without_one(spark):
-    rows = [(buyer, product) for buyer in (1, 2, 3) for product in (10, 11)] + [(4, 10), (4, 10), (5, 12), (None, 13)]
-    suggestions = recommend_products(frame(spark, "c_custkey long, l_partkey long", rows), count=1)
+def test_a_rule_is_weighed_by_buyers_and_best_sellers_stand_in_without_one(spark):
+    together = [(buyer, buyer, product) for buyer in (1, 2) for product in (10, 11)]
+    apart = [(3, 3, 10), (33, 3, 11)]
+    rows = [*together, *apart, (4, 4, 10), (4, 4, 10), (5, 5, 12), (6, None, 13)]
+    suggestions = recommend_products(frame(spark, "l_orderkey long, c_custkey long, l_partkey long", rows), count=1)
     assert_same_rows(suggestions, [(4, 1, 11, 3 / 4 + 3 / 5, "similar_buyers"), (5, 1, 10, 4 / 5, "best_seller")])

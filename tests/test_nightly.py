@@ -8,7 +8,7 @@ from nightmart import Warehouse, read_dashboard, run_night
 from nightmart.cli import main
 from nightmart.feeds import CUSTOMER, LINEITEM, NATION, ORDERS, PART, PARTSUPP, REGION, SUPPLIER
 from nightmart.plans.mart import stored
-from nightmart.plans.star import DIM_PART, DIM_SUPPLIER, FACT
+from nightmart.plans.star import DIM_PART, DIM_SUPPLIER
 from tests.building import column, crash_at_commit, deliver, line, night
 
 COLUMNS = {

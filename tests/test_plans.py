@@ -41,7 +41,8 @@ def lopsided(session, name):
 
 
 def rows_per_task(rows):
-    return [count for _, count, _ in rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash("*"))).collect()]
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash("*")))
+    return [count for _, count, _ in tasks.collect()]
 
 
 @pytest.mark.parametrize(

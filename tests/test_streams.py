@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nightmart.feeds import CUSTOMER, LINEITEM, NATION, ORDERS, core_schema_of
 from nightmart.operators.faults import with_faults
@@ -9,12 +10,13 @@ from nightmart.plans.star import FACT
 from nightmart.sources.extract import ORDER_CHANGES_SCHEMA, Extract
 from nightmart.sources.locations import Location
 from nightmart.sources.tables import Table
+from nightmart.streaming.batches import drain
 from nightmart.streaming.changes import apply_changes
 from nightmart.streaming.pairing import PAIRS_SCHEMA, pair_lines_with_orders
 from nightmart.streaming.resent import append_unseen_rows
 from nightmart.streaming.sales import BUYER_COUNTS_SCHEMA, count_buyers, extend_fact
-from tests.building import crash_at_commit
-from tests.comparing import assert_matches_sql
+from tests.building import crash_at_commit, final_plan, frame
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture
@@ -37,8 +39,7 @@ def run_roughly(folder, sources, run):
         if part > 0:
             with crash_at_commit("/result/v", after=part == 2):
                 run(*streams)
-        result = run(*streams)
-    return result
+        run(*streams)
 
 
 def test_the_fact_gains_each_line_once(extract, folder):
@@ -54,11 +55,27 @@ def test_a_buyer_seen_in_several_batches_counts_once(extract, folder):
 
 
 def test_a_line_sent_again_in_a_later_batch_is_dropped(extract, folder):
-    def run(lines):
-        return append_unseen_rows(lines.drop("load_date"), folder / "result")
-
-    distinct = run_roughly(folder, [extract.core(LINEITEM)], run)
-    assert_matches_sql(distinct, "stream_drop_resent_lines", extract.folder.uri)
+    distinct = Table(folder / "result", core_schema_of(LINEITEM.columns))
+    run_roughly(folder, [extract.core(LINEITEM)], lambda lines: append_unseen_rows(lines, distinct))
+    assert_matches_sql(distinct.read(), "stream_drop_resent_lines", extract.folder.uri)
+
+
+def test_rows_are_dropped_exactly_where_they_equal_stored_ones(spark_at_scale, folder):
+    first = [("a", None, 0.0), (None, "a", 0.0)]
+    second = [("a", None, -0.0), (None, "a", 0.0), ("a", "", 0.0), ("", "a", 0.0), ("a", None, None)]
+    schema = StructType.fromDDL("x string, y string, z double")
+    inbox, distinct = Table(folder / "inbox", schema), Table(folder / "result", schema)
+    for rows in (first, second):
+        inbox.append(frame(spark_at_scale, schema, rows))
+        append_unseen_rows(inbox.stream(), distinct)
+    assert_same_rows(distinct.read(), first + second[2:])
+
+
+def test_batches_are_planned_adaptively_so_that_hot_keys_are_split(spark_at_scale, folder):
+    inbox, plans = Table(folder / "inbox", StructType.fromDDL("id long")), []
+    inbox.append(spark_at_scale.range(3))
+    drain(inbox.stream(), folder / "checkpoint", lambda rows, _: plans.append(final_plan(rows.distinct())))
+    assert "AdaptiveSparkPlan" in plans[0]
 
 
 def test_lines_and_orders_meet_whichever_comes_first(extract, folder):
