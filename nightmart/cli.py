@@ -13,7 +13,7 @@ from nightmart.plans import mart
 from nightmart.plans.dashboard import publish_dashboard, read_dashboard
 from nightmart.plans.ingestion import import_raw, rebuild_feed
 from nightmart.plans.nightly import run_night
-from nightmart.plans.star import MART
+from nightmart.plans.star import CAREFUL_MART, MART
 from nightmart.session import build_session
 from nightmart.sources.extract import Extract
 from nightmart.sources.locations import Location
@@ -40,6 +40,7 @@ def _night(options: Namespace) -> int:
         options.date,
         set_aside=options.set_aside,
         stop_after_raw=options.stop_after_raw,
+        mart=CAREFUL_MART if options.careful_merges else MART,
     )
     print(f"{night.load_date}: {night.status}", *night.failures, *night.tables, sep="\n")
     return 1 if night.failures else 0
@@ -156,6 +157,7 @@ def _parser() -> ArgumentParser:
     night.add_argument("--date", type=date.fromisoformat, default=today, help="the load date; today in UTC by default")
     night.add_argument("--set-aside", action="store_true", help="quarantine unfit rows instead of being blocked")
     night.add_argument("--stop-after-raw", action="store_true", help="load the files and do nothing else")
+    night.add_argument("--careful-merges", action="store_true", help="add unresolved fact rows once; let late lines in")
 
     add("import-raw", _import_raw).add_argument("extract", help="the folder with the extract's Parquet tables")
     add("status", _status)

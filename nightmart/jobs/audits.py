@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightmart.feeds import CUSTOMER, FEEDS, LINEITEM, ORDERS, SUPPLIER
+from nightmart.feeds import CUSTOMER, FEEDS, LINEITEM, ORDERS, PARTSUPP, SUPPLIER
 from nightmart.jobs.layers import layers_at
 from nightmart.operators.ranking import frequent_values
 from nightmart.plans import audits
@@ -53,6 +53,12 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.orphans(layers_at(spark, data_dir).cores(*FEEDS))
 
 
+def missing_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products sold by a supplier who never offered them, whose lines have no supply cost in the mart."""
+    layers = layers_at(spark, data_dir)
+    return audits.missing_offers(layers.core(LINEITEM), layers.core(PARTSUPP))
+
+
 def late_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days child rows waited for their parents, for every link between feeds."""
     return audits.waits_for_parents(layers_at(spark, data_dir).cores(*FEEDS))

@@ -1,13 +1,12 @@
 """Building the mart from the RAW tables of an extract, at once or night by night."""
 
 from collections.abc import Callable
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightmart.feeds import CUSTOMER, FEEDS, LINEITEM, NATION
+from nightmart.feeds import CUSTOMER, FEEDS, NATION
 from nightmart.jobs.replay import MartReplay, refreshed_nightly
 from nightmart.operators.unions import stacked
 from nightmart.plans import customers, mart
@@ -15,12 +14,14 @@ from nightmart.plans.dashboard import dashboard, publish_dashboard, read_dashboa
 from nightmart.plans.star import (
     DIM_CUSTOMER,
     DIM_LINEITEM,
+    DIM_LINEITEM_BY_LINE,
     DIM_NATION,
     DIM_ORDERS,
     DIM_PART,
     DIM_SUPPLIER,
     FACT,
     MART,
+    NULL_SAFE_FACT,
     MartTable,
     buyers,
 )
@@ -119,7 +120,7 @@ def refresh_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_fact_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after nightly merges in which null equals null, so an unresolved row is added once."""
-    return refreshed_nightly(Extract(spark, data_dir), replace(FACT, null_safe=True))
+    return refreshed_nightly(Extract(spark, data_dir), NULL_SAFE_FACT)
 
 
 def refresh_dim_nation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +150,7 @@ def refresh_dim_lineitem(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_dim_lineitem_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line dimension after nightly merges by order and line number, which lets late lines in."""
-    return refreshed_nightly(Extract(spark, data_dir), replace(DIM_LINEITEM, merge_key=LINEITEM.key))
+    return refreshed_nightly(Extract(spark, data_dir), DIM_LINEITEM_BY_LINE)
 
 
 def refresh_dim_part(spark: SparkSession, data_dir: str) -> DataFrame:

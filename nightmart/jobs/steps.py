@@ -14,6 +14,7 @@ from nightmart.operators.cleaning import core_value, is_unfit_value
 from nightmart.operators.parsing import split_lines
 from nightmart.operators.unions import stacked
 from nightmart.plans import audits, dashboard, mart, star
+from nightmart.plans.gains import missing_rows
 from nightmart.plans.ingestion import ingest_nights, promote_pending
 from nightmart.plans.loading import load_nights
 from nightmart.session import side_by_side
@@ -187,7 +188,7 @@ def anti_join_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     core = extract.cores(*star.FACT.feeds)
     last_night = max(load_dates(*map(extract.raw, core)), default=None)
     earlier = {feed: rows.where(F.col("load_date") < last_night) for feed, rows in core.items()}
-    return mart.missing_rows(star.FACT, star.FACT.rows(earlier), core)
+    return missing_rows(star.FACT, star.FACT.rows(earlier), core)
 
 
 def append_select(spark: SparkSession, data_dir: str) -> DataFrame:

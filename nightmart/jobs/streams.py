@@ -11,7 +11,7 @@ from nightmart.plans.star import FACT
 from nightmart.sources.extract import ORDER_CHANGES_SCHEMA, Extract
 from nightmart.sources.scratch import scratch_folder
 from nightmart.sources.tables import Table
-from nightmart.streaming.changes import apply_changes
+from nightmart.streaming.changes import ChangingTable
 from nightmart.streaming.pairing import PAIRS_SCHEMA, pair_lines_with_orders
 from nightmart.streaming.resent import append_unseen_rows
 from nightmart.streaming.sales import BUYER_COUNTS_SCHEMA, count_buyers, extend_fact
@@ -21,10 +21,11 @@ from nightmart.warehouse import Warehouse
 def apply_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored orders after merging in the stream of inserts, updates and deletes."""
     extract, folder = Extract(spark, data_dir), scratch_folder(spark, "changed_orders")
-    orders = Table(folder / "orders", core_schema_of(ORDERS.columns))
-    orders.replace(extract.core(ORDERS))
+    orders = ChangingTable(Table(folder / "orders", core_schema_of(ORDERS.columns)), ORDERS)
+    orders.settled.replace(extract.core(ORDERS))
     quarantine = Table(folder / "unfit_rows", with_faults(ORDER_CHANGES_SCHEMA))
-    apply_changes(extract.order_change_stream(), ORDERS, orders, quarantine)
+    orders.follow(extract.order_change_stream(), quarantine)
+    orders.fold()
     return orders.read()
 
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightmart.operators.sizing import is_small
+from nightmart.operators.sizing import estimated_bytes, is_small
 from nightmart.sources.scratch import materialize
 
 # Half a billion bits: of other keys 3% pass a filter on 50 million keys, and 18% on 150 million.
@@ -63,3 +63,15 @@ def sifted(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> tuple[Data
 def narrowed(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """All ``rows`` whose key occurs in ``wanted`` and, key by key, possibly more."""
     return sifted(rows, wanted, key)[0]
+
+
+def reachable(parents: DataFrame, children: DataFrame, on: Mapping[str, str]) -> DataFrame:
+    """All ``parents`` that ``children`` refer to and, if the children are few, hardly any others.
+
+    ``on`` maps the children's columns to the parents' key. What is left is stored, so that the planner
+    knows how little it is.
+    """
+    references, key = children.select(*on), list(on.values())
+    if is_small(parents) or estimated_bytes(references) > estimated_bytes(parents.select(*key)):
+        return parents
+    return materialize(KeyFilter(references).passing(parents, key), "parents")

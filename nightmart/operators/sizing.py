@@ -12,10 +12,14 @@ _DEFAULTS = {SMALL_TABLE_BYTES: 64 * 2**20, CROWDED_KEY_ROWS: 1_000_000}
 _SAMPLED_ROWS_OF_A_CROWDED_KEY = 100
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate, which comes from file sizes and ignores filters. Runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether, by the planner's estimate, one task could handle all of ``rows``. Runs no job."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) < _setting(rows, SMALL_TABLE_BYTES)
+    """Whether one task could handle all of ``rows``."""
+    return estimated_bytes(rows) < _setting(rows, SMALL_TABLE_BYTES)
 
 
 def has_crowded_key(rows: DataFrame, key: Sequence[str]) -> bool:

@@ -14,7 +14,7 @@ from nightmart.feeds import FEEDS, LINKS, Feed, Kind
 from nightmart.functions.sketches import estimated_distinct
 from nightmart.functions.text import without_line_end
 from nightmart.operators.cleaning import is_unfit, unfit_rows
-from nightmart.operators.joins import balanced_join
+from nightmart.operators.joins import balanced_join, unmatched
 from nightmart.operators.key_filter import narrowed
 from nightmart.operators.parsing import is_suspect, leftmost_fault
 from nightmart.operators.unions import stacked
@@ -144,6 +144,14 @@ def orphans(core: Core) -> DataFrame:
     )
 
 
+def missing_offers(lines: DataFrame, offers: DataFrame) -> DataFrame:
+    """The pairs of product and supplier that were sold but never offered, with their ``line_rows``."""
+    sold = lines.groupBy("l_partkey", "l_suppkey").agg(
+        F.count("*").alias("line_rows"), F.min("load_date").alias("first_load")
+    )
+    return unmatched(sold, offers, {"l_partkey": "ps_partkey", "l_suppkey": "ps_suppkey"})
+
+
 def waits_for_parents(core: Core) -> DataFrame:
     """For each link, how many child rows waited how many days for their parent."""
     found = _links_with_parent_night(core).where(F.col("parent_night").isNotNull())

@@ -107,7 +107,7 @@ def _examined(tables: FeedTables, data_lines: DataFrame, load: Load) -> Load:
     refused = bad_lines(data_lines, tables.feed).withColumn("load_date", F.lit(load.load_date))
     batch = f"{load.batch}_{load.header_hash}"
     tables.bad_lines.append(refused, batch)
-    if count := tables.bad_lines.row_counts().get(batch):
+    if count := tables.bad_lines.row_count([batch]):
         example = tables.bad_lines.read([batch]).select(*FAULT_SCHEMA.names).first()
         return replace(load, status=REJECTED, bad_lines=count, fault=Fault(*example))
     return load

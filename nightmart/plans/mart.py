@@ -10,15 +10,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from nightmart.feeds import CUSTOMER, LINEITEM, ORDERS
-from nightmart.operators.joins import unmatched
-from nightmart.operators.key_filter import KeyFilter
-from nightmart.operators.merges import differences, new_rows, new_whole_rows
-from nightmart.operators.sizing import is_small
-from nightmart.plans.star import FACT, MART, Core, MartTable
+
+from nightmart.operators.merges import differences
+from nightmart.plans.gains import gains_from, missing_rows
+from nightmart.plans.star import MART, Core, MartTable
 from nightmart.session import side_by_side
+from nightmart.sources.scratch import temporary_scratch
 from nightmart.sources.tables import Table
 from nightmart.warehouse import Warehouse
 
@@ -57,38 +54,26 @@ def refresh_mart(
 ) -> str:
     """Add the rows of ``core`` that ``tables`` lack, never changing a stored row.
 
-    ``arrived`` holds at least the rows that CORE has gained since the tables were last written. It
-    changes no result, but makes the shuffles as large as the arrivals instead of as large as CORE.
-    A table that already holds the named ``batch`` is left alone.
+    ``arrived`` holds at least the rows that CORE has gained since the tables were last built, or
+    refreshed by the same rules. It changes no result, but makes the shuffles as large as the arrivals
+    instead of as large as CORE. A table that already holds the named ``batch`` is left alone.
     """
 
     def refresh(table: MartTable) -> None:
         target = stored(warehouse, table)
-        if table.merge_key:
-            target.append(missing_rows(table, target.read(), core, arrived), batch)
-        else:
+        if not table.merge_key:
             target.replace(table.rows(core), batch)
+        elif arrived is None:
+            target.append(missing_rows(table, target.read(), core), batch)
+        else:
+            with temporary_scratch(warehouse.spark):
+                target.append(gains_from(arrived, table, target, core), batch)
 
     side_by_side(warehouse.spark, refresh, tables)
     log.info(FINISHED)
     return FINISHED
 
 
-def missing_rows(table: MartTable, present: DataFrame, core: Core, arrived: Core | None = None) -> DataFrame:
-    """The rows that a refresh adds to ``present``, the table's stored rows."""
-    if table.name == FACT.name:
-        if arrived is not None and not is_small(present):
-            core, present = _touched_orders_only(core, arrived, present)
-        return new_whole_rows(table.rows(core), present, table.null_safe)
-
-    # A dimension's key comes from its base feed, so known keys are dropped before any lookup.
-    if arrived is None:
-        unseen = unmatched(core[table.base], present, table.merge_key, table.null_safe)
-    else:
-        unseen = new_rows(arrived[table.base], present, table.merge_key, table.null_safe)
-    return table.rows({**core, table.base: unseen})
-
-
 def table_sizes(warehouse: Warehouse, batch: str | None = None) -> list[TableSize]:
     """How many rows each stored mart table has, and how many of them the named batch wrote."""
     counts = {table.name: stored(warehouse, table).row_counts() for table in MART}
@@ -105,35 +90,3 @@ def repair(warehouse: Warehouse, core: Core, table: MartTable) -> DataFrame:
     drifted = target.read()
     target.replace(table.rows(core))
     return differences(drifted, target.read())
-
-
-def _touched_orders_only(core: Core, arrived: Core, fact: DataFrame) -> tuple[Core, DataFrame]:
-    """Cut CORE and the stored fact down to the orders that a refresh can add rows for.
-
-    An order is touched if a line or header of it has arrived, if its customer is new or has moved, or
-    if it has an unresolved row, which is all that a new nation can complete. Every row of any other
-    order is complete, and was stored by an earlier refresh.
-    """
-    orders = KeyFilter(_new_or_moved(core[CUSTOMER], arrived[CUSTOMER])).passing(core[ORDERS], ["o_custkey"])
-    touched = KeyFilter(
-        orders.select("o_orderkey")
-        .union(arrived[ORDERS].select("o_orderkey"))
-        .union(arrived[LINEITEM].select("l_orderkey"))
-        .union(fact.where(F.col("n_nationkey").isNull()).select("l_orderkey"))
-    )
-    narrowed = {
-        LINEITEM: touched.passing(core[LINEITEM], ["l_orderkey"]),
-        ORDERS: touched.passing(core[ORDERS], ["o_orderkey"]),
-    }
-    return {**core, **narrowed}, touched.passing(fact, ["l_orderkey"])
-
-
-def _new_or_moved(customers: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The keys that only ``arrived`` rows place in some nation.
-
-    A file that changes in one line is loaded whole, so most arriving customers are nothing new.
-    """
-    home = FACT.columns_read(CUSTOMER)
-    signed = customers.select(*home, F.lit(1).alias("earlier")).union(arrived.select(*home, F.lit(-1)))
-    homes = signed.groupBy(*home).agg(F.sum("earlier").alias("earlier"))
-    return homes.where(F.col("earlier") == 0).select("c_custkey")

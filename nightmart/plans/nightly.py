@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 
@@ -9,7 +10,7 @@ from nightmart.feeds import FEEDS, Feed
 from nightmart.plans.dashboard import publish_dashboard
 from nightmart.plans.ingestion import Failure, ingest, load_to_raw
 from nightmart.plans.mart import TableSize, build_mart, refresh_mart, stored, table_sizes
-from nightmart.plans.star import FACT, MART, Core
+from nightmart.plans.star import FACT, MART, Core, MartTable
 from nightmart.session import side_by_side
 from nightmart.sources.locations import Location
 from nightmart.warehouse import Warehouse
@@ -19,7 +20,7 @@ REFRESHED = "refreshed"
 FAILED = "failed"
 STOPPED = "stopped"
 
-# For each feed, the version of its tables and the CORE batches that the mart is known to include.
+# The CORE ``batches`` that the mart is known to include, and the ``setup`` in which it took them.
 Position = dict[str, dict]
 
 
@@ -40,12 +41,15 @@ def run_night(
     *,
     set_aside: bool = False,
     stop_after_raw: bool = False,
+    mart: Sequence[MartTable] = MART,
 ) -> Night:
     """Ingest all eight feeds from ``landing``; then build or refresh the mart unless one failed.
 
     A feed fails if its file has a bad line or if it is left with rows that cannot enter CORE; with
     ``set_aside`` such rows are quarantined instead. Sound feeds load either way. A night can be run
     again after a stop at any point: no file, row or mart refresh is taken twice.
+
+    ``mart`` holds the seven tables with their merge rules; ``star.CAREFUL_MART`` is the alternative.
     """
     folder = Location(warehouse.spark, str(landing))
     if not folder.is_folder():
@@ -66,39 +70,51 @@ def run_night(
         night = Night(load_date, FAILED, failures, table_sizes(warehouse))
     else:
         batch = load_date.isoformat()
-        status, position = _update_mart(warehouse, batch, position)
+        status, position = _update_mart(warehouse, mart, batch, position)
         night = Night(load_date, status, [], table_sizes(warehouse, batch))
     warehouse.nights.record({**asdict(night), "position": position})
     return night
 
 
-def _update_mart(warehouse: Warehouse, batch: str, position: Position | None) -> tuple[str, Position | None]:
-    batches = {table: stored(warehouse, table).batches() for table in MART}
-    if all(batches.values()) and batches[FACT] != [batch]:
+def _update_mart(
+    warehouse: Warehouse, mart: Sequence[MartTable], batch: str, position: Position | None
+) -> tuple[str, Position | None]:
+    """Build the mart, or refresh it if an earlier night did. Returns the status and the new position."""
+    now = _position(warehouse, mart)
+    batches = {table.name: stored(warehouse, table).batches() for table in mart}
+    if all(batches.values()) and batches[FACT.name] != [batch]:
         status = REFRESHED
-        refresh_mart(warehouse, warehouse.core(), batch=batch, arrived=_arrived_since(warehouse, position))
+        refresh_mart(warehouse, warehouse.core(), mart, batch, _arrived_since(warehouse, position, now))
     else:
         status = BUILT
-        build_mart(warehouse, warehouse.core(), batch=batch)
+        build_mart(warehouse, warehouse.core(), mart, batch)
     if warehouse.catalog:
         publish_dashboard(warehouse)
 
     # A table written by an earlier attempt may have missed rows, so the next night looks further back.
     is_rerun = any(batch in names for names in batches.values())
-    return status, position if is_rerun else _position(warehouse)
+    return status, position if is_rerun else now
 
 
-def _position(warehouse: Warehouse) -> Position:
+def _position(warehouse: Warehouse, mart: Sequence[MartTable]) -> Position:
     feeds = [warehouse.feed(feed) for feed in FEEDS]
-    return {tables.feed.name: {"version": tables.version, "batches": tables.core.batches()} for tables in feeds}
+    return {
+        "batches": {tables.feed.name: tables.core.batches() for tables in feeds},
+        "setup": {
+            "versions": {tables.feed.name: tables.version for tables in feeds},
+            "merges": {table.name: [*table.merge_key, table.null_safe] for table in mart},
+        },
+    }
 
 
-def _arrived_since(warehouse: Warehouse, position: Position | None) -> Core | None:
-    """The CORE rows written after ``position``; None if that is unknown or a feed was reset since."""
-    now = _position(warehouse)
-    if position is None or any(now[name]["version"] != position[name]["version"] for name in now):
+def _arrived_since(warehouse: Warehouse, then: Position | None, now: Position) -> Core | None:
+    """The CORE rows written between two positions.
+
+    None stands for all of CORE, which has to be merged once after a feed was reset or a merge rule changed.
+    """
+    if then is None or then["setup"] != now["setup"]:
         return None
     return {
-        feed: warehouse.feed(feed).core.read(set(now[feed.name]["batches"]) - set(position[feed.name]["batches"]))
+        feed: warehouse.feed(feed).core.read(set(now["batches"][feed.name]) - set(then["batches"][feed.name]))
         for feed in FEEDS
     }

@@ -7,7 +7,7 @@ it up, and a failed lookup leaves nulls.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -25,6 +25,7 @@ from nightmart.feeds import (
     core_schema_of,
 )
 from nightmart.operators.joins import lookup
+from nightmart.operators.key_filter import reachable
 
 # Clean, typed rows for each feed.
 Core = Mapping[Feed, DataFrame]
@@ -70,6 +71,13 @@ class MartTable:
             for parent, link in self.lookups
         ]
 
+    def around(self, rows: DataFrame, core: Core) -> Core:
+        """CORE as a few ``rows`` of the base feed need it: those rows, and the parents that they can reach."""
+        near = {self.base: rows}
+        for parent, (candidates, on) in zip(self.feeds[1:], self.parents(core)):
+            rows = near[parent] = reachable(candidates, rows, on)
+        return near
+
 
 def _all_but(feed: Feed, *left_out: str) -> tuple[str, ...]:
     return tuple(name for name in feed.columns if name not in left_out)
@@ -109,6 +117,11 @@ DIM_PART = MartTable("dim_part", PART, _all_but(PART))
 
 MART = (FACT, DIM_NATION, DIM_ORDERS, DIM_CUSTOMER, DIM_SUPPLIER, DIM_LINEITEM, DIM_PART)
 
+# The same tables with merges that add an unresolved fact row only once, and let late lines in.
+NULL_SAFE_FACT = replace(FACT, null_safe=True)
+DIM_LINEITEM_BY_LINE = replace(DIM_LINEITEM, merge_key=LINEITEM.key)
+CAREFUL_MART = (NULL_SAFE_FACT, DIM_NATION, DIM_ORDERS, DIM_CUSTOMER, DIM_SUPPLIER, DIM_LINEITEM_BY_LINE, DIM_PART)
+
 
 # The next three give some of the fact's columns, with every combination that the fact has but with
 # fewer repeats. Questions about distinct values get the same answer from them, with less to shuffle.

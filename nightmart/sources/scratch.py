@@ -2,15 +2,32 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nightmart.sources.locations import Location
 
+_temporary: ContextVar[Location | None] = ContextVar("temporary_scratch", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """A path nobody has used yet, in the shared folder named by ``spark.checkpoint.dir``."""
-    return Location(spark, _shared_folder(spark)) / f"{purpose}_{uuid.uuid4().hex[:16]}"
+    parent = _temporary.get() or Location(spark, _shared_folder(spark))
+    return parent / f"{purpose}_{uuid.uuid4().hex[:16]}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this thread makes in the block, for work that recurs every night."""
+    with Location(spark, _shared_folder(spark)).draft() as folder:
+        outer = _temporary.set(folder)
+        try:
+            yield
+        finally:
+            _temporary.reset(outer)
 
 
 def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 Spark's ``append`` cannot be repeated safely and its ``overwrite`` destroys the old rows before the
 new ones exist. So rows are written to a hidden draft folder, which is then renamed into place::
 
-    <table>/v2/batch=2024-05-01.rows=81250/part-*.parquet
+    <table>/v2/batch=000017.2024-05-01.rows=81250/part-*.parquet
 
 An append adds a batch folder; a replacement adds a version folder. Like Structured Streaming's
 checkpoints, this needs one writer at a time and a file system that renames folders atomically.
@@ -11,6 +11,7 @@ checkpoints, this needs one writer at a time and a file system that renames fold
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -27,6 +28,8 @@ PREVIEW_ROWS = 100
 # A file stream forgets files after a week by default, and would skip one that arrives later.
 _NEVER_FORGET = "36500d"
 
+_BATCH_FOLDER = re.compile(r"batch=\d+\.(?P<name>.+)\.rows=(?P<rows>\d+)")
+
 
 class Table:
     """A table with a declared schema, empty until written. With ``catalog_name`` SQL can query it too."""
@@ -50,25 +53,21 @@ class Table:
         return self
 
     def batches(self) -> list[str]:
-        """The names of the writes that make up the table."""
-        return list(_batch_sizes(self.versions.current()))
+        """The names of the writes that make up the table, oldest first."""
+        return [batch.name for batch in self._stored()]
 
     def row_counts(self) -> dict[str, int]:
         """The number of rows in each batch that has any. They were counted as they were written."""
-        return {batch: rows for batch, rows in _batch_sizes(self.versions.current()).items() if rows}
+        return {batch.name: batch.rows for batch in self._stored() if batch.rows}
 
-    def row_count(self) -> int:
-        """The table's size, known without running a job."""
-        return sum(self.row_counts().values())
+    def row_count(self, batches: Iterable[str] | None = None) -> int:
+        """The size of the table, or of some of its ``batches``, known without running a job."""
+        return sum(batch.rows for batch in self._stored(batches))
 
     def read(self, batches: Iterable[str] | None = None) -> DataFrame:
         """The rows as they are now; later writes do not show. With ``batches``, no other files are listed."""
-        version = self.versions.current()
-        sizes = _batch_sizes(version)
-        wanted = sizes if batches is None else sorted(batches)
-        folders = [version / _batch_folder(batch, sizes[batch]) for batch in wanted if sizes.get(batch)]
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(folder.uri for folder in folders))
+        return reader.parquet(*(batch.folder.uri for batch in self._stored(batches) if batch.rows))
 
     def preview(self, rows: int = PREVIEW_ROWS) -> DataFrame:
         """Any ``rows`` rows; the scan stops as soon as it has them."""
@@ -84,7 +83,7 @@ class Table:
             self.register()
             return
         with self.trial_append(rows) as draft:
-            draft.commit(batch or uuid.uuid4().hex)
+            draft.commit(batch)
 
     @contextmanager
     def trial_append(self, rows: DataFrame) -> Iterator[Draft]:
@@ -102,7 +101,7 @@ class Table:
         """
         if batch not in self.batches():
             with self.trial_append(rows) as draft, self.folder.draft() as version:
-                draft.folder.move_to(version / _batch_folder(batch or uuid.uuid4().hex, draft.rows))
+                draft.move_into(version, batch)
                 version.move_to(self.versions.next())
         self.register()
 
@@ -118,6 +117,11 @@ class Table:
                 self.catalog_name, current.uri, "parquet", self.schema, recursiveFileLookup="true"
             )
 
+    def _stored(self, names: Iterable[str] | None = None) -> list[_Batch]:
+        found = map(_Batch.at, self.versions.current().children())
+        wanted = None if names is None else set(names)
+        return [batch for batch in found if wanted is None or batch.name in wanted]
+
     def _write(self, rows: DataFrame, folder: Location) -> int:
         declared = rows.select(*self.schema.names)
         if declared.schema.simpleString() != self.schema.simpleString():
@@ -138,10 +142,28 @@ class Draft:
     folder: Location
     rows: int
 
-    def commit(self, batch: str) -> None:
-        self.folder.move_to(self.table.versions.current() / _batch_folder(batch, self.rows))
+    def commit(self, batch: str | None = None) -> None:
+        """Make the rows the table's latest batch."""
+        self.move_into(self.table.versions.current(), batch)
         self.table.register()
 
+    def move_into(self, version: Location, batch: str | None) -> None:
+        number = len(version.children()) + 1
+        self.folder.move_to(version / f"batch={number:06d}.{batch or uuid.uuid4().hex}.rows={self.rows}")
+
+
+@dataclass(frozen=True)
+class _Batch:
+    folder: Location
+    name: str
+    rows: int
+
+    @classmethod
+    def at(cls, folder: Location) -> _Batch:
+        if parts := _BATCH_FOLDER.fullmatch(folder.name):
+            return cls(folder, parts["name"], int(parts["rows"]))
+        raise ValueError(f"{folder.uri} was not written through this library and cannot be part of its table")
+
 
 def stream_parquet(location: Location, schema: StructType, **options: object) -> DataFrame:
     """Read a Parquet folder, or a single Parquet file, as a stream."""
@@ -150,12 +172,3 @@ def stream_parquet(location: Location, schema: StructType, **options: object) ->
     path = location.uri if location.is_folder() else f"{parent}{slash}{{{name}}}"
     reader = location.spark.readStream.schema(schema).options(maxFileAge=_NEVER_FORGET, **options)
     return reader.parquet(path)
-
-
-def _batch_folder(batch: str, rows: int) -> str:
-    return f"batch={batch}.rows={rows}"
-
-
-def _batch_sizes(version: Location) -> dict[str, int]:
-    names = (child.name.removeprefix("batch=").rpartition(".rows=") for child in version.children())
-    return {batch: int(rows) for batch, _, rows in names}

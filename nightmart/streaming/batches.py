@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from nightmart.sources.locations import Location
+from nightmart.sources.scratch import temporary_scratch
 
 
 def drain(stream: DataFrame, checkpoint: Location, write: Callable[[DataFrame, str], None]) -> None:
@@ -20,7 +21,8 @@ def drain(stream: DataFrame, checkpoint: Location, write: Callable[[DataFrame, s
 
     def write_batch(rows: DataFrame, number: int) -> None:
         try:
-            write(rows, str(number))
+            with temporary_scratch(stream.sparkSession):
+                write(rows, str(number))
         except Exception as error:
             errors.append(error)
             raise

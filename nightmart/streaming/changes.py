@@ -14,38 +14,66 @@ from nightmart.streaming.batches import drain
 INSERT = "INSERT"
 DELETE = "DELETE"
 
+_HEADER = [StructField("change_id", LongType()), StructField("change_action", StringType())]
+_FOLDED = "folded-"
+
 
 def inserts_only(changes: DataFrame) -> DataFrame:
     """The inserted rows, which include the new half of every update."""
     return changes.where(F.col("change_action") == INSERT)
 
 
-def apply_changes(changes: DataFrame, feed: Feed, target: Table, quarantine: Table) -> None:
-    """Insert, update and delete in ``target`` as the stream ``changes`` says.
+class ChangingTable:
+    """A feed's clean rows, inserted, updated and deleted as a change stream says.
 
     For each key the usable change with the highest id decides, in whichever batch it came: a delete
-    removes all rows of the key and an insert leaves only its own. Unfit inserts go to ``quarantine``
-    and other actions are ignored. The deciding changes are logged beside the table, so one that
-    arrives late cannot undo a newer one.
+    removes all rows of the key and an insert leaves only its own. The deciding changes are logged, so
+    one that arrives late cannot undo a newer one.
+
+    Changing Parquet means rewriting it. So ``settled`` is rewritten only once the changes amount to
+    ``fold_share`` of its rows; until then :meth:`read` lays them over it.
     """
-    header = [StructField("change_id", LongType()), StructField("change_action", StringType())]
-    log = Table(target.folder / "_changes", StructType([*header, *target.schema]))
 
-    def write(rows: DataFrame, batch: str) -> None:
-        quarantine.append(unfit_rows(inserts_only(rows), feed), batch)
-        deletes = rows.where(F.col("change_action") == DELETE).select("change_id", "change_action", *feed.key)
-        usable = clean(inserts_only(rows), feed).unionByName(deletes, allowMissingColumns=True)
-        log.append(_deciding(usable, log.read(), feed), batch)
+    def __init__(self, settled: Table, feed: Feed, fold_share: float = 0.05):
+        self.settled = settled
+        self.feed = feed
+        self.fold_share = fold_share
+        self._log = Table(settled.folder / "_changes", StructType([*_HEADER, *settled.schema]))
+
+    def follow(self, changes: DataFrame, quarantine: Table) -> None:
+        """Take what is new in the stream. Unfit inserts go to ``quarantine``; other actions are ignored."""
+
+        def write(rows: DataFrame, batch: str) -> None:
+            quarantine.append(unfit_rows(inserts_only(rows), self.feed), batch)
+            self._log.append(self._deciding(rows), batch)
+            if self._log.row_count(self._unfolded()) > self.fold_share * self.settled.row_count():
+                self.fold()
+
+        drain(changes, self.settled.checkpoint, write)
 
-        deciding = log.read([batch])
-        untouched = without_keys(target.read(), deciding, feed.key)
-        target.replace(untouched.union(inserts_only(deciding).select(*target.schema.names)), batch)
+    def read(self) -> DataFrame:
+        """The rows after all changes so far."""
+        unfolded = self._unfolded()
+        if not unfolded:
+            return self.settled.read()
+        changes = self._log.read(unfolded)
+        inserted = inserts_only(greatest_per_key(changes, self.feed.key)).select(*self.settled.schema.names)
+        return without_keys(self.settled.read(), changes, self.feed.key).union(inserted)
 
-    drain(changes, target.checkpoint, write)
+    def fold(self) -> None:
+        """Rewrite ``settled`` with all changes so far."""
+        self.settled.replace(self.read(), f"{_FOLDED}{len(self._log.batches())}")
 
+    def _unfolded(self) -> list[str]:
+        folded = [int(name.removeprefix(_FOLDED)) for name in self.settled.batches() if name.startswith(_FOLDED)]
+        return self._log.batches()[max(folded, default=0) :]
 
-def _deciding(changes: DataFrame, logged: DataFrame, feed: Feed) -> DataFrame:
-    """Of ``changes``, the latest one of each key, unless a later one is ``logged``."""
-    arrived = changes.select(*logged.columns, F.lit(True).alias("is_new"))
-    rivals = narrowed(logged, changes, feed.key).withColumn("is_new", F.lit(False))
-    return greatest_per_key(arrived.union(rivals), feed.key).where("is_new")
+    def _deciding(self, changes: DataFrame) -> DataFrame:
+        """The latest usable one of each key's ``changes``, unless a later one is logged."""
+        key = self.feed.key
+        deletes = changes.where(F.col("change_action") == DELETE).select("change_id", "change_action", *key)
+        inserts = clean(inserts_only(changes), self.feed).select(*self._log.schema.names)
+        usable = inserts.unionByName(deletes, allowMissingColumns=True)
+        logged = narrowed(self._log.read().select("change_id", *key), changes, key)
+        latest = greatest_per_key(usable.unionByName(logged, allowMissingColumns=True), key)
+        return latest.where(F.col("change_action").isNotNull())

@@ -64,11 +64,6 @@ def medium_extract() -> Path:
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
 
 
-@pytest.fixture(scope="session")
-def large_extract() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"
-
-
 @pytest.fixture(scope="session")
 def odd_extract(tmp_path_factory) -> Path:
     return write_odd_extract(tmp_path_factory.mktemp("odd"))

@@ -1,16 +1,18 @@
 """Merging arrivals into stored tables, with the plans for small and for large tables."""
 
-from dataclasses import replace
+from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from nightmart import Warehouse
-from nightmart.feeds import CUSTOMER, LINEITEM, NATION, ORDERS
+from nightmart.feeds import CUSTOMER, LINEITEM, NATION, ORDERS, PARTSUPP
 from nightmart.operators.merges import new_rows, new_whole_rows
 from nightmart.plans import customers
-from nightmart.plans.mart import build_mart, missing_rows, refresh_mart, repair, stored
-from nightmart.plans.star import DIM_LINEITEM, FACT
+from nightmart.plans.gains import gains_from, missing_rows
+from nightmart.plans.mart import build_mart, refresh_mart, repair, stored
+from nightmart.plans.star import DIM_LINEITEM, DIM_LINEITEM_BY_LINE, FACT, NULL_SAFE_FACT
 from nightmart.sources.extract import Extract
 from tests.building import crash_at_commit, frame, night
 from tests.comparing import assert_same_rows
@@ -58,10 +60,43 @@ def test_a_refresh_from_arrivals_finds_what_each_kind_of_arrival_changes(spark_a
     before = {each: frame(spark_at_scale, each.core_schema, rows) for each, rows in earlier.items()}
     arrived = {each: frame(spark_at_scale, each.core_schema, [arrival] if each is feed else []) for each in earlier}
     core = {each: before[each].union(arrived[each]) for each in earlier}
-    assert_same_rows(missing_rows(replace(FACT, null_safe=True), FACT.rows(before), core, arrived), gained)
-
-
-@pytest.mark.parametrize("table", [replace(FACT, null_safe=True), replace(DIM_LINEITEM, merge_key=LINEITEM.key)])
+    fact = stored(Warehouse.in_scratch(spark_at_scale, "test"), FACT)
+    fact.replace(FACT.rows(before))
+    assert_same_rows(gains_from(arrived, NULL_SAFE_FACT, fact, core), gained)
+
+
+def random_night(random: Random, feed, share: float) -> list[dict]:
+    """Rows with keys from short ranges, so that they repeat, move, come late and go missing."""
+    keys = {"orderkey": 600, "linenumber": 3, "partkey": 60, "suppkey": 10, "custkey": 120, "nationkey": 8}
+    counts = {LINEITEM: 1500, ORDERS: 700, CUSTOMER: 400, PARTSUPP: 700, NATION: 4}
+    ranges = {name: keys[kind] for name in feed.columns if (kind := name.partition("_")[2]) in keys}
+    size = max(1, round(share * counts[feed]))
+    return [{name: random.randrange(limit) for name, limit in ranges.items()} for _ in range(size)]
+
+
+@pytest.mark.parametrize("table", [FACT, NULL_SAFE_FACT, DIM_LINEITEM], ids=["fact", "null-safe fact", "lines"])
+def test_small_nights_add_exactly_what_merging_all_of_core_would(spark, spark_at_scale, table):
+    random, warehouse = Random(5), Warehouse.in_scratch(spark_at_scale, "test")
+    cores = {feed: warehouse.feed(feed).core for feed in table.feeds}
+    target = stored(warehouse, table)
+
+    def deliver(batch, share):
+        for feed, core in cores.items():
+            core.append(frame(spark_at_scale, feed.core_schema, random_night(random, feed, share)).coalesce(1), batch)
+        return {feed: core.read() for feed, core in cores.items()}
+
+    build_mart(warehouse, deliver("first", 1.0), [table])
+    scratch_before = set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir())
+    for batch in ("c", "b", "a"):
+        core = deliver(batch, 0.03)
+        expected = missing_rows(table, target.read(), core).collect()
+        refresh_mart(warehouse, core, [table], batch, {feed: cores[feed].read([batch]) for feed in cores})
+        assert expected
+        assert_same_rows(target.read([batch]), expected)
+    assert set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir()) == scratch_before
+
+
+@pytest.mark.parametrize("table", [NULL_SAFE_FACT, DIM_LINEITEM_BY_LINE])
 def test_a_repeated_refresh_adds_nothing(spark, warehouse, odd_extract, table):
     core = Extract(spark, odd_extract).cores(*table.feeds)
     build_mart(warehouse, core, [table], "built")

@@ -8,7 +8,7 @@ from nightmart import Warehouse, read_dashboard, run_night
 from nightmart.cli import main
 from nightmart.feeds import CUSTOMER, LINEITEM, NATION, ORDERS, PART, PARTSUPP, REGION, SUPPLIER
 from nightmart.plans.mart import stored
-from nightmart.plans.star import DIM_PART, DIM_SUPPLIER
+from nightmart.plans.star import CAREFUL_MART, DIM_PART, DIM_SUPPLIER
 from tests.building import column, crash_at_commit, deliver, line, night
 
 COLUMNS = {
@@ -104,6 +104,14 @@ def test_files_that_come_after_the_nights_refresh_reach_the_mart_the_next_night(
     assert sizes(run_night(warehouse, landing, night(2))) == REFRESHED_WITH_SECOND | {"fact": 13}
 
 
+def test_switching_to_careful_merges_stops_the_repeats_and_recovers_late_lines(warehouse, landing):
+    run_night(warehouse, landing, night(1))
+    deliver_all(landing, SECOND)
+    before = sizes(run_night(warehouse, landing, night(2)))
+    assert before == REFRESHED_WITH_SECOND | {"fact": 13}
+    assert sizes(run_night(warehouse, landing, night(3), mart=CAREFUL_MART)) == before | {"dim_lineitem": 10}
+
+
 def test_a_mistyped_landing_folder_is_not_taken_for_a_quiet_night(warehouse, tmp_path):
     with pytest.raises(FileNotFoundError):
         run_night(warehouse, tmp_path / "nowhere", night(1))

@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 from nightmart.feeds import FEEDS
 from nightmart.jobs import mart, reports
 from nightmart.operators.joins import balanced_join, lookup, unmatched
-from nightmart.operators.key_filter import KeyFilter
+from nightmart.operators.key_filter import KeyFilter, reachable
+from nightmart.operators.parsing import parse_lines
 from nightmart.operators.sizing import CROWDED_KEY_ROWS, SMALL_TABLE_BYTES
 from nightmart.sources.extract import Extract
+from nightmart.sources.scratch import materialize
 from tests.building import column, final_plan
 
 ROWS = 90_000
 
+# The JVM interprets a method of this size for ever, several times slower.
+HUGE_METHOD_BYTES = 8000
+
 
 @pytest.fixture(scope="module")
 def skew_aware(spark):
@@ -75,6 +80,24 @@ def test_a_key_filter_does_not_shuffle_the_rows_that_it_sifts(spark_at_scale):
     assert "BroadcastHashJoin" in plan and "ShuffleQueryStage" not in plan
 
 
+def test_a_few_children_cut_their_parents_down_and_many_leave_them_alone(spark_at_scale):
+    def numbers(count):
+        return materialize(spark_at_scale.range(count), "numbers")
+
+    parents = numbers(100_000)
+    assert column(reachable(parents, numbers(50), {"id": "id"}), "id") == list(range(50))
+    assert reachable(parents, numbers(400_000), {"id": "id"}) is parents
+
+
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_parsing_and_cleaning_generate_methods_that_the_jvm_will_compile(spark, small_extract, capsys, feed):
+    extract = Extract(spark, small_extract)
+    parse_lines(extract.archived_lines(feed).withColumnRenamed("line_text", "line"), feed).explain("codegen")
+    extract.core(feed).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert len(sizes) == 2 and max(sizes) < HUGE_METHOD_BYTES
+
+
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
 def test_cleaning_needs_neither_a_shuffle_nor_python(spark, small_extract, feed):
     assert not re.search("Exchange|Python", final_plan(Extract(spark, small_extract).core(feed)))

@@ -36,6 +36,19 @@ def test_a_named_batch_is_appended_once_and_an_unnamed_one_every_time(spark, tab
     assert table.row_counts()["007"] == 2
 
 
+def test_batches_come_in_the_order_of_their_writes(spark, table):
+    for rows, name in enumerate(["b", "a.rows=9", "10"]):
+        table.append(spark.range(rows), name)
+    assert table.batches() == ["b", "a.rows=9", "10"]
+    assert (table.row_count(), table.row_count(["b", "10"])) == (3, 2)
+
+
+def test_files_that_were_slipped_into_a_table_are_reported(spark, table):
+    spark.range(1).write.parquet(table.versions.current().uri)
+    with pytest.raises(ValueError, match="not written through"):
+        table.read()
+
+
 def test_a_table_can_be_replaced_from_itself_while_it_is_being_read(spark, table):
     table.append(spark.range(3))
     before = table.read()

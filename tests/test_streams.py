@@ -11,7 +11,7 @@ from nightmart.sources.extract import ORDER_CHANGES_SCHEMA, Extract
 from nightmart.sources.locations import Location
 from nightmart.sources.tables import Table
 from nightmart.streaming.batches import drain
-from nightmart.streaming.changes import apply_changes
+from nightmart.streaming.changes import ChangingTable
 from nightmart.streaming.pairing import PAIRS_SCHEMA, pair_lines_with_orders
 from nightmart.streaming.resent import append_unseen_rows
 from nightmart.streaming.sales import BUYER_COUNTS_SCHEMA, count_buyers, extend_fact
@@ -29,7 +29,7 @@ def folder(spark_at_scale, tmp_path):
     return Location(spark_at_scale, str(tmp_path))
 
 
-def run_roughly(folder, sources, run):
+def run_roughly(folder, sources, run, commits_to="/result/v"):
     """Deliver ``sources`` in three arbitrary parts, dying before one commit and after another."""
     inboxes = [Table(folder / f"inbox{number}", rows.schema).create() for number, rows in enumerate(sources)]
     streams = [inbox.stream() for inbox in inboxes]
@@ -37,7 +37,7 @@ def run_roughly(folder, sources, run):
         for inbox, rows in zip(inboxes, sources):
             inbox.append(rows.where(F.pmod(F.hash(*rows.columns), F.lit(3)) == part))
         if part > 0:
-            with crash_at_commit("/result/v", after=part == 2):
+            with crash_at_commit(commits_to, after=part == 2):
                 run(*streams)
         run(*streams)
 
@@ -85,13 +85,18 @@ def test_lines_and_orders_meet_whichever_comes_first(extract, folder):
     assert_matches_sql(pairs.read(), "stream_lines_meet_orders", extract.folder.uri)
 
 
-def test_a_late_change_does_not_undo_a_newer_one(extract, folder):
-    orders = Table(folder / "result", core_schema_of(ORDERS.columns))
-    orders.replace(extract.core(ORDERS))
+@pytest.mark.parametrize(("fold_share", "commits_to"), [(0, "/result/v"), (100, "/result/_changes/v")])
+def test_a_late_change_does_not_undo_a_newer_one(extract, folder, fold_share, commits_to):
+    orders = ChangingTable(Table(folder / "result", core_schema_of(ORDERS.columns)), ORDERS, fold_share)
+    orders.settled.replace(extract.core(ORDERS), "initial")
     unfit = Table(folder / "unfit", with_faults(ORDER_CHANGES_SCHEMA))
-    run_roughly(folder, [extract.order_changes()], lambda changes: apply_changes(changes, ORDERS, orders, unfit))
+    run_roughly(folder, [extract.order_changes()], lambda changes: orders.follow(changes, unfit), commits_to)
     assert_matches_sql(orders.read(), "apply_order_changes", extract.folder.uri)
 
+    assert (orders.settled.batches() == ["initial"]) == (fold_share > 0)
+    orders.fold()
+    assert_matches_sql(orders.settled.read(), "apply_order_changes", extract.folder.uri)
+
     quarantined = unfit.read().drop("faults")
     assert quarantined.count() > 0
     assert quarantined.exceptAll(extract.order_changes().where("change_action = 'INSERT'")).isEmpty()
