@@ -91,7 +91,7 @@ class DerivedLayers(Layers):
         return table.rows(self.cores(*table.feeds))
 
     def fact_or(self, stand_in: Callable[[Core], DataFrame]) -> DataFrame:
-        return stand_in(self.cores(*FACT.feeds))
+        return self.at_rest(stand_in(self.cores(*FACT.feeds)))
 
     def at_rest(self, rows: DataFrame) -> DataFrame:
-        return rows if is_small(rows) else materialize(rows, "core")
+        return rows if is_small(rows) else materialize(rows, "derived")

@@ -1,46 +1,63 @@
 """Joins that stay balanced when one key holds a large share of either side.
 
-Adaptive execution splits an oversized join partition over many tasks, with two limits: both sides
-must come straight out of a shuffle, and of a left join only the left side can be split. The joins
-here are shaped to stay within those limits. None forces a broadcast; Spark does that by size.
+The rows of a crowded key are salted, and their partners are repeated for every salt. Milder skew is
+left to adaptive execution. No join here forces a broadcast; Spark does that by size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightmart.operators.sizing import has_crowded_key, is_small
+from nightmart.operators.salting import crowded_keys, is_integer, key_hash, with_salt
+from nightmart.operators.sizing import is_broadcast, is_small
 
 # Join columns: names that both sides share, or a mapping from the left side's to the right side's.
 On = Sequence[str] | Mapping[str, str]
 
 
-def lookup(rows: DataFrame, *chain: tuple[DataFrame, Mapping[str, str]], distinct: bool = False) -> DataFrame:
+@dataclass(frozen=True)
+class Crowds:
+    """The :func:`crowded_keys` of each side of a join. Only an inner join can spread those of its right."""
+
+    left: frozenset[int] = frozenset()
+    right: frozenset[int] = frozenset()
+
+
+NO_CROWDS = Crowds()
+
+
+def lookup(
+    rows: DataFrame, *chain: tuple[DataFrame, Mapping[str, str]], unique: bool = False, distinct: bool = False
+) -> DataFrame:
     """Left-join ``rows`` to their parents, those to their own parents, and so on along ``chain``.
 
-    Every row stays; repeated parent keys multiply it, but with ``distinct`` mere copies do not. The
-    chain is joined from its far end, so the largest table is shuffled once and rows without a parent
-    never pile up under a null key. Where one key crowds the parents' side, which a left join cannot
-    split, the join is made as an inner join plus the rows that it leaves out.
+    Every row stays. Repeated parent keys multiply it, but with ``distinct`` mere copies do not.
+    ``unique`` promises that no two ``rows`` have the same parent key, which saves sampling them.
+
+    The chain is joined from its far end, so the largest table is shuffled once and rows without a
+    parent never pile up under a null key.
     """
-    *children, joined = rows, *(parents.distinct() if distinct else parents for parents, _ in chain)
-    crowded = False
+    children = [rows, *(parents for parents, _ in chain)]
+    joined, is_multiplied = children.pop(), False
     for child, (parents, on) in zip(reversed(children), reversed(chain)):
-        crowded = crowded or has_crowded_key(parents, list(on.values()))
-        if crowded:
-            orphans = unmatched(child, parents, on)
-            joined = balanced_join(child, joined, on).unionByName(orphans, allowMissingColumns=True)
-        else:
-            joined = child.join(joined, [F.col(left) == F.col(right) for left, right in on.items()], "left")
+        crowds = Crowds(
+            left=frozenset() if unique and child is rows else _crowded_on_the_left(child, joined, on),
+            right=crowded_keys(joined if is_multiplied else parents, list(on.values())),
+        )
+        joined = _left_join(child, joined.distinct() if distinct else joined, on, crowds)
+        is_multiplied = is_multiplied or bool(crowds.right)
     return joined
 
 
-def unmatched(rows: DataFrame, others: DataFrame, on: On, null_safe: bool = False) -> DataFrame:
+def unmatched(
+    rows: DataFrame, others: DataFrame, on: On, null_safe: bool = False, *, crowds: Crowds | None = None
+) -> DataFrame:
     """The ``rows`` that equal none of ``others``, copies included. By default null equals nothing."""
-    return balanced_join(rows, _keys_of(others, on), on, "left_anti", null_safe)
+    return balanced_join(rows, _keys_of(others, on), on, "left_anti", null_safe=null_safe, crowds=crowds)
 
 
 def matched(rows: DataFrame, others: DataFrame, on: On) -> DataFrame:
@@ -49,27 +66,65 @@ def matched(rows: DataFrame, others: DataFrame, on: On) -> DataFrame:
 
 
 def balanced_join(
-    left: DataFrame, right: DataFrame, on: On, how: str = "inner", null_safe: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    on: On,
+    how: str = "inner",
+    *,
+    null_safe: bool = False,
+    crowds: Crowds | None = None,
 ) -> DataFrame:
-    """An equi-join that adaptive execution can split even next to an aggregation on the same key.
+    """An inner, left, semi or anti equi-join that gives no task all the rows of a crowded key.
 
-    Such an aggregation would share the join's shuffle and rule the split out. Also comparing a hash
-    of the key changes no result, but gives the join shuffles of its own.
+    By default ``left`` is sampled for such keys. Pass ``crowds`` where they are known, where a cheaper
+    table shows them, or where the right side may have some.
     """
     pairs = _pairs(on)
+    _check_types(left, right, pairs)
+    crowds = crowds or Crowds(_crowded_on_the_left(left, right, pairs))
+    if crowds.right and how != "inner":
+        raise ValueError(f"a {how} join cannot spread the rows of its right side")
+
     shared = {name: f"{name}_right" for name in pairs.values() if name in left.columns}
-    ours = [F.col(name) for name in pairs]
-    theirs = [F.col(shared.get(name, name)) for name in pairs.values()]
-    equal = [a.eqNullSafe(b) if null_safe else a == b for a, b in zip(ours, theirs)]
-    if all(left.schema[a].dataType == right.schema[b].dataType for a, b in pairs.items()):
-        equal.append(F.hash(*ours) == F.hash(*theirs))
-    return left.join(right.withColumnsRenamed(shared), equal, how).drop(*shared.values())
+    right = right.withColumnsRenamed(shared)
+    ours, theirs = list(pairs), [shared.get(name, name) for name in pairs.values()]
+    equal = [F.col(a).eqNullSafe(F.col(b)) if null_safe else F.col(a) == F.col(b) for a, b in zip(ours, theirs)]
+    if crowds == NO_CROWDS:
+        # Adaptive execution cannot split a shuffle that the join shares with an aggregation on the same
+        # key. Also comparing a hash of the key changes no result, but gives the join shuffles of its own.
+        equal.append(key_hash(left, ours) == key_hash(right, theirs))
+    else:
+        only_right = crowds.right - crowds.left
+        left = with_salt(left, "left_salt", ours, spread=crowds.left, repeated=only_right)
+        right = with_salt(right, "right_salt", theirs, spread=only_right, repeated=crowds.left)
+        equal.append(F.col("left_salt") == F.col("right_salt"))
+    return left.join(right, equal, how).drop("left_salt", "right_salt", *shared.values())
+
+
+def _left_join(left: DataFrame, right: DataFrame, on: Mapping[str, str], crowds: Crowds) -> DataFrame:
+    if crowds == NO_CROWDS:
+        return left.join(right, [F.col(a) == F.col(b) for a, b in on.items()], "left")
+    if not crowds.right:
+        return balanced_join(left, right, on, "left", crowds=crowds)
+    orphans = unmatched(left, right, on, crowds=Crowds(crowds.left))
+    return balanced_join(left, right, on, crowds=crowds).unionByName(orphans, allowMissingColumns=True)
+
+
+def _crowded_on_the_left(left: DataFrame, right: DataFrame, on: Mapping[str, str]) -> frozenset[int]:
+    return frozenset() if is_small(left) or is_broadcast(right) else crowded_keys(left, list(on))
+
+
+def _check_types(left: DataFrame, right: DataFrame, pairs: Mapping[str, str]) -> None:
+    """Refuse keys that Spark would compare by a cast, since their hashes would differ."""
+    for a, b in pairs.items():
+        if left.schema[a].dataType != right.schema[b].dataType and not (is_integer(left, a) and is_integer(right, b)):
+            raise TypeError(f"cannot join {left.schema[a].simpleString()} to {right.schema[b].simpleString()}")
 
 
 def _keys_of(rows: DataFrame, on: On) -> DataFrame:
     """The join columns of ``rows``, with the copies of a hot key combined before any shuffle."""
     keys = rows.select(*_pairs(on).values())
-    return keys if is_small(keys) else keys.distinct()
+    return keys if is_broadcast(keys) else keys.distinct()
 
 
 def _pairs(on: On) -> Mapping[str, str]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from nightmart.operators.joins import unmatched
 from nightmart.operators.key_filter import narrowed, sifted
-from nightmart.operators.sizing import is_small
+from nightmart.operators.sizing import is_broadcast
 
 _COPIES_PER_RUN = 100_000
 
@@ -32,7 +32,7 @@ def new_whole_rows(rows: DataFrame, stored: DataFrame, null_safe: bool = False)
     Equal rows are interchangeable here, so large tables need no join: copies are counted before one
     shuffle of both sides, and the counts of the rows that are not stored are written out again.
     """
-    if is_small(stored):
+    if is_broadcast(stored):
         return unmatched(rows, stored, rows.columns, null_safe)
     matchable = (stored if null_safe else stored.dropna()).withColumn("is_stored", F.lit(True))
     both = rows.withColumn("is_stored", F.lit(False)).unionByName(matchable)

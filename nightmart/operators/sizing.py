@@ -1,36 +1,35 @@
-"""Checks that choose between a plain plan and one for large or lopsided data. Both give the same rows."""
+"""Size checks that choose between a plain plan and one for large data. Both give the same rows.
 
-from collections.abc import Sequence
+They use the planner's estimates, which come from file sizes and ignore filters, so they run no job.
+"""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 SMALL_TABLE_BYTES = "spark.nightmart.smallTableBytes"
-CROWDED_KEY_ROWS = "spark.nightmart.crowdedKeyRows"
 
-_DEFAULTS = {SMALL_TABLE_BYTES: 64 * 2**20, CROWDED_KEY_ROWS: 1_000_000}
-_SAMPLED_ROWS_OF_A_CROWDED_KEY = 100
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's estimate, which comes from file sizes and ignores filters. Runs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+_DEFAULT_SMALL_TABLE_BYTES = 16 * 2**20
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether one task could handle all of ``rows``."""
-    return estimated_bytes(rows) < _setting(rows, SMALL_TABLE_BYTES)
+    limit = int(rows.sparkSession.conf.get(SMALL_TABLE_BYTES, str(_DEFAULT_SMALL_TABLE_BYTES)))
+    # The estimate for a join is the product of its sides, so small inputs count as well.
+    return _input_bytes(rows) < limit or estimated_bytes(rows) < limit
+
+
+def is_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark will send ``rows`` to every executor when it joins them."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    return _bytes(rows._jdf.queryExecution().optimizedPlan())
 
 
-def has_crowded_key(rows: DataFrame, key: Sequence[str]) -> bool:
-    """Whether, judging by a sample, one key has more rows than a single task should be given."""
-    if is_small(rows):
-        return False
-    crowd = _setting(rows, CROWDED_KEY_ROWS)
-    fraction = min(1.0, _SAMPLED_ROWS_OF_A_CROWDED_KEY / crowd)
-    counts = rows.select(*key).sample(fraction=fraction, seed=0).groupBy(*key).count()
-    return not counts.where(F.col("count") >= crowd * fraction).isEmpty()
+def _input_bytes(rows: DataFrame) -> int:
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_bytes(inputs.apply(place)) for place in range(inputs.size()))
 
 
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
+def _bytes(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))

@@ -14,9 +14,10 @@ from nightmart.feeds import FEEDS, LINKS, Feed, Kind
 from nightmart.functions.sketches import estimated_distinct
 from nightmart.functions.text import without_line_end
 from nightmart.operators.cleaning import is_unfit, unfit_rows
-from nightmart.operators.joins import balanced_join, unmatched
+from nightmart.operators.joins import NO_CROWDS, Crowds, balanced_join, unmatched
 from nightmart.operators.key_filter import narrowed
 from nightmart.operators.parsing import is_suspect, leftmost_fault
+from nightmart.operators.salting import crowded_keys
 from nightmart.operators.unions import stacked
 from nightmart.plans.star import Core, MartTable
 
@@ -149,7 +150,7 @@ def missing_offers(lines: DataFrame, offers: DataFrame) -> DataFrame:
     sold = lines.groupBy("l_partkey", "l_suppkey").agg(
         F.count("*").alias("line_rows"), F.min("load_date").alias("first_load")
     )
-    return unmatched(sold, offers, {"l_partkey": "ps_partkey", "l_suppkey": "ps_suppkey"})
+    return unmatched(sold, offers, {"l_partkey": "ps_partkey", "l_suppkey": "ps_suppkey"}, crowds=NO_CROWDS)
 
 
 def waits_for_parents(core: Core) -> DataFrame:
@@ -167,7 +168,7 @@ def late_lines(lines: DataFrame) -> DataFrame:
     candidates = narrowed(lines, spread_out, ["l_orderkey"])
     firsts = candidates.groupBy("l_orderkey", "l_linenumber").agg(F.min("load_date").alias("line_first_load"))
     return (
-        balanced_join(firsts, spread_out, ["l_orderkey"])
+        balanced_join(firsts, spread_out, ["l_orderkey"], crowds=Crowds(crowded_keys(lines, ["l_orderkey"])))
         .where(F.col("line_first_load") > F.col("order_first_load"))
         .select("l_orderkey", "l_linenumber", "order_first_load", "line_first_load")
     )
@@ -182,9 +183,10 @@ def total_mismatches(orders: DataFrame, lines: DataFrame, tolerance: float = 1.0
         .groupBy("l_orderkey")
         .agg(F.count("*").alias("line_count"), F.sum(charged).alias("lines_total"))
     )
-    totals = orders.select("o_orderkey", "o_totalprice").where(F.col("o_totalprice").isNotNull()).distinct()
-    compared = balanced_join(totals, sums, {"o_orderkey": "l_orderkey"}, "left").drop("l_orderkey")
-    compared = compared.fillna(0, ["line_count", "lines_total"])
+    totals = orders.select("o_orderkey", "o_totalprice").where(F.col("o_totalprice").isNotNull())
+    crowds = Crowds(crowded_keys(totals, ["o_orderkey"]))
+    joined = balanced_join(totals.distinct(), sums, {"o_orderkey": "l_orderkey"}, "left", crowds=crowds)
+    compared = joined.drop("l_orderkey").fillna(0, ["line_count", "lines_total"])
     return compared.where(F.abs(F.col("o_totalprice") - F.col("lines_total")) > tolerance)
 
 

@@ -47,7 +47,7 @@ def _fact_gains(arrived: Core, table: MartTable, stored: Table, core: Core) -> D
     touched = _touched_orders(arrived, core)
     orders = materialize(touched.passing(_keys(ORDERS, core), ORDERS.key), "touched_orders")
     near = {
-        LINEITEM: touched.passing(core[LINEITEM], _ORDER),
+        LINEITEM: materialize(touched.passing(_keys(LINEITEM, core), _ORDER), "touched_lines"),
         ORDERS: orders,
         CUSTOMER: reachable(_keys(CUSTOMER, core), orders, {"o_custkey": "c_custkey"}),
         NATION: core[NATION],

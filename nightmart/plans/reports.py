@@ -57,7 +57,8 @@ def monthly_buyers(fact: DataFrame, dim_orders: DataFrame) -> DataFrame:
 
 def nation_coverage(core: Core) -> DataFrame:
     """Every nation with its customers, those of them who bought, and their share."""
-    with_lines = matched(core[ORDERS], core[LINEITEM], {"o_orderkey": "l_orderkey"})
+    orders = core[ORDERS].select("o_orderkey", "o_custkey")
+    with_lines = matched(orders, core[LINEITEM], {"o_orderkey": "l_orderkey"})
     residents = core[CUSTOMER].select("c_custkey", "c_nationkey").distinct()
     counts = (
         residents.join(with_lines.select("o_custkey").distinct(), F.col("c_custkey") == F.col("o_custkey"), "left")
@@ -148,7 +149,7 @@ def _sales_per_order(core: Core, *buyer: str) -> DataFrame:
     """
     sales = core[LINEITEM].select("l_orderkey", "l_linenumber", "l_extendedprice", "l_discount").distinct()
     orders = sales.groupBy("l_orderkey").agg(F.count("*").alias("sale_count"), F.sum(_worth()).alias("revenue"))
-    attributed = lookup(orders, *FACT.parents(core), distinct=True).groupBy("l_orderkey", *buyer)
+    attributed = lookup(orders, *FACT.parents(core), unique=True, distinct=True).groupBy("l_orderkey", *buyer)
     return attributed.agg(F.max("sale_count").alias("sale_count"), F.max("revenue").alias("revenue"))
 
 

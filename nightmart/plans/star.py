@@ -62,7 +62,8 @@ class MartTable:
 
     def rows(self, core: Core) -> DataFrame:
         """The table as a fresh build from ``core`` has it."""
-        return lookup(core[self.base], *self.parents(core)).select(*self.columns)
+        base = core[self.base].select(*self.columns_read(self.base))
+        return lookup(base, *self.parents(core)).select(*self.columns)
 
     def parents(self, core: Core) -> list[tuple[DataFrame, dict[str, str]]]:
         """The rows and the join columns of each lookup, ready for :func:`lookup`."""
@@ -129,17 +130,22 @@ CAREFUL_MART = (NULL_SAFE_FACT, DIM_NATION, DIM_ORDERS, DIM_CUSTOMER, DIM_SUPPLI
 
 def sales(core: Core) -> DataFrame:
     """All five columns. Copies of a parent do not multiply the lines."""
-    return lookup(core[LINEITEM], *FACT.parents(core), distinct=True).select(*FACT.columns)
+    lines = core[LINEITEM].select(*FACT.columns_read(LINEITEM))
+    return lookup(lines, *FACT.parents(core), distinct=True).select(*FACT.columns)
 
 
 def purchases(core: Core) -> DataFrame:
     """``l_orderkey``, ``c_custkey`` and ``n_nationkey``. Lines are reduced to their orders first."""
-    ordered = core[LINEITEM].select("l_orderkey").distinct()
-    return lookup(ordered, *FACT.parents(core), distinct=True).select("l_orderkey", "c_custkey", "n_nationkey")
+    placed = lookup(_ordered(core), *FACT.parents(core), unique=True, distinct=True)
+    return placed.select("l_orderkey", "c_custkey", "n_nationkey")
 
 
 def buyers(core: Core) -> DataFrame:
     """``c_custkey`` and ``n_nationkey``. Lines are reduced to their orders, and those to their customers."""
     orders, *beyond = FACT.parents(core)
-    ordering = lookup(core[LINEITEM].select("l_orderkey").distinct(), orders).select("o_custkey").distinct()
-    return lookup(ordering, *beyond).select("c_custkey", "n_nationkey")
+    ordering = lookup(_ordered(core), orders, unique=True).select("o_custkey").distinct()
+    return lookup(ordering, *beyond, unique=True).select("c_custkey", "n_nationkey")
+
+
+def _ordered(core: Core) -> DataFrame:
+    return core[LINEITEM].select("l_orderkey").distinct()

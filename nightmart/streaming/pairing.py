@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from nightmart.feeds import core_schema_of
-from nightmart.operators.joins import balanced_join
+from nightmart.operators.joins import Crowds, balanced_join
+from nightmart.operators.salting import crowded_keys
 from nightmart.sources.tables import Table
 from nightmart.streaming.batches import drain
 
@@ -77,7 +78,8 @@ def _spans(waiting: Table) -> dict[str, _Span]:
 
 def _pairs(with_lines: DataFrame, with_orders: DataFrame) -> DataFrame:
     """The lines among some arrivals, each with the headers of its order among other arrivals."""
-    lines = with_lines.select(*_LINE_COLUMNS, F.col("load_date").alias("line_night"))
-    orders = with_orders.select(*_ORDER_COLUMNS, F.col("load_date").alias("order_night"))
-    joined = balanced_join(lines, orders, {"l_orderkey": "o_orderkey"})
+    lines = with_lines.select(*_LINE_COLUMNS, F.col("load_date").alias("line_night")).dropna(subset="l_orderkey")
+    orders = with_orders.select(*_ORDER_COLUMNS, F.col("load_date").alias("order_night")).dropna(subset="o_orderkey")
+    crowds = Crowds(crowded_keys(lines, ["l_orderkey"]), crowded_keys(orders, ["o_orderkey"]))
+    joined = balanced_join(lines, orders, {"l_orderkey": "o_orderkey"}, crowds=crowds)
     return joined.withColumn("order_lag_days", F.datediff("order_night", "line_night"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from nightmart.operators.joins import unmatched
+from nightmart.operators.joins import NO_CROWDS, unmatched
 from nightmart.operators.key_filter import narrowed
 from nightmart.sources.tables import Table
 from nightmart.streaming.batches import drain
@@ -19,6 +19,6 @@ def append_unseen_rows(stream: DataFrame, table: Table) -> None:
 
     def write(rows: DataFrame, batch: str) -> None:
         seen = narrowed(table.read(), rows, columns)
-        table.append(unmatched(rows.distinct(), seen, columns, null_safe=True), batch)
+        table.append(unmatched(rows.distinct(), seen, columns, null_safe=True, crowds=NO_CROWDS), batch)
 
     drain(stream.select(*columns), table.checkpoint, write)

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from nightmart import Warehouse, build_session
-from nightmart.operators.sizing import CROWDED_KEY_ROWS, SMALL_TABLE_BYTES
+from nightmart.operators.salting import CROWDED_KEY_ROWS
+from nightmart.operators.sizing import SMALL_TABLE_BYTES
 from nightmart.sources.locations import Location
 from tests.extracts import write_empty_extract, write_odd_extract
 

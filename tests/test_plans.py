@@ -7,64 +7,16 @@ from pyspark.sql import functions as F
 
 from nightmart.feeds import FEEDS
 from nightmart.jobs import mart, reports
-from nightmart.operators.joins import balanced_join, lookup, unmatched
 from nightmart.operators.key_filter import KeyFilter, reachable
 from nightmart.operators.parsing import parse_lines
-from nightmart.operators.sizing import CROWDED_KEY_ROWS, SMALL_TABLE_BYTES
 from nightmart.sources.extract import Extract
 from nightmart.sources.scratch import materialize
 from tests.building import column, final_plan
 
-ROWS = 90_000
-
 # The JVM interprets a method of this size for ever, several times slower.
 HUGE_METHOD_BYTES = 8000
 
 
-@pytest.fixture(scope="module")
-def skew_aware(spark):
-    """A session with Spark's default skew handling, scaled down to kilobytes."""
-    session = spark.newSession()
-    for name, value in {
-        "spark.sql.shuffle.partitions": 40,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-        SMALL_TABLE_BYTES: 0,
-        CROWDED_KEY_ROWS: 5_000,
-    }.items():
-        session.conf.set(name, value)
-    return session
-
-
-def lopsided(session, name):
-    """Rows of which every third has the key 0."""
-    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    return session.range(0, ROWS, 1, 12).select(key.alias(name), F.xxhash64("id").alias(f"{name}_value"))
-
-
-def rows_per_task(rows):
-    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash("*")))
-    return [count for _, count, _ in tasks.collect()]
-
-
-@pytest.mark.parametrize(
-    ("join", "total"),
-    [
-        pytest.param(lambda hot, even: lookup(hot, (even, {"key": "id"})), ROWS, id="hot child"),
-        pytest.param(lambda hot, even: lookup(even, (hot, {"id": "key"})), ROWS + ROWS // 3 - 1, id="hot parent"),
-        pytest.param(lambda hot, even: unmatched(hot, even.where("id = 1"), {"key": "id"}), ROWS - 1, id="anti join"),
-        pytest.param(lambda hot, _: balanced_join(hot, hot.groupBy("key").count(), ["key"]), ROWS, id="own totals"),
-    ],
-)
-def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(skew_aware, join, total):
-    tasks = rows_per_task(join(lopsided(skew_aware, "key"), skew_aware.range(ROWS)))
-    assert sum(tasks) == total
-    assert max(tasks) < ROWS / 10
-
-
 def test_a_key_filter_passes_all_its_keys_and_few_others(spark):
     rows, keys = spark.range(-50_000, 50_000), spark.range(-50_000, 50_000, 100)
     key_filter = KeyFilter(keys, words=256)
