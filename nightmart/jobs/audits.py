@@ -10,7 +10,7 @@ from nightmart.plans.customers import firms
 from nightmart.plans.star import DIM_CUSTOMER, DIM_ORDERS, DIM_SUPPLIER
 from nightmart.sources.extract import Extract
 from nightmart.sources.scratch import scratch_folder
-from nightmart.sources.tables import Table
+from nightmart.sources.tables import Table, in_few_files
 
 _HOT_SHARE = 0.01
 
@@ -19,7 +19,7 @@ def staged_line_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every archived line that would fail a load, and list where and why it fails."""
     errors = audits.line_errors(Extract(spark, data_dir).archived_lines(*FEEDS))
     quarantine = Table(scratch_folder(spark, "bad_lines"), errors.schema)
-    quarantine.append(errors)
+    quarantine.append(in_few_files(errors))
     return quarantine.read().select("file_name", "load_date", "line_no", "column_name", "reason")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from nightmart.operators.sizing import estimated_bytes, is_small
 from nightmart.sources.scratch import materialize
+from nightmart.sources.tables import in_few_files
 
 # Half a billion bits: of other keys 3% pass a filter on 50 million keys, and 18% on 150 million.
 MAX_WORDS = 2**23
@@ -36,6 +37,10 @@ class KeyFilter:
         """The other rows, whose ``key`` is certainly not among the keys."""
         return self._sift(rows, key, "left_anti")
 
+    def keep(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The passing rows, stored so that they are found only once and the planner knows how few they are."""
+        return materialize(in_few_files(self.passing(rows, key)), "sifted")
+
     def _sift(self, rows: DataFrame, key: Sequence[str], how: str) -> DataFrame:
         word, bits = self._place(key)
         is_set = (word == F.col("filter_word")) & (bits.bitwiseAND(F.col("filter_bits")) == bits)
@@ -68,10 +73,9 @@ def narrowed(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFram
 def reachable(parents: DataFrame, children: DataFrame, on: Mapping[str, str]) -> DataFrame:
     """All ``parents`` that ``children`` refer to and, if the children are few, hardly any others.
 
-    ``on`` maps the children's columns to the parents' key. What is left is stored, so that the planner
-    knows how little it is.
+    ``on`` maps the children's columns to the parents' key.
     """
     references, key = children.select(*on), list(on.values())
     if is_small(parents) or estimated_bytes(references) > estimated_bytes(parents.select(*key)):
         return parents
-    return materialize(KeyFilter(references).passing(parents, key), "parents")
+    return KeyFilter(references).keep(parents, key)

@@ -16,7 +16,6 @@ from nightmart.operators.key_filter import KeyFilter, narrowed, reachable
 from nightmart.operators.merges import new_rows, new_whole_rows
 from nightmart.operators.sizing import is_small
 from nightmart.plans.star import FACT, Core, MartTable
-from nightmart.sources.scratch import materialize
 from nightmart.sources.tables import Table
 
 _ORDER = ["l_orderkey"]
@@ -45,9 +44,9 @@ def _fact_gains(arrived: Core, table: MartTable, stored: Table, core: Core) -> D
         return missing_rows(table, present, core)
 
     touched = _touched_orders(arrived, core)
-    orders = materialize(touched.passing(_keys(ORDERS, core), ORDERS.key), "touched_orders")
+    orders = touched.keep(_keys(ORDERS, core), ORDERS.key)
     near = {
-        LINEITEM: materialize(touched.passing(_keys(LINEITEM, core), _ORDER), "touched_lines"),
+        LINEITEM: touched.keep(_keys(LINEITEM, core), _ORDER),
         ORDERS: orders,
         CUSTOMER: reachable(_keys(CUSTOMER, core), orders, {"o_custkey": "c_custkey"}),
         NATION: core[NATION],

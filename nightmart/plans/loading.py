@@ -21,7 +21,7 @@ from nightmart.operators.parsing import bad_lines, is_suspect, parse_lines
 from nightmart.session import side_by_side
 from nightmart.sources.landing import read_lines
 from nightmart.sources.locations import Location
-from nightmart.sources.tables import Draft
+from nightmart.sources.tables import Draft, in_few_files
 from nightmart.warehouse import FeedTables
 
 LOADED = "loaded"
@@ -106,7 +106,7 @@ def _examined(tables: FeedTables, data_lines: DataFrame, load: Load) -> Load:
     """Quarantine the bad lines of a file that has suspect ones, and reject it if there are any."""
     refused = bad_lines(data_lines, tables.feed).withColumn("load_date", F.lit(load.load_date))
     batch = f"{load.batch}_{load.header_hash}"
-    tables.bad_lines.append(refused, batch)
+    tables.bad_lines.append(in_few_files(refused), batch)
     if count := tables.bad_lines.row_count([batch]):
         example = tables.bad_lines.read([batch]).select(*FAULT_SCHEMA.names).first()
         return replace(load, status=REJECTED, bad_lines=count, fault=Fault(*example))

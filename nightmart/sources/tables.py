@@ -28,6 +28,7 @@ PREVIEW_ROWS = 100
 # A file stream forgets files after a week by default, and would skip one that arrives later.
 _NEVER_FORGET = "36500d"
 
+_TASKS_PER_CORE = 3
 _BATCH_FOLDER = re.compile(r"batch=\d+\.(?P<name>.+)\.rows=(?P<rows>\d+)")
 
 
@@ -165,6 +166,11 @@ class _Batch:
         raise ValueError(f"{folder.uri} was not written through this library and cannot be part of its table")
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Keep the little that a filter leaves of a large scan from becoming one tiny file per task."""
+    return rows.coalesce(_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def stream_parquet(location: Location, schema: StructType, **options: object) -> DataFrame:
     """Read a Parquet folder, or a single Parquet file, as a stream."""
     # A file stream takes a plain path for a folder, so a single file is given as a pattern.

@@ -8,7 +8,7 @@ from nightmart.feeds import Feed
 from nightmart.operators.cleaning import clean, unfit_rows
 from nightmart.operators.key_filter import narrowed
 from nightmart.operators.merges import greatest_per_key, without_keys
-from nightmart.sources.tables import Table
+from nightmart.sources.tables import Table, in_few_files
 from nightmart.streaming.batches import drain
 
 INSERT = "INSERT"
@@ -44,7 +44,7 @@ class ChangingTable:
         """Take what is new in the stream. Unfit inserts go to ``quarantine``; other actions are ignored."""
 
         def write(rows: DataFrame, batch: str) -> None:
-            quarantine.append(unfit_rows(inserts_only(rows), self.feed), batch)
+            quarantine.append(in_few_files(unfit_rows(inserts_only(rows), self.feed)), batch)
             self._log.append(self._deciding(rows), batch)
             if self._log.row_count(self._unfolded()) > self.fold_share * self.settled.row_count():
                 self.fold()

@@ -11,7 +11,7 @@ from nightmart.feeds import Feed
 from nightmart.operators.cleaning import clean, unfit_rows
 from nightmart.operators.faults import Fault
 from nightmart.session import side_by_side
-from nightmart.sources.tables import Table
+from nightmart.sources.tables import Table, in_few_files
 from nightmart.streaming.batches import drain
 
 
@@ -29,7 +29,7 @@ def promote(raw: DataFrame, feed: Feed, core: Table, quarantine: Table) -> None:
     """Append the unconsumed rows of the stream ``raw`` to ``core`` cleaned, or to ``quarantine`` if unfit."""
 
     def write(rows: DataFrame, batch: str) -> None:
-        shares = {core: clean(rows, feed), quarantine: unfit_rows(rows, feed)}
+        shares = {core: clean(rows, feed), quarantine: in_few_files(unfit_rows(rows, feed))}
         side_by_side(rows.sparkSession, lambda table: table.append(shares[table], batch), shares)
 
     drain(raw, core.checkpoint, write)
