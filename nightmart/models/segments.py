@@ -5,10 +5,17 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightmart.session import side_by_side
 from nightmart.sources.scratch import materialize
 
 _MEASURES = ("order_count", "spend", "idle_days")
-_SEEDS = range(5)
+_SEEDS = range(3)
+
+# In standard deviations.
+_CELL_WIDTH = 0.05
+
+# Points that fill fewer cells are clustered as they are.
+_FEWEST_CELLS = 100
 
 
 def buying_habits(orders: DataFrame) -> DataFrame:
@@ -27,17 +34,29 @@ def buying_habits(orders: DataFrame) -> DataFrame:
 
 
 def with_clusters(habits: DataFrame, clusters: int = 5) -> DataFrame:
-    """Add a k-means ``cluster``, numbered from 0, found on the standardised logarithms of the habits."""
+    """Add a k-means ``cluster``, numbered from 0, found on the standardised logarithms of the habits.
+
+    Customers are summed up in the cells of a fine grid first, so k-means iterates over a table that
+    stops growing with their number. Each customer then goes to the centre nearest to its own point.
+    """
     points = habits.withColumn("point", _standardised_logs(habits))
-    weighted = materialize(points.groupBy("point").agg(F.count("*").alias("weight")), "points")
-    clusters = weighted.limit(clusters).count()
+    cells = _weighted_means(points, F.transform("point", lambda x: F.floor(x / _CELL_WIDTH)))
+    if cells.count() < _FEWEST_CELLS:
+        cells = _weighted_means(points, F.col("point"))
+        clusters = min(clusters, cells.count())
     if clusters < 2:
         return habits.withColumn("cluster", F.lit(0))
     features = array_to_vector(F.col("point"))
-    model = _fit(weighted.withColumn("features", features), clusters)
+    model = _best_fit(cells.withColumn("features", features), clusters)
     return model.transform(points.withColumn("features", features)).select(*habits.columns, "cluster")
 
 
+def _weighted_means(points: DataFrame, cell: Column) -> DataFrame:
+    mean = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(_MEASURES))))
+    cells = points.groupBy(cell.alias("cell")).agg(mean.alias("point"), F.count("*").alias("weight"))
+    return materialize(cells, "cells")
+
+
 def _standardised_logs(habits: DataFrame) -> Column:
     logs = [F.log1p(name) for name in _MEASURES]
     spreads = habits.agg(*(F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in logs)).first()
@@ -48,12 +67,11 @@ def _standardised_logs(habits: DataFrame) -> Column:
     return F.array(*scaled)
 
 
-def _fit(points: DataFrame, clusters: int) -> KMeansModel:
-    """Fit k-means, starting over in the rare case that a cluster ends up empty."""
-    for seed in _SEEDS:
-        model = KMeans(
-            k=clusters, weightCol="weight", predictionCol="cluster", initSteps=3, maxIter=50, tol=0.01, seed=seed
-        ).fit(points)
-        if all(model.summary.clusterSizes):
-            break
-    return model
+def _best_fit(points: DataFrame, clusters: int) -> KMeansModel:
+    """The tightest of several fits, since one alone may stop at a poor split or leave a cluster empty."""
+
+    def fit(seed: int) -> KMeansModel:
+        k_means = KMeans(k=clusters, seed=seed, initSteps=3, maxIter=50, tol=0.01)
+        return k_means.setWeightCol("weight").setPredictionCol("cluster").fit(points)
+
+    return min(side_by_side(points.sparkSession, fit, _SEEDS), key=lambda model: model.summary.trainingCost)

@@ -145,6 +145,8 @@ class Draft:
 
     def commit(self, batch: str | None = None) -> None:
         """Make the rows the table's latest batch."""
+        if batch in self.table.batches():
+            raise FileExistsError(f"another run has written batch {batch} of {self.table.folder.uri}")
         self.move_into(self.table.versions.current(), batch)
         self.table.register()
 

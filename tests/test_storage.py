@@ -72,6 +72,14 @@ def test_rows_on_trial_are_invisible_and_discarded_unless_committed(spark, table
     assert list(Path(table.folder.uri).iterdir()) == []
 
 
+def test_of_two_overlapping_runs_only_one_commits_a_batch(spark, table):
+    with table.trial_append(spark.range(3)) as slower:
+        table.append(spark.range(2), "tonight")
+        with pytest.raises(FileExistsError, match="another run"):
+            slower.commit("tonight")
+    assert column(table.read(), "id") == [0, 1]
+
+
 def test_rows_of_another_type_are_refused(spark, table):
     with pytest.raises(TypeError, match="id:string"):
         table.append(spark.range(1).select(F.col("id").cast("string")))
