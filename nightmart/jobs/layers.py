@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nightmart.feeds import Feed
-from nightmart.operators.sizing import is_small
 from nightmart.plans.mart import stored
-from nightmart.plans.star import FACT, Core, MartTable
+from nightmart.plans.star import FACT, MartTable, buyers, purchases
 from nightmart.sources.extract import Extract
-from nightmart.sources.scratch import materialize
+from nightmart.sources.scratch import materialize_if_large
 from nightmart.warehouse import Warehouse
 
 
@@ -38,13 +36,21 @@ class Layers(ABC):
     def mart(self, table: MartTable) -> DataFrame:
         """The rows of a mart table."""
 
-    @abstractmethod
-    def fact_or(self, stand_in: Callable[[Core], DataFrame]) -> DataFrame:
-        """The fact where it is stored; where it would have to be built, the cheaper ``stand_in``."""
+    def sales(self) -> DataFrame:
+        """Every row of the fact at least once."""
+        return self.mart(FACT)
+
+    def purchases(self) -> DataFrame:
+        """Every order of the fact, with its customer and nation, at least once."""
+        return self.mart(FACT).select("l_orderkey", "c_custkey", "n_nationkey")
+
+    def buyers(self) -> DataFrame:
+        """Every customer of the fact, with its nation, at least once."""
+        return self.mart(FACT).select("c_custkey", "n_nationkey")
 
-    @abstractmethod
     def at_rest(self, rows: DataFrame) -> DataFrame:
         """``rows`` of these layers in a form that is cheap to scan several times."""
+        return rows
 
     def raws(self, *feeds: Feed) -> dict[Feed, DataFrame]:
         return {feed: self.raw(feed) for feed in feeds}
@@ -68,12 +74,6 @@ class StoredLayers(Layers):
     def mart(self, table: MartTable) -> DataFrame:
         return stored(self.warehouse, table).read()
 
-    def fact_or(self, stand_in: Callable[[Core], DataFrame]) -> DataFrame:
-        return self.mart(FACT)
-
-    def at_rest(self, rows: DataFrame) -> DataFrame:
-        return rows
-
 
 @dataclass(frozen=True)
 class DerivedLayers(Layers):
@@ -88,10 +88,16 @@ class DerivedLayers(Layers):
         return self.extract.core(feed)
 
     def mart(self, table: MartTable) -> DataFrame:
-        return table.rows(self.cores(*table.feeds))
+        return table.rows(self.cores(*table.feeds), census=self.raw(table.base))
+
+    def sales(self) -> DataFrame:
+        return FACT.rows(self.cores(*FACT.feeds), distinct=True, census=self.raw(FACT.base))
+
+    def purchases(self) -> DataFrame:
+        return purchases(self.cores(*FACT.feeds))
 
-    def fact_or(self, stand_in: Callable[[Core], DataFrame]) -> DataFrame:
-        return self.at_rest(stand_in(self.cores(*FACT.feeds)))
+    def buyers(self) -> DataFrame:
+        return buyers(self.cores(*FACT.feeds))
 
     def at_rest(self, rows: DataFrame) -> DataFrame:
-        return rows if is_small(rows) else materialize(rows, "derived")
+        return materialize_if_large(rows, "derived")

@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightmart.feeds import CUSTOMER, FEEDS, NATION
-from nightmart.jobs.replay import MartReplay, refreshed_nightly
+from nightmart.feeds import CUSTOMER, NATION
+from nightmart.jobs.replay import MartReplay, built_at_once, refreshed_nightly
 from nightmart.operators.unions import stacked
 from nightmart.plans import customers, mart
 from nightmart.plans.dashboard import dashboard, publish_dashboard, read_dashboard
@@ -43,8 +43,7 @@ def customers_per_nation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all seven mart tables; count the rows, distinct keys and unresolved rows of each."""
-    warehouse = Warehouse.in_scratch(spark, "mart")
-    mart.build_mart(warehouse, Extract(spark, data_dir).cores(*FEEDS))
+    warehouse = built_at_once(Extract(spark, data_dir), MART)
 
     def summary(table: MartTable) -> DataFrame:
         key = table.columns if table is FACT else table.columns[:1]
@@ -176,9 +175,7 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _built(spark: SparkSession, data_dir: str, table: MartTable) -> DataFrame:
-    warehouse = Warehouse.in_scratch(spark, "mart")
-    mart.build_mart(warehouse, Extract(spark, data_dir).cores(*table.feeds), [table])
-    return mart.stored(warehouse, table).read()
+    return mart.stored(built_at_once(Extract(spark, data_dir), [table]), table).read()
 
 
 def _with_customers(

@@ -46,7 +46,7 @@ class MartReplay:
     """Mart ``tables`` in a new warehouse, as the nights of an extract would have left them."""
 
     def __init__(self, extract: Extract, tables: Sequence[MartTable], in_catalog: bool = False):
-        feeds = [feed for feed in FEEDS if any(feed in table.feeds for table in tables)]
+        feeds = _feeds_behind(tables)
 
         # Each feed is cleaned once, and stored by night with only the columns that the tables read.
         def cleaned(feed: Feed) -> DataFrame:
@@ -82,3 +82,14 @@ def refreshed_nightly(extract: Extract, table: MartTable) -> DataFrame:
     replay = MartReplay(extract, [table])
     replay.play_all()
     return stored(replay.warehouse, table).read()
+
+
+def built_at_once(extract: Extract, tables: Sequence[MartTable], in_catalog: bool = False) -> Warehouse:
+    """A new warehouse with ``tables`` built from all nights of the extract together."""
+    feeds, warehouse = _feeds_behind(tables), Warehouse.in_scratch(extract.spark, "mart", in_catalog)
+    build_mart(warehouse, extract.cores(*feeds), tables, raw=extract.raws(*feeds))
+    return warehouse
+
+
+def _feeds_behind(tables: Sequence[MartTable]) -> list[Feed]:
+    return [feed for feed in FEEDS if any(feed in table.feeds for table in tables)]

@@ -5,37 +5,26 @@ from pyspark.sql import DataFrame, SparkSession
 from nightmart.feeds import LINEITEM, ORDERS, SUPPLIER
 from nightmart.jobs.layers import layers_at
 from nightmart.plans import estimates, reports
-from nightmart.plans.star import (
-    DIM_CUSTOMER,
-    DIM_LINEITEM,
-    DIM_NATION,
-    DIM_ORDERS,
-    DIM_PART,
-    DIM_SUPPLIER,
-    FACT,
-    buyers,
-    purchases,
-    sales,
-)
+from nightmart.plans.star import DIM_CUSTOMER, DIM_LINEITEM, DIM_NATION, DIM_ORDERS, DIM_PART, DIM_SUPPLIER, FACT
 from nightmart.warehouse import Warehouse
 
 
 def buyers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct buyers in all, per region and per nation."""
     layers = layers_at(spark, data_dir)
-    return reports.buyers_by_region(layers.fact_or(buyers), layers.mart(DIM_NATION))
+    return reports.buyers_by_region(layers.at_rest(layers.buyers()), layers.mart(DIM_NATION))
 
 
 def buyers_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each nation's buyers and their orders, by market segment."""
     layers = layers_at(spark, data_dir)
-    return reports.buyers_by_segment(layers.fact_or(purchases), layers.mart(DIM_CUSTOMER))
+    return reports.buyers_by_segment(layers.at_rest(layers.purchases()), layers.mart(DIM_CUSTOMER))
 
 
 def monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active, first-time and cumulative buyers per nation and order month."""
     layers = layers_at(spark, data_dir)
-    return reports.monthly_buyers(layers.fact_or(purchases), layers.mart(DIM_ORDERS))
+    return reports.monthly_buyers(layers.at_rest(layers.purchases()), layers.mart(DIM_ORDERS))
 
 
 def nation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,19 +45,19 @@ def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five brands with the most distinct buyers in each nation."""
     layers = layers_at(spark, data_dir)
-    return reports.top_brands(layers.fact_or(sales), layers.mart(DIM_PART))
+    return reports.top_brands(layers.at_rest(layers.sales()), layers.mart(DIM_PART))
 
 
 def supplier_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many products, orders, customers and nations each supplier serves."""
     layers = layers_at(spark, data_dir)
-    return reports.supplier_reach(layers.fact_or(sales), layers.mart(DIM_SUPPLIER))
+    return reports.supplier_reach(layers.sales(), layers.mart(DIM_SUPPLIER))
 
 
 def trade_between_nations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who buys from where: the fact with the supplier's nation, which the mart lacks."""
     layers = layers_at(spark, data_dir)
-    return reports.trade_between_nations(layers.fact_or(sales), layers.core(SUPPLIER))
+    return reports.trade_between_nations(layers.at_rest(layers.sales()), layers.core(SUPPLIER))
 
 
 def monthly_shipping_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,13 +72,13 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_customers_per_nation(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the dashboard's distinct buyers per nation key."""
-    return estimates.customers_per_nation(layers_at(spark, data_dir).fact_or(buyers))
+    return estimates.customers_per_nation(layers_at(spark, data_dir).buyers())
 
 
 def approx_rolling_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a buyer summary per nation and month; estimate twelve-month buyers from those alone."""
     layers = layers_at(spark, data_dir)
-    sketches = estimates.monthly_buyer_sketches(layers.fact_or(purchases), layers.mart(DIM_ORDERS))
+    sketches = estimates.monthly_buyer_sketches(layers.at_rest(layers.purchases()), layers.mart(DIM_ORDERS))
     table = Warehouse.in_scratch(spark, "estimates").mart_table("monthly_buyer_sketches", sketches.schema)
     table.replace(sketches)
     return estimates.rolling_buyers(table.read())

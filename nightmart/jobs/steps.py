@@ -7,9 +7,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightmart.feeds import CUSTOMER, FEEDS, ORDERS, PART, PARTSUPP, REGION, SUPPLIER, Feed, Field, Kind
+from nightmart.feeds import CUSTOMER, FEEDS, ORDERS, PART, PARTSUPP, SUPPLIER, Feed, Field, Kind
 from nightmart.functions.numbers import with_decimal_point
-from nightmart.jobs.replay import raw_nights, refreshed_nightly, restored_landings
+from nightmart.jobs.layers import DerivedLayers
+from nightmart.jobs.replay import built_at_once, raw_nights, refreshed_nightly, restored_landings
 from nightmart.operators.cleaning import core_value, is_unfit_value
 from nightmart.operators.parsing import split_lines
 from nightmart.operators.unions import stacked
@@ -202,8 +203,7 @@ def append_select(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def create_table_as(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order dimension, stored as a catalog table from all of CORE at once."""
-    warehouse = Warehouse.in_scratch(spark, "mart", in_catalog=True)
-    mart.build_mart(warehouse, Extract(spark, data_dir).cores(ORDERS), [star.DIM_ORDERS])
+    warehouse = built_at_once(Extract(spark, data_dir), [star.DIM_ORDERS], in_catalog=True)
     return spark.table(mart.stored(warehouse, star.DIM_ORDERS).catalog_name)
 
 
@@ -236,9 +236,7 @@ def sort_desc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def create_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard view over a mart that was built from all of CORE at once."""
-    warehouse = Warehouse.in_scratch(spark, "mart", in_catalog=True)
-    core = Extract(spark, data_dir).cores(*star.FACT.feeds, REGION)
-    mart.build_mart(warehouse, core, [star.FACT, star.DIM_NATION])
+    warehouse = built_at_once(Extract(spark, data_dir), [star.FACT, star.DIM_NATION], in_catalog=True)
     return spark.table(dashboard.publish_dashboard(warehouse))
 
 
@@ -254,7 +252,7 @@ def _split_files(spark: SparkSession, landings: Mapping[date, Location], feed: F
 
 
 def _rows_of(spark: SparkSession, data_dir: str, table: star.MartTable) -> DataFrame:
-    return table.rows(Extract(spark, data_dir).cores(*table.feeds))
+    return DerivedLayers(Extract(spark, data_dir)).mart(table)
 
 
 def _value_if_fit(field: Field) -> Column:

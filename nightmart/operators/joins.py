@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightmart.operators.salting import crowded_keys, is_integer, key_hash, with_salt
+from nightmart.operators.salting import NO_KEYS, crowded_keys, is_integer, key_hash, with_salt
 from nightmart.operators.sizing import is_broadcast, is_small
 
 # Join columns: names that both sides share, or a mapping from the left side's to the right side's.
@@ -23,20 +23,23 @@ On = Sequence[str] | Mapping[str, str]
 class Crowds:
     """The :func:`crowded_keys` of each side of a join. Only an inner join can spread those of its right."""
 
-    left: frozenset[int] = frozenset()
-    right: frozenset[int] = frozenset()
+    left: frozenset[int] = NO_KEYS
+    right: frozenset[int] = NO_KEYS
 
 
 NO_CROWDS = Crowds()
 
 
 def lookup(
-    rows: DataFrame, *chain: tuple[DataFrame, Mapping[str, str]], unique: bool = False, distinct: bool = False
+    rows: DataFrame,
+    *chain: tuple[DataFrame, Mapping[str, str]],
+    distinct: bool = False,
+    crowded: frozenset[int] | None = None,
 ) -> DataFrame:
     """Left-join ``rows`` to their parents, those to their own parents, and so on along ``chain``.
 
     Every row stays. Repeated parent keys multiply it, but with ``distinct`` mere copies do not.
-    ``unique`` promises that no two ``rows`` have the same parent key, which saves sampling them.
+    ``crowded`` are the parent keys that crowd ``rows``; by default ``rows`` are sampled for them.
 
     The chain is joined from its far end, so the largest table is shuffled once and rows without a
     parent never pile up under a null key.
@@ -44,8 +47,9 @@ def lookup(
     children = [rows, *(parents for parents, _ in chain)]
     joined, is_multiplied = children.pop(), False
     for child, (parents, on) in zip(reversed(children), reversed(chain)):
+        is_known = child is rows and crowded is not None
         crowds = Crowds(
-            left=frozenset() if unique and child is rows else _crowded_on_the_left(child, joined, on),
+            left=crowded if is_known else _crowded_on_the_left(child, joined, on),
             right=crowded_keys(joined if is_multiplied else parents, list(on.values())),
         )
         joined = _left_join(child, joined.distinct() if distinct else joined, on, crowds)
@@ -111,7 +115,7 @@ def _left_join(left: DataFrame, right: DataFrame, on: Mapping[str, str], crowds:
 
 
 def _crowded_on_the_left(left: DataFrame, right: DataFrame, on: Mapping[str, str]) -> frozenset[int]:
-    return frozenset() if is_small(left) or is_broadcast(right) else crowded_keys(left, list(on))
+    return NO_KEYS if is_small(left) or is_broadcast(right) else crowded_keys(left, list(on))
 
 
 def _check_types(left: DataFrame, right: DataFrame, pairs: Mapping[str, str]) -> None:

@@ -24,8 +24,8 @@ def split_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The RAW columns of each ``line``. A bad line raises no error, but its values mean nothing."""
-    return split_lines(lines, feed).select(*_typed(feed))
+    """Turn each ``line`` into the RAW columns. A bad one raises no error, but its values mean nothing."""
+    return split_lines(lines, feed).withColumns(_integers(feed)).drop("line", "fields")
 
 
 def bad_lines(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -83,8 +83,5 @@ def _by_position(feed: Feed) -> dict[str, Column]:
 
 
 @cache
-def _typed(feed: Feed) -> list[Column]:
-    return [
-        rounded_integer(F.col(field.name)).alias(field.name) if field.kind is Kind.INTEGER else F.col(field.name)
-        for field in feed.fields
-    ]
+def _integers(feed: Feed) -> dict[str, Column]:
+    return {field.name: rounded_integer(F.col(field.name)) for field in feed.fields if field.kind is Kind.INTEGER}

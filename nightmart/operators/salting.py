@@ -15,6 +15,7 @@ from pyspark.sql.types import IntegralType
 from nightmart.operators.sizing import is_small
 
 CROWDED_KEY_ROWS = "spark.nightmart.crowdedKeyRows"
+NO_KEYS: frozenset[int] = frozenset()
 
 _DEFAULT_CROWDED_KEY_ROWS = 1_000_000
 _SAMPLED_ROWS_OF_A_CROWDED_KEY = 100
@@ -26,7 +27,7 @@ _MOST_CROWDED_KEYS = 1000
 def crowded_keys(rows: DataFrame, key: Sequence[str]) -> frozenset[int]:
     """The hashes of the keys that, judging by a sample, have more rows than one task should be given."""
     if is_small(rows):
-        return frozenset()
+        return NO_KEYS
     crowd = int(rows.sparkSession.conf.get(CROWDED_KEY_ROWS, str(_DEFAULT_CROWDED_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_OF_A_CROWDED_KEY / crowd)
     sample = rows.select(*key).sample(fraction=fraction, seed=0)

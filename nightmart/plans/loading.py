@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, replace
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -88,15 +89,15 @@ def load_nights(
 
 @contextmanager
 def _on_trial(tables: FeedTables, delivery: Location, load_date: date) -> Iterator[_Trial]:
-    feed, lines, file_bytes = tables.feed, read_lines(delivery), delivery.size()
+    feed, file_bytes = tables.feed, delivery.size()
+    lines = read_lines(delivery).withColumn("load_date", F.lit(load_date))
     if known := _recognised(tables, lines, file_bytes):
         yield _Trial(replace(known, load_date=load_date, status=LOADED), None)
         return
 
     is_data, seen = ~F.col("is_header"), Observation()
     watched = lines.observe(seen, F.count_if(is_data & is_suspect(feed)).alias("suspects"), *_identity())
-    rows = parse_lines(watched.where(is_data), feed).withColumn("load_date", F.lit(load_date))
-    with tables.raw.trial_append(rows) as draft:
+    with tables.raw.trial_append(parse_lines(watched.where(is_data), feed)) as draft:
         found = seen.get
         load = Load(feed.file_name, load_date, file_bytes, found["fingerprint"], found["header_hash"], draft.rows)
         yield _Trial(_examined(tables, lines.where(is_data), load) if found["suspects"] else load, draft)
@@ -104,9 +105,8 @@ def _on_trial(tables: FeedTables, delivery: Location, load_date: date) -> Iterat
 
 def _examined(tables: FeedTables, data_lines: DataFrame, load: Load) -> Load:
     """Quarantine the bad lines of a file that has suspect ones, and reject it if there are any."""
-    refused = bad_lines(data_lines, tables.feed).withColumn("load_date", F.lit(load.load_date))
     batch = f"{load.batch}_{load.header_hash}"
-    tables.bad_lines.append(in_few_files(refused), batch)
+    tables.bad_lines.append(in_few_files(bad_lines(data_lines, tables.feed)), batch)
     if count := tables.bad_lines.row_count([batch]):
         example = tables.bad_lines.read([batch]).select(*FAULT_SCHEMA.names).first()
         return replace(load, status=REJECTED, bad_lines=count, fault=Fault(*example))
@@ -128,9 +128,11 @@ def _recognised(tables: FeedTables, lines: DataFrame, file_bytes: int) -> Load |
     return Load(**previous)
 
 
-def _identity() -> list[Column]:
+@cache
+def _identity() -> tuple[Column, Column]:
+    """Aggregates that tell which lines a file has, and which of them is its header."""
     header_hash = F.max(F.when(F.col("is_header"), F.xxhash64("line")))
-    return [content_fingerprint(F.col("line")).alias("fingerprint"), header_hash.alias("header_hash")]
+    return content_fingerprint(F.col("line")).alias("fingerprint"), header_hash.alias("header_hash")
 
 
 def _settle(tables: FeedTables, trial: _Trial) -> Load:

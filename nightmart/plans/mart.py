@@ -6,11 +6,12 @@ No table reads another, so all are written side by side and each commits on its
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from nightmart.feeds import Feed
 from nightmart.operators.merges import differences
 from nightmart.plans.gains import gains_from, missing_rows
 from nightmart.plans.star import MART, Core, MartTable
@@ -39,10 +40,22 @@ def stored(warehouse: Warehouse, table: MartTable) -> Table:
 
 
 def build_mart(
-    warehouse: Warehouse, core: Core, tables: Sequence[MartTable] = MART, batch: str | None = None
+    warehouse: Warehouse,
+    core: Core,
+    tables: Sequence[MartTable] = MART,
+    batch: str | None = None,
+    raw: Mapping[Feed, DataFrame] | None = None,
 ) -> None:
-    """Write ``tables`` from all of ``core``, in place of any earlier ones."""
-    side_by_side(warehouse.spark, lambda table: stored(warehouse, table).replace(table.rows(core), batch), tables)
+    """Write ``tables`` from all of ``core``, in place of any earlier ones.
+
+    If ``core`` is not stored but cleaned on the way, its ``raw`` rows are cheaper to sample for skew.
+    """
+
+    def build(table: MartTable) -> None:
+        census = raw[table.base] if raw else None
+        stored(warehouse, table).replace(table.rows(core, census=census), batch)
+
+    side_by_side(warehouse.spark, build, tables)
 
 
 def refresh_mart(

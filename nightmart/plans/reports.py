@@ -12,6 +12,7 @@ from nightmart.feeds import CUSTOMER, LINEITEM, NATION, ORDERS
 from nightmart.operators.cooccurrence import repeated_pairs
 from nightmart.operators.joins import balanced_join, lookup, matched
 from nightmart.operators.ranking import top_per_group
+from nightmart.operators.salting import NO_KEYS
 from nightmart.plans.star import FACT, Core
 from nightmart.sources.scratch import materialize
 
@@ -149,7 +150,7 @@ def _sales_per_order(core: Core, *buyer: str) -> DataFrame:
     """
     sales = core[LINEITEM].select("l_orderkey", "l_linenumber", "l_extendedprice", "l_discount").distinct()
     orders = sales.groupBy("l_orderkey").agg(F.count("*").alias("sale_count"), F.sum(_worth()).alias("revenue"))
-    attributed = lookup(orders, *FACT.parents(core), unique=True, distinct=True).groupBy("l_orderkey", *buyer)
+    attributed = lookup(orders, *FACT.parents(core), distinct=True, crowded=NO_KEYS).groupBy("l_orderkey", *buyer)
     return attributed.agg(F.max("sale_count").alias("sale_count"), F.max("revenue").alias("revenue"))
 
 

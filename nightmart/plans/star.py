@@ -26,6 +26,7 @@ from nightmart.feeds import (
 )
 from nightmart.operators.joins import lookup
 from nightmart.operators.key_filter import reachable
+from nightmart.operators.salting import NO_KEYS, crowded_keys
 
 # Clean, typed rows for each feed.
 Core = Mapping[Feed, DataFrame]
@@ -60,10 +61,17 @@ class MartTable:
         used = {*self.columns, *(name for parent, link in self.lookups for name in link + parent.key)}
         return [name for name in feed.columns if name in used]
 
-    def rows(self, core: Core) -> DataFrame:
-        """The table as a fresh build from ``core`` has it."""
+    def rows(self, core: Core, *, distinct: bool = False, census: DataFrame | None = None) -> DataFrame:
+        """The table as a fresh build from ``core`` has it; with ``distinct``, as if no parent had copies.
+
+        ``census`` has about the keys of the base feed but is cheaper to sample for crowded ones.
+        """
         base = core[self.base].select(*self.columns_read(self.base))
-        return lookup(base, *self.parents(core)).select(*self.columns)
+        crowded = None
+        if census is not None and self.lookups:
+            _, link = self.lookups[0]
+            crowded = crowded_keys(census, link)
+        return lookup(base, *self.parents(core), distinct=distinct, crowded=crowded).select(*self.columns)
 
     def parents(self, core: Core) -> list[tuple[DataFrame, dict[str, str]]]:
         """The rows and the join columns of each lookup, ready for :func:`lookup`."""
@@ -124,27 +132,21 @@ DIM_LINEITEM_BY_LINE = replace(DIM_LINEITEM, merge_key=LINEITEM.key)
 CAREFUL_MART = (NULL_SAFE_FACT, DIM_NATION, DIM_ORDERS, DIM_CUSTOMER, DIM_SUPPLIER, DIM_LINEITEM_BY_LINE, DIM_PART)
 
 
-# The next three give some of the fact's columns, with every combination that the fact has but with
+# The next two give some of the fact's columns, with every combination that the fact has but with
 # fewer repeats. Questions about distinct values get the same answer from them, with less to shuffle.
 
 
-def sales(core: Core) -> DataFrame:
-    """All five columns. Copies of a parent do not multiply the lines."""
-    lines = core[LINEITEM].select(*FACT.columns_read(LINEITEM))
-    return lookup(lines, *FACT.parents(core), distinct=True).select(*FACT.columns)
-
-
 def purchases(core: Core) -> DataFrame:
     """``l_orderkey``, ``c_custkey`` and ``n_nationkey``. Lines are reduced to their orders first."""
-    placed = lookup(_ordered(core), *FACT.parents(core), unique=True, distinct=True)
+    placed = lookup(_ordered(core), *FACT.parents(core), distinct=True, crowded=NO_KEYS)
     return placed.select("l_orderkey", "c_custkey", "n_nationkey")
 
 
 def buyers(core: Core) -> DataFrame:
     """``c_custkey`` and ``n_nationkey``. Lines are reduced to their orders, and those to their customers."""
     orders, *beyond = FACT.parents(core)
-    ordering = lookup(_ordered(core), orders, unique=True).select("o_custkey").distinct()
-    return lookup(ordering, *beyond, unique=True).select("c_custkey", "n_nationkey")
+    ordering = lookup(_ordered(core), orders, crowded=NO_KEYS).select("o_custkey").distinct()
+    return lookup(ordering, *beyond, crowded=NO_KEYS).select("c_custkey", "n_nationkey")
 
 
 def _ordered(core: Core) -> DataFrame:

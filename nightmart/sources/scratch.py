@@ -8,6 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightmart.operators.sizing import is_small
 from nightmart.sources.locations import Location
 
 _temporary: ContextVar[Location | None] = ContextVar("temporary_scratch", default=None)
@@ -40,6 +41,11 @@ def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
 
 
+def materialize_if_large(rows: DataFrame, purpose: str) -> DataFrame:
+    """Prepare ``rows`` for the plans for large tables, which sample or sift their input before using it."""
+    return rows if is_small(rows) else materialize(rows, purpose)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():

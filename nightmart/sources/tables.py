@@ -44,7 +44,7 @@ class Table:
 
     @property
     def checkpoint(self) -> Location:
-        """For the stream that writes this table: rows and progress are kept, and moved, together."""
+        """For the stream that writes this table, so that its rows and its progress are kept together."""
         return self.folder / "_checkpoint"
 
     def create(self) -> Table:

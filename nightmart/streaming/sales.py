@@ -7,7 +7,7 @@ from pyspark.sql.types import LongType
 from nightmart.feeds import LINEITEM, core_schema_of
 from nightmart.operators.merges import new_rows
 from nightmart.plans.star import FACT, Core, buyers
-from nightmart.sources.scratch import materialize
+from nightmart.sources.scratch import materialize, materialize_if_large
 from nightmart.sources.tables import Table
 from nightmart.streaming.batches import drain
 
@@ -18,7 +18,7 @@ def extend_fact(lines: DataFrame, parents: Core, fact: Table) -> None:
     """Append the fact rows of each new line once, without reading old lines or the stored fact."""
 
     def write(rows: DataFrame, batch: str) -> None:
-        fact.append(FACT.rows(FACT.around(rows, parents)), batch)
+        fact.append(FACT.rows(_core_around(rows, parents)), batch)
 
     drain(lines.select(*FACT.columns_read(LINEITEM)), fact.checkpoint, write)
 
@@ -32,10 +32,14 @@ def count_buyers(lines: DataFrame, parents: Core, counts: Table) -> None:
     counted = Table(counts.folder / "_buyers", core_schema_of(buyer))
 
     def write(rows: DataFrame, batch: str) -> None:
-        seen = materialize(buyers(FACT.around(rows, parents)).distinct(), "buyers")
+        seen = materialize(buyers(_core_around(rows, parents)).distinct(), "buyers")
         counted.append(new_rows(seen, counted.read(), buyer, null_safe=True), batch)
         gains = counted.read([batch]).select("n_nationkey", F.col("c_custkey").isNotNull().cast("long"))
         totals = counts.read().union(gains).groupBy("n_nationkey")
         counts.replace(totals.agg(F.sum("customer_number").alias("customer_number")), batch)
 
     drain(lines.select("l_orderkey"), counts.checkpoint, write)
+
+
+def _core_around(lines: DataFrame, parents: Core) -> Core:
+    return FACT.around(materialize_if_large(lines, "lines"), parents)
