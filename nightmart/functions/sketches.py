@@ -13,6 +13,7 @@ def distinct_sketch(value: Column) -> Column:
 
 
 def estimated_distinct(value: Column) -> Column:
+    """About how many distinct values there are, not counting null."""
     return F.hll_sketch_estimate(distinct_sketch(value))
 
 

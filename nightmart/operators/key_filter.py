@@ -75,7 +75,7 @@ def reachable(parents: DataFrame, children: DataFrame, on: Mapping[str, str]) ->
 
     ``on`` maps the children's columns to the parents' key.
     """
-    references, key = children.select(*on), list(on.values())
-    if is_small(parents) or estimated_bytes(references) > estimated_bytes(parents.select(*key)):
+    wanted, key = children.select(*on), list(on.values())
+    if is_small(parents) or estimated_bytes(wanted) > estimated_bytes(parents.select(*key)):
         return parents
-    return KeyFilter(references).keep(parents, key)
+    return KeyFilter(wanted).keep(parents, key)

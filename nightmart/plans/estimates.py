@@ -10,6 +10,7 @@ _PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def customers_per_nation(fact: DataFrame) -> DataFrame:
+    """The distinct buyers of each nation key. Repeated fact rows do not change the estimate."""
     return fact.groupBy("n_nationkey").agg(repeatable_distinct(F.col("c_custkey")).alias("approx_customers"))
 
 

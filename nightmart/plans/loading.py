@@ -7,6 +7,7 @@ loaded them appear in the same step. Repeating a load adds nothing and gives the
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, replace
@@ -25,6 +26,8 @@ from nightmart.sources.locations import Location
 from nightmart.sources.tables import Draft, in_few_files
 from nightmart.warehouse import FeedTables
 
+log = logging.getLogger(__name__)
+
 LOADED = "loaded"
 UNCHANGED = "unchanged"
 REJECTED = "rejected"
@@ -89,6 +92,7 @@ def load_nights(
 
 @contextmanager
 def _on_trial(tables: FeedTables, delivery: Location, load_date: date) -> Iterator[_Trial]:
+    """Read and check a file. Its rows wait out of sight until the block ends."""
     feed, file_bytes = tables.feed, delivery.size()
     lines = read_lines(delivery).withColumn("load_date", F.lit(load_date))
     if known := _recognised(tables, lines, file_bytes):
@@ -136,6 +140,7 @@ def _identity() -> tuple[Column, Column]:
 
 
 def _settle(tables: FeedTables, trial: _Trial) -> Load:
+    """Commit a sound file unless RAW has its lines, and record the outcome."""
     load = trial.load
     if load.status != REJECTED:
         same_lines = [batch for batch in tables.raw.batches() if batch.endswith(load.fingerprint)]
@@ -143,5 +148,6 @@ def _settle(tables: FeedTables, trial: _Trial) -> Load:
             trial.draft.commit(load.batch)
         elif load.batch not in same_lines:
             load = replace(load, status=UNCHANGED)
+    log.info("%s of %s is %s: %d data lines", load.file_name, load.load_date, load.status, load.data_lines)
     tables.loads.record({**asdict(load), "rows_added": load.rows_added})
     return load

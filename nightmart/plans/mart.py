@@ -27,6 +27,8 @@ FINISHED = "Finished filling data mart layer."
 
 @dataclass(frozen=True)
 class TableSize:
+    """The rows that one write added to a mart table, and all the rows that it has."""
+
     table_name: str
     rows_written: int
     row_count: int
@@ -36,6 +38,7 @@ class TableSize:
 
 
 def stored(warehouse: Warehouse, table: MartTable) -> Table:
+    """Where ``warehouse`` keeps a mart table."""
     return warehouse.mart_table(table.name, table.schema)
 
 

@@ -90,7 +90,7 @@ class Table:
     def trial_append(self, rows: DataFrame) -> Iterator[Draft]:
         """Write ``rows`` out of sight. They are discarded unless the draft is committed.
 
-        This lets one pass both write and judge the rows.
+        This lets one pass both write and check the rows.
         """
         with self.folder.draft() as folder:
             yield Draft(self, folder, self._write(rows, folder))

@@ -92,6 +92,7 @@ class Warehouse:
         return Warehouse(self.spark, self.root.uri, self.catalog)
 
     def catalog_name(self, layer: str, name: str) -> str | None:
+        """What SQL users call a table of ``layer``; None without a catalog."""
         return f"{self.catalog}_{layer}.{name}" if self.catalog else None
 
     def feed(self, feed: Feed) -> FeedTables:
@@ -107,6 +108,7 @@ class Warehouse:
         return self.feed(feed)
 
     def core(self) -> dict[Feed, DataFrame]:
+        """The CORE rows of all feeds as they are now."""
         return {feed: self.feed(feed).core.read() for feed in FEEDS}
 
     def mart_table(self, name: str, schema: StructType) -> Table:
