@@ -61,15 +61,13 @@ def assign_shards(
     A row is looked up at each depth in use. Beyond ``broadcast_shards`` the directory is joined by a shuffle.
     """
     shards_by_depth = dict(directory.groupBy("depth").count().collect())
-    prefixes = F.array(*(_bucket(F.col("address"), F.lit(depth)) for depth in shards_by_depth or [0]))
-    addressed = rows.select(F.struct("*").alias("row"), _address(key).alias("address"))
-    shards = directory.select("shard")
+    prefixes = F.explode(F.array(*(_bucket(_address(key), F.lit(depth)) for depth in shards_by_depth or [0])))
+    rows, shards = rows.drop("shard"), directory.select("shard")
     if sum(shards_by_depth.values()) <= broadcast_shards:
-        placed = addressed.withColumn("shard", F.explode(prefixes)).join(F.broadcast(shards), "shard", "left_semi")
-    else:
-        candidates = addressed.select("address").distinct().withColumn("shard", F.explode(prefixes))
-        placed = balanced_join(addressed, matched(candidates, shards, ["shard"]), ["address"])
-    return placed.select(F.col("row").withField("shard", F.col("shard")).alias("row")).select("row.*")
+        placed = rows.withColumn("shard", prefixes)
+        return placed.join(F.broadcast(shards), placed["shard"] == shards["shard"], "left_semi")
+    places = matched(rows.select(*key).distinct().withColumn("shard", prefixes), shards, ["shard"])
+    return balanced_join(rows, places, key, null_safe=True)
 
 
 def write_shards(rows: DataFrame, folder: str, key: Sequence[str], size: Column, shard_bytes: int) -> None:
