@@ -19,7 +19,7 @@ from nightmart.llm.vectors import Tiling, best_rows, search_in_tiles, usable_vec
 
 # A window reaches this many radii to either side of the query.
 _WINDOW = 1.0
-_FIRST_RADIUS, _LEAST_GROWTH = 0.1, 1.05
+_FIRST_RADIUS, _GROWTH = 0.1, 1.1
 
 
 def nearest_by_cosine(
@@ -90,12 +90,12 @@ class CollisionIndex:
             cosines[new] = (self._vectors[new] * query).sum(axis=1) / (self._norms[new] * norm)
             if len(frequent) < count:
                 # Collisions grow no faster than the radius, so this step hardly overshoots.
-                radius *= max(_LEAST_GROWTH, threshold / max(np.partition(collisions, -count)[-count], 1))
+                radius *= max(_GROWTH, threshold / max(np.partition(collisions, -count)[-count], 1))
                 continue
             distance = math.sqrt(max(0.0, 2 - 2 * np.partition(cosines[frequent], -count)[-count]))
             if distance <= radius:
                 return frequent, cosines[frequent]
-            radius = distance
+            radius = min(distance, radius * _GROWTH)
 
     def _places(self, projected: np.ndarray) -> list[int]:
         return np.searchsorted(self._sorted, projected.clip(-self._reach, self._reach) + self._shifts).tolist()
