@@ -1,23 +1,28 @@
 """A generative model of voters that are wrong in part, and often wrong together.
 
-Given the hidden class, each voter depends on one other. The dependencies form the tree with the most
-conditional mutual information (Chow and Liu, 1968), so voters that echo each other are not counted
-twice. Expectation-maximisation fits the tree and its rates to the counts of distinct ballots.
+Given the hidden class, each voter depends on one other at most. The dependencies are the strong edges of
+the tree with the most conditional mutual information (Chow and Liu, 1968), so voters that echo each other
+are not counted twice. Expectation-maximisation fits edges and rates to the counts of distinct ballots.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 _ITERATIONS = 25
 _PSEUDO_COUNT = 0.1
+# Weaker dependencies are left out: they would explain away the agreement that reveals the class.
+_LEAST_CORRELATION = 0.4
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``joint[c, i, j, a, b]`` is the chance in class c that voter i says a and voter j says b."""
+    """``joint[c, i, j, a, b]`` is the chance in class c that voter i says a and voter j says b.
+
+    ``parents`` names the voter on which each depends; an independent one is its own.
+    """
 
     class_shares: np.ndarray
     joint: np.ndarray
@@ -45,7 +50,8 @@ class LabelModel:
         voters, votes = np.arange(len(self.parents)), votes.astype(int)
         with_parent = self.joint[:, voters, self.parents]
         given_parent = with_parent / with_parent.sum(axis=2, keepdims=True)
-        given_parent[:, 0] = with_parent[:, 0].sum(axis=2, keepdims=True)
+        is_independent = self.parents == voters
+        given_parent[:, is_independent] = with_parent[:, is_independent].sum(axis=3, keepdims=True)
         evidence = np.log(given_parent[1] / given_parent[0])[voters, votes, votes[:, self.parents]].sum(axis=1)
         return sigmoid(np.log(self.class_shares[1] / self.class_shares[0]) + evidence)
 
@@ -77,7 +83,9 @@ class LabelModel:
         joint = counts / totals[:, None, None, None, None]
         independent = joint.sum(axis=4, keepdims=True) * joint.sum(axis=3, keepdims=True)
         information = (counts * np.log(joint / independent)).sum(axis=(0, 3, 4))
-        return cls(totals / totals.sum(), joint, _heaviest_tree(information))
+        tree, each = cls(totals / totals.sum(), joint, _heaviest_tree(information)), np.arange(voters)
+        is_strong = np.abs(tree.correlations[each, tree.parents]) >= _LEAST_CORRELATION
+        return replace(tree, parents=np.where(is_strong, tree.parents, each))
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
