@@ -3,15 +3,17 @@
 from collections import Counter
 from itertools import combinations
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from nightmart.feeds import CUSTOMER
+from nightmart.operators import cooccurrence
 from nightmart.operators.components import least_connected
-from nightmart.operators.cooccurrence import repeated_pairs
+from nightmart.operators.cooccurrence import pairs_within, repeated_pairs
 from nightmart.plans.customers import firms
-from tests.building import frame
+from tests.building import column, frame
 from tests.comparing import assert_same_rows
 
 
@@ -51,11 +53,13 @@ def test_firms_are_linked_by_phone_or_by_name_and_address_together(spark):
 
 
 @pytest.mark.parametrize(("seed", "min_shared"), [(1, 2), (2, 2), (3, 3)])
-def test_repeated_pairs_match_brute_force(spark, seed, min_shared):
+@pytest.mark.parametrize("tile_items", [4, 128])
+def test_repeated_pairs_match_brute_force(spark, seed, min_shared, tile_items):
     random = Random(seed)
     weights = [1 / rank for rank in range(1, 61)]
     baskets = [set(random.choices(range(60), weights, k=random.choice([1, 2, 3, 5, 9, 70]))) for _ in range(60)]
     baskets += [set(range(100, 104))] * 4 + [set(range(200, 230))] * 3
+    baskets += [set(range(300, 380))] + [set(random.sample(range(300, 380), 6)) for _ in range(25)]
     popularity = Counter(item for basket in baskets for item in basket)
     together = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     expected = [
@@ -63,7 +67,8 @@ def test_repeated_pairs_match_brute_force(spark, seed, min_shared):
     ]
 
     contents = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    assert_same_rows(repeated_pairs(frame(spark, "basket long, item long", contents), min_shared), expected)
+    pairs = repeated_pairs(frame(spark, "basket long, item long", contents), min_shared, tile_items)
+    assert_same_rows(pairs, expected)
 
 
 def test_a_huge_basket_and_a_best_seller_are_not_squared(spark):
@@ -73,3 +78,17 @@ def test_a_huge_basket_and_a_best_seller_are_not_squared(spark):
     small_baskets = others.select("id", "id").union(others.select("id", F.lit(0)))
     pairs = repeated_pairs(huge_basket.union(small_baskets))
     assert pairs.groupBy("item_a", "shared").count().collect() == [(0, 2, size - 1)]
+
+
+def test_standing_orders_cost_no_more_than_pairing_each_of_them(spark):
+    orders = spark.range(80 * 200).select((F.col("id") % 80).alias("basket"), F.floor(F.col("id") / 80).alias("item"))
+    with patch.object(cooccurrence, "pairs_within", wraps=pairs_within) as pairing:
+        pairs = repeated_pairs(orders.where("basket != item"))
+    assert pairs.agg(F.count("*"), F.sum("shared")).first() == (200 * 199 // 2, 80 * 199 * 198 // 2)
+    assert sum(pairs_within(*call.args).count() for call in pairing.call_args_list) == 80 * 199 * 198 // 2
+
+
+def test_one_large_group_is_paired_by_many_tasks(spark):
+    group = spark.range(1500).toDF("item").withColumns({"basket": F.lit(0), "baskets": F.lit(2), "size": F.lit(1500)})
+    by_task = column(pairs_within(group, ["basket"], 128).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(by_task) == 1500 * 1499 // 2 and max(by_task) < sum(by_task) / 4
