@@ -10,52 +10,66 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightmart.functions.text import fold_ascii
+from nightmart.operators.joins import balanced_join
 from nightmart.sources.scratch import materialize
 
-# Placeholder dates put some promises decades from the shipping day; beyond these they say no more.
-_OVERDUE_DAYS, _AMPLE_DAYS = -1, 120
+_BANDS = 32
+_GROUPINGS = {"by_mode": ["mode"], "by_band": ["band"], "by_both": ["mode", "band"]}
 
-# The at most 200 modes with this share of the lines get a weight each; all others share the baseline.
-_COMMON_MODE_SHARE = 0.005
+# A group's late rate is drawn towards the overall one as if it had this many more lines.
+_SMOOTHING = 5
 
 
 def score_lateness(lines: DataFrame, night: date | None) -> DataFrame:
     """Give each shipped line loaded on ``night`` a ``late_probability`` learned from earlier nights.
 
-    The model is a logistic regression on the shipping mode and the days from shipping to the
-    promised date. Lines are counted per mode, days and outcome first, so training reads them once
-    and iterates over the counts. Without both outcomes to learn from, every score is 0.5.
+    The model is a logistic regression on the signed logarithm of the days from shipping to the promised
+    date, and on the late rates of the line's mode, of its quantile band of those days, and of both
+    together. The rates are joined as tables, so there can be any number of modes. Lines are counted per
+    mode, days and outcome first, and training works on the counts. Without both outcomes to learn
+    from, every score is 0.5.
     """
     shipments = lines.select(
         "l_orderkey",
         "l_linenumber",
-        "l_shipmode",
         "load_date",
+        fold_ascii(F.col("l_shipmode")).alias("mode"),
         (F.col("l_receiptdate") > F.col("l_commitdate")).alias("is_late"),
         F.datediff("l_commitdate", "l_shipdate").alias("days"),
     )
-    earlier = shipments.where(F.col("load_date") < night).groupBy("l_shipmode", "days", "is_late").count()
-    cases = materialize(earlier, "shipments").dropna(subset=["days", "is_late"])
-    probability = _learn(cases.withColumn("label", F.col("is_late").cast("double")))
+    label = F.col("is_late").cast("double").alias("label")
+    earlier = shipments.where(F.col("load_date") < night).groupBy("mode", "days", label).count()
+    cases = materialize(earlier, "shipments").dropna(subset=["days", "label"])
     newest = shipments.where((F.col("load_date") == night) & F.col("days").isNotNull())
-    return newest.select("l_orderkey", "l_linenumber", "is_late", probability.alias("late_probability"))
+    return _scored(newest, cases).select("l_orderkey", "l_linenumber", "is_late", "late_probability")
 
 
-def _learn(cases: DataFrame) -> Column:
-    """Fit the model and return it as a plain expression on ``l_shipmode`` and ``days``."""
-    outcomes = dict(cases.groupBy("label").sum("count").collect())
-    if len(outcomes) < 2:
-        return F.lit(0.5)
-    mode = fold_ascii(F.col("l_shipmode"))
-    usage = cases.groupBy(mode.alias("mode")).agg(F.sum("count").alias("lines")).dropna()
-    common = usage.where(F.col("lines") >= _COMMON_MODE_SHARE * sum(outcomes.values()))
-    modes = sorted(row.mode for row in common.collect())
+def _scored(shipments: DataFrame, cases: DataFrame) -> DataFrame:
+    late, lines = F.sum(F.col("label") * F.col("count")), F.sum("count")
+    quantiles = F.percentile("days", [step / _BANDS for step in range(1, _BANDS)], F.col("count"))
+    overall, cuts = cases.agg(late / lines, quantiles).first()
+    if overall is None or not 0 < overall < 1:
+        return shipments.withColumn("late_probability", F.lit(0.5))
 
-    days = F.least(F.greatest("days", F.lit(_OVERDUE_DAYS)), F.lit(_AMPLE_DAYS))
-    inputs = [days / 7, F.log1p(days - _OVERDUE_DAYS), days == _OVERDUE_DAYS, *map(mode.eqNullSafe, modes)]
-    features = [value.cast("double") for value in inputs]
+    band = sum((F.col("days") > cut).cast("int") for cut in sorted(set(cuts)))
+    cases, shipments = cases.withColumn("band", band), shipments.withColumn("band", band)
+    for name, key in _GROUPINGS.items():
+        tallies = cases.groupBy(*key).agg(F.struct(late.alias("late"), lines.alias("lines")).alias(name))
+        tallies = materialize(tallies, name)
+        cases, shipments = (balanced_join(rows, tallies, key, "left", null_safe=True) for rows in (cases, shipments))
 
+    # A training line is left out of its own groups, or the rate of a small group would give its outcome away.
+    features = array_to_vector(F.array(*_features(overall, own_late=F.col("label"), own_lines=1)))
     regression = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=50, tol=1e-4)
-    model = regression.fit(cases.withColumn("features", array_to_vector(F.array(*features))))
-    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    model = regression.fit(cases.withColumn("features", features))
+    terms = (feature * float(weight) for feature, weight in zip(_features(overall), model.coefficients))
+    return shipments.withColumn("late_probability", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
+
+
+def _features(overall: float, own_late: Column | int = 0, own_lines: int = 0) -> list[Column]:
+    def log_odds(tally: Column) -> Column:
+        rate = (tally.late - own_late + _SMOOTHING * overall) / (tally.lines - own_lines + _SMOOTHING)
+        rate = F.coalesce(rate, F.lit(overall))
+        return F.log(rate / (1 - rate))
+
+    return [F.signum("days") * F.log1p(F.abs("days")), *(log_odds(F.col(name)) for name in _GROUPINGS)]

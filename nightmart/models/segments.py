@@ -11,12 +11,6 @@ from nightmart.sources.scratch import materialize
 _MEASURES = ("order_count", "spend", "idle_days")
 _SEEDS = range(3)
 
-# In standard deviations.
-_CELL_WIDTH = 0.05
-
-# Points that fill fewer cells are clustered as they are.
-_FEWEST_CELLS = 100
-
 
 def buying_habits(orders: DataFrame) -> DataFrame:
     """Each customer's ``order_count``, ``spend`` and ``idle_days`` before the latest order of all.
@@ -36,27 +30,18 @@ def buying_habits(orders: DataFrame) -> DataFrame:
 def with_clusters(habits: DataFrame, clusters: int = 5) -> DataFrame:
     """Add a k-means ``cluster``, numbered from 0, found on the standardised logarithms of the habits.
 
-    Customers are summed up in the cells of a fine grid first, so k-means iterates over a table that
-    stops growing with their number. Each customer then goes to the centre nearest to its own point.
+    Equal points are fitted once, with their number as a weight. There are fewer clusters only if there
+    are fewer distinct points.
     """
     points = habits.withColumn("point", _standardised_logs(habits))
-    cells = _weighted_means(points, F.transform("point", lambda x: F.floor(x / _CELL_WIDTH)))
-    if cells.count() < _FEWEST_CELLS:
-        cells = _weighted_means(points, F.col("point"))
-        clusters = min(clusters, cells.count())
-    if clusters < 2:
+    distinct = materialize(points.groupBy("point").agg(F.count("*").alias("weight")), "points")
+    if (clusters := min(clusters, distinct.count())) < 2:
         return habits.withColumn("cluster", F.lit(0))
     features = array_to_vector(F.col("point"))
-    model = _best_fit(cells.withColumn("features", features), clusters)
+    model = _best_fit(distinct.withColumn("features", features), clusters)
     return model.transform(points.withColumn("features", features)).select(*habits.columns, "cluster")
 
 
-def _weighted_means(points: DataFrame, cell: Column) -> DataFrame:
-    mean = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(_MEASURES))))
-    cells = points.groupBy(cell.alias("cell")).agg(mean.alias("point"), F.count("*").alias("weight"))
-    return materialize(cells, "cells")
-
-
 def _standardised_logs(habits: DataFrame) -> Column:
     logs = [F.log1p(name) for name in _MEASURES]
     spreads = habits.agg(*(F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in logs)).first()

@@ -1,4 +1,4 @@
-"""The largest groups and the best rows of a table, without sorting the table."""
+"""The largest groups and the best rows of a table, without passing it through one task."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nightmart.sources.scratch import materialize
+
 
 def top_per_group(rows: DataFrame, group: str, order: Sequence[Column], count: int) -> DataFrame:
     """The first ``count`` rows of each group, with their ``position`` from 1.
@@ -18,6 +20,19 @@ def top_per_group(rows: DataFrame, group: str, order: Sequence[Column], count: i
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
+def numbered(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """``rows`` with their ``number`` from 0 in a total ``order``. Unlike a window over all rows, this uses many tasks.
+
+    Each task of a sort counts its own rows. Only the totals, one row per task, are accumulated and broadcast.
+    """
+    place = {"task": F.spark_partition_id(), "number": F.monotonically_increasing_id()}
+    counted = materialize(rows.orderBy(*order).withColumns(place), "sorted")
+    tasks = counted.groupBy("task").agg(F.count("*").alias("size"), F.min("number").alias("first"))
+    shift = F.sum("size").over(Window.orderBy("task")) - F.col("size") - F.col("first")
+    shifted = counted.join(F.broadcast(tasks.select("task", shift.alias("shift"))), "task")
+    return materialize(shifted.select(*rows.columns, (F.col("number") + F.col("shift")).alias("number")), "numbered")
+
+
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """Each ``column_name`` and ``key_value`` held by at least ``share`` of the rows, with ``row_count``.
 

@@ -45,13 +45,21 @@ def test_few_distinct_customers_get_a_cluster_each(spark, distinct):
     assert column(clustered.distinct(), "cluster") == list(range(distinct))
 
 
-@pytest.mark.parametrize("extract", ["small_extract", "medium_extract"])
-def test_late_lines_of_the_newest_load_score_higher(spark, request, extract):
-    scored = models.late_receipt_model(spark, request.getfixturevalue(extract)).collect()
+def test_customers_that_differ_ever_so_little_still_fill_five_clusters(spark):
+    rows = [(1, 100 + number / 1000, 0) for number in range(300)] + [(1, 1e9, 0)]
+    clustered = with_clusters(frame(spark, "order_count long, spend double, idle_days int", rows))
+    assert set(column(clustered, "cluster")) == set(range(5))
+
+
+def area_under_curve(scored):
     late = np.array([row.late_probability for row in scored if row.is_late is True])
     punctual = np.array([row.late_probability for row in scored if row.is_late is False])
-    area_under_curve = (np.sign(late[:, None] - punctual).mean() + 1) / 2
-    assert area_under_curve >= 0.8
+    return (np.sign(late[:, None] - punctual).mean() + 1) / 2
+
+
+@pytest.mark.parametrize("extract", ["small_extract", "medium_extract"])
+def test_late_lines_of_the_newest_load_score_higher(spark, request, extract):
+    assert area_under_curve(models.late_receipt_model(spark, request.getfixturevalue(extract)).collect()) >= 0.8
 
 
 def test_every_shipped_line_of_the_newest_load_is_scored(spark, odd_extract):
@@ -66,6 +74,18 @@ def shipment(loaded, mode, promised, received):
     return {"load_date": night(loaded), "l_shipmode": mode, **dates}
 
 
+@pytest.mark.parametrize(
+    "cases",
+    [
+        pytest.param([("SEA", promised, 160) for promised in range(130, 190)], id="long promises"),
+        pytest.param([(f"mode {number}", 30, 20 + number % 2 * 20) for number in range(250)], id="many modes"),
+    ],
+)
+def test_no_range_of_days_and_no_number_of_modes_is_beyond_the_model(spark, cases):
+    lines = frame(spark, LINEITEM.core_schema, [shipment(loaded, *case) for loaded in (1, 1, 1, 2) for case in cases])
+    assert area_under_curve(score_lateness(lines, night(2)).collect()) >= 0.99
+
+
 def test_a_lines_own_receipt_does_not_change_its_score(spark):
     earlier = [shipment(1, "SEA", 5, 20), shipment(1, "AIR", 5, 1), shipment(1, "SEA", 30, 20)]
 
@@ -108,4 +128,21 @@ def test_a_rule_is_weighed_by_buyers_and_best_sellers_stand_in_without_one(spark
     apart = [(3, 3, 10), (33, 3, 11)]
     rows = [*together, *apart, (4, 4, 10), (4, 4, 10), (5, 5, 12), (6, None, 13)]
     suggestions = recommend_products(frame(spark, "l_orderkey long, c_custkey long, l_partkey long", rows), count=1)
-    assert_same_rows(suggestions, [(4, 1, 11, 3 / 4 + 3 / 5, "similar_buyers"), (5, 1, 10, 4 / 5, "best_seller")])
+    assert_same_rows(
+        suggestions,
+        [
+            *((buyer, 1, 12, 1 / 5, "best_seller") for buyer in (1, 2, 3)),
+            (4, 1, 11, 3 / 4 + 3 / 5, "similar_buyers"),
+            (5, 1, 10, 4 / 5, "best_seller"),
+        ],
+    )
+
+
+def test_single_line_orders_teach_and_the_owner_of_all_best_sellers_gets_ten_others(either_spark):
+    owned = {0: range(20), **{buyer: range(40) for buyer in range(1, 6)}}
+    rows = [(100 * buyer + product, buyer, product) for buyer, products in owned.items() for product in products]
+    suggestions = recommend_products(frame(either_spark, "l_orderkey long, c_custkey long, l_partkey long", rows))
+    assert_same_rows(
+        suggestions.drop("score"),
+        [(0, n + 1, 20 + n, "similar_buyers" if n < 4 else "best_seller") for n in range(10)],
+    )
