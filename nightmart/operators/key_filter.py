@@ -3,48 +3,86 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightmart.operators.salting import is_integer
 from nightmart.operators.sizing import estimated_bytes, is_small
 from nightmart.sources.scratch import materialize
 from nightmart.sources.tables import in_few_files
 
-# Half a billion bits: of other keys 3% pass a filter on 50 million keys, and 18% on 150 million.
-MAX_WORDS = 2**23
+KEY_FILTER_BYTES = "spark.nightmart.keyFilterBytes"
+
+# Enough for about 25 million keys.
+_DEFAULT_KEY_FILTER_BYTES = 64 * 2**20
+_BROADCAST_BYTES_PER_WORD = 40
+# With more of its bits set, over a sixth of all other keys would pass.
+_FULLEST = 0.4
+_MOST_RANGES = 32
 
 
 class KeyFilter:
-    """A Bloom filter on the rows of ``keys``, kept as a table of 64-bit words.
+    """Tells the rows of ``keys`` from most others, without shuffling what it is applied to.
+
+    A few ranges cover the first column of the keys. They are pushed into scans, which skip the files and
+    row groups outside them. What is read then meets a Bloom filter, kept as a table of 64-bit words. That
+    table is broadcast only if it fits ``KEY_FILTER_BYTES`` and is not saturated; otherwise the ranges are
+    all there is, and the caller's join does the rest.
 
-    The table has at most ``words`` rows however many keys there are, so it can always be broadcast.
-    Every one of the keys passes. A few others do too, but the same ones wherever it is applied.
+    Every one of the keys passes. Some others do too, but the same ones wherever it is applied.
     """
 
-    def __init__(self, keys: DataFrame, words: int = MAX_WORDS):
-        self._size = words
+    def __init__(self, keys: DataFrame, words: int | None = None):
+        budget = int(keys.sparkSession.conf.get(KEY_FILTER_BYTES, str(_DEFAULT_KEY_FILTER_BYTES)))
+        self._size = words or max(1, budget // _BROADCAST_BYTES_PER_WORD)
         self._types = [field.dataType for field in keys.schema]
-        word, bits = self._place(keys.columns)
-        table = keys.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
-        self._words = materialize(table, "key_filter")
+        self._is_ranged = is_integer(keys, keys.columns[0])
+
+        lead = self._lead(keys.columns)
+        placed = keys.select(*self._place(keys.columns), lead, _rounded(lead)).toDF("word", "bits", "lead", "stretch")
+        groups = placed.groupingSets([["word"], ["stretch"]], "word", "stretch")
+        summary = groups.agg(F.bit_or("bits").alias("bits"), F.min("lead").alias("low"), F.max("lead").alias("high"))
+        summary = materialize(summary, "key_filter")
+
+        stretches = summary.where(F.col("word").isNull()).select("low", "high").collect()
+        self._has_null = any(low is None for low, _ in stretches)
+        self._ranges = _few_ranges(sorted(stretch for stretch in stretches if stretch.low is not None))
+
+        table = summary.where(F.col("word").isNotNull()).select("word", "bits").toDF("filter_word", "filter_bits")
+        used, ones = table.agg(F.count("*"), F.sum(F.bit_count("filter_bits"))).first() if stretches else (0, 0)
+        is_worthwhile = 0 < used * _BROADCAST_BYTES_PER_WORD <= budget and ones <= _FULLEST * 64 * self._size
+        self._words = F.broadcast(table) if is_worthwhile else None
 
     def passing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows whose ``key`` may be among the keys, found without shuffling them."""
-        return self._sift(rows, key, "left_semi")
+        """The rows whose ``key`` may be among the keys."""
+        in_range = rows.where(self._in_range(key))
+        return in_range if self._words is None else in_range.join(self._words, self._is_set(key), "left_semi")
 
     def failing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The other rows, whose ``key`` is certainly not among the keys."""
-        return self._sift(rows, key, "left_anti")
+        if self._words is None:
+            return rows.where(~self._in_range(key).eqNullSafe(True))
+        return rows.join(self._words, self._is_set(key) & self._in_range(key), "left_anti")
 
     def keep(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The passing rows, stored so that they are found only once and the planner knows how few they are."""
-        return materialize(in_few_files(self.passing(rows, key)), "sifted")
+        """The passing rows. If they are few they are stored, to be found only once and planned by their true size."""
+        passing = self.passing(rows, key)
+        return passing if self._words is None else materialize(in_few_files(passing), "sifted")
+
+    def _in_range(self, key: Sequence[str]) -> Column:
+        lead = self._lead(key)
+        ranges = (lead.between(low, high) for low, high in self._ranges)
+        return reduce(or_, ranges, lead.isNull() if self._has_null else F.lit(False))
 
-    def _sift(self, rows: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    def _is_set(self, key: Sequence[str]) -> Column:
         word, bits = self._place(key)
-        is_set = (word == F.col("filter_word")) & (bits.bitwiseAND(F.col("filter_bits")) == bits)
-        return rows.join(F.broadcast(self._words), is_set, how)
+        return (word == F.col("filter_word")) & (bits.bitwiseAND(F.col("filter_bits")) == bits)
+
+    def _lead(self, key: Sequence[str]) -> Column:
+        return (F.col(key[0]) if self._is_ranged else F.lit(None)).cast("long")
 
     def _place(self, key: Sequence[str]) -> tuple[Column, Column]:
         """The word that stands for a key, and its two bits in that word."""
@@ -79,3 +117,16 @@ def reachable(parents: DataFrame, children: DataFrame, on: Mapping[str, str]) ->
     if is_small(parents) or estimated_bytes(wanted) > estimated_bytes(parents.select(*key)):
         return parents
     return KeyFilter(wanted).keep(parents, key)
+
+
+def _rounded(number: Column) -> Column:
+    """A long with only its nine leading bits, which leaves under 30,000 different values."""
+    shift = F.greatest(F.floor(F.log2(F.abs(number.cast("double")))) - 8, F.lit(0)).cast("int")
+    return F.call_function("shiftleft", F.call_function("shiftright", number, shift), shift)
+
+
+def _few_ranges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Join sorted, disjoint ranges across all but the widest gaps between them."""
+    by_gap = sorted(range(1, len(ranges)), key=lambda place: ranges[place - 1][1] - ranges[place][0])
+    cuts = sorted(place for place in by_gap[: _MOST_RANGES - 1] if ranges[place][0] > ranges[place - 1][1] + 1)
+    return [(ranges[start][0], ranges[stop - 1][1]) for start, stop in zip([0, *cuts], [*cuts, len(ranges)]) if ranges]

@@ -6,6 +6,7 @@ to almost nothing, so it would leave billions of them to a single task.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -40,12 +41,15 @@ def with_salt(
 ) -> DataFrame:
     """Add the join column ``name``: one salt for a ``spread`` key, every salt for a ``repeated`` one, else 0.
 
-    A spread row's salt is the number of its partition. Unlike a hash of the row, that separates
-    copies; unlike a random number, it comes out the same when a lost task is run again.
+    A spread row's salt is its hash plus the number of its partition. The hash separates rows that are
+    stored together and the partition separates copies. Unlike a random number, both come out the same
+    when a lost task is run again.
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hashed = key_hash(rows, key)
-    salted = rows.withColumn(name, F.when(hashed.isin(*spread), F.spark_partition_id() % salts).otherwise(0))
+    hashable = [rows[place] for place, (_, kind) in enumerate(rows.dtypes) if not re.search("map<|variant", kind)]
+    own_salt = F.pmod(F.hash(*hashable).cast("long") + F.spark_partition_id(), F.lit(salts)).cast("int")
+    salted = rows.withColumn(name, F.when(hashed.isin(*spread), own_salt).otherwise(0) if spread else F.lit(0))
     if not repeated:
         return salted
     every_salt = F.when(hashed.isin(*repeated), F.sequence(F.lit(0), F.lit(salts - 1)))

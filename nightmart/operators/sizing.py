@@ -1,4 +1,4 @@
-"""Size checks that choose between a plain plan and one for large data. Both give the same rows.
+"""Size checks that choose between a plain plan and one for large data. They must never change a result.
 
 They use the planner's estimates, which come from file sizes and ignore filters, so they run no job.
 """

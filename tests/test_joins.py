@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightmart.operators.joins import NO_CROWDS, Crowds, balanced_join, lookup, unmatched
-from nightmart.operators.salting import CROWDED_KEY_ROWS, crowded_keys
+from nightmart.operators.salting import CROWDED_KEY_ROWS, NO_KEYS, crowded_keys, with_salt
 from nightmart.operators.sizing import SMALL_TABLE_BYTES
 from tests.building import frame
 from tests.comparing import assert_same_rows
@@ -59,6 +59,13 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(skew_aware, join, t
     assert_spread(join(lopsided(skew_aware, copies), skew_aware.range(ROWS)), total)
 
 
+def test_a_crowded_key_whose_rows_are_stored_together_is_spread_too(skew_aware):
+    key = F.when(F.col("id") < ROWS / 3, 0).otherwise(F.col("id"))
+    rows = skew_aware.range(0, ROWS, 1, 3).select(key.alias("key"), F.col("id").alias("value"))
+    salted = with_salt(rows, "salt", ["key"], spread=crowded_keys(rows, ["key"]), repeated=NO_KEYS)
+    assert salted.groupBy("key", "salt").count().agg(F.max("count")).first()[0] < ROWS / 60
+
+
 def test_skew_that_was_not_foreseen_can_be_split_even_next_to_an_aggregation(skew_aware):
     hot = lopsided(skew_aware, copies=False)
     assert_spread(balanced_join(hot, hot.groupBy("key").count(), ["key"], crowds=NO_CROWDS), ROWS)
