@@ -2,6 +2,7 @@
 
 A delivery is one file, or a folder of the same name whose parts make up the file in name order,
 for deliveries too large to write in one piece. Either way only its very first line is the header.
+A byte order mark at the start of a file or part is not data.
 """
 
 from __future__ import annotations
@@ -9,13 +10,17 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightmart.feeds import Feed
 from nightmart.functions.text import without_line_end
 from nightmart.sources.locations import Location
 
+_BYTE_ORDER_MARK = "\ufeff"
+_MARKED_SECTIONS = 64
+_SECTION = ["load_date", "file_name", "section"]
+
 
 def read_lines(delivery: Location) -> DataFrame:
     """Every line of a delivery, blank ones too, as ``line`` and ``is_header``.
@@ -49,12 +54,12 @@ def restore_landing(archive: DataFrame, feeds: Iterable[Feed], folder: Location)
     Every task writes the lines it reads, so no file passes through one task. The header goes into
     a part of its own, ahead of the rest; the order of the other lines means nothing to a load.
     """
-    lines = archive.where(F.col("file_name").isin([feed.file_name for feed in feeds])).select(
-        "load_date", "file_name", (F.col("line_no") != 1).cast("int").alias("section"), "line_text"
-    )
+    lines = archive.where(F.col("file_name").isin([feed.file_name for feed in feeds]))
+    lines = _with_marks_protected(lines.withColumn("section", (F.col("line_no") != 1).cast("int")))
+    lines = lines.sortWithinPartitions(*_SECTION, "line_no").select(*_SECTION, "line_text")
     nights = {}
     with folder.draft() as draft:
-        lines.write.partitionBy("load_date", "file_name", "section").text(draft.uri, lineSep="\n")
+        lines.write.partitionBy(*_SECTION).option("maxRecordsPerFile", 0).text(draft.uri, lineSep="\n")
         for written_night in draft.children():
             night = date.fromisoformat(written_night.name.removeprefix("load_date="))
             nights[night] = folder / night.isoformat()
@@ -65,6 +70,19 @@ def restore_landing(archive: DataFrame, feeds: Iterable[Feed], folder: Location)
     return nights
 
 
+def _with_marks_protected(lines: DataFrame) -> DataFrame:
+    """Keep a U+FEFF at the start of a line from being taken for the byte order mark of a part.
+
+    Such lines go into sections of their own. Each is one file, and gets a mark for the reader to strip.
+    """
+    is_marked = F.col("line_text").startswith(_BYTE_ORDER_MARK)
+    section = F.col("section") * (2 + F.pmod(F.hash("line_no"), F.lit(_MARKED_SECTIONS)))
+    is_first = F.row_number().over(Window.partitionBy(*_SECTION).orderBy("line_no")) == 1
+    protected = F.concat(F.when(is_first, _BYTE_ORDER_MARK).otherwise(""), "line_text")
+    marked = lines.where(is_marked).withColumn("section", section).withColumn("line_text", protected)
+    return lines.where(~is_marked).union(marked)
+
+
 def _first_part(paths: list[Location]) -> tuple[Location | None, list[Location]]:
     """The first file under ``paths`` that has content, and the paths of all that follows it."""
     while paths:

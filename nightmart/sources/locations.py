@@ -34,6 +34,10 @@ class Location:
     def name(self) -> str:
         return self.uri.rstrip("/").rpartition("/")[2]
 
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self.uri.rstrip("/").rpartition("/")[0])
+
     @property
     def sql_literal(self) -> str:
         return "'" + self.uri.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -88,7 +92,11 @@ class Location:
         try:
             yield draft
         finally:
-            draft._files.delete(draft._path, True)
+            draft.remove()
+
+    def remove(self) -> None:
+        """Delete the file or folder. This is only for what the same run has made."""
+        self._files.delete(self._path, True)
 
 
 @dataclass(frozen=True)
@@ -109,4 +117,11 @@ class Versions:
         return self.folder / f"v{max(self._numbers(), default=0) + 1}"
 
     def superseded(self) -> list[Location]:
-        return [self.folder / f"v{number}" for number in self._numbers()[:-1]]
+        """The earlier versions, and whatever was taken out of any version."""
+        return [self.folder / f"v{number}" for number in self._numbers()[:-1]] + (self.folder / "_retired").children()
+
+    def retire(self, part: Location) -> Location:
+        """Take a folder out of the version in use, and return where it is kept from now on."""
+        kept = self.folder / "_retired" / f"{uuid.uuid4().hex[:8]}-{part.name}"
+        part.move_to(kept)
+        return kept

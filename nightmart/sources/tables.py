@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -28,18 +29,29 @@ PREVIEW_ROWS = 100
 # A file stream forgets files after a week by default, and would skip one that arrives later.
 _NEVER_FORGET = "36500d"
 
-_TASKS_PER_CORE = 3
-_BATCH_FOLDER = re.compile(r"batch=\d+\.(?P<name>.+)\.rows=(?P<rows>\d+)")
+_BATCH_FOLDER = re.compile(r"batch=(?P<number>\d+)\.(?P<name>.+)\.rows=(?P<rows>\d+)(?:\.(?P<tag>\w+))?")
+
+# Threads that append to one table must not draw the same batch number.
+_NUMBERING = Lock()
+
+# The subfolder for what a deletion has left of a batch. Those rows are not new, so streams skip them.
+REMAINDER = "remainder"
 
 
 class Table:
-    """A table with a declared schema, empty until written. With ``catalog_name`` SQL can query it too."""
+    """A table with a declared schema, empty until written. With ``catalog_name`` SQL can query it too.
 
-    def __init__(self, folder: Location, schema: StructType, catalog_name: str | None = None):
+    With ``sorted_by`` each file is sorted by that column, so a scan for a range of it skips the rest.
+    """
+
+    def __init__(
+        self, folder: Location, schema: StructType, catalog_name: str | None = None, sorted_by: str | None = None
+    ):
         self.spark = folder.spark
         self.folder = folder
         self.schema = schema
         self.catalog_name = catalog_name
+        self.sorted_by = sorted_by
         self.versions = Versions(folder)
 
     @property
@@ -55,20 +67,20 @@ class Table:
 
     def batches(self) -> list[str]:
         """The names of the writes that make up the table, oldest first."""
-        return [batch.name for batch in self._stored()]
+        return [batch.name for batch in self.stored_batches()]
 
     def row_counts(self) -> dict[str, int]:
         """The number of rows in each batch that has any. They were counted as they were written."""
-        return {batch.name: batch.rows for batch in self._stored() if batch.rows}
+        return {batch.name: batch.rows for batch in self.stored_batches() if batch.rows}
 
     def row_count(self, batches: Iterable[str] | None = None) -> int:
         """The size of the table, or of some of its ``batches``, known without running a job."""
-        return sum(batch.rows for batch in self._stored(batches))
+        return sum(batch.rows for batch in self.stored_batches(batches))
 
     def read(self, batches: Iterable[str] | None = None) -> DataFrame:
         """The rows as they are now; later writes do not show. With ``batches``, no other files are listed."""
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(batch.folder.uri for batch in self._stored(batches) if batch.rows))
+        return reader.parquet(*(batch.folder.uri for batch in self.stored_batches(batches) if batch.rows))
 
     def preview(self, rows: int = PREVIEW_ROWS) -> DataFrame:
         """Any ``rows`` rows; the scan stops as soon as it has them."""
@@ -76,15 +88,16 @@ class Table:
 
     def stream(self) -> DataFrame:
         """The appended rows as a stream; the consumer's checkpoint remembers what it has seen."""
-        return stream_parquet(self.versions.current(), self.schema, recursiveFileLookup=True)
+        rows = stream_parquet(self.versions.current(), self.schema, recursiveFileLookup=True)
+        return rows.where(~F.col("_metadata.file_path").rlike(f"/{REMAINDER}/[^/]*$"))
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> None:
+    def append(self, rows: DataFrame, batch: str | None = None, tag: str | None = None) -> None:
         """Add ``rows``. A named batch is written only once, however often it is offered."""
         if batch in self.batches():
             self.register()
             return
         with self.trial_append(rows) as draft:
-            draft.commit(batch)
+            draft.commit(batch, tag)
 
     @contextmanager
     def trial_append(self, rows: DataFrame) -> Iterator[Draft]:
@@ -95,14 +108,14 @@ class Table:
         with self.folder.draft() as folder:
             yield Draft(self, folder, self._write(rows, folder))
 
-    def replace(self, rows: DataFrame, batch: str | None = None) -> None:
+    def replace(self, rows: DataFrame, batch: str | None = None, tag: str | None = None) -> None:
         """Make ``rows`` the whole content, unless the table already holds the named batch.
 
         ``rows`` may be computed from this table. The old version stays on disk for its readers.
         """
         if batch not in self.batches():
             with self.trial_append(rows) as draft, self.folder.draft() as version:
-                draft.move_into(version, batch)
+                draft.move_into(version, batch, tag)
                 version.move_to(self.versions.next())
         self.register()
 
@@ -118,10 +131,12 @@ class Table:
                 self.catalog_name, current.uri, "parquet", self.schema, recursiveFileLookup="true"
             )
 
-    def _stored(self, names: Iterable[str] | None = None) -> list[_Batch]:
-        found = map(_Batch.at, self.versions.current().children())
+    def stored_batches(self, names: Iterable[str] | None = None) -> list[Batch]:
+        """The batches in use. Of two with the same name, the smaller is the outcome of a deletion."""
+        found = sorted(map(Batch.at, self.versions.current().children()), key=lambda batch: (batch.number, -batch.rows))
+        in_use = {batch.name: batch for batch in found}.values()
         wanted = None if names is None else set(names)
-        return [batch for batch in found if wanted is None or batch.name in wanted]
+        return [batch for batch in in_use if wanted is None or batch.name in wanted]
 
     def _write(self, rows: DataFrame, folder: Location) -> int:
         declared = rows.select(*self.schema.names)
@@ -129,6 +144,8 @@ class Table:
             raise TypeError(
                 f"{self.folder.uri} holds {self.schema.simpleString()}, not {declared.schema.simpleString()}"
             )
+        if self.sorted_by:
+            declared = declared.sortWithinPartitions(self.sorted_by)
         written = Observation()
         writer = declared.observe(written, F.count("*").alias("rows")).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.uri)
@@ -143,34 +160,44 @@ class Draft:
     folder: Location
     rows: int
 
-    def commit(self, batch: str | None = None) -> None:
+    def commit(self, batch: str | None = None, tag: str | None = None) -> None:
         """Make the rows the table's latest batch."""
         if batch in self.table.batches():
             raise FileExistsError(f"another run has written batch {batch} of {self.table.folder.uri}")
-        self.move_into(self.table.versions.current(), batch)
+        self.move_into(self.table.versions.current(), batch, tag)
         self.table.register()
 
-    def move_into(self, version: Location, batch: str | None) -> None:
-        number = len(version.children()) + 1
-        self.folder.move_to(version / f"batch={number:06d}.{batch or uuid.uuid4().hex}.rows={self.rows}")
+    def move_into(self, version: Location, batch: str | None, tag: str | None = None) -> None:
+        with _NUMBERING:
+            number = max((Batch.at(folder).number for folder in version.children()), default=0) + 1
+            self.folder.move_to(Batch(version, number, batch or uuid.uuid4().hex, self.rows, tag).folder)
 
 
 @dataclass(frozen=True)
-class _Batch:
-    folder: Location
+class Batch:
+    """One write, as its folder's name describes it. The ``tag`` is a word that says how its rows were chosen."""
+
+    version: Location
+    number: int
     name: str
     rows: int
+    tag: str | None
 
     @classmethod
-    def at(cls, folder: Location) -> _Batch:
+    def at(cls, folder: Location) -> Batch:
         if parts := _BATCH_FOLDER.fullmatch(folder.name):
-            return cls(folder, parts["name"], int(parts["rows"]))
+            return cls(folder.parent, int(parts["number"]), parts["name"], int(parts["rows"]), parts["tag"])
         raise ValueError(f"{folder.uri} was not written through this library and cannot be part of its table")
 
+    @property
+    def folder(self) -> Location:
+        tag = f".{self.tag}" if self.tag else ""
+        return self.version / f"batch={self.number:06d}.{self.name}.rows={self.rows}{tag}"
+
 
 def in_few_files(rows: DataFrame) -> DataFrame:
-    """Keep the little that a filter leaves of a large scan from becoming one tiny file per task."""
-    return rows.coalesce(_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+    """Gather the little that a filter leaves of a large scan into files of a good size. The scan keeps its tasks."""
+    return rows.hint("rebalance")
 
 
 def stream_parquet(location: Location, schema: StructType, **options: object) -> DataFrame:

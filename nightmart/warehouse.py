@@ -2,7 +2,9 @@
 
     <root>/feeds/<feed>/v1/raw, core          the feed's two layers
                            bad_lines          lines of rejected files
+                           refused_rows       imported rows that could not enter RAW
                            unfit_rows         RAW rows that were set aside
+                           repairs            what was made of their unfit values
                            loads              what became of each file
     <root>/mart/<table>                       the fact, the dimensions and derived tables
     <root>/nights                             what each nightly run did
@@ -14,7 +16,7 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from nightmart.feeds import FEEDS, Feed
 from nightmart.operators.faults import FAULT_SCHEMA, with_faults
@@ -28,6 +30,18 @@ LAYERS = ("raw", "core", "mart")
 _BAD_LINES_SCHEMA = StructType(
     [StructField("load_date", DateType()), StructField("line", StringType()), *FAULT_SCHEMA]
 )
+_REPAIRS_SCHEMA = (
+    StructType()
+    .add("table_name", StringType())
+    .add("key_1", LongType())
+    .add("key_2", LongType())
+    .add("load_date", DateType())
+    .add("column_name", StringType())
+    .add("raw_value", StringType())
+    .add("number_value", DoubleType())
+    .add("date_value", DateType())
+    .add("recovered", BooleanType())
+)
 _LOADS_SCHEMA = f"""
     file_name string, load_date date, status string, data_lines bigint, bad_lines bigint, rows_added bigint,
     fault {FAULT_SCHEMA.simpleString()}, file_bytes bigint, fingerprint string, header_hash bigint
@@ -48,7 +62,9 @@ class FeedTables:
     raw: Table
     core: Table
     bad_lines: Table
+    refused_rows: Table
     unfit_rows: Table
+    repairs: Table
     loads: Journal
 
     def pending_rows(self) -> int:
@@ -77,11 +93,10 @@ class Warehouse:
                 home = self.root / "catalog" / layer
                 spark.sql(f"CREATE DATABASE IF NOT EXISTS {catalog}_{layer} LOCATION {home.sql_literal}")
 
-    @classmethod
-    def in_scratch(cls, spark: SparkSession, purpose: str, in_catalog: bool = False) -> Warehouse:
+    @staticmethod
+    def in_scratch(spark: SparkSession, purpose: str, in_catalog: bool = False) -> ScratchWarehouse:
         """A new, empty warehouse in the shared scratch folder."""
-        root = scratch_folder(spark, purpose)
-        return cls(spark, root.uri, root.name if in_catalog else None)
+        return ScratchWarehouse(spark, purpose, in_catalog)
 
     def exists(self) -> bool:
         """Whether any feed has been created here."""
@@ -112,11 +127,13 @@ class Warehouse:
         return {feed: self.feed(feed).core.read() for feed in FEEDS}
 
     def mart_table(self, name: str, schema: StructType) -> Table:
-        return Table(self.root / "mart" / name, schema, self.catalog_name("mart", name))
+        return Table(self.root / "mart" / name, schema, self.catalog_name("mart", name), schema.names[0])
 
     def superseded(self) -> list[str]:
-        """Folders of replaced tables. They may be deleted once no running query reads them."""
-        folders = (self.root / "feeds").children() + (self.root / "mart").children()
+        """Folders of replaced tables and batches. They may be deleted once no running query reads them."""
+        feeds = (self.root / "feeds").children()
+        feed_tables = [table for feed in feeds for table in Versions(feed).current().children()]
+        folders = feeds + feed_tables + (self.root / "mart").children()
         return [old.uri for folder in folders for old in Versions(folder).superseded()]
 
     def _versions(self, feed: Feed) -> Versions:
@@ -124,7 +141,8 @@ class Warehouse:
 
     def _open_feed(self, feed: Feed, folder: Location) -> FeedTables:
         def table(name: str, schema: StructType, layer: str, suffix: str = "") -> Table:
-            return Table(folder / name, schema, self.catalog_name(layer, feed.name + suffix)).create()
+            sorted_by = feed.key[0] if layer == "core" else None
+            return Table(folder / name, schema, self.catalog_name(layer, feed.name + suffix), sorted_by).create()
 
         return FeedTables(
             feed=feed,
@@ -132,6 +150,20 @@ class Warehouse:
             raw=table("raw", feed.raw_schema, "raw"),
             core=table("core", feed.core_schema, "core"),
             bad_lines=table("bad_lines", _BAD_LINES_SCHEMA, "raw", "_bad_lines"),
+            refused_rows=Table(folder / "refused_rows", with_faults(feed.raw_schema)),
             unfit_rows=table("unfit_rows", with_faults(feed.raw_schema), "raw", "_unfit_rows"),
+            repairs=Table(folder / "repairs", _REPAIRS_SCHEMA),
             loads=Journal(folder / "loads", _LOADS_SCHEMA),
         )
+
+
+class ScratchWarehouse(Warehouse):
+    """A warehouse in a folder that it makes for itself. No one else has files there, so it may delete its own."""
+
+    def __init__(self, spark: SparkSession, purpose: str, in_catalog: bool):
+        root = scratch_folder(spark, purpose)
+        super().__init__(spark, root.uri, root.name if in_catalog else None)
+
+    def remove_superseded(self) -> None:
+        for uri in self.superseded():
+            Location(self.spark, uri).remove()

@@ -73,3 +73,9 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan that adaptive execution ended up running."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the files give up to a plan without joins or shuffles, before its filters."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()

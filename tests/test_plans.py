@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from nightmart.feeds import FEEDS
 from nightmart.jobs import mart, reports
-from nightmart.operators.key_filter import KeyFilter, reachable
+from nightmart.operators.key_filter import KEY_FILTER_BYTES, KeyFilter, reachable
 from nightmart.operators.parsing import parse_lines
 from nightmart.sources.extract import Extract
 from nightmart.sources.scratch import materialize
-from tests.building import column, final_plan
+from nightmart.sources.tables import Table, in_few_files
+from tests.building import column, final_plan, rows_scanned
 
 # The JVM interprets a method of this size for ever, several times slower.
 HUGE_METHOD_BYTES = 8000
@@ -32,6 +33,32 @@ def test_a_key_filter_does_not_shuffle_the_rows_that_it_sifts(spark_at_scale):
     assert "BroadcastHashJoin" in plan and "ShuffleQueryStage" not in plan
 
 
+@pytest.mark.parametrize(("words", "budget"), [(4, 2**20), (1000, 400)], ids=["saturated", "too large"])
+def test_a_key_filter_is_not_broadcast_unless_it_passes_its_checks(spark, words, budget):
+    session = spark.newSession()
+    session.conf.set(KEY_FILTER_BYTES, budget)
+    rows, key_filter = session.range(-500, 2500), KeyFilter(session.range(0, 2000, 2), words)
+    passing, failing = key_filter.keep(rows, ["id"]), key_filter.failing(rows, ["id"])
+    assert "Broadcast" not in final_plan(passing) + final_plan(failing) and not passing.inputFiles()
+    assert set(range(0, 2000, 2)) <= set(column(passing, "id")) <= set(range(2000))
+    assert column(passing.union(failing), "id") == list(range(-500, 2500))
+
+
+def test_the_ranges_of_a_few_keys_skip_most_of_a_sorted_table(spark, folder):
+    shuffled = spark.range(0, 10**6, 1, 2).select(F.pmod(F.col("id") * 7919, F.lit(10**6)).alias("id"))
+    table = Table(folder, shuffled.schema, sorted_by="id")
+    table.append(shuffled)
+    keys = spark.range(5).union(spark.range(999_000, 10**6))
+    passing = KeyFilter(keys, words=1).passing(table.read(), ["id"])
+    assert column(passing, "id") == column(keys, "id") and rows_scanned(passing) <= 10**5
+
+
+def test_gathering_few_files_leaves_the_scan_its_tasks(spark):
+    scan = spark.range(0, 2000, 1, 200).where("id % 10 = 0").select(F.spark_partition_id().alias("task"))
+    stored = materialize(in_few_files(scan), "few")
+    assert column(stored, "task") == list(range(200)) and len(stored.inputFiles()) == 1
+
+
 def test_a_few_children_cut_their_parents_down_and_many_leave_them_alone(spark_at_scale):
     def numbers(count):
         return materialize(spark_at_scale.range(count), "numbers")

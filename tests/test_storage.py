@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from nightmart import Warehouse
+from nightmart.session import side_by_side
 from nightmart.sources.journal import Journal
 from nightmart.sources.scratch import materialize, scratch_folder
 from nightmart.sources.tables import Table
@@ -43,6 +44,11 @@ def test_batches_come_in_the_order_of_their_writes(spark, table):
     assert (table.row_count(), table.row_count(["b", "10"])) == (3, 2)
 
 
+def test_batches_that_are_appended_side_by_side_all_count(spark, table):
+    side_by_side(spark, lambda rows: table.append(spark.range(rows)), range(8))
+    assert [batch.number for batch in table.stored_batches()] == list(range(1, 9)) and table.row_count() == 28
+
+
 def test_files_that_were_slipped_into_a_table_are_reported(spark, table):
     spark.range(1).write.parquet(table.versions.current().uri)
     with pytest.raises(ValueError, match="not written through"):
