@@ -47,7 +47,7 @@ def stream_customers_per_nation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_drop_resent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean order lines, each stored once however often and however late it is sent again."""
-    lines = Table(scratch_folder(spark, "distinct_lines"), core_schema_of(LINEITEM.columns))
+    lines = Table(scratch_folder(spark, "distinct_lines"), core_schema_of(LINEITEM.columns), sorted_by="l_orderkey")
     append_unseen_rows(_clean_lines(Extract(spark, data_dir)), lines)
     return lines.read()
 

@@ -1,9 +1,12 @@
 """Keeping rows that are delivered again out of a table, however late they come."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
-from nightmart.operators.joins import NO_CROWDS, unmatched
+from nightmart.operators.joins import NO_CROWDS, matched, unmatched
 from nightmart.operators.key_filter import narrowed
+from nightmart.sources.scratch import materialize
 from nightmart.sources.tables import Table
 from nightmart.streaming.batches import drain
 
@@ -12,13 +15,27 @@ def append_unseen_rows(stream: DataFrame, table: Table) -> None:
     """Append one copy of each row of ``stream`` that ``table`` lacks. Null equals null.
 
     ``dropDuplicates`` would hold every row ever seen in the state store and send all copies of a row
-    to one task. Here the table itself is the state: it is scanned, and only the rows that a batch may
-    repeat are shuffled. Copies within a batch are combined before they are shuffled.
+    to one task. Here the state is a narrow table of each stored row's first column and hash, sorted so
+    that a batch reads only its own ranges of that column. Whole rows are compared only where a hash
+    is found there. Copies within a batch are combined before they are shuffled.
     """
     columns = table.schema.names
+    mark, row_hash = [columns[0], "row_hash"], F.xxhash64(*columns).alias("row_hash")
+    schema = StructType([table.schema[0]]).add("row_hash", LongType())
+    hashes = Table(table.folder / "_hashes", schema, sorted_by=columns[0])
+
+    def stored_alike(rows: DataFrame) -> DataFrame:
+        for unhashed in table.row_counts().keys() - hashes.batches():
+            hashes.append(table.read([unhashed]).select(columns[0], row_hash), unhashed)
+        offered = rows.select(columns[0], row_hash)
+        hits = materialize(matched(narrowed(hashes.read(), offered, mark), offered, mark), "hits")
+        return table.read([]) if hits.isEmpty() else narrowed(table.read().select("*", row_hash), hits, mark)
 
     def write(rows: DataFrame, batch: str) -> None:
-        seen = narrowed(table.read(), rows, columns)
-        table.append(unmatched(rows.distinct(), seen, columns, null_safe=True, crowds=NO_CROWDS), batch)
+        unseen = rows.distinct()
+        if table.row_count():
+            unseen = materialize(unseen, "offered")
+            unseen = unmatched(unseen, stored_alike(unseen), columns, null_safe=True, crowds=NO_CROWDS)
+        table.append(unseen, batch)
 
     drain(stream.select(*columns), table.checkpoint, write)

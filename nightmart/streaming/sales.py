@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from nightmart.feeds import LINEITEM, core_schema_of
+from nightmart.feeds import LINEITEM, ORDERS, Feed, core_schema_of
 from nightmart.operators.merges import new_rows
 from nightmart.plans.star import FACT, Core, buyers
+from nightmart.session import side_by_side
 from nightmart.sources.scratch import materialize, materialize_if_large
 from nightmart.sources.tables import Table
 from nightmart.streaming.batches import drain
@@ -16,6 +17,7 @@ BUYER_COUNTS_SCHEMA = core_schema_of(["n_nationkey"]).add("customer_number", Lon
 
 def extend_fact(lines: DataFrame, parents: Core, fact: Table) -> None:
     """Append the fact rows of each new line once, without reading old lines or the stored fact."""
+    parents = _stored_keys(parents)
 
     def write(rows: DataFrame, batch: str) -> None:
         fact.append(FACT.rows(_core_around(rows, parents)), batch)
@@ -28,7 +30,7 @@ def count_buyers(lines: DataFrame, parents: Core, counts: Table) -> None:
 
     The buyers already counted are stored beside the table; a batch adds only those it is first to see.
     """
-    buyer = ["n_nationkey", "c_custkey"]
+    parents, buyer = _stored_keys(parents), ["n_nationkey", "c_custkey"]
     counted = Table(counts.folder / "_buyers", core_schema_of(buyer))
 
     def write(rows: DataFrame, batch: str) -> None:
@@ -41,5 +43,14 @@ def count_buyers(lines: DataFrame, parents: Core, counts: Table) -> None:
     drain(lines.select("l_orderkey"), counts.checkpoint, write)
 
 
+def _stored_keys(parents: Core) -> Core:
+    """The parents' join columns, computed once for all batches and sorted so that each reads only its ranges."""
+
+    def store(feed: Feed) -> DataFrame:
+        return materialize(parents[feed].select(*FACT.columns_read(feed)).sortWithinPartitions(*feed.key), feed.name)
+
+    return dict(zip(parents, side_by_side(parents[ORDERS].sparkSession, store, parents)))
+
+
 def _core_around(lines: DataFrame, parents: Core) -> Core:
     return FACT.around(materialize_if_large(lines, "lines"), parents)

@@ -9,7 +9,8 @@ from nightmart.operators.faults import with_faults
 from nightmart.plans.star import FACT
 from nightmart.sources.extract import ORDER_CHANGES_SCHEMA, Extract
 from nightmart.sources.locations import Location
-from nightmart.sources.tables import Table
+from nightmart.sources.scratch import materialize
+from nightmart.sources.tables import Table, stream_parquet
 from nightmart.streaming.batches import drain
 from nightmart.streaming.changes import ChangingTable
 from nightmart.streaming.pairing import PAIRS_SCHEMA, pair_lines_with_orders
@@ -71,6 +72,40 @@ def test_rows_are_dropped_exactly_where_they_equal_stored_ones(spark_at_scale, f
     assert_same_rows(distinct.read(), first + second[2:])
 
 
+def test_stored_rows_are_read_only_where_their_hash_comes_again(spark_at_scale, folder, tmp_path):
+    schema = StructType.fromDDL("key long, text string")
+    inbox, distinct = Table(folder / "inbox", schema), Table(folder / "result", schema)
+
+    def deliver(*rows):
+        inbox.append(frame(spark_at_scale, schema, list(rows)))
+        append_unseen_rows(inbox.stream(), distinct)
+
+    deliver((1, "a"), (2, "b"))
+    deliver((1, "a"))
+    # The stored files are ruined on purpose, so that reading one would fail.
+    for path in tmp_path.glob("result/v1/*/*.parquet"):
+        path.write_bytes(b"not parquet")
+    deliver((1, "other"), (3, "c"))
+    assert list(distinct.row_counts().values()) == [2, 2]
+
+
+def test_parents_are_computed_once_for_all_batches(extract, folder):
+    computed = extract.spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted():
+        computed.add(1)
+        return True
+
+    parents = extract.cores(ORDERS, CUSTOMER, NATION)
+    orders = materialize(parents[ORDERS], "orders")
+    extract.core(LINEITEM).repartition(3).write.parquet((folder / "inbox").uri)
+    lines = stream_parquet(folder / "inbox", LINEITEM.core_schema, maxFilesPerTrigger=1)
+    fact = Table(folder / "result", FACT.schema)
+    extend_fact(lines, parents | {ORDERS: orders.where(counted())}, fact)
+    assert len(fact.batches()) == 3 and computed.value == orders.count()
+
+
 def test_batches_are_planned_adaptively_so_that_hot_keys_are_split(spark_at_scale, folder):
     inbox, plans = Table(folder / "inbox", StructType.fromDDL("id long")), []
     inbox.append(spark_at_scale.range(3))
