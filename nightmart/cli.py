@@ -9,10 +9,13 @@ from datetime import date, datetime, timezone
 
 from nightmart.feeds import FEEDS
 from nightmart.jobs.index import all_jobs
-from nightmart.plans import mart
+from nightmart.plans import maintenance, mart
 from nightmart.plans.dashboard import publish_dashboard, read_dashboard
-from nightmart.plans.ingestion import import_raw, rebuild_feed
+from nightmart.plans.imports import import_raw
+from nightmart.plans.ingestion import rebuild_feed
 from nightmart.plans.nightly import run_night
+from nightmart.plans.repairs import replay_quarantine
+from nightmart.plans.sales import build_sales_table
 from nightmart.plans.star import CAREFUL_MART, MART
 from nightmart.session import build_session
 from nightmart.sources.extract import Extract
@@ -22,7 +25,7 @@ from nightmart.warehouse import Warehouse
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
 _MART = {table.name: table for table in MART}
-_FEED_TABLES = ("raw", "core", "bad_lines", "unfit_rows")
+_FEED_TABLES = ("raw", "core", "bad_lines", "refused_rows", "unfit_rows", "repairs")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -50,7 +53,8 @@ def _night(options: Namespace) -> int:
 def _import_raw(options: Namespace) -> None:
     """Fill RAW and CORE from the RAW tables of an extract, to move in from another system."""
     warehouse = _warehouse(options, may_be_new=True)
-    import_raw(warehouse, Extract(warehouse.spark, options.extract).raws(*FEEDS))
+    for feed, outcome in import_raw(warehouse, Extract(warehouse.spark, options.extract).raws(*FEEDS)).items():
+        print(f"{feed.name}: {outcome}")
 
 
 def _status(options: Namespace) -> None:
@@ -96,6 +100,31 @@ def _rebuild_feed(options: Namespace) -> None:
     rebuild_feed(warehouse, _FEEDS[options.feed], {date.fromisoformat(night.name): night for night in folders})
 
 
+def _replay_quarantine(options: Namespace) -> None:
+    """Move the rows that were set aside for the spelling of a number or date to CORE."""
+    for tables in map(_warehouse(options).feed, FEEDS):
+        before = tables.core.row_count()
+        replay_quarantine(tables)
+        print(f"{tables.feed.name}: {tables.core.row_count() - before:,} rows recovered")
+
+
+def _retract(options: Namespace) -> None:
+    """Withdraw one night's rows from RAW, CORE and the mart."""
+    merges = CAREFUL_MART if options.careful_merges else MART
+    print(*maintenance.retract_night(_warehouse(options), options.date, merges), sep="\n")
+
+
+def _compact(options: Namespace) -> None:
+    """Merge the small files that nightly appends leave in CORE and the mart."""
+    print(*maintenance.compact_warehouse(_warehouse(options)), sep="\n")
+
+
+def _build_sales(options: Namespace) -> None:
+    """Build the flat sales table afresh from all of CORE."""
+    warehouse = _warehouse(options)
+    print(f"sales: {build_sales_table(warehouse, warehouse.core()).row_count():,} rows")
+
+
 def _preview(options: Namespace) -> None:
     """Show any 100 rows of a feed's table or of a mart table."""
     warehouse = _warehouse(options)
@@ -170,6 +199,13 @@ def _parser() -> ArgumentParser:
     rebuild.add_argument("feed", choices=_FEEDS)
     rebuild.add_argument("--landings", required=True, help="a folder of landing folders named YYYY-MM-DD")
 
+    add("replay-quarantine", _replay_quarantine)
+    add("compact", _compact)
+    add("build-sales", _build_sales)
+    retract = add("retract", _retract)
+    retract.add_argument("date", type=date.fromisoformat, help="the load date to withdraw")
+    retract.add_argument("--careful-merges", action="store_true", help="redo the later nights with careful merges")
+
     preview = add("preview", _preview)
     preview.add_argument("name", choices=[*_FEEDS, *_MART])
     preview.add_argument("--table", choices=_FEED_TABLES, default="core", help="which of a feed's tables")

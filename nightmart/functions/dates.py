@@ -14,6 +14,7 @@ _REAL_DAY = r"""(?x) \A (?:
     | 31                             \. (?: 0[13578] | 1[02] )  \. [0-9][0-9]
     | 29                             \. 02                      \. (?: [02468][048] | [13579][26] )
 ) \z"""
+_ISO_DAY = r"\A(?:19(?=[7-9])|20(?=[0-6]))([0-9]{2})-([0-9]{2})-([0-9]{2})\z"
 
 
 def is_short_date(text: Column) -> Column:
@@ -28,3 +29,9 @@ def short_date(text: Column, first_year: int = FIRST_YEAR) -> Column:
     day, month, year = (F.substring(text, start, 2).try_cast("int") for start in (1, 4, 7))
     new_year = F.make_date(F.pmod(year - first_year, F.lit(100)) + first_year, F.lit(1), F.lit(1))
     return F.date_add(F.add_months(new_year, month - 1), day - 1)
+
+
+def respelled_date(text: Column) -> Column:
+    """A day in quotes, or one from 1970 to 2069 written as ``YYYY-MM-DD``, as ``DD.MM.YY``; else null."""
+    short = F.regexp_replace(F.btrim(text, F.lit('" ')), _ISO_DAY, "$3.$2.$1")
+    return F.when(is_short_date(short), short)

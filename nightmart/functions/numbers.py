@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 _NUMBER = r"\A *[+-]?(?:[0-9]++[.,]?[0-9]*|[.,][0-9]+) *\z"
 _INTEGER = r"\A *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
+_TRAILING_MINUS = r"\A(?:[0-9]++[.,]?[0-9]*|[.,][0-9]+)-\z"
+_GROUPED = r"\A[+-]?[0-9]{1,3}(?:[. ][0-9]{3})++,[0-9]+\z"
 
 # An integer below 9e18 in magnitude, which fits 64 bits however it is rounded.
 MODEST_INTEGER = r" *+[+-]?+[0-8]?[0-9]{1,18}+(?:\.[0-9]++)?+ *+"
@@ -37,3 +39,13 @@ def to_integer(text: Column) -> Column:
 def rounded_integer(text: Column) -> Column:
     """What :func:`to_integer` reads from a text whose form is already known to be right."""
     return F.coalesce(text.try_cast("long"), text.try_cast("decimal(20,0)").try_cast("long"))
+
+
+def respelled_number(text: Column) -> Column:
+    """A number in quotes, with a trailing minus or with grouped thousands, in a form that is accepted; else null."""
+    bare = F.btrim(text, F.lit('" '))
+    return (
+        F.when(is_number(bare), bare)
+        .when(bare.rlike(_TRAILING_MINUS), F.concat(F.lit("-"), F.translate(bare, "-", "")))
+        .when(bare.rlike(_GROUPED), F.translate(bare, ". ", ""))
+    )

@@ -39,8 +39,9 @@ def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for the RAW rows of every feed and night: promoted or set aside, and the keys that were new."""
-    return audits.layer_balance(layers_at(spark, data_dir).raws(*FEEDS))
+    """Account for the RAW rows of every feed and night: in CORE or not, and the keys that were new."""
+    layers = layers_at(spark, data_dir)
+    return audits.layer_balance(layers.raws(*FEEDS), layers.cores(*FEEDS))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,14 @@
-"""Finding jobs by name, and the plain SQL that says what they return."""
+"""Finding jobs by name."""
 
 from __future__ import annotations
 
 import inspect
-import re
 from collections.abc import Callable
 from functools import cache
-from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightmart.jobs import audits, ingestion, mart, models, promotion, reports, steps, streams
+from nightmart.jobs import audits, ingestion, maintenance, mart, models, promotion, reports, steps, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -20,37 +18,7 @@ def all_jobs() -> dict[str, Job]:
     """The public functions of the job modules."""
     return {
         name: member
-        for module in (ingestion, promotion, mart, streams, audits, reports, models, steps)
+        for module in (ingestion, promotion, mart, maintenance, streams, audits, reports, models, steps)
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
-
-
-def defining_sql(name: str) -> str | None:
-    """A DuckDB query over an extract's tables with the same rows as the named job, if there is one.
-
-    The files under ``sql/`` share no code with the jobs. One may select from another by its name,
-    and a line ``-- let a = b`` makes ``a`` stand for ``b`` in everything that the file selects from.
-    """
-    definitions = dict(_definitions())
-    if name not in definitions:
-        return None
-    needed: dict[str, str] = {}
-
-    def add(wanted: str) -> None:
-        text = definitions[wanted]
-        for alias, meaning in re.findall(r"^-- let (\w+) = (\w+)$", text, re.MULTILINE):
-            definitions[alias] = f"SELECT * FROM {meaning}\n"
-        for source in re.findall(r"\b(?:FROM|JOIN) (\w+)", text):
-            if source in definitions and source not in needed:
-                add(source)
-        needed[wanted] = f"{wanted} AS (\n{text})"
-
-    add(name)
-    return "WITH " + ",\n".join(needed.values()) + f"\nSELECT * FROM {name}"
-
-
-@cache
-def _definitions() -> dict[str, str]:
-    topics = (resources.files("nightmart.jobs") / "sql").iterdir()
-    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for topic in topics for file in topic.iterdir()}

@@ -11,7 +11,8 @@ from nightmart.feeds import CUSTOMER, FEEDS, LINEITEM, NATION, ORDERS, PART, PAR
 from nightmart.jobs.replay import restored_landings
 from nightmart.operators.unions import stacked
 from nightmart.plans.dashboard import read_dashboard
-from nightmart.plans.ingestion import import_raw, ingest_nights, rebuild_feed
+from nightmart.plans.imports import import_raw
+from nightmart.plans.ingestion import ingest_nights, rebuild_feed
 from nightmart.plans.loading import load_nights
 from nightmart.plans.nightly import run_night
 from nightmart.session import side_by_side
@@ -112,8 +113,8 @@ def nightly_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nightly_run_set_aside(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard after running every night with unfit rows set aside, so that none blocks the mart."""
-    warehouse = Warehouse.in_scratch(spark, "nightly")
+    """The dashboard view after running every night with unfit rows set aside, so that none blocks the mart."""
+    warehouse = Warehouse.in_scratch(spark, "nightly", in_catalog=True)
     for night, landing in _every_night(Extract(spark, data_dir)).items():
         run_night(warehouse, landing.uri, night, set_aside=True)
     return read_dashboard(warehouse)

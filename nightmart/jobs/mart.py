@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from nightmart.feeds import CUSTOMER, NATION
 from nightmart.jobs.replay import MartReplay, built_at_once, refreshed_nightly
 from nightmart.operators.unions import stacked
-from nightmart.plans import customers, mart
+from nightmart.plans import customers, mart, sales
 from nightmart.plans.dashboard import dashboard, publish_dashboard, read_dashboard
 from nightmart.plans.star import (
     DIM_CUSTOMER,
@@ -30,9 +30,6 @@ from nightmart.sources.scratch import materialize
 from nightmart.sources.summaries import summary_table
 from nightmart.warehouse import Warehouse
 
-# The looked-up column whose nulls mark a row as unresolved.
-_LOOKED_UP = {FACT: "n_nationkey", DIM_NATION: "r_name", DIM_LINEITEM: "ps_supplycost"}
-
 
 def customers_per_nation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard straight from the extract's typed tables: distinct buying customers per nation."""
@@ -47,8 +44,7 @@ def build_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def summary(table: MartTable) -> DataFrame:
         key = table.columns if table is FACT else table.columns[:1]
-        is_unresolved = F.col(_LOOKED_UP[table]).isNull() if table in _LOOKED_UP else F.lit(False)
-        rows = mart.stored(warehouse, table).read()
+        rows, is_unresolved = mart.stored(warehouse, table).read(), table.is_unresolved()
         keys = rows.groupBy(*key).agg(F.count("*").alias("rows"), F.count_if(is_unresolved).alias("unresolved"))
         return keys.agg(
             F.lit(table.name).alias("table_name"),
@@ -75,6 +71,12 @@ def build_dim_lineitem(spark: SparkSession, data_dir: str) -> DataFrame:
     return _built(spark, data_dir, DIM_LINEITEM)
 
 
+def build_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each order line once, with its revenue and with customer, brand and cost as of its arrival."""
+    core = Extract(spark, data_dir).cores(*sales.SALES_FEEDS)
+    return sales.build_sales_table(Warehouse.in_scratch(spark, "sales"), core).read()
+
+
 def dashboard_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the dashboard view on the first night only, and read it after the last refresh."""
     replay = MartReplay(Extract(spark, data_dir), [FACT, DIM_NATION], in_catalog=True)
@@ -171,7 +173,7 @@ def upsert_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each customer with the nights in which it held, extended each night."""
-    return customers.customer_versions(_with_customers(spark, data_dir, customers.update_customer_versions)).read()
+    return customers.CustomerHistory(_with_customers(spark, data_dir, customers.update_customer_versions)).read()
 
 
 def _built(spark: SparkSession, data_dir: str, table: MartTable) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack
 from datetime import date
 
@@ -10,14 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightmart.feeds import FEEDS, Feed
+from nightmart.plans.ingestion import promote_pending
 from nightmart.plans.mart import build_mart, refresh_mart, stored
+from nightmart.plans.nightly import update_mart
 from nightmart.plans.star import Core, MartTable
 from nightmart.session import side_by_side
 from nightmart.sources.extract import Extract, load_dates
 from nightmart.sources.landing import restore_landing
 from nightmart.sources.locations import Location
 from nightmart.sources.scratch import materialize, scratch_folder
-from nightmart.sources.tables import Draft
+from nightmart.sources.tables import Draft, Table
 from nightmart.warehouse import FeedTables, Warehouse
 
 
@@ -28,17 +30,37 @@ def restored_landings(extract: Extract, *feeds: Feed) -> dict[date, Location]:
 
 def raw_nights(extract: Extract, *targets: FeedTables) -> Iterator[date]:
     """Append the extract's RAW rows to ``targets`` a night at a time, yielding after each night."""
-    sources = extract.raws(*(tables.feed for tables in targets))
-    nights = load_dates(*sources.values())
+    sources = {tables.raw: extract.raw(tables.feed) for tables in targets}
+    return _appended_nightly(extract, sources, load_dates(*sources.values()))
+
+
+def stored_nights(extract: Extract, warehouse: Warehouse, through_raw: bool = False) -> Iterator[date]:
+    """Add each night's rows to CORE and update the mart from what is stored, yielding after each night."""
+    feeds = [warehouse.feed(feed) for feed in FEEDS]
+    if through_raw:
+        nights = raw_nights(extract, *feeds)
+    else:
+        sources = {tables.core: extract.core(tables.feed) for tables in feeds}
+        nights = _appended_nightly(extract, sources, load_dates(*map(extract.raw, FEEDS)))
+    for night in nights:
+        side_by_side(extract.spark, lambda tables: promote_pending(tables, set_aside=True), feeds)
+        update_mart(warehouse.reopened(), night)
+        yield night
+
+
+def _appended_nightly(extract: Extract, sources: Mapping[Table, DataFrame], nights: list[date]) -> Iterator[date]:
+    """All nights are written at once and out of sight. Only their commits come one night after the other."""
+    writes = [(night, table) for night in nights for table in sources]
     with ExitStack() as unseen:
 
-        def prepare(night: date) -> list[Draft]:
-            is_due = F.col("load_date") == night
-            return [unseen.enter_context(each.raw.trial_append(sources[each.feed].where(is_due))) for each in targets]
+        def prepare(write: tuple[date, Table]) -> Draft:
+            night, table = write
+            return unseen.enter_context(table.trial_append(sources[table].where(F.col("load_date") == night)))
 
-        for night, drafts in zip(nights, side_by_side(extract.spark, prepare, nights)):
-            for draft in drafts:
-                draft.commit(night.isoformat())
+        drafts = dict(zip(writes, side_by_side(extract.spark, prepare, writes)))
+        for night in nights:
+            for table in sources:
+                drafts[night, table].commit(night.isoformat())
             yield night
 
 
@@ -52,11 +74,13 @@ class MartReplay:
         def cleaned(feed: Feed) -> DataFrame:
             wanted = {name for table in tables for name in table.columns_read(feed)}
             rows = extract.core(feed).select(*(name for name in feed.columns if name in wanted), "load_date")
-            return materialize(rows, f"core_{feed.name}", partition_by="load_date")
+            in_key_order = rows.sortWithinPartitions("load_date", rows.columns[0])
+            return materialize(in_key_order, f"core_{feed.name}", partition_by="load_date")
 
         self.tables = tables
         self.warehouse = Warehouse.in_scratch(extract.spark, "mart", in_catalog)
-        self.nights = load_dates(*map(extract.raw, feeds))
+        self._deliveries = dict(zip(feeds, side_by_side(extract.spark, load_dates, map(extract.raw, feeds))))
+        self.nights = sorted({night for nights in self._deliveries.values() for night in nights})
         self.core: Core = dict(zip(feeds, side_by_side(extract.spark, cleaned, feeds)))
 
     def core_where(self, condition: Column) -> Core:
@@ -69,7 +93,9 @@ class MartReplay:
             if night == self.nights[0]:
                 build_mart(self.warehouse, core, self.tables, batch)
             else:
-                refresh_mart(self.warehouse, core, self.tables, batch, self.core_where(F.col("load_date") == night))
+                tonight = self.core_where(F.col("load_date") == night)
+                arrived = {feed: rows for feed, rows in tonight.items() if night in self._deliveries[feed]}
+                refresh_mart(self.warehouse, core, self.tables, batch, arrived)
             yield night
 
     def play_all(self) -> None:

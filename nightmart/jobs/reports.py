@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightmart.feeds import LINEITEM, ORDERS, SUPPLIER
 from nightmart.jobs.layers import layers_at
-from nightmart.plans import estimates, reports
+from nightmart.plans import estimates, reports, sales
 from nightmart.plans.star import DIM_CUSTOMER, DIM_LINEITEM, DIM_NATION, DIM_ORDERS, DIM_PART, DIM_SUPPLIER, FACT
+from nightmart.sources.extract import load_dates
 from nightmart.warehouse import Warehouse
 
 
@@ -65,6 +66,13 @@ def monthly_shipping_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_shipping(layers_at(spark, data_dir).mart(DIM_LINEITEM))
 
 
+def daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order book on every day up to the latest load: open orders, and lines waiting, in transit and overdue."""
+    layers = layers_at(spark, data_dir)
+    last_day = max(load_dates(layers.raw(LINEITEM)), default=None)
+    return sales.daily_backlog(layers.core(LINEITEM), layers.core(ORDERS), last_day)
+
+
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of products that are repeatedly ordered together, with their lift."""
     return reports.products_bought_together(layers_at(spark, data_dir).core(LINEITEM))

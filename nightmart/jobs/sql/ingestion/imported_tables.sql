@@ -11,5 +11,5 @@ SELECT
     unnest(['raw', 'core']) AS layer,
     feed AS table_name,
     column_count::INTEGER AS column_count,
-    unnest([raw_rows, core_rows]) AS row_count
-FROM sizes
+    unnest([raw_rows - coalesce(refused, 0), core_rows - coalesce(refused_fit, 0)]) AS row_count
+FROM sizes LEFT JOIN too_wide_rows ON too_wide_rows.table_name = 'raw_' || feed

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightmart.feeds import CUSTOMER, FEEDS, ORDERS, PART, PARTSUPP, SUPPLIER, Feed, Field, Kind
+from nightmart.feeds import CUSTOMER, FEEDS, ORDERS, PART, PARTSUPP, REGION, SUPPLIER, Feed, Field, Kind
 from nightmart.functions.numbers import with_decimal_point
 from nightmart.jobs.layers import DerivedLayers
 from nightmart.jobs.replay import built_at_once, raw_nights, refreshed_nightly, restored_landings
@@ -33,6 +33,11 @@ def scan_pipe_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     return _split_files(spark, restored_landings(Extract(spark, data_dir), ORDERS), ORDERS)
 
 
+def scan_comma_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data lines of every region file, split at commas into fields but not yet checked or typed."""
+    return _split_files(spark, restored_landings(Extract(spark, data_dir), REGION), REGION)
+
+
 def field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of each file have how many fields, split at commas or pipes as its format says."""
     landings = restored_landings(Extract(spark, data_dir), *FEEDS)

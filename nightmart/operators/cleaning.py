@@ -3,6 +3,7 @@
 Everything here works row by row, so it needs no shuffle and serves batches and streams alike.
 """
 
+from collections.abc import Callable
 from functools import cache, reduce
 from operator import or_
 
@@ -25,19 +26,32 @@ def clean(raw: DataFrame, feed: Feed) -> DataFrame:
 
 def unfit_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     """The rows that cannot enter CORE, as delivered, each with the list of its ``faults``."""
-    return raw.where(is_unfit(feed)).withColumn("faults", _faults(feed))
+    return raw.where(is_unfit(feed)).withColumn("faults", _faults(feed, _why_unfit))
+
+
+def refused_rows(rows: DataFrame, feed: Feed) -> DataFrame:
+    """The typed ``rows`` that cannot even enter RAW, as delivered, each with the list of its ``faults``."""
+    return rows.where(is_refused(feed)).withColumn("faults", _faults(feed, _why_refused))
+
+
+@cache
+def is_refused(feed: Feed) -> Column:
+    """Whether a row lacks a required value or holds a text over its RAW width; never null."""
+    return reduce(or_, (_is_missing(field) | _is_too_wide(field) for field in feed.fields))
 
 
 @cache
 def is_unfit(feed: Feed) -> Column:
-    """Whether a RAW row holds any value that cannot enter CORE; never null."""
-    return reduce(or_, (is_unfit_value(field) for field in _text_fields(feed)))
+    """Whether a RAW row lacks a required value or holds one that cannot enter CORE; never null."""
+    return reduce(or_, (_is_missing(field) | is_unfit_value(field) for field in feed.fields))
 
 
 @cache
 def is_unfit_value(field: Field) -> Column:
-    """Whether a delivered text cannot enter CORE; never null, and false for a null."""
+    """Whether a delivered value cannot enter CORE; never null, and false for a null."""
     value = F.col(field.name)
+    if field.kind is Kind.INTEGER:
+        return F.lit(False)
     if field.kind is Kind.NUMBER:
         unfit = ~is_number(value)
     elif field.kind is Kind.DATE:
@@ -61,13 +75,26 @@ def core_value(field: Field) -> Column:
     return trim_chars(value, EDGE_CHARACTERS[field.kind])
 
 
-@cache
-def _faults(feed: Feed) -> Column:
-    def found(field: Field) -> Column:
-        reason = _REASONS.get(field.kind, "too_long")
-        return F.when(is_unfit_value(field), fault(F.lit(field.name), F.col(field.name), F.lit(reason)))
+def _is_missing(field: Field) -> Column:
+    return F.col(field.name).isNull() if field.required else F.lit(False)
+
 
-    return F.array_compact(F.array(*map(found, _text_fields(feed))))
+def _is_too_wide(field: Field) -> Column:
+    return (F.length(field.name) > field.raw_width).eqNullSafe(True) if field.raw_width else F.lit(False)
+
+
+def _why_refused(field: Field) -> Column:
+    return F.when(_is_missing(field), "missing").when(_is_too_wide(field), "too_long")
+
+
+def _why_unfit(field: Field) -> Column:
+    return F.when(_is_missing(field), "missing").when(is_unfit_value(field), _REASONS.get(field.kind, "too_long"))
+
+
+@cache
+def _faults(feed: Feed, why: Callable[[Field], Column]) -> Column:
+    verdicts = (fault(F.lit(field.name), F.col(field.name).cast("string"), why(field)) for field in feed.fields)
+    return F.filter(F.array(*verdicts), lambda verdict: verdict.reason.isNotNull())
 
 
 def _text_fields(feed: Feed) -> list[Field]:

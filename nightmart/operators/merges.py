@@ -59,7 +59,7 @@ def upserted(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFram
 
 
 def with_new_versions(history: DataFrame, rows: DataFrame, key: Sequence[str], night: date) -> DataFrame:
-    """``history`` after all ``rows`` of one night: changed keys get a new version from that night.
+    """The versions that are current after all ``rows`` of one night, and those that the night closes.
 
     ``history`` ends in ``valid_from`` and ``valid_to``, which is exclusive and null while a version
     is current. The night's earlier effects are undone first, so it can be applied again.
@@ -80,7 +80,7 @@ def with_new_versions(history: DataFrame, rows: DataFrame, key: Sequence[str], n
         _version(F.when(is_changed, F.col("new")), tonight, F.lit(None).cast("date")),
     )
     revised = met.select(F.inline(versions)).where(F.col("values").isNotNull())
-    return before.where(~is_current).union(untouched).union(revised.select("values.*", "valid_from", "valid_to"))
+    return untouched.union(revised.select("values.*", "valid_from", "valid_to"))
 
 
 def differences(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from nightmart.feeds import FEEDS, LINKS, Feed, Kind
 from nightmart.functions.sketches import estimated_distinct
 from nightmart.functions.text import without_line_end
-from nightmart.operators.cleaning import is_unfit, unfit_rows
+from nightmart.operators.cleaning import unfit_rows
 from nightmart.operators.joins import NO_CROWDS, Crowds, balanced_join, unmatched
 from nightmart.operators.key_filter import narrowed
 from nightmart.operators.parsing import is_suspect, leftmost_fault
@@ -52,7 +52,7 @@ def resent_lines(archive: DataFrame) -> DataFrame:
 def unfit_values(raw: Raw) -> DataFrame:
     """Every value that keeps a RAW row out of CORE, with its reason and ``occurrences`` per night."""
     faults = stacked(
-        unfit_rows(rows, feed).select(_table_name(feed), "load_date", F.inline_outer("faults"))
+        unfit_rows(rows, feed).select(table_name(feed), "load_date", F.inline_outer("faults"))
         for feed, rows in raw.items()
     )
     values = faults.groupBy("table_name", "column_name", "load_date", "raw_value", "reason")
@@ -76,33 +76,42 @@ def column_profiles(raw: Raw) -> DataFrame:
                     estimated_distinct(value).alias("approx_distinct"),
                 )
             )
-        return rows.agg(F.array(*columns).alias("columns")).select(_table_name(feed), F.inline("columns"))
+        return rows.agg(F.array(*columns).alias("columns")).select(table_name(feed), F.inline("columns"))
 
     return stacked(profile(feed, rows) for feed, rows in raw.items())
 
 
-def layer_balance(raw: Raw) -> DataFrame:
-    """Per feed and night: the RAW rows, how many were fit and unfit, and the keys new to CORE."""
-    rows = stacked(
-        rows.select(_table_name(feed), *_key_columns(feed), "load_date", (~is_unfit(feed)).alias("is_fit"))
-        for feed, rows in raw.items()
-    )
-    # One scan and one large shuffle give both the totals per night and the first night per key.
+def layer_balance(raw: Raw, core: Core) -> DataFrame:
+    """Per feed and night: the RAW rows, how many of them CORE holds and lacks, and the keys new to CORE."""
+    delivered = stacked(rows.select(table_name(feed), "load_date") for feed, rows in raw.items())
+    promoted = stacked(rows.select(table_name(feed), *key_columns(feed), "load_date") for feed, rows in core.items())
+
+    # One scan of CORE and one large shuffle give both the totals per night and the first night per key.
     per_night, per_key = ["table_name", "load_date"], ["table_name", "key_1", "key_2"]
-    keyed_night = F.when(F.col("is_fit") & F.col("key_1").isNotNull(), F.col("load_date"))
     groups = (
-        rows.withColumn("keyed_night", keyed_night)
+        promoted.withColumn("keyed_night", F.when(F.col("key_1").isNotNull(), F.col("load_date")))
         .groupingSets([per_night, per_key], "load_date", *per_key)
-        .agg(F.count("*").alias("rows"), F.count_if("is_fit").alias("fit"), F.min("keyed_night").alias("first"))
+        .agg(F.count("*").alias("rows"), F.min("keyed_night").alias("first"))
     )
     is_total = F.col("load_date").isNotNull()
-    nights = groups.groupBy("table_name", F.coalesce("load_date", "first").alias("night")).agg(
-        F.sum(F.when(is_total, F.col("rows"))).alias("raw_rows"),
-        F.sum(F.when(is_total, F.col("fit"))).alias("core_rows"),
-        F.sum(F.when(is_total, F.col("rows") - F.col("fit"))).alias("unfit_rows"),
-        F.count_if(~is_total).alias("new_keys"),
+    in_core = groups.select(
+        "table_name",
+        F.coalesce("load_date", "first").alias("load_date"),
+        F.when(is_total, F.col("rows")).alias("core_rows"),
+        (~is_total).alias("is_key"),
+    )
+    both = delivered.withColumn("is_raw", F.lit(True)).unionByName(in_core, allowMissingColumns=True)
+    raw_rows, core_rows = F.count("is_raw"), F.coalesce(F.sum("core_rows"), F.lit(0))
+    return (
+        both.where(F.col("load_date").isNotNull())
+        .groupBy(*per_night)
+        .agg(
+            raw_rows.alias("raw_rows"),
+            core_rows.alias("core_rows"),
+            (raw_rows - core_rows).alias("unfit_rows"),
+            F.count_if("is_key").alias("new_keys"),
+        )
     )
-    return nights.where(F.col("night").isNotNull()).withColumnRenamed("night", "load_date")
 
 
 def repeated_keys(core: Core) -> DataFrame:
@@ -111,7 +120,7 @@ def repeated_keys(core: Core) -> DataFrame:
     def versions(feed: Feed, rows: DataFrame) -> DataFrame:
         repeated = rows.groupBy(*feed.key).count().where(F.col("count") > 1)
         distinct = _versions(narrowed(rows, repeated, feed.key), feed.columns)
-        return distinct.select(_table_name(feed), *_key_columns(feed), "copies", "first", "last")
+        return distinct.select(table_name(feed), *key_columns(feed), "copies", "first", "last")
 
     keys = stacked(versions(feed, rows) for feed, rows in core.items()).groupBy("table_name", "key_1", "key_2")
     return keys.agg(
@@ -224,10 +233,12 @@ def _versions(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     )
 
 
-def _table_name(feed: Feed) -> Column:
+def table_name(feed: Feed) -> Column:
+    """What a report across feeds calls this one."""
     return F.lit(feed.raw_name).alias("table_name")
 
 
-def _key_columns(feed: Feed) -> list[Column]:
+def key_columns(feed: Feed) -> list[Column]:
+    """The feed's key as ``key_1`` and ``key_2``, which is null for a key of one column."""
     second = F.col(feed.key[1]) if len(feed.key) > 1 else F.lit(None).cast("long")
     return [F.col(feed.key[0]).alias("key_1"), second.alias("key_2")]

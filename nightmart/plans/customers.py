@@ -14,7 +14,7 @@ from nightmart.operators.components import least_connected
 from nightmart.operators.joins import balanced_join
 from nightmart.operators.merges import upserted, with_new_versions
 from nightmart.plans.star import DIM_CUSTOMER
-from nightmart.sources.tables import Table
+from nightmart.sources.tables import Table, in_few_files
 from nightmart.warehouse import Warehouse
 
 _HISTORY_SCHEMA = core_schema_of(CUSTOMER.columns).add("valid_from", DateType()).add("valid_to", DateType())
@@ -25,9 +25,31 @@ def current_customers(warehouse: Warehouse) -> Table:
     return warehouse.mart_table("dim_customer_current", DIM_CUSTOMER.schema)
 
 
-def customer_versions(warehouse: Warehouse) -> Table:
-    """Every version of each customer, with the nights from which and until which it held."""
-    return warehouse.mart_table("dim_customer_history", _HISTORY_SCHEMA)
+class CustomerHistory:
+    """Every version of each customer, with the nights from which and until which it held.
+
+    A night rewrites only ``recent``: the current versions, and those closed by the latest night, which can
+    still be corrected. When the next night comes, those are appended to ``closed`` and never written again.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self.recent = warehouse.mart_table("dim_customer_history", _HISTORY_SCHEMA)
+        self.closed = warehouse.mart_table("dim_customer_history_closed", _HISTORY_SCHEMA)
+
+    def read(self) -> DataFrame:
+        # After a stop between the two writes of a night, both tables hold the same closed versions.
+        settled = set(self.closed.batches()) - set(self.recent.batches())
+        return self.closed.read(settled).union(self.recent.read())
+
+    def apply(self, rows: DataFrame, night: date) -> None:
+        """Close the versions that one night's clean ``rows`` change, and open their successors."""
+        write = _next_write(self.recent, night)
+        for applied in self.recent.batches():
+            if _night_of(applied) < night:
+                self.closed.append(in_few_files(self.recent.read().where(F.col("valid_to").isNotNull())), applied)
+            elif applied in self.closed.batches():
+                raise ValueError(f"a night after {night} was begun, so {night} can no longer be corrected")
+        self.recent.replace(with_new_versions(self.recent.read(), rows, CUSTOMER.key, night), write)
 
 
 def update_current_customers(warehouse: Warehouse, rows: DataFrame, night: date) -> None:
@@ -37,9 +59,8 @@ def update_current_customers(warehouse: Warehouse, rows: DataFrame, night: date)
 
 
 def update_customer_versions(warehouse: Warehouse, rows: DataFrame, night: date) -> None:
-    """Close the versions that one night's clean ``rows`` change, and open their successors."""
-    table = customer_versions(warehouse)
-    table.replace(with_new_versions(table.read(), rows, CUSTOMER.key, night), _next_write(table, night))
+    """Extend the :class:`CustomerHistory` by one night's clean ``rows``."""
+    CustomerHistory(warehouse).apply(rows, night)
 
 
 def firms(customers: DataFrame) -> DataFrame:
@@ -77,6 +98,10 @@ def _comparable(column: str) -> Column:
 def _next_write(table: Table, night: date) -> str:
     """A batch name that records the night. The latest night may come again, an earlier one may not."""
     for applied in table.batches():
-        if night < date.fromisoformat(applied.partition("_")[0]):
+        if night < _night_of(applied):
             raise ValueError(f"{table.folder.name} already holds {applied}, which is after {night}")
     return f"{night}_{table.versions.next().name}"
+
+
+def _night_of(write: str) -> date:
+    return date.fromisoformat(write.partition("_")[0])

@@ -46,9 +46,13 @@ def largest_first(counts: DataFrame) -> DataFrame:
 
 
 def publish_dashboard(warehouse: Warehouse) -> str:
-    """Create or replace the view and return its name. It stores no rows, so it shows every refresh."""
+    """Create or replace the view and return its name. It stores no rows, so in a catalog it shows every refresh.
+
+    A warehouse without a catalog gets a temporary view, which shows the mart as of this call.
+    """
     if warehouse.catalog is None:
-        raise ValueError("a view needs a warehouse with a catalog name")
+        read_dashboard(warehouse).createOrReplaceTempView(VIEW)
+        return VIEW
     names = {}
     for table in (FACT, DIM_NATION):
         target = stored(warehouse, table)

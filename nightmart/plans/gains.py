@@ -1,8 +1,8 @@
 """The rows that an insert-only refresh adds to a mart table.
 
 :func:`missing_rows` is the definition, and shuffles all of CORE. :func:`gains_from` finds the same
-rows from what has arrived since the table was last written: it scans the stored tables, but shuffles
-only the rows that the arrivals concern.
+rows from what has arrived since the table was last written. It reads the stored tables only in the key
+ranges of the arrivals and shuffles only the rows that they concern. Without arrivals it reads no CORE.
 """
 
 from __future__ import annotations
@@ -15,7 +15,9 @@ from nightmart.operators.joins import matched, unmatched
 from nightmart.operators.key_filter import KeyFilter, narrowed, reachable
 from nightmart.operators.merges import new_rows, new_whole_rows
 from nightmart.operators.sizing import is_small
+from nightmart.operators.unions import stacked
 from nightmart.plans.star import FACT, Core, MartTable
+from nightmart.sources.scratch import materialize_if_large
 from nightmart.sources.tables import Table
 
 _ORDER = ["l_orderkey"]
@@ -31,55 +33,70 @@ def missing_rows(table: MartTable, present: DataFrame, core: Core) -> DataFrame:
 
 
 def gains_from(arrived: Core, table: MartTable, stored: Table, core: Core) -> DataFrame:
-    """The missing rows of ``stored``, given at least the rows that ``core`` has gained since its last write."""
+    """The missing rows of ``stored``, given at least the rows that ``core`` has gained since its last write.
+
+    ``arrived`` may leave out the feeds that brought nothing.
+    """
     if table.name == FACT.name:
-        return _fact_gains(arrived, table, stored, core)
+        return _fact_gains({feed: arrived[feed] for feed in FACT.feeds if feed in arrived}, table, stored, core)
+    if table.base not in arrived:
+        return stored.read([])
     unseen = new_rows(arrived[table.base], stored.read(), table.merge_key, table.null_safe)
-    return table.rows({**table.around(arrived[table.base], core), table.base: unseen})
+    if table.lookups:
+        unseen = materialize_if_large(unseen.select(*table.columns_read(table.base)), "unseen")
+    return table.rows(table.around(unseen, core))
 
 
 def _fact_gains(arrived: Core, table: MartTable, stored: Table, core: Core) -> DataFrame:
+    repeats = stored.read([]) if table.null_safe else _still_unresolved(stored)
+    if not arrived and repeats is not None:
+        return repeats
     present = stored.read()
     if is_small(present):
         return missing_rows(table, present, core)
 
-    touched = _touched_orders(arrived, core)
-    orders = touched.keep(_keys(ORDERS, core), ORDERS.key)
+    orders = _touched_orders(arrived, core)
+    if repeats is None:
+        # Whatever is unresolved now was stored at some time, so the orders of such rows are joined afresh.
+        repeats, orders = stored.read([]), [*orders, present.where(FACT.is_unresolved()).select(*_ORDER)]
+    touched = KeyFilter(stacked(keys.toDF(*_ORDER) for keys in orders))
+    headers = touched.keep(_keys(ORDERS, core), ORDERS.key)
     near = {
         LINEITEM: touched.keep(_keys(LINEITEM, core), _ORDER),
-        ORDERS: orders,
-        CUSTOMER: reachable(_keys(CUSTOMER, core), orders, {"o_custkey": "c_custkey"}),
+        ORDERS: headers,
+        CUSTOMER: reachable(_keys(CUSTOMER, core), headers, {"o_custkey": "c_custkey"}),
         NATION: core[NATION],
     }
-    gains = missing_rows(table, touched.passing(present, _ORDER), near)
-    if table.null_safe:
-        return gains
+    return missing_rows(table, touched.passing(present, _ORDER), near).unionByName(touched.failing(repeats, _ORDER))
+
 
-    # Unresolved rows match nothing, so the other orders get just those of the last write once more.
-    unresolved = stored.read(stored.batches()[-1:]).where(F.col("n_nationkey").isNull())
-    return gains.unionByName(touched.failing(unresolved, _ORDER))
+def _still_unresolved(fact: Table) -> DataFrame | None:
+    """The rows that match nothing and so come again. Only a plain write is sure to have held them all."""
+    latest = [batch.name for batch in fact.stored_batches()[-1:] if batch.tag == FACT.rule]
+    return fact.read(latest).where(FACT.is_unresolved()) if latest else None
 
 
-def _touched_orders(arrived: Core, core: Core) -> KeyFilter:
-    """The orders whose fact rows the arrivals can change: through a line, a header or their customer."""
-    of_customers = KeyFilter(_touched_customers(arrived, core)).passing(core[ORDERS], ["o_custkey"])
-    return KeyFilter(
-        of_customers.select("o_orderkey")
-        .union(arrived[ORDERS].select("o_orderkey"))
-        .union(arrived[LINEITEM].select("l_orderkey"))
-    )
+def _touched_orders(arrived: Core, core: Core) -> list[DataFrame]:
+    """The keys of the orders whose fact rows the arrivals can change: through a line, a header or their customer."""
+    orders = [arrived[feed].select(feed.key[0]) for feed in (LINEITEM, ORDERS) if feed in arrived]
+    if customers := _touched_customers(arrived, core):
+        touched = KeyFilter(stacked(customers).select("c_custkey"))
+        orders.append(touched.passing(core[ORDERS], ["o_custkey"]).select("o_orderkey"))
+    return orders
 
 
-def _touched_customers(arrived: Core, core: Core) -> DataFrame:
+def _touched_customers(arrived: Core, core: Core) -> list[DataFrame]:
     """The customers who are new, have moved, live in a new nation, or arrived without a known one.
 
     A file that changes in one line is loaded whole, so most arriving customers are none of these.
     They only repeat complete fact rows, and those are stored already.
     """
-    home = {"c_nationkey": "n_nationkey"}
-    newly_placed = matched(_keys(CUSTOMER, core), _first_seen(NATION, arrived, core), home)
-    homeless = unmatched(_keys(CUSTOMER, arrived), core[NATION], home)
-    return _first_seen(CUSTOMER, arrived, core).union(newly_placed).union(homeless).select("c_custkey")
+    home, customers = {"c_nationkey": "n_nationkey"}, []
+    if CUSTOMER in arrived:
+        customers += [_first_seen(CUSTOMER, arrived, core), unmatched(_keys(CUSTOMER, arrived), core[NATION], home)]
+    if NATION in arrived:
+        customers.append(matched(_keys(CUSTOMER, core), _first_seen(NATION, arrived, core), home))
+    return customers
 
 
 def _first_seen(feed: Feed, arrived: Core, core: Core) -> DataFrame:

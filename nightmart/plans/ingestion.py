@@ -7,12 +7,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
-
 from nightmart.feeds import Feed
 from nightmart.operators.faults import Fault
 from nightmart.plans.loading import Load, load_file, load_nights
-from nightmart.session import side_by_side
 from nightmart.sources.locations import Location
 from nightmart.streaming.promotion import FeedBlocked, promote, promote_strictly
 from nightmart.warehouse import FeedTables, Warehouse
@@ -61,13 +58,13 @@ def load_to_raw(tables: FeedTables, landing: Location, load_date: date) -> Failu
 
 def promote_pending(tables: FeedTables, set_aside: bool = False) -> Failure | None:
     """Promote the feed's pending rows. An unfit one is either set aside or blocks them all."""
-    if tables.pending_rows() == 0:
+    if tables.pending_rows() <= 0:
         return None
     if set_aside:
         promote(tables.raw.stream(), tables.feed, tables.core, tables.unfit_rows)
         return None
     try:
-        promote_strictly(tables.raw.stream(), tables.feed, tables.core)
+        promote_strictly(tables.raw.stream(), tables.feed, tables.core, tables.unfit_rows)
     except FeedBlocked as blocked:
         return _reported(Failure(tables.feed.file_name, blocked.load_date, "CORE", blocked.fault))
     return None
@@ -81,17 +78,6 @@ def rebuild_feed(warehouse: Warehouse, feed: Feed, landings: Mapping[date, Locat
     return tables
 
 
-def import_raw(warehouse: Warehouse, raw: Mapping[Feed, DataFrame]) -> None:
-    """Start a warehouse from RAW rows exported elsewhere, setting unfit ones aside. A rerun adds nothing."""
-
-    def adopt(feed: Feed) -> None:
-        tables = warehouse.feed(feed)
-        tables.raw.append(raw[feed], "imported")
-        promote_pending(tables, set_aside=True)
-
-    side_by_side(warehouse.spark, adopt, raw)
-
-
 def _rejection(load: Load) -> Failure | None:
     return _reported(Failure(load.file_name, load.load_date, "RAW", load.fault)) if load.fault else None
 

@@ -56,7 +56,7 @@ def build_mart(
 
     def build(table: MartTable) -> None:
         census = raw[table.base] if raw else None
-        stored(warehouse, table).replace(table.rows(core, census=census), batch)
+        stored(warehouse, table).replace(table.rows(core, census=census), batch, table.rule)
 
     side_by_side(warehouse.spark, build, tables)
 
@@ -71,19 +71,21 @@ def refresh_mart(
     """Add the rows of ``core`` that ``tables`` lack, never changing a stored row.
 
     ``arrived`` holds at least the rows that CORE has gained since the tables were last built, or
-    refreshed by the same rules. It changes no result, but makes the shuffles as large as the arrivals
-    instead of as large as CORE. A table that already holds the named ``batch`` is left alone.
+    refreshed by the same merge keys, and may leave out feeds that gained none. It changes no result, but
+    makes the work follow the arrivals instead of CORE. A table that holds the named ``batch`` is left alone.
     """
 
     def refresh(table: MartTable) -> None:
         target = stored(warehouse, table)
         if not table.merge_key:
-            target.replace(table.rows(core), batch)
+            target.replace(table.rows(core), batch, table.rule)
+        elif batch in target.batches():
+            target.register()
         elif arrived is None:
-            target.append(missing_rows(table, target.read(), core), batch)
+            target.append(missing_rows(table, target.read(), core), batch, table.rule)
         else:
             with temporary_scratch(warehouse.spark):
-                target.append(gains_from(arrived, table, target, core), batch)
+                target.append(gains_from(arrived, table, target, core), batch, table.rule)
 
     side_by_side(warehouse.spark, refresh, tables)
     log.info(FINISHED)
@@ -104,5 +106,5 @@ def repair(warehouse: Warehouse, core: Core, table: MartTable) -> DataFrame:
     """
     target = stored(warehouse, table)
     drifted = target.read()
-    target.replace(table.rows(core))
+    target.replace(table.rows(core), tag=table.rule)
     return differences(drifted, target.read())

@@ -20,7 +20,7 @@ REFRESHED = "refreshed"
 FAILED = "failed"
 STOPPED = "stopped"
 
-# The CORE ``batches`` that the mart is known to include, and the ``setup`` in which it took them.
+# How many batches of each CORE table the mart is known to include, and the ``setup`` in which it took them.
 Position = dict[str, dict]
 
 
@@ -64,57 +64,61 @@ def run_night(
     failures = [failure for found in side_by_side(warehouse.spark, take, FEEDS) for failure in found if failure]
     if stop_after_raw:
         return Night(load_date, STOPPED, failures, [])
+    if not failures:
+        return update_mart(warehouse, load_date, mart)
+    night = Night(load_date, FAILED, failures, table_sizes(warehouse))
+    return record_night(warehouse, night, _last_position(warehouse))
 
-    position = (warehouse.nights.latest() or {}).get("position")
-    if failures:
-        night = Night(load_date, FAILED, failures, table_sizes(warehouse))
-    else:
-        batch = load_date.isoformat()
-        status, position = _update_mart(warehouse, mart, batch, position)
-        night = Night(load_date, status, [], table_sizes(warehouse, batch))
-    warehouse.nights.record({**asdict(night), "position": position})
-    return night
 
-
-def _update_mart(
-    warehouse: Warehouse, mart: Sequence[MartTable], batch: str, position: Position | None
-) -> tuple[str, Position | None]:
-    """Build the mart, or refresh it if an earlier night did. Returns the status and the new position."""
-    now = _position(warehouse, mart)
+def update_mart(warehouse: Warehouse, load_date: date, mart: Sequence[MartTable] = MART) -> Night:
+    """End a night: build the mart from CORE, or refresh it if an earlier night did, and publish the dashboard."""
+    batch, then, now = load_date.isoformat(), _last_position(warehouse), _position(warehouse, mart)
     batches = {table.name: stored(warehouse, table).batches() for table in mart}
     if all(batches.values()) and batches[FACT.name] != [batch]:
         status = REFRESHED
-        refresh_mart(warehouse, warehouse.core(), mart, batch, _arrived_since(warehouse, position, now))
+        refresh_mart(warehouse, warehouse.core(), mart, batch, _arrived_since(warehouse, then, now))
     else:
         status = BUILT
         build_mart(warehouse, warehouse.core(), mart, batch)
-    if warehouse.catalog:
-        publish_dashboard(warehouse)
+    publish_dashboard(warehouse)
 
     # A table written by an earlier attempt may have missed rows, so the next night looks further back.
     is_rerun = any(batch in names for names in batches.values())
-    return status, position if is_rerun else now
+    night = Night(load_date, status, [], table_sizes(warehouse, batch))
+    return record_night(warehouse, night, then if is_rerun else now)
+
+
+def record_night(warehouse: Warehouse, night: Night, position: Position | None) -> Night:
+    """Add ``night`` to the journal. Without a ``position`` the next refresh merges all of CORE."""
+    warehouse.nights.record({**asdict(night), "position": position})
+    return night
+
+
+def _last_position(warehouse: Warehouse) -> Position | None:
+    return (warehouse.nights.latest() or {}).get("position")
 
 
 def _position(warehouse: Warehouse, mart: Sequence[MartTable]) -> Position:
     feeds = [warehouse.feed(feed) for feed in FEEDS]
     return {
-        "batches": {tables.feed.name: tables.core.batches() for tables in feeds},
+        "batch_counts": {tables.feed.name: len(tables.core.batches()) for tables in feeds},
         "setup": {
             "versions": {tables.feed.name: tables.version for tables in feeds},
-            "merges": {table.name: [*table.merge_key, table.null_safe] for table in mart},
+            "merges": {table.name: [*table.merge_key, table.rule] for table in mart},
         },
     }
 
 
 def _arrived_since(warehouse: Warehouse, then: Position | None, now: Position) -> Core | None:
-    """The CORE rows written between two positions.
+    """The CORE rows written between two positions, for the feeds that have any.
 
     None stands for all of CORE, which has to be merged once after a feed was reset or a merge rule changed.
     """
     if then is None or then["setup"] != now["setup"]:
         return None
-    return {
-        feed: warehouse.feed(feed).core.read(set(now["batches"][feed.name]) - set(then["batches"][feed.name]))
-        for feed in FEEDS
-    }
+    arrived = {}
+    for feed in FEEDS:
+        core = warehouse.feed(feed).core
+        if core.row_count(batches := core.batches()[then["batch_counts"][feed.name] :]):
+            arrived[feed] = core.read(batches)
+    return arrived

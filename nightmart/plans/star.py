@@ -9,7 +9,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nightmart.feeds import (
@@ -47,6 +48,7 @@ class MartTable:
     lookups: tuple[tuple[Feed, tuple[str, ...]], ...] = ()
     merge_key: tuple[str, ...] = ()
     null_safe: bool = False
+    resolved_by: str | None = None
 
     @property
     def schema(self) -> StructType:
@@ -56,11 +58,20 @@ class MartTable:
     def feeds(self) -> tuple[Feed, ...]:
         return (self.base, *(parent for parent, _ in self.lookups))
 
+    @property
+    def rule(self) -> str:
+        """The tag of the batches that are written by this table's way of merging."""
+        return "null_safe" if self.null_safe else "plain"
+
     def columns_read(self, feed: Feed) -> list[str]:
         """The columns of ``feed`` that the table keeps or joins on."""
         used = {*self.columns, *(name for parent, link in self.lookups for name in link + parent.key)}
         return [name for name in feed.columns if name in used]
 
+    def is_unresolved(self) -> Column:
+        """Whether a stored row lacks the looked-up value that ``resolved_by`` names."""
+        return F.col(self.resolved_by).isNull() if self.resolved_by else F.lit(False)
+
     def rows(self, core: Core, *, distinct: bool = False, census: DataFrame | None = None) -> DataFrame:
         """The table as a fresh build from ``core`` has it; with ``distinct``, as if no parent had copies.
 
@@ -100,6 +111,7 @@ FACT = MartTable(
     columns=_FACT_COLUMNS,
     lookups=((ORDERS, ("l_orderkey",)), (CUSTOMER, ("o_custkey",)), (NATION, ("c_nationkey",))),
     merge_key=_FACT_COLUMNS,
+    resolved_by="n_nationkey",
 )
 DIM_NATION = MartTable(
     name="dim_nation",
@@ -107,6 +119,7 @@ DIM_NATION = MartTable(
     columns=("n_nationkey", "n_name", "n_comment", "n_regionkey", "r_name", "r_comment"),
     lookups=((REGION, ("n_regionkey",)),),
     merge_key=NATION.key,
+    resolved_by="r_name",
 )
 DIM_LINEITEM = MartTable(
     name="dim_lineitem",
@@ -118,6 +131,7 @@ DIM_LINEITEM = MartTable(
     ),
     lookups=((PARTSUPP, ("l_partkey", "l_suppkey")),),
     merge_key=("l_orderkey",),
+    resolved_by="ps_supplycost",
 )
 DIM_ORDERS = MartTable("dim_orders", ORDERS, _all_but(ORDERS, "o_custkey"), merge_key=ORDERS.key)
 DIM_CUSTOMER = MartTable("dim_customer", CUSTOMER, _all_but(CUSTOMER, "c_nationkey"), merge_key=CUSTOMER.key)

@@ -1,7 +1,8 @@
-"""Promoting RAW rows to CORE as they arrive, each row once. Nothing is shuffled."""
+"""Promoting RAW rows to CORE as they arrive, each row once. Only unfit rows are shuffled."""
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation
@@ -11,7 +12,7 @@ from nightmart.feeds import Feed
 from nightmart.operators.cleaning import clean, unfit_rows
 from nightmart.operators.faults import Fault
 from nightmart.session import side_by_side
-from nightmart.sources.tables import Table, in_few_files
+from nightmart.sources.tables import Draft, Table, in_few_files
 from nightmart.streaming.batches import drain
 
 
@@ -29,22 +30,32 @@ def promote(raw: DataFrame, feed: Feed, core: Table, quarantine: Table) -> None:
     """Append the unconsumed rows of the stream ``raw`` to ``core`` cleaned, or to ``quarantine`` if unfit."""
 
     def write(rows: DataFrame, batch: str) -> None:
-        shares = {core: clean(rows, feed), quarantine: in_few_files(unfit_rows(rows, feed))}
-        side_by_side(rows.sparkSession, lambda table: table.append(shares[table], batch), shares)
+        # The quarantine commits first, so a batch that CORE holds has no row left to place.
+        shares = {quarantine: in_few_files(unfit_rows(rows, feed)), core: clean(rows, feed)}
+        due = [table for table in shares if batch not in table.batches()]
+        with ExitStack() as drafts:
+
+            def prepare(table: Table) -> Draft:
+                return drafts.enter_context(table.trial_append(shares[table]))
+
+            for draft in side_by_side(rows.sparkSession, prepare, due):
+                draft.commit(batch)
 
     drain(raw, core.checkpoint, write)
 
 
-def promote_strictly(raw: DataFrame, feed: Feed, core: Table) -> None:
+def promote_strictly(raw: DataFrame, feed: Feed, core: Table, quarantine: Table) -> None:
     """Append all unconsumed rows of the stream ``raw`` to ``core`` cleaned, or none of them.
 
     One unfit value raises :class:`FeedBlocked`; CORE then stays as it was and the batch stays pending.
     A new batch is expected to be fit, and is judged by the pass that writes it. One that has blocked
-    before is searched first, which stops at the first unfit row and writes nothing.
+    before is searched first, which stops at the first unfit row and writes nothing. One whose unfit
+    rows a stopped :func:`promote` has already put in ``quarantine`` is finished as it was begun.
     """
 
     def write(rows: DataFrame, batch: str) -> None:
-        if batch in core.batches():
+        if batch in core.batches() or batch in quarantine.batches():
+            core.append(clean(rows, feed), batch)
             return
         blocked_mark = core.folder / "_blocked" / batch
         if blocked_mark.exists():

@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from nightmart.jobs.index import defining_sql
+from nightmart.jobs.sql import defining_sql
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 

@@ -56,13 +56,20 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture(scope="session")
-def small_extract() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_extract() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+def small_extract(data_dir) -> Path:
+    return data_dir / "sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_extract(data_dir) -> Path:
+    return data_dir / "sf0.01"
 
 
 @pytest.fixture(scope="session")

@@ -6,13 +6,14 @@ from unittest.mock import patch
 import pytest
 
 from nightmart.feeds import CUSTOMER, ORDERS, PART, REGION, SUPPLIER
+from nightmart.jobs import audits
 from nightmart.operators.faults import Fault
 from nightmart.plans.ingestion import ingest, ingest_nights, promote_pending, rebuild_feed
 from nightmart.plans.loading import load_file
-from nightmart.sources.landing import read_lines
+from nightmart.sources.landing import read_lines, restore_landing
 from nightmart.sources.locations import Location
 from nightmart.sources.tables import Table
-from tests.building import column, crash_at_commit, deliver, line, night
+from tests.building import column, crash_at_commit, deliver, frame, line, night
 from tests.comparing import assert_same_rows
 
 
@@ -184,6 +185,35 @@ def test_a_promotion_that_dies_loses_and_repeats_no_row(warehouse, load, table,
     assert column(tables.unfit_rows.read(), "o_orderkey") == [2]
 
 
+@pytest.mark.parametrize("table", ["/core/", "/unfit_rows/"])
+@pytest.mark.parametrize("after", [False, True])
+def test_a_strict_rerun_of_a_promotion_that_died_strands_no_row(warehouse, load, table, after):
+    load(ORDERS, order(1), order(2, total="many"))
+    tables = warehouse.feed(ORDERS)
+    with crash_at_commit(table, after):
+        promote_pending(tables, set_aside=True)
+    blocked = promote_pending(tables)
+    placed = tables.core.row_count(), tables.unfit_rows.row_count(), tables.pending_rows()
+    assert placed == ((0, 0, 2) if blocked else (1, 1, 0))
+    promote_pending(tables, set_aside=True)
+    assert (column(tables.core.read(), "o_orderkey"), column(tables.unfit_rows.read(), "o_orderkey")) == ([1], [2])
+
+
+def test_the_balance_of_a_blocked_feed_shows_its_empty_core(warehouse, load):
+    load(ORDERS, order(1), order(2), order(3, total="many"))
+    assert promote_pending(warehouse.feed(ORDERS))
+    balance = audits.reconcile_layers(warehouse.spark, warehouse.root.uri)
+    assert balance.collect() == [("raw_orders", night(1), 3, 0, 3, 0)]
+
+
+def test_an_archived_line_keeps_a_leading_byte_order_mark_in_whichever_part_it_lands(spark, folder):
+    texts = ["\ufeffheader", *("\ufeff" * (key % 3) + order(key) for key in range(200))]
+    rows = [(ORDERS.file_name, night(1), number, text) for number, text in enumerate(texts, 1)]
+    archive = frame(spark, "file_name string, load_date date, line_no long, line_text string", rows).repartition(7)
+    restored = read_lines(restore_landing(archive, [ORDERS], folder)[night(1)] / ORDERS.file_name)
+    assert_same_rows(restored, [(text, text == texts[0]) for text in texts])
+
+
 def test_a_rebuilt_feed_forgets_its_rows_loads_and_position(warehouse, folder, tmp_path):
     files = {1: [order(1)], 2: [order(2), order(3, "x")], 3: [order(4)]}
     for number, lines in files.items():

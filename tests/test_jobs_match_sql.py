@@ -4,7 +4,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from nightmart.jobs.index import all_jobs, defining_sql
+from nightmart.jobs.index import all_jobs
+from nightmart.jobs.sql import defining_sql
 from tests.comparing import assert_matches_sql
 
 # The fixtures for the session and the extract of each case.
@@ -34,13 +35,14 @@ def comparisons(request):
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize("name", DEFINED_JOBS)
 @pytest.mark.parametrize("case", CASES)
 def test_job_returns_the_rows_of_its_sql(comparisons, case, name):
     comparisons[case, name].result()
 
 
-def test_only_previews_estimates_and_models_lack_sql():
+def test_only_previews_estimates_models_and_two_drills_lack_sql():
     assert set(all_jobs()) - set(DEFINED_JOBS) == {
         "preview_rows",
         "preview_limit",
@@ -51,4 +53,6 @@ def test_only_previews_estimates_and_models_lack_sql():
         "customer_clusters",
         "late_receipt_model",
         "product_recommendations",
+        "retract_night",
+        "compact_warehouse",
     }

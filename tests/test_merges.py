@@ -153,7 +153,7 @@ def test_history_opens_a_version_only_for_a_change_and_a_night_can_be_corrected(
     ]:
         customers.update_customer_versions(warehouse, named(either_spark, *rows), night(number))
     assert_same_rows(
-        customers.customer_versions(warehouse).read().select("c_custkey", "c_name", "valid_from", "valid_to"),
+        customers.CustomerHistory(warehouse).read().select("c_custkey", "c_name", "valid_from", "valid_to"),
         [
             (1, "a", night(1), night(2)),
             (1, "b", night(2), night(3)),
@@ -161,3 +161,19 @@ def test_history_opens_a_version_only_for_a_change_and_a_night_can_be_corrected(
             (2, None, night(1), None),
         ],
     )
+
+
+def test_closed_versions_are_written_once_even_if_a_night_stops_midway(spark, warehouse):
+    history = customers.CustomerHistory(warehouse)
+    for number in (1, 2):
+        history.apply(named(spark, (1, f"name {number}")), night(number))
+    with crash_at_commit("/dim_customer_history/"):
+        history.apply(named(spark, (1, "name 3")), night(3))
+    assert column(history.read(), "c_name") == ["name 1", "name 2"]
+
+    first_files = set(history.closed.read().inputFiles())
+    for number in (3, 4):
+        history.apply(named(spark, (1, f"name {number}")), night(number))
+    assert column(history.read(), "valid_to") == [None, night(2), night(3), night(4)]
+    assert column(history.recent.read(), "c_name") == ["name 3", "name 4"]
+    assert first_files and first_files < set(history.closed.read().inputFiles())

@@ -7,6 +7,7 @@ import pytest
 from nightmart import Warehouse, read_dashboard, run_night
 from nightmart.cli import main
 from nightmart.feeds import CUSTOMER, LINEITEM, NATION, ORDERS, PART, PARTSUPP, REGION, SUPPLIER
+from nightmart.jobs import ingestion
 from nightmart.plans.mart import stored
 from nightmart.plans.star import CAREFUL_MART, DIM_PART, DIM_SUPPLIER
 from tests.building import column, crash_at_commit, deliver, line, night
@@ -112,6 +113,30 @@ def test_switching_to_careful_merges_stops_the_repeats_and_recovers_late_lines(w
     assert sizes(run_night(warehouse, landing, night(3), mart=CAREFUL_MART)) == before | {"dim_lineitem": 10}
 
 
+def test_a_plain_night_after_a_careful_one_that_was_rerun_repeats_the_unresolved_rows(either_spark, landing):
+    warehouse = Warehouse.in_scratch(either_spark, "test")
+    run_night(warehouse, landing, night(1))
+    with crash_at_commit("/dim_orders/"):
+        run_night(warehouse, landing, night(2), mart=CAREFUL_MART)
+    assert sizes(run_night(warehouse, landing, night(2), mart=CAREFUL_MART)) == BUILT
+    assert sizes(run_night(warehouse, landing, night(3))) == REFRESHED_WITHOUT_NEWS
+
+
+def test_an_idle_night_reads_no_lines_or_orders_and_publishes_the_view(warehouse, landing, tmp_path):
+    run_night(warehouse, landing, night(1))
+    # The stored files are ruined on purpose, so that reading one would fail.
+    ruined = [path for feed in ("lineitem", "orders") for path in tmp_path.glob(f"*/feeds/{feed}/**/*.parquet")]
+    for path in ruined:
+        path.write_bytes(b"not parquet")
+    assert ruined and sizes(run_night(warehouse, landing, night(2))) == REFRESHED_WITHOUT_NEWS
+    assert warehouse.spark.sql("SELECT * FROM dashboard").first() == (2, "AVALON")
+
+
+def test_the_replay_of_all_nights_answers_from_the_published_view(spark, odd_extract):
+    plan = ingestion.nightly_run_set_aside(spark, odd_extract)._jdf.queryExecution().analyzed().toString()
+    assert "_mart.dashboard" in plan
+
+
 def test_a_mistyped_landing_folder_is_not_taken_for_a_quiet_night(warehouse, tmp_path):
     with pytest.raises(FileNotFoundError):
         run_night(warehouse, tmp_path / "nowhere", night(1))
