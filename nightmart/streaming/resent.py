@@ -28,7 +28,7 @@ def append_unseen_rows(stream: DataFrame, table: Table) -> None:
         for unhashed in table.row_counts().keys() - hashes.batches():
             hashes.append(table.read([unhashed]).select(columns[0], row_hash), unhashed)
         offered = rows.select(columns[0], row_hash)
-        hits = materialize(matched(narrowed(hashes.read(), offered, mark), offered, mark), "hits")
+        hits = materialize(matched(narrowed(hashes.read(), offered, mark), offered, ["row_hash"]), "hits")
         return table.read([]) if hits.isEmpty() else narrowed(table.read().select("*", row_hash), hits, mark)
 
     def write(rows: DataFrame, batch: str) -> None:

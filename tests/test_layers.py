@@ -1,10 +1,15 @@
 """A warehouse that was moved in from an extract answers like the extract itself."""
 
+from collections import Counter
+
 import pytest
 
+from nightmart import Warehouse
 from nightmart.cli import main
+from nightmart.feeds import FEEDS
 from nightmart.jobs.index import all_jobs
-from tests.comparing import assert_matches_sql, run_sql
+from tests.building import column
+from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +29,6 @@ def root(spark, odd_extract, tmp_path_factory):
         "top_brands",
         "revenue_per_nation",
         "monthly_shipping_report",
-        "reconcile_layers",
         "missed_order_lines",
     ],
 )
@@ -34,6 +38,21 @@ def test_reports_and_audits_read_the_stored_tables(spark, odd_extract, root, nam
     assert_matches_sql(result, name, odd_extract)
 
 
+def test_the_stored_layers_balance_like_the_extract_less_its_refused_rows(spark, odd_extract, root):
+    refused = Counter(
+        (feed.raw_name, night)
+        for feed in FEEDS
+        for night in column(Warehouse(spark, root).feed(feed).refused_rows.read(), "load_date")
+    )
+    expected = [
+        (table, night, raw - refused[table, night], core, unfit - refused[table, night], keys)
+        for table, night, raw, core, unfit, keys in run_sql("reconcile_layers", odd_extract)[1]
+    ]
+    result = all_jobs()["reconcile_layers"](spark, root)
+    assert refused and all(root in file for file in result.inputFiles())
+    assert_same_rows(result, expected)
+
+
 def test_the_status_accounts_for_every_row(odd_extract, root, capsys):
     sizes = {(layer, table): rows for layer, table, _, rows in run_sql("imported_tables", odd_extract)[1]}
     raw, core = sizes["raw", "orders"], sizes["core", "orders"]

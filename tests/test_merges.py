@@ -14,7 +14,7 @@ from nightmart.plans.gains import gains_from, missing_rows
 from nightmart.plans.mart import build_mart, refresh_mart, repair, stored
 from nightmart.plans.star import DIM_LINEITEM, DIM_LINEITEM_BY_LINE, FACT, NULL_SAFE_FACT
 from nightmart.sources.extract import Extract
-from tests.building import crash_at_commit, frame, night
+from tests.building import column, crash_at_commit, frame, night
 from tests.comparing import assert_same_rows
 
 
