@@ -94,7 +94,8 @@ def hamming_links(
         "code",
         "node",
     )
-    by_cell = visits.repartition("cell").sortWithinPartitions("cell", F.desc("is_stored"))
+    # The order is total, so a task that is run again returns the very same forest.
+    by_cell = visits.repartition("cell").sortWithinPartitions("cell", F.desc("is_stored"), "code")
     return by_cell.mapInArrow(partial(_verify, max_bits=max_bits), "a long, b long")
 
 
