@@ -49,7 +49,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents, and return the layout of the sequences."""
+    """Apply all stages to the documents, and return the layout of the sequences.
+
+    Each stage's result stays in the shared scratch folder, in a subfolder named after the stage.
+    """
     docs = Extract(spark, sf_dir).table("documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
