@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A night generates a few hundred classes, which the default cache of 100 would keep recompiling.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation every stream has its own class loader, and so compiles the same classes again.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -5,12 +5,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nightmart.operators.sizing import is_small
 from nightmart.sources.locations import Location
 
+_ONE_FOLDER = Lock()
 _temporary: ContextVar[Location | None] = ContextVar("temporary_scratch", default=None)
 
 
@@ -52,5 +55,11 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="nightmart-"))
-    return context.getCheckpointDir()
+    with _ONE_FOLDER:
+        return _folder_of_this_process().name
+
+
+@cache
+def _folder_of_this_process() -> tempfile.TemporaryDirectory:
+    """For a local session that names no shared folder. It is removed when Python exits."""
+    return tempfile.TemporaryDirectory(prefix="nightmart-", ignore_cleanup_errors=True)
