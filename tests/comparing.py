@@ -3,24 +3,52 @@
 from __future__ import annotations
 
 import math
+import traceback
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from nightmart.jobs.index import all_jobs
 from nightmart.jobs.sql import defining_sql
+from tests.sessions import at_scale, start_session
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
+# A job's name, an extract, and whether the plans for large tables are used.
+Comparison = tuple[str, Path, bool]
+
+
+def compare_jobs(comparisons: list[Comparison], home: Path) -> dict[Comparison, str | None]:
+    """What went wrong in each comparison, if anything. Several run at a time, in a session of their own."""
+    spark = start_session(home)
+    sessions = {False: spark, True: at_scale(spark)}
+
+    def compare(comparison: Comparison) -> str | None:
+        name, extract, large_plans = comparison
+        try:
+            assert_matches_sql(all_jobs()[name](sessions[large_plans], str(extract)), name, extract)
+        except Exception:
+            return traceback.format_exc()
+        return None
+
+    with ThreadPoolExecutor(max_workers=4) as threads:
+        return dict(zip(comparisons, threads.map(compare, comparisons)))
+
 
 def run_sql(name: str, extract: Path) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their Spark types, and the rows of the named SQL on an extract."""
+    return run_query(defining_sql(name), extract)
+
+
+def run_query(sql: str, extract: Path) -> tuple[list[tuple[str, str]], list[tuple]]:
     with duckdb.connect() as database:
         for table in Path(extract).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             database.read_parquet(str(files)).create_view(table.stem)
-        result = database.sql(defining_sql(name))
+        result = database.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, types)), result.fetchall()
 

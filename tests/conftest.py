@@ -1,43 +1,48 @@
+import multiprocessing
 import os
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from nightmart import Warehouse, build_session
-from nightmart.operators.salting import CROWDED_KEY_ROWS
-from nightmart.operators.sizing import SMALL_TABLE_BYTES
+from nightmart import Warehouse
 from nightmart.sources.locations import Location
+from tests.comparing import compare_jobs
 from tests.extracts import write_empty_extract, write_odd_extract
+from tests.sessions import at_scale, start_session
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=lambda item: "mismatches" in item.fixturenames)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def comparing_jobs(request, tmp_path_factory):
+    """Compare the selected jobs with their SQL in a second process, while the other tests leave most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if "mismatches" in item.fixturenames]
+    if not cases:
+        yield None
+        return
+    comparisons = [(case["name"], request.getfixturevalue(case["extract"]), case["large_plans"]) for case in cases]
+    with multiprocessing.get_context("spawn").Pool(1) as process:
+        yield process.apply_async(compare_jobs, (comparisons, tmp_path_factory.mktemp("jobs")))
+
+
+@pytest.fixture(scope="session")
+def mismatches(comparing_jobs):
+    return comparing_jobs.get(timeout=3600)
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    home = tmp_path_factory.mktemp("spark")
-    session = build_session(
-        "nightmart-tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.warehouse.dir": str(home / "catalog"),
-            "spark.checkpoint.dir": str(home / "shared"),
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
-    session.sparkContext.setLogLevel("FATAL")
+    session = start_session(tmp_path_factory.mktemp("spark"))
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
 def spark_at_scale(spark) -> SparkSession:
-    """A session that plans tiny tables the way it would plan huge ones."""
-    session = spark.newSession()
-    session.conf.set(SMALL_TABLE_BYTES, 0)
-    session.conf.set(CROWDED_KEY_ROWS, 4)
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    return session
+    return at_scale(spark)
 
 
 @pytest.fixture(params=["spark", "spark_at_scale"])

@@ -1,45 +1,23 @@
 """Every job that has defining SQL returns the rows of that SQL."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from nightmart.jobs.index import all_jobs
 from nightmart.jobs.sql import defining_sql
-from tests.comparing import assert_matches_sql
 
-# The fixtures for the session and the extract of each case.
-CASES = {
-    "plain": ("spark", "small_extract"),
-    "odd_at_scale": ("spark_at_scale", "odd_extract"),
-    "empty": ("spark", "empty_extract"),
-}
 DEFINED_JOBS = [name for name in all_jobs() if defining_sql(name)]
 
 
-@pytest.fixture(scope="module")
-def comparisons(request):
-    """The selected comparisons, run several at a time because tiny jobs leave most cores idle."""
-
-    def compare(name, spark, extract):
-        assert_matches_sql(all_jobs()[name](spark, str(extract)), name, extract)
-
-    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=5)
-    yield {
-        (test["case"], test["name"]): pool.submit(
-            compare, test["name"], *map(request.getfixturevalue, CASES[test["case"]])
-        )
-        for test in selected
-    }
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.slow
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-@pytest.mark.parametrize("case", CASES)
-def test_job_returns_the_rows_of_its_sql(comparisons, case, name):
-    comparisons[case, name].result()
+@pytest.mark.parametrize(
+    ("extract", "large_plans"),
+    [("small_extract", False), ("odd_extract", True), ("empty_extract", False)],
+    ids=["plain", "odd_at_scale", "empty"],
+)
+def test_job_returns_the_rows_of_its_sql(request, mismatches, name, extract, large_plans):
+    if mismatch := mismatches[name, request.getfixturevalue(extract), large_plans]:
+        pytest.fail(mismatch, pytrace=False)
 
 
 def test_only_previews_estimates_models_and_two_drills_lack_sql():
