@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from itertools import chain, takewhile
+from itertools import chain, pairwise, takewhile
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -114,9 +114,10 @@ def _redo(warehouse: Warehouse, table: MartTable, night: date, mart_nights: list
         return {feed: warehouse.feed(feed).core.read().where(condition) for feed in table.feeds}
 
     dropped, loaded = roll_back(target, len(kept)), F.col("load_date")
-    for each in nights if table.merge_key else nights[-1:]:
-        if done := target.batches():
-            arrived = core_where((loaded > date.fromisoformat(done[-1])) & (loaded <= each))
+    for previous, each in pairwise([None, *(nights if table.merge_key else nights[-1:])]):
+        if target.batches():
+            # The first merge takes all of CORE, which may have gained rows of the kept nights since.
+            arrived = previous and core_where((loaded > previous) & (loaded <= each))
             refresh_mart(warehouse, core_where(loaded <= each), [table], each.isoformat(), arrived)
         else:
             build_mart(warehouse, core_where(loaded <= each), [table], each.isoformat())
