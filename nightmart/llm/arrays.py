@@ -1,15 +1,14 @@
-"""Helpers for the Arrow and NumPy side of a task: blocks of bounded size, and words without Python strings."""
+"""Helpers for the Arrow and NumPy side of a task: slices of bounded size, and words without Python strings."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACE = ord(" ")
-BLOCK_BYTES = 8 * 2**20
 
 _LETTER_OR_SPACE = np.array([byte if byte > 127 or chr(byte).isalpha() else SPACE for byte in range(256)], np.uint8)
 
@@ -34,13 +33,6 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in blocks with a bounded amount of ``text``, which must not be null. No text is cut."""
-    for batch in batches:
-        for rows in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), block_bytes):
-            yield batch[rows]
-
-
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries end to end, and the boundaries between them."""
     values = values.cast(pa.large_binary())

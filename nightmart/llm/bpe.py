@@ -17,8 +17,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightmart.llm.arrays import BLOCK_BYTES, boundaries, bounded_slices, flat_bytes, text_blocks
-from nightmart.llm.frames import id_and_text
+from nightmart.llm.arrays import boundaries, flat_bytes
+from nightmart.llm.frames import id_and_text, map_blocks
 from nightmart.llm.merge_replay import Vocabulary, replay_merges
 from nightmart.llm.token_ids import ID_TYPE, binaries, joined_ids, packed_ids, spaced_words
 from nightmart.sources.scratch import materialize
@@ -42,21 +42,20 @@ def encode(
     """
     texts = id_and_text(docs, id_col, text_col)
     common = _encode_common_words(texts, vocabulary, shared_word_bytes)
+    common_words = common["word"].combine_chunks().cast(pa.large_string())
+    common_ids = common["ids"].combine_chunks().cast(pa.large_list(pa.int32()))
 
-    def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common_words = common["word"].combine_chunks().cast(pa.large_string())
-        common_ids = common["ids"].combine_chunks().cast(pa.large_list(pa.int32()))
-        for block in text_blocks(batches):
-            words = spaced_words(block["text"])
-            distinct = words.values.dictionary
-            places = pc.index_in(distinct, common_words).fill_null(-1).to_numpy()
-            is_rare = places < 0
-            known = pa.concat_arrays([common_ids, _encode_words(distinct.filter(is_rare), vocabulary)])
-            ids = joined_ids(words, known.take(np.where(is_rare, len(common_ids) + np.cumsum(is_rare) - 1, places)))
-            packed = packed_ids(ids.values.to_numpy(), ids.offsets.to_numpy())
-            yield pa.record_batch({"doc_id": block["doc_id"], "ids": packed})
+    def encode_block(block: pa.RecordBatch) -> pa.RecordBatch:
+        words = spaced_words(block["text"])
+        distinct = words.values.dictionary
+        places = pc.index_in(distinct, common_words).fill_null(-1).to_numpy()
+        is_rare = places < 0
+        known = pa.concat_arrays([common_ids, _encode_words(distinct.filter(is_rare), vocabulary)])
+        ids = joined_ids(words, known.take(np.where(is_rare, len(common_ids) + np.cumsum(is_rare) - 1, places)))
+        packed = packed_ids(ids.values.to_numpy(), ids.offsets.to_numpy())
+        return pa.record_batch({"doc_id": block["doc_id"], "ids": packed})
 
-    return texts.mapInArrow(encode_blocks, "doc_id long, ids binary")
+    return map_blocks(texts, encode_block, "doc_id long, ids binary")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -65,17 +64,15 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ``decoded`` is null where ``ids`` is null, is no whole number of ids, or holds an unknown id.
     """
 
-    def decode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in bounded_slices(pc.binary_length(batch["ids"]).fill_null(0).to_numpy(), BLOCK_BYTES // 2):
-                yield batch[rows].append_column("decoded", _decode_ids(batch["ids"][rows], vocabulary))
+    def decode_block(block: pa.RecordBatch) -> pa.RecordBatch:
+        return block.append_column("decoded", _decode_ids(block["ids"], vocabulary))
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode_blocks, "doc_id long, ids binary, decoded binary")
+    return map_blocks(encoded.select("doc_id", "ids"), decode_block, "doc_id long, ids binary, decoded binary", "ids")
 
 
 def _encode_common_words(texts: DataFrame, vocabulary: Vocabulary, budget: int) -> pa.Table:
     """Each ``word`` and its ``ids``, for the most frequent words whose bytes fit the budget together."""
-    counts = texts.mapInArrow(_count_words, "word string, count long")
+    counts = map_blocks(texts, _count_words, "word string, count long")
     counts = counts.groupBy("word").agg(F.sum("count").alias("count"))
     # Four frequency classes to each doubling of the count make at most 256 classes.
     repeated = counts.where(F.col("count") > 1).select("word", F.floor(4 * F.log2("count")).alias("frequency"))
@@ -92,11 +89,9 @@ def _encode_common_words(texts: DataFrame, vocabulary: Vocabulary, budget: int)
     return common.mapInArrow(encode_words, "word string, ids array<int>").toArrow().combine_chunks()
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches):
-        words = spaced_words(block["text"]).values
-        counts = np.bincount(words.indices.to_numpy())
-        yield pa.record_batch({"word": words.dictionary.cast(pa.string()), "count": counts})
+def _count_words(block: pa.RecordBatch) -> pa.RecordBatch:
+    words = spaced_words(block["text"]).values
+    return pa.record_batch({"word": words.dictionary.cast(pa.string()), "count": np.bincount(words.indices.to_numpy())})
 
 
 def _encode_words(words: pa.Array, vocabulary: Vocabulary) -> pa.LargeListArray:

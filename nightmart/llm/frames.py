@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightmart.llm.arrays import BLOCK_BYTES, bounded_slices
+from nightmart.llm.arrays import bounded_slices
+
+_BLOCK_BYTES = 8 * 2**20
 
 
 def text_or_empty(text: Column | str) -> Column:
@@ -26,7 +28,25 @@ def by_blocks(compute: Callable[[pa.Array], pa.Array], result_type: str, text: C
 
     @F.arrow_udf(result_type)
     def in_blocks(texts: pa.Array) -> pa.Array:
-        blocks = bounded_slices(pc.binary_length(texts).to_numpy(), BLOCK_BYTES)
-        return pa.concat_arrays([compute(texts[rows]) for rows in blocks])
+        return pa.concat_arrays([compute(texts[rows]) for rows in _blocks(texts)])
 
     return in_blocks(text_or_empty(text))
+
+
+def map_blocks(
+    table: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, sized_by: str = "text"
+) -> DataFrame:
+    """Any number of rows for each block of rows, whose size is bounded by the bytes in ``sized_by``."""
+
+    def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (compute(batch[rows]) for batch in batches for rows in _blocks(batch[sized_by]))
+
+    return table.mapInArrow(in_blocks, schema)
+
+
+def _blocks(values: pa.Array) -> Iterator[slice]:
+    """No value is cut. After each block its memory is handed back, as an idle worker would otherwise keep it."""
+    for rows in bounded_slices(pc.binary_length(values).fill_null(0).to_numpy(), _BLOCK_BYTES):
+        yield rows
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -18,14 +17,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from nightmart.llm.arrays import boundaries, flat_bytes, ranges, strings, text_blocks
-from nightmart.llm.frames import id_and_text
+from nightmart.llm.arrays import boundaries, flat_bytes, ranges, strings
+from nightmart.llm.frames import id_and_text, map_blocks
 from nightmart.llm.packing_plan import Configuration, plan_sequences
 from nightmart.llm.token_ids import joined_ids, packed_ids, spaced_words, word_openings
 from nightmart.sources.scratch import materialize
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_BLOCK_BYTES = 16 * 2**20
 _WORDS_PER_CALL = 256
 
 
@@ -44,27 +42,24 @@ def cut_into_pieces(
     is cut, repeated ones and those with a null id too. Special tokens in a text are ordinary text.
     ``tokenizer_file`` is a byte-level BPE tokenizer of the ``tokenizers`` library.
     """
-    definition = _byte_level_definition(tokenizer_file)
+    encode_words = _WordEncoder(_byte_level_definition(tokenizer_file))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_words = None
-        for block in text_blocks(batches, _BLOCK_BYTES):
-            encode_words = encode_words or _WordEncoder(definition)
-            words = spaced_words(block["text"])
-            texts = joined_ids(words, encode_words(words.values.dictionary))
-            edges = texts.offsets.to_numpy()
-            ids = np.insert(texts.values.to_numpy(), edges[1:], end_id)
+    def cut(block: pa.RecordBatch) -> pa.RecordBatch:
+        words = spaced_words(block["text"])
+        texts = joined_ids(words, encode_words(words.values.dictionary))
+        edges = texts.offsets.to_numpy()
+        ids = np.insert(texts.values.to_numpy(), edges[1:], end_id)
 
-            full_pieces, first_length = np.diff(edges) // capacity, np.diff(edges) % capacity + 1
-            row = np.repeat(np.arange(len(block)), full_pieces + 1)
-            piece = ranges(np.zeros(len(block), int), full_pieces + 1)
-            length = np.where(piece == 0, first_length[row], capacity)
-            start = first_length[row] + piece * capacity - length
-            columns = [block["doc_id"].take(row), piece.astype(np.int32), start, length]
-            names = ["doc_id", "piece", "start", "length", "ids"]
-            yield pa.record_batch([*columns, packed_ids(ids, boundaries(length))], names)
+        full_pieces, first_length = np.diff(edges) // capacity, np.diff(edges) % capacity + 1
+        row = np.repeat(np.arange(len(block)), full_pieces + 1)
+        piece = ranges(np.zeros(len(block), int), full_pieces + 1)
+        length = np.where(piece == 0, first_length[row], capacity)
+        start = first_length[row] + piece * capacity - length
+        place = [block["doc_id"].take(row), piece.astype(np.int32), start, length]
+        names = ["doc_id", "piece", "start", "length", "ids"]
+        return pa.record_batch([*place, packed_ids(ids, boundaries(length))], names)
 
-    return id_and_text(docs, id_col, text_col).mapInArrow(cut, _PIECES)
+    return map_blocks(id_and_text(docs, id_col, text_col), cut, _PIECES)
 
 
 def pack(pieces: DataFrame, capacity: int, group_rows: int = 100_000) -> DataFrame:
@@ -154,6 +149,7 @@ class _WordEncoder:
     """Tokenizes many words in one call, and tells their ids apart again by the bytes that each id stands for."""
 
     def __init__(self, definition: str):
+        self._definition = definition
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
@@ -162,6 +158,10 @@ class _WordEncoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
+    def __reduce__(self) -> tuple:
+        """A task builds its own, since a pickled tokenizer forgets how it treats special tokens."""
+        return type(self), (self._definition,)
+
     def __call__(self, words: pa.Array) -> pa.LargeListArray:
         data, edges = flat_bytes(words)
         opens_call = ~word_openings(data, edges)[edges[:-1]]

@@ -23,13 +23,14 @@ class SuffixAutomaton:
     @classmethod
     def of(cls, text: bytes) -> SuffixAutomaton:
         transitions = _transitions(text)
-        states, taken, state = [], set(), _FIRST_STATE
+        # Rows only ever move forward, so the slots taken from the current state on fit in one integer.
+        states, taken, state = [], 0, _FIRST_STATE
         for row in transitions:
-            while not taken.isdisjoint(slots := [state + byte for byte in row]):
-                state += 1
-            taken.update(slots)
+            slots = sum(1 << byte for byte in row)
+            while taken & slots:
+                taken, state = taken >> 1, state + 1
             states.append(state)
-            state += 1
+            taken, state = (taken | slots) >> 1, state + 1
         moves = ((state, byte, states[to]) for state, row in zip(states, transitions) for byte, to in row.items())
         origin, byte, target = np.fromiter(moves, (np.int64, 3)).T
         if state >= 2**23:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightmart.llm.arrays import text_blocks
+from nightmart.llm.frames import map_blocks
 from nightmart.llm.voters import letter_words
 
 _STEM_LENGTHS = range(3, 9)
@@ -33,7 +32,7 @@ def mine_terms(examples: DataFrame, max_terms: int) -> list[str]:
         return []
 
     totals = [F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")]
-    words = examples.select("text", "toxic").mapInArrow(_count_words, "word string, toxic double, clean double")
+    words = map_blocks(examples.select("text", "toxic"), _count_words, "word string, toxic double, clean double")
     stems = (F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit("*"))) for n in _STEM_LENGTHS)
     terms = (
         words.groupBy("word")
@@ -52,16 +51,15 @@ def mine_terms(examples: DataFrame, max_terms: int) -> list[str]:
     return _without_nested_stems([row.term for row in surest])
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(block: pa.RecordBatch) -> pa.RecordBatch:
     """For each word of a block, the weighted numbers of toxic and clean texts that have it."""
-    for block in text_blocks(batches):
-        text_of, word_of, words = letter_words(block["text"])
-        pairs = np.sort(text_of * len(words) + word_of)
-        text_of, word_of = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(words))
-        weight = _FULL_WEIGHT_BYTES / np.maximum(pc.binary_length(block["text"]).to_numpy(), _FULL_WEIGHT_BYTES)
-        toxic = weight * block["toxic"].to_numpy()
-        masses = [np.bincount(word_of, mass[text_of], len(words)).astype(float) for mass in (toxic, weight - toxic)]
-        yield pa.record_batch([words.cast(pa.string()), *masses], ["word", "toxic", "clean"])
+    text_of, word_of, words = letter_words(block["text"])
+    pairs = np.sort(text_of * len(words) + word_of)
+    text_of, word_of = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(words))
+    weight = _FULL_WEIGHT_BYTES / np.maximum(pc.binary_length(block["text"]).to_numpy(), _FULL_WEIGHT_BYTES)
+    toxic = weight * block["toxic"].to_numpy()
+    masses = [np.bincount(word_of, mass[text_of], len(words)).astype(float) for mass in (toxic, weight - toxic)]
+    return pa.record_batch([words.cast(pa.string()), *masses], ["word", "toxic", "clean"])
 
 
 def _surprise(seen: Column, expected: Column) -> Column:
