@@ -80,22 +80,22 @@ def learn_languages(
     passages_per_language: int = 500,
     max_languages: int = 250,
 ) -> LanguageModel:
-    """Build the automata from a bounded sample: passages of 500 characters, drawn from distinct texts.
+    """Build each automaton from a bounded sample: at most ``passages_per_language`` of 500 characters.
 
-    Both draws go by a hash of the text, so the model does not depend on ids, order or repeats. Rows without
-    a letter, and those whose language is null or ``und``, teach nothing. A language takes about 3 MB;
-    more than ``max_languages`` of them is an error.
+    They are drawn from about ``texts_per_language`` distinct texts. Both draws go by a hash of the text, so
+    the model does not depend on ids, order or repeats. Rows without a letter, and those whose language is
+    null or ``und``, teach nothing. A language takes about 3 MB; more than ``max_languages`` is an error.
     """
     text, lang = text_or_empty(text_col), F.col(lang_col).cast("string")
     texts = labelled.where((lang != UNDETERMINED) & text.rlike(_LETTER))
-    texts = texts.select(lang.alias("lang"), text.alias("text"), F.xxhash64(text).alias("draw"))
+    lot = F.shiftrightunsigned(F.xxhash64(text), 1) / 2.0**63
+    texts = texts.select(lang.alias("lang"), text.alias("text"), lot.alias("lot"))
 
-    drawn = top_per_group(texts.select("lang", "draw").distinct(), "lang", [F.col("draw")], texts_per_language)
-    last_draws = drawn.groupBy("lang").agg(F.max("draw").alias("last_draw")).limit(max_languages + 1).toArrow()
-    if len(last_draws) > max_languages:
+    shares = texts.groupBy("lang").agg((texts_per_language / F.approx_count_distinct("lot")).alias("share"))
+    shares = shares.limit(max_languages + 1).toArrow()
+    if len(shares) > max_languages:
         raise ValueError(f"{lang_col} has more than {max_languages} values")
-    last_draws = labelled.sparkSession.createDataFrame(last_draws)
-    sample = texts.join(F.broadcast(last_draws), "lang").where("draw <= last_draw")
+    sample = texts.join(F.broadcast(labelled.sparkSession.createDataFrame(shares)), "lang").where("lot < share")
 
     passages = sample.select("lang", F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("text"))
     passages = passages.where(F.col("text").rlike(_LETTER)).distinct()
