@@ -25,6 +25,7 @@ from nightmart.sources.scratch import materialize
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _WORDS_PER_CALL = 256
+_GROUPS_PER_TASK = 4
 
 
 def cut_into_pieces(
@@ -62,12 +63,12 @@ def cut_into_pieces(
     return map_blocks(id_and_text(docs, id_col, text_col), cut, _PIECES)
 
 
-def pack(pieces: DataFrame, capacity: int, group_rows: int = 100_000) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """``pieces`` with a ``sequence_id`` and an ``offset`` in that sequence, both gapless from 0.
 
     ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. Other columns are carried
     along, unless they have the name of a result. Repeated rows get places of their own. The pieces of
-    one length are numbered in groups of about ``group_rows``, so a common length uses many tasks.
+    one length are numbered in groups well below one task's share, so a common length uses many tasks.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     demand = np.zeros(capacity + 1, np.int64)
@@ -80,7 +81,8 @@ def pack(pieces: DataFrame, capacity: int, group_rows: int = 100_000) -> DataFra
     # The number of slots depends on the capacity only: some tens of thousands for 2,048 tokens.
     slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(plan_sequences(demand))))
     is_its_slot = (F.col("length") == F.col("slot_length")) & F.col("number").between(F.col("first"), F.col("last"))
-    placed = _numbered_by_length(pieces, demand // group_rows + 1).join(slots, is_its_slot)
+    groups = _GROUPS_PER_TASK * int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = _numbered_by_length(pieces, demand // (demand.sum() // groups + 1) + 1).join(slots, is_its_slot)
     return placed.select(
         "row.*",
         F.expr("first_sequence + (number - first) div per_sequence").alias("sequence_id"),

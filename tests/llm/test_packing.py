@@ -83,7 +83,7 @@ def test_a_common_length_is_numbered_in_many_groups(spark):
     length = F.when(F.col("id") % 3 == 0, 2).otherwise(4).alias("length")
     pieces = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit(0).alias("piece"), length)
     pieces = pieces.withColumns({"group": F.lit("kept"), "offset": F.lit("replaced")})
-    rows = packing.pack(pieces, 10, group_rows=50).collect()
+    rows = packing.pack(pieces, 10).collect()
     assert len(checked_sequences(rows, 10)) == 1000
     assert {row.group for row in rows} == {"kept"} and len(rows) == 3000
 
