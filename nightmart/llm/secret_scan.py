@@ -87,10 +87,17 @@ def find_secrets(docs: DataFrame, provenance: Provenance, id_col: str = "doc_id"
     return found.select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
-def mask_secrets(docs: DataFrame, provenance: Provenance, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def mask_secrets(
+    docs: DataFrame,
+    provenance: Provenance,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    length_col: str | None = None,
+) -> DataFrame:
     """``docs`` with every span but the widely copied examples replaced by ``MASK``.
 
-    Overlapping spans share one mask. All rows and columns stay, and a null text stays null.
+    Overlapping spans share one mask. All rows and columns stay, and a null text stays null. Where a text
+    changes, ``length_col`` gets its new number of characters. The other rows are left exactly as they are.
     """
     rows = docs.select(F.struct("*").alias("row"), *_row_key(id_col, text_col))
     found = balanced_join(rows, _spans_by_row(docs, provenance, id_col, text_col), _ROW, "left", null_safe=True)
@@ -100,8 +107,11 @@ def mask_secrets(docs: DataFrame, provenance: Provenance, id_col: str = "doc_id"
         lambda span: F.substr(text, span.masked_to + 1, span.start - span.masked_to),
     )
     rest = F.substr(text, F.array_max(spans["end"]) + 1)
-    masked = F.when(F.size(spans) > 0, F.array_join(F.array_append(kept_before, rest), MASK)).otherwise(text)
-    return found.select(F.col("row").withField(text_col, masked).alias("row")).select("row.*")
+    found = found.withColumn("masked", F.when(F.size(spans) > 0, F.array_join(F.array_append(kept_before, rest), MASK)))
+    row = F.col("row").withField(text_col, F.coalesce("masked", text))
+    if length_col:
+        row = row.withField(length_col, F.coalesce(F.length("masked"), F.col("row")[length_col]))
+    return found.select(row.alias("row")).select("row.*")
 
 
 def _spans_by_row(docs: DataFrame, provenance: Provenance, id_col: str, text_col: str) -> DataFrame:
