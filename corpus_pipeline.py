@@ -6,7 +6,6 @@ and no rows for an empty table. ``sf_dir`` is the folder with ``documents.parque
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nightmart.llm import jobs, language, secret_scan, simhash, toxicity
 from nightmart.sources.extract import Extract
@@ -14,8 +13,14 @@ from nightmart.sources.scratch import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or resemble no language that ``lang`` names in ``docs``."""
-    return language.keep_identified(docs, jobs.language_model(docs))
+    """Drop the texts that are null, have no letter, or resemble no language that ``lang`` names.
+
+    If no row of ``docs`` names one, the languages are learned from the documents in ``sf_dir``.
+    """
+    model = jobs.language_model(docs)
+    if not model.languages:
+        model = jobs.language_model(Extract(spark, sf_dir).table("documents"))
+    return language.keep_identified(docs, model)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,9 +34,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials, other than widely copied examples, and recount ``n_chars``. Every row stays."""
-    masked = secret_scan.mask_secrets(docs, jobs.source_provenance())
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Mask credentials, other than widely copied examples, and recount ``n_chars`` there. Every row stays."""
+    return secret_scan.mask_secrets(docs, jobs.source_provenance(), length_col="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
