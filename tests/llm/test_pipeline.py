@@ -36,6 +36,12 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, small_extract,
     assert len(outputs["secret_scan"]) > 0.7 * planted.count()
 
 
+def test_unlabelled_and_clean_documents_pass_unchanged(spark, small_extract, planted):
+    docs = planted.where("doc_id = 1002")
+    for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.mask_secrets):
+        assert stage(spark, docs, str(small_extract)).collect() == docs.collect()
+
+
 def test_an_empty_corpus_runs_through(spark, small_extract, tmp_path):
     for table in ("documents.parquet", "labels.parquet"):
         spark.read.parquet(str(small_extract / table)).limit(0).write.parquet(str(tmp_path / table))
