@@ -13,6 +13,7 @@ from nightmart.operators import cooccurrence
 from nightmart.operators.components import least_connected
 from nightmart.operators.cooccurrence import pairs_within, repeated_pairs
 from nightmart.plans.customers import firms
+from nightmart.sources.scratch import materialize
 from tests.building import column, frame
 from tests.comparing import assert_same_rows
 
@@ -90,5 +91,6 @@ def test_standing_orders_cost_no_more_than_pairing_each_of_them(spark):
 
 def test_one_large_group_is_paired_by_many_tasks(spark):
     group = spark.range(1500).toDF("item").withColumns({"basket": F.lit(0), "baskets": F.lit(2), "size": F.lit(1500)})
-    by_task = column(pairs_within(group, ["basket"], 128).groupBy(F.spark_partition_id()).count(), "count")
+    pairs = pairs_within(materialize(group, "group"), ["basket"], 128)
+    by_task = column(pairs.groupBy(F.spark_partition_id()).count(), "count")
     assert sum(by_task) == 1500 * 1499 // 2 and max(by_task) < sum(by_task) / 4

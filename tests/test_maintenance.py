@@ -14,6 +14,7 @@ from nightmart.plans.ingestion import promote_pending
 from nightmart.plans.maintenance import compact_warehouse, core_and_mart, retract_night
 from nightmart.plans.repairs import replay_quarantine
 from nightmart.plans.star import MART
+from nightmart.session import side_by_side
 from nightmart.sources.extract import Extract
 from nightmart.sources.rewrites import compact, file_count
 from nightmart.sources.tables import Table
@@ -34,7 +35,7 @@ def run_nights(warehouse, folder, deliveries):
 
 def contents(warehouse):
     tables = core_and_mart(warehouse) | {("raw", feed.name): warehouse.feed(feed).raw for feed in FEEDS}
-    return {name: Counter(table.read().collect()) for name, table in tables.items()}
+    return dict(side_by_side(warehouse.spark, lambda name: (name, Counter(tables[name].read().collect())), tables))
 
 
 def test_a_withdrawn_night_leaves_no_trace_despite_stops_and_its_files_coming_again(spark, warehouse, tmp_path):
@@ -85,7 +86,7 @@ def test_the_retraction_drill_counts_the_difference_to_an_extract_without_that_n
 
 
 def test_a_compaction_that_is_stopped_and_rerun_disturbs_no_later_night_or_retraction(spark_at_scale, spark, tmp_path):
-    plain, warehouse = Warehouse(spark, tmp_path / "plain"), Warehouse(spark_at_scale, tmp_path / "compacted")
+    plain, warehouse = Warehouse(spark, tmp_path / "plain"), Warehouse(spark, tmp_path / "compacted")
     run_nights(plain, tmp_path / "a", {1: FIRST, 2: SECOND, 3: THIRD})
     run_nights(warehouse, tmp_path / "b", {1: FIRST, 2: SECOND})
     before = contents(warehouse)
@@ -94,7 +95,7 @@ def test_a_compaction_that_is_stopped_and_rerun_disturbs_no_later_night_or_retra
     assert contents(warehouse) == before
     assert {each.files_after for each in compact_warehouse(warehouse)} == {1}
 
-    run_nights(warehouse, tmp_path / "b", {2: SECOND, 3: THIRD})
+    run_nights(Warehouse(spark_at_scale, warehouse.root.uri), tmp_path / "b", {2: SECOND, 3: THIRD})
     assert contents(warehouse) == contents(plain)
     assert retract_night(warehouse, night(2)) == retract_night(plain, night(2))
     assert contents(warehouse) == contents(plain)
