@@ -23,8 +23,8 @@ _PRICE_EXPONENT = 1.004
 _DECAY, _STEP = 0.004, 0.5
 # One knapsack serves for as long as its configurations are within this share of the dearest.
 _TOLERANCE = 0.001
-# Prices are corrected between rounds, until a cover is proven to be within this share of the optimum.
-_GAP, _ROUNDS = 0.001, 8
+# Prices are corrected between attempts, until a cover is proven to be within this share of the optimum.
+_GAP, _ATTEMPTS = 0.001, 8
 _EPSILON = 1e-6
 
 
@@ -46,10 +46,10 @@ def plan_sequences(demand: np.ndarray) -> Counter[Configuration]:
 
 
 def solve_configurations(demand: np.ndarray) -> dict[Configuration, float]:
-    """A fractional solution of the configuration program: the best cover of at most ``_ROUNDS``."""
+    """A fractional solution of the configuration program: the best cover of at most ``_ATTEMPTS``."""
     fill = np.arange(len(demand)) / (len(demand) - 1)
     prices, lower_bound, covers = fill**_PRICE_EXPONENT * (demand > 0), demand @ fill, []
-    for _ in range(_ROUNDS):
+    for _ in range(_ATTEMPTS):
         covers.append(_cover(demand, prices))
         if covers[-1]:
             # Prices scaled so that no configuration costs more than one sequence are a dual solution.
