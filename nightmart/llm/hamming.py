@@ -3,6 +3,10 @@
 Codes are cut into segments, each the key of a table. If two codes differ in few bits, one of their
 segments differs in very few. So a code looks up the small Hamming ball around each of its segments,
 and the complete distance is verified for whatever the tables hold there.
+
+Near copies crowd a few buckets, which are split into cells. A first pass shows each lookup two cells at most,
+and that already connects most of a crowd. A second pass makes the comparisons that are left, except those
+within the largest connected group of a bucket, as they can connect nothing new.
 """
 
 from __future__ import annotations
@@ -19,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightmart.llm.arrays import bounded_slices, ranges
-from nightmart.operators.joins import balanced_join
-from nightmart.operators.unions import stacked
+from nightmart.operators.components import least_connected
+from nightmart.operators.joins import balanced_join, matched
 from nightmart.sources.scratch import materialize
 
 _PAIRS_AT_ONCE = 2**20
@@ -66,34 +70,89 @@ def cheapest_segments(codes: int, max_bits: int) -> list[Segment]:
 def hamming_links(
     codes: DataFrame, max_bits: int, segments: list[Segment] | None = None, cell_codes: int = 2048
 ) -> DataFrame:
-    """Links ``a``, ``b`` that connect exactly the nodes joined by chains of codes within ``max_bits``.
+    """Links ``a``, ``b`` that connect exactly the codes joined by chains of steps within ``max_bits``.
 
-    ``codes`` has a ``node`` and a distinct ``code``, both longs, and is read several times. A bucket of
-    more than ``cell_codes`` is split into cells of about that size, and its lookups go to every cell.
-    A task returns a spanning forest of the near pairs that it finds, never the pairs themselves.
+    ``codes`` has a distinct long ``code``, and is read several times. A bucket of more than ``cell_codes``
+    is split into cells of about that size. A task returns a spanning forest of the near pairs that it
+    finds, never the pairs themselves.
     """
+    codes = codes.select("code")
     segments = segments or cheapest_segments(codes.count(), max_bits)
-    buckets = codes.select(F.explode(F.array(*(segment.bucket() for segment in segments))).alias("bucket"))
-    crowded = buckets.groupBy("bucket").agg(F.ceil(F.count("*") / cell_codes).alias("cells")).where("cells > 1")
+    sizes = _entries(codes, segments).groupBy("bucket").agg(F.ceil(F.count("*") / cell_codes).alias("cells"))
+    crowded = materialize(sizes.where("cells > 1"), "buckets")
+    links = _verified(_first_visits(_lookups(codes, segments, crowded)), max_bits)
+    if crowded.isEmpty():
+        return links
+
+    known = least_connected(links).toDF("code", "group")
+    grouped = codes.join(known, "code", "left").withColumn("group", F.coalesce("group", "code"))
+    grouped = materialize(grouped, "groups")
+    crowds = _largest_groups(matched(_entries(grouped, segments), crowded, ["bucket"]), cell_codes)
+    lookups = balanced_join(_lookups(grouped, segments, crowded), materialize(crowds, "crowds"), ["bucket"])
+    return _verified(_remaining_visits(lookups), max_bits).union(known)
+
+
+def _entries(codes: DataFrame, segments: list[Segment]) -> DataFrame:
+    """Each code with its ``bucket`` in the table of every ``segment``."""
+    return codes.select("*", F.posexplode(F.array(*(each.bucket() for each in segments))).alias("segment", "bucket"))
+
+
+def _lookups(codes: DataFrame, segments: list[Segment], crowded: DataFrame) -> DataFrame:
+    """Each code with every ``bucket`` that it looks up, that bucket's ``cells``, and whether it is ``at_home`` there."""
+
+    def sized(rows: DataFrame) -> DataFrame:
+        return balanced_join(rows, crowded, ["bucket"], "left").withColumn("cells", F.coalesce("cells", F.lit(1)))
+
+    homes = sized(_entries(codes, segments)).withColumnsRenamed({"bucket": "home", "cells": "home_cells"})
+    masks = F.explode(F.get(F.array(*(F.lit(segment.ball()) for segment in segments)), "segment"))
+    lookups = sized(homes.withColumn("mask", masks).withColumn("bucket", F.col("home").bitwiseXOR(F.col("mask"))))
+    # Of two buckets within each other's ball only the smaller looks up the larger, so no crowd falls on one cell.
+    lookups = lookups.where("cells > home_cells OR cells = home_cells AND bucket >= home")
+    return lookups.select(*codes.columns, "bucket", "cells", (F.col("mask") == 0).alias("at_home"))
+
+
+def _first_visits(lookups: DataFrame) -> DataFrame:
+    """A lookup goes to one cell and to its parent in a binary tree, through which a group spreads over all cells."""
+    own = _dealt_among(F.col("cells"))
+    return _visits(lookups, own, F.array_distinct(F.array(own, F.shiftright(own, 1))))
+
 
-    lookups = stacked(
-        codes.select("*", segment.bucket().alias("home"), F.explode(F.lit(segment.ball())).alias("mask"))
-        for segment in segments
+def _largest_groups(entries: DataFrame, cell_codes: int) -> DataFrame:
+    """Each bucket's largest group, its ``crowd``, and the ``stray_cells`` that its other codes fill."""
+    groups = entries.groupBy("bucket", "group").count()
+    return groups.groupBy("bucket").agg(
+        F.max_by("group", F.struct("count", "group")).alias("crowd"),
+        F.ceil((F.sum("count") - F.max("count")) / cell_codes).alias("stray_cells"),
     )
-    # Of two buckets within each other's ball, it is enough that the lower one looks up the higher.
-    lookups = lookups.withColumn("bucket", F.col("home").bitwiseXOR(F.col("mask"))).where("bucket >= home")
-    lookups = balanced_join(lookups, materialize(crowded, "buckets"), ["bucket"], "left")
-
-    # In its own bucket a code is stored in one cell, and likewise looks up only the higher ones.
-    cells, at_home = F.coalesce("cells", F.lit(1)), F.col("mask") == 0
-    own_cell = F.pmod(F.xxhash64("code"), cells)
-    visited = F.sequence(F.when(at_home, own_cell).otherwise(0), cells - 1)
-    visits = lookups.withColumn("part", F.explode(visited)).select(
+
+
+def _remaining_visits(lookups: DataFrame) -> DataFrame:
+    """The cells of a bucket's strays come before those of its crowd, which only strays have to look up.
+
+    In its own bucket a code looks up just the later cells, since the codes of the earlier ones come to it.
+    """
+    is_stray, at_home = F.col("group") != F.col("crowd"), F.col("at_home")
+    stray_cells, crowd_cells = F.col("stray_cells"), F.col("cells")
+    own = F.when(is_stray, _dealt_among(stray_cells)).otherwise(stray_cells + _dealt_among(crowd_cells))
+    first = F.when(at_home, own).otherwise(0)
+    last = F.when(is_stray, stray_cells + crowd_cells - 1).when(at_home, own).otherwise(stray_cells - 1)
+    return _visits(lookups, own, F.when(first <= last, F.sequence(first, last)))
+
+
+def _dealt_among(cells: Column) -> Column:
+    return F.pmod(F.xxhash64("code", "bucket"), F.greatest(cells, F.lit(1)))
+
+
+def _visits(lookups: DataFrame, own: Column, visited: Column) -> DataFrame:
+    """A row for each ``visited`` cell of a lookup's bucket. A code is stored in its ``own`` cell at home."""
+    return lookups.withColumn("part", F.explode(visited)).select(
         F.xxhash64("bucket", "part").alias("cell"),
-        (at_home & (F.col("part") == own_cell)).alias("is_stored"),
+        (F.col("at_home") & (F.col("part") == own)).alias("is_stored"),
         "code",
-        "node",
     )
+
+
+def _verified(visits: DataFrame, max_bits: int) -> DataFrame:
     # The order is total, so a task that is run again returns the very same forest.
     by_cell = visits.repartition("cell").sortWithinPartitions("cell", F.desc("is_stored"), "code")
     return by_cell.mapInArrow(partial(_verify, max_bits=max_bits), "a long, b long")
@@ -105,7 +164,7 @@ def _verify(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.Rec
     for batch in batches:
         rows = pa.concat_batches([*carried, batch])
         cell, code = rows["cell"].to_numpy(), rows["code"].to_numpy().view(np.uint64)
-        nodes, node_of_row = np.unique(rows["node"].to_numpy(), return_inverse=True)
+        nodes, node_of_row = np.unique(rows["code"].to_numpy(), return_inverse=True)
         stored = np.flatnonzero(rows["is_stored"].to_numpy(zero_copy_only=False))
         new = np.arange(len(rows) - len(batch), len(rows))
         first_match = np.searchsorted(cell[stored], cell[new])

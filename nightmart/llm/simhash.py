@@ -34,17 +34,15 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """``doc_id``, ``fingerprint`` (a long) and ``component_id``: the least id reached by steps of ``max_bits``.
 
-    Null texts and those without words have fingerprint zero, and link like any other. A repeated row is
-    repeated in the result. Rows without an id are left out, and an empty table gives no rows.
+    There is one row for each row of ``docs``, and none for an empty table. Null texts and those without
+    words have fingerprint zero, and link like any other. Only fingerprints link: different texts under one
+    id stay apart, and a row without an id links too. A group with no id at all has a null ``component_id``.
     """
-    signed = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).cast("long").alias("doc_id"), fingerprint(text_col, shingle_words).alias("code")
-    )
-    signed = materialize(signed, "fingerprints")
-    codes = materialize(signed.groupBy("code").agg(F.min("doc_id").alias("node")), "codes")
-    components = codes.join(least_connected(hamming_links(codes, max_bits)), "node", "left")
-    components = components.select("code", F.coalesce("least", "node").alias("component_id"))
-    grouped = balanced_join(signed, components, ["code"])
+    signed = _signed(docs, shingle_words, id_col, text_col)
+    codes = materialize(_grouped_codes(signed, max_bits), "groups")
+    components = balanced_join(codes.drop("key"), _first_keys(codes), ["group"])
+    components = components.select("code", F.col("key.doc_id").alias("component_id"))
+    grouped = balanced_join(signed.select("key.doc_id", "code"), components, ["code"])
     return grouped.select("doc_id", F.col("code").alias("fingerprint"), "component_id")
 
 
@@ -55,10 +53,13 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The document with the least id of each group, once and with all its columns. Rows without an id go."""
-    groups = near_duplicate_groups(docs, shingle_words, max_bits, id_col, text_col)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(id_col))
-    return docs.join(first, docs[id_col] == first[id_col], "left_semi").dropDuplicates([id_col])
+    """Exactly one row of each group, with all its columns: that with the least id.
+
+    Null ids come last, and a hash of the text decides between equal ones. An empty table stays empty.
+    """
+    first = _first_keys(_grouped_codes(_signed(docs, shingle_words, id_col, text_col), max_bits))
+    rows = docs.select(_row_key(id_col, text_col), F.struct("*").alias("row"))
+    return rows.dropDuplicates(["key"]).join(first, "key", "left_semi").select("row.*")
 
 
 def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -74,6 +75,28 @@ def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Colum
     return by_blocks(simhash, "long", text)
 
 
+def _signed(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> DataFrame:
+    code = fingerprint(text_col, shingle_words).alias("code")
+    return materialize(docs.select(_row_key(id_col, text_col), code), "fingerprints")
+
+
+def _grouped_codes(signed: DataFrame, max_bits: int) -> DataFrame:
+    """Each distinct ``code`` with the least ``key`` of its rows, and the ``group`` of all that it is linked to."""
+    codes = materialize(signed.groupBy("code").agg(F.min("key").alias("key")), "codes")
+    groups = least_connected(hamming_links(codes, max_bits)).toDF("code", "group")
+    return codes.join(groups, "code", "left").withColumn("group", F.coalesce("group", "code"))
+
+
+def _first_keys(codes: DataFrame) -> DataFrame:
+    return codes.groupBy("group").agg(F.min("key").alias("key"))
+
+
+def _row_key(id_col: str, text_col: str) -> Column:
+    """Tells rows apart even if their ids are null or repeated, and sorts them by id with nulls last."""
+    doc_id, text_hash = F.col(id_col).cast("long"), F.xxhash64(text_col)
+    return F.struct(doc_id.isNull().alias("lacks_id"), doc_id.alias("doc_id"), text_hash.alias("hash")).alias("key")
+
+
 def _simhash(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = zip(*(islice(words, start, None) for start in range(min(shingle_words, len(words)))))

@@ -1,11 +1,13 @@
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 import xxhash
 
-from nightmart.llm import jobs, simhash
+from nightmart.llm import hamming, jobs, simhash
 from nightmart.llm.hamming import cheapest_segments, cut_segments, hamming_links
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored_rows
 
@@ -32,8 +34,9 @@ def brute_force(codes, max_bits=4):
 
 
 def linked(spark, codes, max_bits, **options):
-    rows = [(node, code - (code >> 63 << 64)) for node, code in codes.items()]
-    return hamming_links(spark.createDataFrame(rows, "node long, code long"), max_bits, **options).collect()
+    node_of = {code - (code >> 63 << 64): node for node, code in codes.items()}
+    links = hamming_links(spark.createDataFrame(pa.table({"code": list(node_of)})), max_bits, **options)
+    return [(node_of[a], node_of[b]) for a, b in links.collect()]
 
 
 def flipped(draw, code, bits, among=range(64)):
@@ -63,18 +66,50 @@ def test_a_crowd_of_near_codes_yields_a_forest_and_not_its_pairs(spark):
     assert set(components(codes, links).values()) == {0} and len(links) < 10 * len(codes)
 
 
+def test_no_link_is_lost_between_crowds_in_neighbouring_buckets_and_their_strays(spark):
+    draw = random.Random(2)
+    homes = [flipped(draw, 0, draw.randint(0, 1), range(3)) for _ in range(900)]
+    codes = dict(enumerate({flipped(draw, home, draw.randint(2, 8), range(22, 64)) for home in homes}))
+    expected = brute_force(codes)
+    assert 100 < len(set(expected.values())) < 500
+    assert components(codes, linked(spark, codes, 4, cell_codes=25)) == expected
+
+
+def test_the_members_of_a_crowd_do_not_look_up_all_its_cells(spark, monkeypatch):
+    visits, verified = [], hamming._verified
+
+    def counted(rows, max_bits):
+        visits.append(rows.count())
+        return verified(rows, max_bits)
+
+    monkeypatch.setattr(hamming, "_verified", counted)
+    codes = {node: node << 50 for node in range(2**13)}
+    links = linked(spark, codes, 4, segments=cut_segments(5, 4), cell_codes=64)
+    assert set(components(codes, links).values()) == {0}
+    # Three of the five tables hold all codes in one bucket of 128 cells.
+    assert sum(visits) < 20 * len(codes)
+
+
 def test_segments_widen_with_the_number_of_codes():
     assert [(segment.width, segment.radius) for segment in cheapest_segments(10**6, 4)] == [(22, 1), (21, 1), (21, 0)]
     assert [(segment.width, segment.radius) for segment in cheapest_segments(10**10, 4)] == [(32, 2), (32, 1)]
 
 
 def test_odd_texts_and_repeated_rows(either_spark):
-    ids = [*range(len(ODD_TEXTS)), 4, None]
-    rows = simhash.near_duplicate_groups(documents(either_spark, [*ODD_TEXTS, "x", "no id"], ids)).collect()
     codes = dict(enumerate(map(plain_fingerprint, ODD_TEXTS)))
     groups = brute_force(codes)
-    found = sorted((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in rows)
-    assert found == sorted((doc_id, codes[doc_id], groups[doc_id]) for doc_id in ids[:-1])
+    more = [(4, "x", 4), (None, "X", 4), (None, "no id", None), (99, "x", 4), (99, "the same id", 99)]
+    ids, texts, _ = zip(*more)
+    rows = simhash.near_duplicate_groups(documents(either_spark, [*ODD_TEXTS, *texts], [*codes, *ids])).collect()
+    expected = [(doc_id, code, groups[doc_id]) for doc_id, code in codes.items()]
+    expected += [(doc_id, plain_fingerprint(text), least) for doc_id, text, least in more]
+    assert Counter((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in rows) == Counter(expected)
+
+
+def test_no_text_is_lost_for_a_null_or_repeated_id(spark):
+    docs = documents(spark, ["one", "ONE", "two", "two", "three", "four", "five"], [None, 8, None, None, None, 5, 5])
+    kept = simhash.drop_near_duplicates(docs).select("text", "doc_id").collect()
+    assert sorted(kept) == [("ONE", 8), ("five", 5), ("four", 5), ("three", None), ("two", None)]
 
 
 def test_one_document_of_each_group_stays_with_its_columns(spark):
