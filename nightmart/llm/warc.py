@@ -72,8 +72,8 @@ def write_archives(
     """Write a record per page to ``archives/*.warc.gz`` in a new ``folder``, and return the stored index.
 
     Of equal payloads with at least ``revisit_bytes``, the one with the largest id is a response and the
-    others are revisits of it. A null payload is empty. A null URL stays null in the index. Repeated rows
-    get a record each, rows without an id get none, and an empty table gives an empty index.
+    others are revisits of it. A null payload is empty. A null URL or id stays null in the index, and counts
+    as the smallest. Repeated rows get a record each, and an empty table gives an empty index.
 
     An archive is closed once it has ``file_bytes``, and gets its name only then. The index lists just the
     files of successful tasks, so a task that is lost or run twice adds no page.
@@ -82,13 +82,13 @@ def write_archives(
     home = Location(spark, folder).absolute()
     date = (captured or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
-    pages = pages.where(F.col(id_col).isNotNull()).select(
+    pages = pages.select(
         F.col(id_col).cast("long").alias("page_id"),
         F.col(url_col).cast("string").alias("url"),
         F.sha1(payload).alias("digest"),
         payload.alias("payload"),
     )
-    planned = balanced_join(pages, _revisits(pages, revisit_bytes), ["page_id", "digest"], "left")
+    planned = balanced_join(pages, _revisits(pages, revisit_bytes), ["page_id", "digest"], "left", null_safe=True)
     write = partial(_write_files, folder=(home / "archives").make_folder().uri, date=date, file_bytes=file_bytes)
     planned.mapInArrow(write, from_arrow_schema(_INDEX)).write.parquet((home / "index").uri)
     return read_index(spark, folder)
@@ -145,7 +145,7 @@ def _revisits(pages: DataFrame, revisit_bytes: int) -> DataFrame:
     large = materialize(pages.where(F.length("payload") >= revisit_bytes).drop("payload"), "digests")
     original = F.max(F.struct("page_id", "url")).alias("original")
     originals = large.groupBy("digest").agg(original, F.count("*").alias("pages")).where("pages > 1")
-    copies = balanced_join(large, originals, ["digest"]).where("page_id != original.page_id")
+    copies = balanced_join(large, originals, ["digest"]).where("page_id IS DISTINCT FROM original.page_id")
     return materialize(copies.select("page_id", "digest", "original").distinct(), "revisits")
 
 

@@ -19,7 +19,7 @@ _GZIP_LEVEL = 4
 class Capture:
     """A page whose payload has the given SHA-1, in hexadecimal."""
 
-    page_id: int
+    page_id: int | None
     url: str | None
     digest: str
 
@@ -30,12 +30,14 @@ class Capture:
     @property
     def target(self) -> str:
         """The URL with whatever could break a header escaped, or a URN if there is none."""
-        return quote(self.url, safe=string.punctuation) if self.url else f"urn:page:{self.page_id}"
+        if self.url:
+            return quote(self.url, safe=string.punctuation)
+        return f"urn:page:{self.digest if self.page_id is None else self.page_id}"
 
 
 @dataclass(frozen=True)
 class Record:
-    page_id: int
+    page_id: int | None
     record_type: str
     refers_to: int | None
     payload: bytes
@@ -62,7 +64,7 @@ def write_record(page: Capture, payload: bytes, date: str, original: Capture | N
             "WARC-Refers-To-Page-ID": original.page_id,
         }
     fields |= {"Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
-    header = "\r\n".join(["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items())])
+    header = "\r\n".join(["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)])
     return gzip.compress(header.encode() + _BLANK_LINE + block + _BLANK_LINE, _GZIP_LEVEL, mtime=0)
 
 
@@ -71,11 +73,12 @@ def read_record(member: bytes) -> Record:
     header, _, rest = gzip.decompress(member).partition(_BLANK_LINE)
     fields = dict(line.split(": ", 1) for line in header.decode().split("\r\n")[1:])
     payload = rest[: int(fields["Content-Length"])].partition(_BLANK_LINE)[2]
+    page_id = int(fields["WARC-Page-ID"]) if "WARC-Page-ID" in fields else None
     if fields["WARC-Type"] == "revisit":
-        return Record(int(fields["WARC-Page-ID"]), "revisit", int(fields["WARC-Refers-To-Page-ID"]), payload)
+        return Record(page_id, "revisit", int(fields["WARC-Refers-To-Page-ID"]), payload)
     if _labelled(hashlib.sha1(payload).digest()) != fields["WARC-Payload-Digest"]:
         raise ValueError(f"the payload of {fields['WARC-Record-ID']} does not match its digest")
-    return Record(int(fields["WARC-Page-ID"]), fields["WARC-Type"], None, payload)
+    return Record(page_id, fields["WARC-Type"], None, payload)
 
 
 def _labelled(digest: bytes) -> str:

@@ -32,11 +32,14 @@ def pages(spark, rows):
 
 def test_pages_come_back_whole_and_equal_payloads_are_stored_once(either_spark, tmp_path):
     folder = tmp_path / "a crawl"
-    index = warc.write_archives(pages(either_spark, [*PAGES, (None, "no id", "x")]), str(folder), file_bytes=1000)
+    without_id = [(None, "no id", "x"), (None, None, LARGE), *[(None, None, "y" * 1000)] * 2]
+    index = warc.write_archives(pages(either_spark, PAGES + without_id), str(folder), file_bytes=1000)
     expected = [
         (page_id, url, *(("revisit", 9) if page_id in (1, 4) else ("response", None)), (html or "").encode())
         for page_id, url, html in PAGES
     ]
+    expected += [(None, "no id", "response", None, b"x"), (None, None, "revisit", 9, LARGE.encode())]
+    expected += [(None, None, "response", None, b"y" * 1000)] * 2
     assert Counter(warc.read_pages(index, str(folder)).collect()) == Counter(expected)
 
     archives = {path.name: path.read_bytes() for path in (folder / "archives").iterdir()}
