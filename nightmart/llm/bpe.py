@@ -7,25 +7,23 @@ each block of its documents. So only words are ever shuffled, never texts or wor
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightmart.llm.arrays import boundaries, flat_bytes
 from nightmart.llm.frames import id_and_text, map_blocks
 from nightmart.llm.merge_replay import Vocabulary, replay_merges
+from nightmart.llm.splitting import split_pattern
 from nightmart.llm.token_ids import ID_TYPE, binaries, joined_ids, packed_ids, spaced_words
 from nightmart.sources.scratch import materialize
 
-# The usual split pattern of byte-level vocabularies. No merge crosses the end of a match.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 
 def encode(
     docs: DataFrame,
@@ -40,8 +38,8 @@ def encode(
     has no ids. Special tokens are ordinary text. ``shared_word_bytes`` bounds the text of the common
     words that are sent to every task; it does not change the result.
     """
-    texts = id_and_text(docs, id_col, text_col)
-    common = _encode_common_words(texts, vocabulary, shared_word_bytes)
+    texts, pattern = id_and_text(docs, id_col, text_col), split_pattern()
+    common = _encode_common_words(texts, pattern, vocabulary, shared_word_bytes)
     common_words = common["word"].combine_chunks().cast(pa.large_string())
     common_ids = common["ids"].combine_chunks().cast(pa.large_list(pa.int32()))
 
@@ -50,7 +48,7 @@ def encode(
         distinct = words.values.dictionary
         places = pc.index_in(distinct, common_words).fill_null(-1).to_numpy()
         is_rare = places < 0
-        known = pa.concat_arrays([common_ids, _encode_words(distinct.filter(is_rare), vocabulary)])
+        known = pa.concat_arrays([common_ids, _encode_words(distinct.filter(is_rare), pattern, vocabulary)])
         ids = joined_ids(words, known.take(np.where(is_rare, len(common_ids) + np.cumsum(is_rare) - 1, places)))
         packed = packed_ids(ids.values.to_numpy(), ids.offsets.to_numpy())
         return pa.record_batch({"doc_id": block["doc_id"], "ids": packed})
@@ -70,7 +68,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return map_blocks(encoded.select("doc_id", "ids"), decode_block, "doc_id long, ids binary, decoded binary", "ids")
 
 
-def _encode_common_words(texts: DataFrame, vocabulary: Vocabulary, budget: int) -> pa.Table:
+def _encode_common_words(texts: DataFrame, pattern: re.Pattern[str], vocabulary: Vocabulary, budget: int) -> pa.Table:
     """Each ``word`` and its ``ids``, for the most frequent words whose bytes fit the budget together."""
     counts = map_blocks(texts, _count_words, "word string, count long")
     counts = counts.groupBy("word").agg(F.sum("count").alias("count"))
@@ -83,7 +81,8 @@ def _encode_common_words(texts: DataFrame, vocabulary: Vocabulary, budget: int)
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = pa.chunked_array([batch["word"] for batch in batches], pa.string()).combine_chunks()
-        yield pa.record_batch({"word": words, "ids": _encode_words(words, vocabulary).cast(pa.list_(pa.int32()))})
+        ids = _encode_words(words, pattern, vocabulary)
+        yield pa.record_batch({"word": words, "ids": ids.cast(pa.list_(pa.int32()))})
 
     common = repeated.where(F.col("frequency").isin(fitting)).select("word")
     return common.mapInArrow(encode_words, "word string, ids array<int>").toArrow().combine_chunks()
@@ -94,8 +93,8 @@ def _count_words(block: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"word": words.dictionary.cast(pa.string()), "count": np.bincount(words.indices.to_numpy())})
 
 
-def _encode_words(words: pa.Array, vocabulary: Vocabulary) -> pa.LargeListArray:
-    matches = list(map(regex.compile(SPLIT_PATTERN).findall, words.to_pylist()))
+def _encode_words(words: pa.Array, pattern: re.Pattern[str], vocabulary: Vocabulary) -> pa.LargeListArray:
+    matches = list(map(pattern.findall, words.to_pylist()))
     pieces = pa.array(chain.from_iterable(matches), pa.large_string()).dictionary_encode()
     split_words = pa.LargeListArray.from_arrays(boundaries(list(map(len, matches))), pieces)
     return joined_ids(split_words, replay_merges(pieces.dictionary, vocabulary))

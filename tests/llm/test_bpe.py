@@ -13,9 +13,12 @@ from nightmart.llm import bpe, jobs
 from nightmart.llm.merge_replay import Vocabulary, replay_merges
 from tests.llm.corpora import ODD_TEXTS, documents, stored_rows
 
+# The usual split pattern of byte-level vocabularies.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
 def library_encoder(ranks):
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +58,15 @@ def test_odd_texts_get_the_library_ids_and_come_back(spark, ranks, vocabulary, s
         assert row.decoded == (text or "").encode()
 
 
+def test_characters_of_every_script_and_age_are_split_as_the_library_does(spark, ranks, vocabulary):
+    # The apostrophe starts a new piece after a letter, digit or space, but not after any other character.
+    planes = [range(0xD800), range(0xE000, 0x20000), range(0x20000, 0x40000, 16)]
+    texts = ["".join(f"{chr(point)}'s " for point in points) for points in planes]
+    library = library_encoder(ranks)
+    for row, text in zip(bpe.encode(documents(spark, texts), vocabulary).collect(), texts, strict=True):
+        assert np.array_equal(np.frombuffer(row.ids, "<u4"), library.encode_ordinary(text))
+
+
 def test_ids_that_mean_nothing_decode_to_null(spark, ranks, vocabulary):
     letter, unknown = (number.to_bytes(4, "little") for number in (ranks[b"a"], 60_000))
     rows = list(enumerate([None, b"\x01", letter + unknown, b"", letter]))
