@@ -29,7 +29,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group of exact or near copies. Rows without an id go."""
+    """Keep one row of each group of exact or near copies: that with the least id, where null ids come last."""
     return simhash.drop_near_duplicates(docs)
 
 
