@@ -55,6 +55,8 @@ _PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|redacted|your|xxx
 # A row of the input is known by its id and text together, so null or repeated ids mix up no spans.
 _ROW = ["doc_id", "text_hash"]
 
+_CHUNK_CHARS = 256
+
 
 @dataclass(frozen=True)
 class Provenance:
@@ -102,11 +104,13 @@ def mask_secrets(
     rows = docs.select(F.struct("*").alias("row"), *_row_key(id_col, text_col))
     found = balanced_join(rows, _spans_by_row(docs, provenance, id_col, text_col), _ROW, "left", null_safe=True)
     text, spans = F.col("row")[text_col], F.filter("spans", lambda span: span.verdict != "example")
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}"), 0)
+    found = found.withColumn("chunks", F.when(F.size(spans) > 0, chunks))
     kept_before = F.transform(
         F.filter(spans, lambda span: span.start >= span.masked_to),
-        lambda span: F.substr(text, span.masked_to + 1, span.start - span.masked_to),
+        lambda span: _stretch(F.col("chunks"), span.masked_to, span.start),
     )
-    rest = F.substr(text, F.array_max(spans["end"]) + 1)
+    rest = _stretch(F.col("chunks"), F.array_max(spans["end"]), F.length(text))
     found = found.withColumn("masked", F.when(F.size(spans) > 0, F.array_join(F.array_append(kept_before, rest), MASK)))
     row = F.col("row").withField(text_col, F.coalesce("masked", text))
     if length_col:
@@ -114,6 +118,13 @@ def mask_secrets(
     return found.select(row.alias("row")).select("row.*")
 
 
+def _stretch(chunks: Column, start: Column, end: Column) -> Column:
+    """Part of a text, taken from its ``chunks``, since ``substr`` would walk the whole text again for every span."""
+    first, last = (F.floor(place / _CHUNK_CHARS).cast("int") for place in (start, end))
+    around = F.array_join(F.slice(chunks, first + 1, last - first + 1), "")
+    return F.substr(around, start % _CHUNK_CHARS + 1, end - start)
+
+
 def _spans_by_row(docs: DataFrame, provenance: Provenance, id_col: str, text_col: str) -> DataFrame:
     """The sorted ``spans`` of the rows that have any. ``masked_to`` is how far the masks before a span reach."""
     candidates = materialize(_candidates(docs, provenance, id_col, text_col), "candidates")
