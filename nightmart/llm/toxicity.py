@@ -100,7 +100,8 @@ def _sample(texts: DataFrame, known: DataFrame, rows: int) -> DataFrame:
     """A repeatable ``draw``, the ``text`` and the ``label``, if any, of the documents to learn from.
 
     Of texts with the same min-hash only one stays, a labelled one if possible. Otherwise every rare word
-    of a much-copied text would seem to decide its class.
+    of a much-copied text would seem to decide its class. Likewise one text stays of each id, as ids are what
+    is drawn.
     """
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) / 2**40
     labelled = F.broadcast(known.where(lot * known.count() < rows))
@@ -113,12 +114,13 @@ def _sample(texts: DataFrame, known: DataFrame, rows: int) -> DataFrame:
     signed = drawn.withColumn("words", F.split("text", r"\s+")).withColumn("shingles", shingles)
     signed = signed.select(
         F.xxhash64("doc_id", "text").alias("draw"),
+        "doc_id",
         "text",
         "label",
         F.array_min("shingles").alias("least"),
         F.array_max("shingles").alias("greatest"),
     )
-    for signature in ("least", "greatest"):
+    for signature in ("least", "greatest", "doc_id"):
         alike = Window.partitionBy(signature).orderBy(F.col("label").isNull(), "draw")
         signed = signed.withColumn("place", F.row_number().over(alike)).where("place = 1")
     return materialize(signed.select("draw", "text", "label"), "sample")

@@ -70,6 +70,14 @@ def test_labels_teach_a_foreign_stem_but_not_the_words_of_a_much_copied_text(eit
     assert drop_toxic(docs, model).collect() == docs.collect()[len(toxic) :]
 
 
+def test_many_texts_under_one_id_are_one_example(spark):
+    draw = random.Random(2)
+    texts = [spiked(draw, "zorblat") for _ in range(100)] + [spiked(draw) for _ in range(200)]
+    labels = spark.createDataFrame([(n, int(n == 0)) for n in range(201)], "doc_id long, toxic int")
+    model = train_toxicity(documents(spark, texts, [0] * 100 + [*range(1, 201)]), labels)
+    assert "zorblat" not in model.features.terms
+
+
 def test_an_empty_table_leaves_the_first_beliefs(spark):
     model = train_toxicity(documents(spark, []))
     found = scores(spark, model, ["shut up, you stupid idiot", "thank you", "", None])
