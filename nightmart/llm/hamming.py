@@ -98,7 +98,7 @@ def _entries(codes: DataFrame, segments: list[Segment]) -> DataFrame:
 
 
 def _lookups(codes: DataFrame, segments: list[Segment], crowded: DataFrame) -> DataFrame:
-    """Each code with every ``bucket`` that it looks up, that bucket's ``cells``, and whether it is ``at_home`` there."""
+    """Each code with every ``bucket`` that it looks up, that bucket's ``cells``, and whether it is ``at_home``."""
 
     def sized(rows: DataFrame) -> DataFrame:
         return balanced_join(rows, crowded, ["bucket"], "left").withColumn("cells", F.coalesce("cells", F.lit(1)))
