@@ -20,20 +20,22 @@ NO_KEYS: frozenset[int] = frozenset()
 
 _DEFAULT_CROWDED_KEY_ROWS = 1_000_000
 _SAMPLED_ROWS_OF_A_CROWDED_KEY = 100
-
-# A key beyond these has less than a thousandth of the rows, and is joined like any other.
-_MOST_CROWDED_KEYS = 1000
+_LEAST_KEYS_TRACKED = 1000
 
 
 def crowded_keys(rows: DataFrame, key: Sequence[str]) -> frozenset[int]:
-    """The hashes of the keys that, judging by a sample, have more rows than one task should be given."""
+    """The hashes of the keys that, judging by a sample, have more rows than one task should be given.
+
+    There is room for at least as many of the largest as a join has tasks. So a key that is left out has
+    fewer rows than the average task, and needs no salt.
+    """
     if is_small(rows):
         return NO_KEYS
     crowd = int(rows.sparkSession.conf.get(CROWDED_KEY_ROWS, str(_DEFAULT_CROWDED_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_OF_A_CROWDED_KEY / crowd)
     sample = rows.select(*key).sample(fraction=fraction, seed=0)
     crowds = sample.groupBy(key_hash(rows, key).alias("hash")).count().where(F.col("count") >= crowd * fraction)
-    return frozenset(row.hash for row in crowds.orderBy(F.desc("count")).take(_MOST_CROWDED_KEYS))
+    return frozenset(row.hash for row in crowds.orderBy(F.desc("count")).take(max(_tasks(rows), _LEAST_KEYS_TRACKED)))
 
 
 def with_salt(
@@ -45,10 +47,8 @@ def with_salt(
     stored together and the partition separates copies. Unlike a random number, both come out the same
     when a lost task is run again.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hashed = key_hash(rows, key)
-    hashable = [rows[place] for place, (_, kind) in enumerate(rows.dtypes) if not re.search("map<|variant", kind)]
-    own_salt = F.pmod(F.hash(*hashable).cast("long") + F.spark_partition_id(), F.lit(salts)).cast("int")
+    salts, hashed = _tasks(rows), key_hash(rows, key)
+    own_salt = F.pmod(F.hash(*hashable_columns(rows)).cast("long") + F.spark_partition_id(), F.lit(salts)).cast("int")
     salted = rows.withColumn(name, F.when(hashed.isin(*spread), own_salt).otherwise(0) if spread else F.lit(0))
     if not repeated:
         return salted
@@ -62,5 +62,14 @@ def key_hash(rows: DataFrame, key: Sequence[str]) -> Column:
     return F.xxhash64(*values)
 
 
+def hashable_columns(rows: DataFrame) -> list[Column]:
+    """All columns but those that hold maps or variants, which Spark refuses to hash."""
+    return [rows[place] for place, (_, kind) in enumerate(rows.dtypes) if not re.search("map<|variant", kind)]
+
+
 def is_integer(rows: DataFrame, column: str) -> bool:
     return isinstance(rows.schema[column].dataType, IntegralType)
+
+
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

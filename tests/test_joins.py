@@ -66,6 +66,14 @@ def test_a_crowded_key_whose_rows_are_stored_together_is_spread_too(skew_aware):
     assert salted.groupBy("key", "salt").count().agg(F.max("count")).first()[0] < ROWS / 60
 
 
+def test_every_key_with_more_rows_than_the_average_task_is_found(skew_aware):
+    wide = skew_aware.newSession()
+    for name, value in {"spark.sql.shuffle.partitions": 2_000, SMALL_TABLE_BYTES: 0, CROWDED_KEY_ROWS: 10}.items():
+        wide.conf.set(name, value)
+    rows = wide.range(0, 15_000, 1, 1).select((F.col("id") % 1_500).alias("key"))
+    assert len(crowded_keys(rows, ["key"])) == 1_500
+
+
 def test_skew_that_was_not_foreseen_can_be_split_even_next_to_an_aggregation(skew_aware):
     hot = lopsided(skew_aware, copies=False)
     assert_spread(balanced_join(hot, hot.groupBy("key").count(), ["key"], crowds=NO_CROWDS), ROWS)
