@@ -15,17 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightmart.llm.arrays import flat_letters, ranges
+from nightmart.llm.arrays import flat_letters
 from nightmart.llm.frames import by_blocks, text_or_empty
-from nightmart.llm.suffix_automaton import SuffixAutomaton
+from nightmart.llm.suffix_automaton import Stretches, SuffixAutomaton
 from nightmart.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
 
 _LETTER = r"\pL"
 _PASSAGE = r"(?s).{1,500}"
-# All of a text is parsed, in stretches of this many bytes that are walked side by side.
-_STRETCH_BYTES = 1000
 
 
 @dataclass(frozen=True)
@@ -49,7 +47,8 @@ class LanguageModel:
         winner, score = np.zeros(len(texts), int), np.zeros(len(texts))
         if self.languages:
             data, edges = flat_letters(texts)
-            phrases = self.count_phrases(data, edges)
+            stretches = Stretches(data, edges)
+            phrases = np.stack([automaton.count_phrases(stretches) for automaton in self.automata], axis=1)
             bits = np.log2(256 * np.array(self.sample_bytes))
             weighted = phrases * bits / bits.mean()
             winner = weighted.argmin(axis=1)
@@ -59,18 +58,6 @@ class LanguageModel:
         names = pa.array([*self.languages, UNDETERMINED]).take(np.where(has_letter, winner, len(self.languages)))
         return pa.StructArray.from_arrays([names, pa.array(score * has_letter)], ["lang", "score"])
 
-    def count_phrases(self, data: np.ndarray, edges: np.ndarray) -> np.ndarray:
-        """The phrases that each language needs, in a row for each of the flat, non-empty texts."""
-        stretches = -(-np.diff(edges) // _STRETCH_BYTES)
-        text = np.repeat(np.arange(len(stretches)), stretches)
-        starts = edges[text] + _STRETCH_BYTES * ranges(np.zeros_like(stretches), stretches)
-        lengths = np.minimum(edges[text + 1] - starts, _STRETCH_BYTES)
-        order = np.argsort(-lengths, kind="stable")
-        text, starts = text[order], starts[order]
-        still_walking = np.searchsorted(-lengths[order], -np.arange(lengths.max()))
-        columns = [data[step:].take(starts[:count]) for step, count in enumerate(still_walking)]
-        return np.stack([np.bincount(text, automaton.count_phrases(columns)) for automaton in self.automata], axis=1)
-
 
 def learn_languages(
     labelled: DataFrame,

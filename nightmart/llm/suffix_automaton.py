@@ -2,14 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
+from nightmart.llm.arrays import ranges
+
 _DEAD_STATE, _FIRST_STATE = 0, 1
 
 
+class Stretches:
+    """Flat, non-empty texts, cut up so that a long one can be walked in as few steps as a short one.
+
+    Stretch n belongs to ``text[n]`` and begins at ``edges[n]``. ``columns[n]`` has the n-th byte of all
+    stretches that are long enough, in the order ``longest_first``.
+    """
+
+    def __init__(self, data: np.ndarray, edges: np.ndarray, stretch_bytes: int = 1000):
+        counts = -(-np.diff(edges) // stretch_bytes)
+        self.data, self.text = data, np.repeat(np.arange(len(counts)), counts)
+        self.edges = np.append(edges[self.text] + stretch_bytes * ranges(np.zeros_like(counts), counts), len(data))
+        lengths = np.diff(self.edges)
+        self.longest_first = np.argsort(-lengths, kind="stable")
+        starts = self.edges[self.longest_first]
+        still_walking = np.searchsorted(-lengths[self.longest_first], -np.arange(lengths.max()))
+        self.columns = [data[step:].take(starts[:count]) for step, count in enumerate(still_walking)]
+
+
 @dataclass(frozen=True)
 class SuffixAutomaton:
     """Accepts exactly the substrings of a text without zero bytes.
@@ -39,23 +58,46 @@ class SuffixAutomaton:
         table[origin + byte] = target << 8 | byte
         return cls(table)
 
-    def count_phrases(self, columns: Sequence[np.ndarray]) -> np.ndarray:
-        """Into how many phrases each of several texts falls, a phrase being the longest match at its start.
+    def count_phrases(self, texts: Stretches) -> np.ndarray:
+        """Into how many phrases each whole text falls, a phrase being the longest match at its start.
 
-        The texts come longest first, and ``columns[n]`` has the n-th byte of all that are long enough.
-        A byte that the automaton does not know is a phrase by itself.
+        A byte that the automaton does not know is a phrase by itself. Where the stretches were cut changes nothing.
         """
         bytes_ = np.arange(256)
         first_row = self.table[_FIRST_STATE + bytes_]
-        after_first_byte = np.where(first_row & 255 == bytes_, first_row >> 8, _DEAD_STATE)
-        phrases = np.zeros(len(columns[0]), np.int32)
+        restarts = np.where(first_row & 255 == bytes_, first_row >> 8, _DEAD_STATE)
+        phrases = np.zeros(len(texts.text), np.int32)
         states = np.full(len(phrases), _DEAD_STATE, self.table.dtype)
-        for column in columns:
+        for column in texts.columns:
             slots = self.table.take(states[: len(column)] + column)
             breaks = slots.astype(np.uint8) != column
-            states = np.where(breaks, after_first_byte.take(column), slots >> 8)
+            states[: len(column)] = np.where(breaks, restarts.take(column), slots >> 8)
             phrases[: len(column)] += breaks
-        return phrases
+        in_text_order = np.argsort(texts.longest_first)
+        surplus = self._surplus_at_seams(texts, states[in_text_order].tolist(), restarts.tolist())
+        return np.bincount(texts.text, phrases[in_text_order] - surplus)
+
+    def _surplus_at_seams(self, texts: Stretches, last_states: list[int], restarts: list[int]) -> np.ndarray:
+        """The phrases that each stretch counted only because it began afresh.
+
+        It is walked again from the state in which the one before it ended, until both walks meet. In prose
+        that takes a phrase or two.
+        """
+        table, data, edges = memoryview(self.table), memoryview(texts.data), texts.edges.tolist()
+        surplus = [0] * len(last_states)
+        for before in np.flatnonzero(np.diff(texts.text) == 0).tolist():
+            stretch, carried, fresh = before + 1, last_states[before], _DEAD_STATE
+            for byte in data[edges[stretch] : edges[stretch + 1]]:
+                if carried == fresh:
+                    break
+                carried, fresh = table[carried + byte], table[fresh + byte]
+                carried_breaks, fresh_breaks = carried & 255 != byte, fresh & 255 != byte
+                surplus[stretch] += fresh_breaks - carried_breaks
+                carried = restarts[byte] if carried_breaks else carried >> 8
+                fresh = restarts[byte] if fresh_breaks else fresh >> 8
+            else:
+                last_states[stretch] = carried
+        return np.array(surplus)
 
 
 def _transitions(text: bytes) -> list[dict[int, int]]:

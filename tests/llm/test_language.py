@@ -1,14 +1,16 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from nightmart.llm import jobs
+from nightmart.llm.arrays import flat_bytes
 from nightmart.llm.language import keep_identified, learn_languages
-from nightmart.llm.suffix_automaton import SuffixAutomaton
+from nightmart.llm.suffix_automaton import Stretches, SuffixAutomaton
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored_rows
 
 # Made-up languages. The first two have the same letters.
@@ -28,15 +30,28 @@ def guesses(spark, model, texts):
     return [tuple(row[0]) for row in documents(spark, texts).select(model.identify("text")).collect()]
 
 
-@settings(max_examples=200, deadline=None)
-@given(st.text("abc", min_size=1, max_size=60), st.text("abcd", min_size=1, max_size=40))
-def test_phrases_are_the_longest_matches(sample, text):
-    phrases, rest = 0, text
-    while rest:
-        longest = max(length for length in range(len(rest) + 1) if rest[:length] in sample)
-        phrases, rest = phrases + 1, rest[max(longest, 1) :]
-    columns = np.frombuffer(text.encode(), np.uint8)[:, None]
-    assert SuffixAutomaton.of(sample.encode()).count_phrases(columns).tolist() == [phrases]
+def phrases_one_by_one(sample, text):
+    phrases = 0
+    while text:
+        longest = max(length for length in range(min(len(text), len(sample)) + 1) if text[:length] in sample)
+        phrases, text = phrases + 1, text[max(longest, 1) :]
+    return phrases
+
+
+@settings(max_examples=300, deadline=None)
+@given(
+    st.text("abc", min_size=1, max_size=60),
+    st.lists(st.text("abcd", min_size=1, max_size=40), min_size=1, max_size=4),
+    st.integers(1, 45),
+)
+def test_phrases_are_the_longest_matches_wherever_the_texts_are_cut(sample, texts, stretch_bytes):
+    counted = SuffixAutomaton.of(sample.encode()).count_phrases(Stretches(*flat_bytes(pa.array(texts)), stretch_bytes))
+    assert counted.tolist() == [phrases_one_by_one(sample, text) for text in texts]
+
+
+def test_a_periodic_text_is_parsed_exactly_although_its_stretches_never_fall_into_step():
+    texts = Stretches(*flat_bytes(pa.array(["a" * 70_000, "a" * 70_001])))
+    assert SuffixAutomaton.of(b"a" * 7).count_phrases(texts).tolist() == [10_000, 10_001]
 
 
 def test_neither_a_large_nor_a_tiny_sample_wins_by_its_size(spark, model):
