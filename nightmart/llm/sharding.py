@@ -3,6 +3,9 @@
 A bucket holds the rows whose hash begins with certain bits. Only a bucket over the byte limit is split, on
 the next bit. So when the corpus grows, the rows of every shard that still fits stay where they are.
 
+The hash begins with bits of the row's key and goes on with bits of the whole row. So the rows of a key stay
+together while they fit one shard, and a key that holds much of the corpus is split like any other bucket.
+
 A bucket's number is a one followed by its bits: 1 holds everything, and n splits into 2n and 2n + 1.
 """
 
@@ -14,24 +17,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightmart.operators.joins import balanced_join, matched
+from nightmart.operators.salting import hashable_columns
 from nightmart.operators.unions import stacked
 from nightmart.sources.locations import Location
 from nightmart.sources.scratch import materialize
 
-_HASH_BITS = 62
+_KEY_BITS, _ROW_BITS = 32, 30
+_HASH_BITS = _KEY_BITS + _ROW_BITS
 _BITS_PER_PASS = 12
 
 
 def build_directory(rows: DataFrame, key: Sequence[str], size: Column, shard_bytes: int) -> DataFrame:
     """One row per non-empty ``shard``: its ``depth`` and ``prefix`` bits, ``rows``, ``bytes`` and ``oversized``.
 
-    ``size`` gives the bytes of a row, with null as 0. Rows with the same ``key``, null included, cannot be
-    parted. If they exceed ``shard_bytes`` on their own, they get a shard that is marked ``oversized``;
-    every other shard fits. An empty table has no shards.
+    ``size`` gives the bytes of a row, with null as 0. A null ``key`` is a key like any other. Every shard fits
+    ``shard_bytes``, unless a single row exceeds it, alone or with the rows that repeat it in every column;
+    that shard is marked ``oversized``. An empty table has no shards.
 
     A pass sums the sizes of twelve more levels at once, and the next one reads only what must still split.
     """
-    pending = rows.select(_address(key).alias("address"), F.coalesce(size.cast("long"), F.lit(0)).alias("bytes"))
+    pending = rows.select(_address(rows, key).alias("address"), F.coalesce(size.cast("long"), F.lit(0)).alias("bytes"))
     shards = []
     for top in range(0, _HASH_BITS, _BITS_PER_PASS):
         bottom = min(top + _BITS_PER_PASS, _HASH_BITS)
@@ -61,13 +66,15 @@ def assign_shards(
     A row is looked up at each depth in use. Beyond ``broadcast_shards`` the directory is joined by a shuffle.
     """
     shards_by_depth = dict(directory.groupBy("depth").count().collect())
-    prefixes = F.explode(F.array(*(_bucket(_address(key), F.lit(depth)) for depth in shards_by_depth or [0])))
-    rows, shards = rows.drop("shard"), directory.select("shard")
+    # Longer than any name in ``rows``, so that it clashes with none.
+    address = "address" + "_" * max(map(len, rows.columns))
+    prefixes = F.explode(F.array(*(_bucket(F.col(address), F.lit(depth)) for depth in shards_by_depth or [0])))
+    rows, shards = rows.withColumn(address, _address(rows, key)).drop("shard"), directory.select("shard")
     if sum(shards_by_depth.values()) <= broadcast_shards:
-        placed = rows.withColumn("shard", prefixes)
+        placed = rows.withColumn("shard", prefixes).drop(address)
         return placed.join(F.broadcast(shards), placed["shard"] == shards["shard"], "left_semi")
-    places = matched(rows.select(*key).distinct().withColumn("shard", prefixes), shards, ["shard"])
-    return balanced_join(rows, places, key, null_safe=True)
+    places = matched(rows.select(address).distinct().withColumn("shard", prefixes), shards, ["shard"])
+    return balanced_join(rows, places, [address]).drop(address)
 
 
 def write_shards(rows: DataFrame, folder: str, key: Sequence[str], size: Column, shard_bytes: int) -> None:
@@ -105,9 +112,11 @@ def _bucket_sizes(sizes: DataFrame, top: int, bottom: int) -> DataFrame:
     return levels.groupBy(_bucket(F.col("lowest"), F.col("depth")).alias("shard"), "depth").agg(*totals)
 
 
-def _address(key: Sequence[str]) -> Column:
+def _address(rows: DataFrame, key: Sequence[str]) -> Column:
     """The number of a row's bucket at the greatest possible depth."""
-    return F.shiftrightunsigned(F.xxhash64(*key), 64 - _HASH_BITS) + 2**_HASH_BITS
+    of_key = F.shiftrightunsigned(F.xxhash64(*key), 64 - _KEY_BITS)
+    of_row = F.shiftrightunsigned(F.xxhash64(*hashable_columns(rows)), 64 - _ROW_BITS)
+    return F.shiftleft(of_key, _ROW_BITS) + of_row + 2**_HASH_BITS
 
 
 def _bucket(address: Column, depth: Column) -> Column:

@@ -41,6 +41,20 @@ def test_only_oversized_buckets_split(uneven):
         assert Counter(row.shard for row in placed.collect()) == {shard.shard: shard.rows for shard in shards}
 
 
+@pytest.mark.parametrize("crowded", ["big", None])
+def test_a_key_with_a_third_of_the_rows_is_split_and_the_others_stay_whole(spark, tmp_path, crowded):
+    sources = [crowded if n % 3 == 0 else f"small{n % 40}" for n in range(600)]
+    docs = documents(spark, ["ten bytes."] * 600, source=sources).withColumn("tags", F.create_map("text", "doc_id"))
+    sharding.write_shards(docs, str(tmp_path), ["source"], F.octet_length("text"), 300)
+    stored, directory = sharding.read_shards(spark, str(tmp_path))
+
+    rows = stored.select("doc_id", "source", "shard").collect()
+    assert sorted(row.doc_id for row in rows) == list(range(600))
+    assert max(Counter(row.shard for row in rows).values()) <= 30 and directory.where("oversized").isEmpty()
+    shards_of_source = Counter(source for source, _ in {(row.source, row.shard) for row in rows})
+    assert shards_of_source.pop(crowded) >= 7 and set(shards_of_source.values()) == {1}
+
+
 def test_growth_leaves_the_shards_that_still_fit_alone(spark):
     directories = (directory_of(documents(spark, ["x"] * count), 50) for count in (700, 800))
     before, after = ({row.prefix for row in directory.collect()} for directory in directories)
