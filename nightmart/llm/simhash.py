@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from nightmart.llm.frames import by_blocks
 from nightmart.llm.hamming import hamming_links
 from nightmart.operators.components import least_connected
-from nightmart.operators.joins import balanced_join
+from nightmart.operators.joins import Crowds, balanced_join
+from nightmart.operators.salting import crowded_keys
 from nightmart.sources.scratch import materialize
 
 SHINGLE_WORDS, MAX_BITS = 4, 4
 
 _SEED = 42
+_KEY_TYPE = "struct<lacks_id: boolean, doc_id: long, hash: long>"
 _SHINGLES_AT_ONCE = 2**16
 
 
@@ -56,10 +58,20 @@ def drop_near_duplicates(
     """Exactly one row of each group, with all its columns: that with the least id.
 
     Null ids come last, and a hash of the text decides between equal ones. An empty table stays empty.
+
+    The texts are joined only to the keys that lose rows, so they do not move while Spark can broadcast those.
     """
-    first = _first_keys(_grouped_codes(_signed(docs, shingle_words, id_col, text_col), max_bits))
+    signed = _signed(docs, shingle_words, id_col, text_col)
+    first = _first_keys(_grouped_codes(signed, max_bits))
+    keys = signed.groupBy("key").count().join(first, "key", "left").withColumn("is_first", F.col("group").isNotNull())
+    losing = materialize(keys.where("count > 1 OR NOT is_first").select("key", "is_first"), "duplicates")
+    repeated_first = materialize(losing.where("is_first").select("key"), "repeats")
+
     rows = docs.select(_row_key(id_col, text_col), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["key"]).join(first, "key", "left_semi").select("row.*")
+    crowds = Crowds(crowded_keys(signed, ["key"]))
+    untouched = balanced_join(rows, losing.select("key"), ["key"], "left_anti", crowds=crowds)
+    repeats = balanced_join(rows, repeated_first, ["key"], "left_semi", crowds=crowds)
+    return untouched.union(repeats.dropDuplicates(["key"])).select("row.*")
 
 
 def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -94,7 +106,7 @@ def _first_keys(codes: DataFrame) -> DataFrame:
 def _row_key(id_col: str, text_col: str) -> Column:
     """Tells rows apart even if their ids are null or repeated, and sorts them by id with nulls last."""
     doc_id, text_hash = F.col(id_col).cast("long"), F.xxhash64(text_col)
-    return F.struct(doc_id.isNull().alias("lacks_id"), doc_id.alias("doc_id"), text_hash.alias("hash")).alias("key")
+    return F.struct(doc_id.isNull(), doc_id, text_hash).cast(_KEY_TYPE).alias("key")
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:

@@ -124,3 +124,12 @@ def test_the_job_equals_brute_force(spark, small_extract):
     codes = {doc["doc_id"]: plain_fingerprint(doc["text"]) for doc in stored_rows(small_extract, "documents")}
     expected = [(doc_id, f"{codes[doc_id]:016x}", least) for doc_id, least in brute_force(codes).items()]
     assert sorted(jobs.near_duplicates(spark, str(small_extract)).collect()) == sorted(expected)
+
+
+@pytest.mark.parametrize("crowded_id", [7, None])
+def test_one_of_a_crowd_of_repeated_rows_stays(either_spark, crowded_id):
+    others = [f"text number {n} of several" for n in range(20)]
+    docs = documents(either_spark, ["one row many times"] * 30 + others * 2, [crowded_id] * 30 + [*range(100, 140)])
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    assert sorted((row.doc_id for row in kept.collect()), key=str) == [*range(100, 120), crowded_id]
