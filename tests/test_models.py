@@ -142,7 +142,10 @@ def test_single_line_orders_teach_and_the_owner_of_all_best_sellers_gets_ten_oth
     owned = {0: range(20), **{buyer: range(40) for buyer in range(1, 6)}}
     rows = [(100 * buyer + product, buyer, product) for buyer, products in owned.items() for product in products]
     suggestions = recommend_products(frame(either_spark, "l_orderkey long, c_custkey long, l_partkey long", rows))
-    assert_same_rows(
-        suggestions.drop("score"),
-        [(0, n + 1, 20 + n, "similar_buyers" if n < 4 else "best_seller") for n in range(10)],
-    )
+    assert_same_rows(suggestions.drop("score"), [(0, n + 1, 20 + n, "similar_buyers") for n in range(10)])
+
+
+def test_products_ordered_together_make_a_rule_however_many_lie_between_them(spark):
+    rows = [*((buyer, buyer, product) for buyer in (1, 2) for product in range(9)), (3, 3, 0)]
+    suggestions = recommend_products(frame(spark, "l_orderkey long, c_custkey long, l_partkey long", rows))
+    assert_same_rows(suggestions, [(3, n, n, round(2 / 3 + 2 / 3, 9), "similar_buyers") for n in range(1, 9)])
