@@ -149,3 +149,15 @@ def test_products_ordered_together_make_a_rule_however_many_lie_between_them(spa
     rows = [*((buyer, buyer, product) for buyer in (1, 2) for product in range(9)), (3, 3, 0)]
     suggestions = recommend_products(frame(spark, "l_orderkey long, c_custkey long, l_partkey long", rows))
     assert_same_rows(suggestions, [(3, n, n, round(2 / 3 + 2 / 3, 9), "similar_buyers") for n in range(1, 9)])
+
+
+def test_the_length_of_a_history_changes_no_rule(spark):
+    history = spark.range(100_001).selectExpr("id AS l_orderkey", "0L AS c_custkey", "id AS l_partkey")
+    # Each pair of consecutive products has one more buyer, so its rule stands or falls with the long history.
+    both = [(200_000 + product, 1 + product // 2, product) for product in range(20)]
+    first_only = [(300_000 + n, 100 + n, 2 * n) for n in range(10)]
+    suggestions = recommend_products(history.union(frame(spark, history.schema, both + first_only)), count=1)
+    assert_same_rows(
+        suggestions.where("c_custkey >= 100"),
+        [(100 + n, 1, 2 * n + 1, 2 / 3 + 2 / 21, "similar_buyers") for n in range(10)],
+    )
