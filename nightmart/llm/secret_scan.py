@@ -23,7 +23,8 @@ MASK = "[SECRET]"
 class Kind:
     """A pattern whose ``group``, which ends the match, is a candidate if it has ``least_length`` characters.
 
-    Base kinds are always reported. The others are too loose for that, and count only if found to be live.
+    Base kinds are always reported. The others are too loose for that, and count only if they look random
+    and are not widely copied.
     """
 
     name: str
@@ -79,7 +80,7 @@ def find_secrets(docs: DataFrame, provenance: Provenance, id_col: str = "doc_id"
 
     - ``example``: widely copied;
     - ``live``: random-looking, and held by one owner at most;
-    - ``suspect``: any other match of a base kind.
+    - ``suspect``: any other match that is random-looking or of a base kind.
 
     There is one row for each row of ``docs``, repeated rows and null ids included. A null or empty text
     has no spans.
@@ -152,7 +153,7 @@ def _spans_by_row(docs: DataFrame, provenance: Provenance, id_col: str, text_col
     earlier = Window.partitionBy(*_ROW).orderBy("start", "kind_no").rowsBetween(Window.unboundedPreceding, -1)
     masked_end = F.when(F.col("verdict") != "example", F.col("end"))
     spans = (
-        judged.where(F.col("is_base") | (F.col("verdict") == "live"))
+        judged.where(F.col("is_base") | (F.col("looks_random") & ~is_example))
         .withColumn("masked_to", F.coalesce(F.max(masked_end).over(earlier), F.lit(0)))
         .where(F.col("is_base") | (F.col("end") > F.col("masked_to")))
     )
