@@ -75,7 +75,8 @@ class Provenance:
 def find_secrets(docs: DataFrame, provenance: Provenance, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id`` and the ``spans`` of its whole text, by start and then kind.
 
-    A span has ``start`` and ``end`` (code points, end exclusive), ``kind``, ``is_base``, the numbers of
+    A span has the ``start`` and ``end`` of its value (code points, end exclusive), the ``match_start`` of its
+    whole pattern, which takes in a name such as ``password=``, its ``kind``, ``is_base``, the numbers of
     ``repositories`` and ``owners`` that hold the same string anywhere in ``docs``, and a ``verdict``:
 
     - ``example``: widely copied;
@@ -157,7 +158,9 @@ def _spans_by_row(docs: DataFrame, provenance: Provenance, id_col: str, text_col
         .withColumn("masked_to", F.coalesce(F.max(masked_end).over(earlier), F.lit(0)))
         .where(F.col("is_base") | (F.col("end") > F.col("masked_to")))
     )
-    span = F.struct("start", "kind_no", "end", "kind", "is_base", "verdict", "repositories", "owners", "masked_to")
+    span = F.struct(
+        "start", "kind_no", "end", "kind", "is_base", "verdict", "repositories", "owners", "masked_to", "match_start"
+    )
     return materialize(spans.groupBy(*_ROW).agg(F.array_sort(F.collect_list(span)).alias("spans")), "spans")
 
 
@@ -190,6 +193,7 @@ def _matches(number: int, kind: Kind) -> Column:
             F.lit(number).alias("kind_no"),
             place.alias("place"),
             (F.length(gap) + F.length(found[place])).alias("advance"),
+            F.length(found[place]).alias("match_length"),
             _value(found[place], kind).alias("value"),
         ),
     )
@@ -208,6 +212,7 @@ def _located(candidates: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("end", end)
         .withColumn("start", F.col("end") - F.col("length"))
+        .withColumn("match_start", F.col("end") - F.col("match_length"))
         .where(F.col("length") >= F.get(F.lit([kind.least_length for kind in KINDS]), "kind_no"))
     )
 
