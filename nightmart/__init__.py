@@ -1,8 +1,15 @@
 """A layered warehouse on PySpark: nightly files to RAW, CORE, a star mart and a dashboard."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from nightmart.plans.dashboard import read_dashboard
 from nightmart.plans.nightly import run_night
 from nightmart.session import build_session
 from nightmart.warehouse import Warehouse
 
 __all__ = ["Warehouse", "build_session", "read_dashboard", "run_night"]
+
+# Task code travels with the job, so executors need NumPy and Arrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import date, timedelta
 from pathlib import Path
 from unittest.mock import patch
@@ -79,3 +79,18 @@ def rows_scanned(rows: DataFrame) -> int:
     """How many rows the files give up to a plan without joins or shuffles, before its filters."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+@contextmanager
+def shuffle_files(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the sizes of the shuffle files written in it."""
+    folders = list(spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier, sizes = files(), []
+    yield sizes
+    for file in files() - earlier:
+        with suppress(FileNotFoundError):
+            sizes.append(file.stat().st_size)

@@ -1,9 +1,12 @@
 """The models on held-out data, and on inputs with next to nothing to learn from."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import permutations
+from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,9 +15,11 @@ from nightmart.jobs import models
 from nightmart.models.lateness import score_lateness
 from nightmart.models.recommendations import recommend_products
 from nightmart.models.segments import with_clusters
+from nightmart.operators.buckets import BUCKET_ROWS
+from nightmart.operators.number_lists import packed, unpacked
 from nightmart.plans.star import FACT
 from nightmart.sources.extract import Extract
-from tests.building import column, frame, night
+from tests.building import column, frame, night, shuffle_files
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -161,3 +166,38 @@ def test_the_length_of_a_history_changes_no_rule(spark):
         suggestions.where("c_custkey >= 100"),
         [(100 + n, 1, 2 * n + 1, 2 / 3 + 2 / 21, "similar_buyers") for n in range(10)],
     )
+
+
+def test_scores_equal_brute_force_when_pairs_and_buyers_are_spread_over_many_buckets(spark):
+    random = Random(0)
+    owned = [{0, *random.sample(range(120), size)} for size in [0, 110, 70, 120, *[5] * 90]] + [{7}, {500}]
+    buyers = Counter(product for products in owned for product in products)
+    shared = Counter(pair for products in owned for pair in permutations(products, 2))
+    rules = {(a, b): both / buyers[a] for (a, b), both in shared.items() if both >= 2 and both / buyers[a] >= 0.05}
+    expected = []
+    for buyer, products in enumerate(owned):
+        sums = {b: sum(rules.get((a, b), 0) for a in products) for b in buyers.keys() - products}
+        best = sorted((-round(total + buyers[b] / len(owned), 9), b) for b, total in sums.items())[:10]
+        for position, (score, b) in enumerate(best, 1):
+            expected.append((buyer, position, b, -score, "similar_buyers" if sums[b] else "best_seller"))
+
+    session = spark.newSession()
+    session.conf.set(BUCKET_ROWS, 500)
+    rows = [(buyer, product) for buyer, products in enumerate(owned) for product in products]
+    assert_same_rows(recommend_products(frame(session, "c_custkey long, l_partkey long", rows)), expected)
+
+
+def test_applied_rules_are_not_shuffled_row_by_row(spark):
+    # Two buyers have all 400 products, so the one purchase of each other buyer meets 399 rules.
+    fact = spark.range(8000).selectExpr("id + 2 AS c_custkey", "id % 400 AS l_partkey")
+    fact = fact.union(spark.range(800).selectExpr("id % 2", "id DIV 2"))
+    with shuffle_files(spark) as sizes:
+        assert recommend_products(fact).count() == 80_000
+    assert 0 < sum(sizes) < 12 * 2**20
+
+
+def test_packed_lists_keep_every_number_and_take_two_bytes_for_a_near_one():
+    far = [0, 0, 32_767, 65_535, 2**30, 2**31 - 2**15, 2**33, 2**33]
+    lists = packed(pa.table({"key": [2] * len(far) + [1] * 100, "number": [*far[::-1], *range(0, 3000, 30)]}))
+    assert unpacked(lists).tolist() == [*range(0, 3000, 30), *far]
+    assert lists["size"].to_pylist() == [100, len(far)] and len(lists["numbers"][0].as_py()) == 200
