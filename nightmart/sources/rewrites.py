@@ -18,6 +18,9 @@ from nightmart.sources.tables import REMAINDER, Batch, Table
 # The tag of a batch whose rows a compaction has moved into a later one.
 MERGED = "merged"
 
+# One task sorts a whole file in memory, where its rows can take ten times their stored size or more.
+FILE_ROWS = 2_000_000
+
 
 def delete_rows(table: Table, condition: Column) -> None:
     """Rewrite just the batches that have rows meeting ``condition``, each in one step. A rerun finishes the rest."""
@@ -46,13 +49,15 @@ def roll_back(table: Table, keep: int) -> DataFrame:
     return table.spark.read.schema(table.schema).option("recursiveFileLookup", True).parquet(*folders)
 
 
-def compact(table: Table, file_bytes: int) -> None:
+def compact(table: Table, file_bytes: int, file_rows: int = FILE_ROWS) -> None:
     """Rewrite the table as files of about ``file_bytes``, if that at least halves their number.
 
-    Each file gets its own range of the first column. Readers see the old version until the new one is whole.
+    Files are made smaller where they would hold more than about ``file_rows`` rows. Each file gets its own
+    range of the first column. Readers see the old version until the new one is whole.
     """
     batches = table.stored_batches()
-    files = math.ceil(sum(batch.folder.size() for batch in batches if batch.rows) / file_bytes)
+    stored_bytes = sum(batch.folder.size() for batch in batches if batch.rows)
+    files = math.ceil(max(stored_bytes / file_bytes, table.row_count() / file_rows))
     if not 0 < 2 * files <= file_count(table):
         return
     # The rows of a very common key are parted by where they lay before.

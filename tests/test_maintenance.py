@@ -11,7 +11,7 @@ from nightmart.cli import main
 from nightmart.feeds import FEEDS, LINEITEM, ORDERS, SUPPLIER
 from nightmart.jobs import maintenance as jobs
 from nightmart.plans.ingestion import promote_pending
-from nightmart.plans.maintenance import compact_warehouse, core_and_mart, retract_night
+from nightmart.plans.maintenance import FILE_BYTES, compact_warehouse, core_and_mart, retract_night
 from nightmart.plans.repairs import replay_quarantine
 from nightmart.plans.star import MART
 from nightmart.session import side_by_side
@@ -110,6 +110,15 @@ def test_compacted_files_are_bounded_in_size_even_with_one_key(spark, folder):
     assert all(file.size() < 600_000 for file in table.stored_batches()[0].folder.children())
 
 
+def test_rows_that_compress_to_almost_nothing_are_not_all_sorted_by_one_task(spark, folder):
+    rows = spark.range(0, 4_200_000, 1, 30).select((F.col("id") % 100).alias("key"))
+    table = Table(folder, rows.schema, sorted_by="key")
+    table.append(rows)
+    compact(table, FILE_BYTES)
+    sizes = column(table.read().groupBy("_metadata.file_path").count(), "count")
+    assert len(sizes) == 3 and max(sizes) <= 2_000_000 and sum(sizes) == 4_200_000
+
+
 def test_the_compaction_drill_ends_with_the_tables_of_a_plain_replay(spark, odd_extract):
     rows = jobs.compact_warehouse(spark, odd_extract).collect()
     assert len(rows) == 15 and all(row.files_before >= row.files_after == 1 for row in rows)
