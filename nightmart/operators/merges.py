@@ -11,9 +11,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightmart.operators.joins import unmatched
+from nightmart.operators.joins import NO_CROWDS, balanced_join, unmatched
 from nightmart.operators.key_filter import narrowed, sifted
-from nightmart.operators.sizing import is_broadcast
+from nightmart.operators.sizing import is_broadcast, is_small
+from nightmart.sources.scratch import materialize
 
 _COPIES_PER_RUN = 100_000
 
@@ -22,8 +23,19 @@ def new_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str], null_safe:
     """What an insert-only merge adds: every row whose key is not stored, copies included.
 
     Unless ``null_safe``, a key with a null in it is never found, so its rows are always new.
+
+    Of many ``rows`` only the keys are compared. Whole rows are shuffled at most where their key may be stored.
     """
-    return unmatched(rows, narrowed(stored.select(*key), rows, key), key, null_safe)
+    known = narrowed(stored.select(*key), rows, key)
+    if is_small(rows) or set(rows.columns) == set(key):
+        return unmatched(rows, known, key, null_safe)
+    arriving = rows.select(*key).distinct()
+    known = balanced_join(known.distinct(), arriving, key, "left_semi", null_safe=null_safe, crowds=NO_CROWDS)
+    known = materialize(known, "known_keys")
+    if is_broadcast(known):
+        return unmatched(rows, known, key, null_safe)
+    doubtful, fresh = sifted(rows, known, key)
+    return fresh.union(unmatched(doubtful, known, key, null_safe))
 
 
 def new_whole_rows(rows: DataFrame, stored: DataFrame, null_safe: bool = False) -> DataFrame:

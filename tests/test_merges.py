@@ -14,10 +14,19 @@ from nightmart.plans.gains import gains_from, missing_rows
 from nightmart.plans.mart import build_mart, refresh_mart, repair, stored
 from nightmart.plans.star import DIM_LINEITEM, DIM_LINEITEM_BY_LINE, FACT, NULL_SAFE_FACT
 from nightmart.sources.extract import Extract
-from tests.building import column, crash_at_commit, frame, night
+from nightmart.sources.scratch import materialize
+from tests.building import column, crash_at_commit, frame, night, shuffle_files
 from tests.comparing import assert_same_rows
 
 
+def bulky_rows(spark, feed):
+    """4,000 stored CORE rows with keys from 0 and comments that take 4 MB."""
+    comment = F.concat(*(F.sha2(F.concat_ws(" ", "id", F.lit(part)), 512) for part in range(8)))
+    values = {**dict.fromkeys(feed.key, F.col("id")), feed.columns[-1]: comment}
+    columns = (values.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in feed.core_schema)
+    return materialize(spark.range(4000).select(*columns), "bulky")
+
+
 @pytest.mark.parametrize(("null_safe", "nulls"), [(False, [(1, None)]), (True, [])])
 def test_an_insert_only_merge_adds_all_copies_of_unseen_keys(either_spark, null_safe, nulls):
     present = frame(either_spark, "a long, b long", [(1, 1), (1, 1), (1, None), (9, 9)])
@@ -177,3 +186,11 @@ def test_closed_versions_are_written_once_even_if_a_night_stops_midway(spark, wa
     assert column(history.read(), "valid_to") == [None, night(2), night(3), night(4)]
     assert column(history.recent.read(), "c_name") == ["name 3", "name 4"]
     assert first_files and first_files < set(history.closed.read().inputFiles())
+
+
+def test_a_merge_by_line_shuffles_the_keys_of_new_lines_but_not_the_lines(spark_at_scale):
+    lines = bulky_rows(spark_at_scale, LINEITEM)
+    with shuffle_files(spark_at_scale) as sizes:
+        added = new_rows(lines, lines.where("l_orderkey % 100 = 0"), LINEITEM.key)
+        assert_same_rows(added, lines.where("l_orderkey % 100 != 0").collect())
+    assert sum(sizes) < 2**20
