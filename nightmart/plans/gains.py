@@ -17,7 +17,6 @@ from nightmart.operators.merges import new_rows, new_whole_rows
 from nightmart.operators.sizing import is_small
 from nightmart.operators.unions import stacked
 from nightmart.plans.star import FACT, Core, MartTable
-from nightmart.sources.scratch import materialize_if_large
 from nightmart.sources.tables import Table
 
 _ORDER = ["l_orderkey"]
@@ -41,10 +40,10 @@ def gains_from(arrived: Core, table: MartTable, stored: Table, core: Core) -> Da
         return _fact_gains({feed: arrived[feed] for feed in FACT.feeds if feed in arrived}, table, stored, core)
     if table.base not in arrived:
         return stored.read([])
-    unseen = new_rows(arrived[table.base], stored.read(), table.merge_key, table.null_safe)
-    if table.lookups:
-        unseen = materialize_if_large(unseen.select(*table.columns_read(table.base)), "unseen")
-    return table.rows(table.around(unseen, core))
+    # Crowded keys and reachable parents are found from all arrivals, so the unseen ones are computed only once.
+    rows = arrived[table.base]
+    unseen = new_rows(rows, stored.read(), table.merge_key, table.null_safe)
+    return table.rows({**table.around(rows, core), table.base: unseen}, census=rows)
 
 
 def _fact_gains(arrived: Core, table: MartTable, stored: Table, core: Core) -> DataFrame:

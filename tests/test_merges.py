@@ -194,3 +194,12 @@ def test_a_merge_by_line_shuffles_the_keys_of_new_lines_but_not_the_lines(spark_
         added = new_rows(lines, lines.where("l_orderkey % 100 = 0"), LINEITEM.key)
         assert_same_rows(added, lines.where("l_orderkey % 100 != 0").collect())
     assert sum(sizes) < 2**20
+
+
+def test_unseen_lines_meet_their_offers_without_being_copied_first(spark_at_scale, tmp_path):
+    warehouse, lines = Warehouse(spark_at_scale, tmp_path), bulky_rows(spark_at_scale, LINEITEM)
+    core = {LINEITEM: lines, PARTSUPP: frame(spark_at_scale, PARTSUPP.core_schema, [])}
+    build_mart(warehouse, core | {LINEITEM: lines.where("l_orderkey < 10")}, [DIM_LINEITEM])
+    gains = gains_from({LINEITEM: lines}, DIM_LINEITEM, stored(warehouse, DIM_LINEITEM), core)
+    assert column(gains, "l_orderkey") == list(range(10, 4000))
+    assert set(lines.inputFiles()) <= set(gains.inputFiles())
