@@ -12,7 +12,7 @@ from nightmart.operators.merges import new_rows, new_whole_rows
 from nightmart.plans import customers
 from nightmart.plans.gains import gains_from, missing_rows
 from nightmart.plans.mart import build_mart, refresh_mart, repair, stored
-from nightmart.plans.star import DIM_LINEITEM, DIM_LINEITEM_BY_LINE, FACT, NULL_SAFE_FACT
+from nightmart.plans.star import DIM_LINEITEM, DIM_LINEITEM_BY_LINE, DIM_ORDERS, FACT, NULL_SAFE_FACT
 from nightmart.sources.extract import Extract
 from nightmart.sources.scratch import materialize
 from tests.building import column, crash_at_commit, frame, night, shuffle_files
@@ -203,3 +203,12 @@ def test_unseen_lines_meet_their_offers_without_being_copied_first(spark_at_scal
     gains = gains_from({LINEITEM: lines}, DIM_LINEITEM, stored(warehouse, DIM_LINEITEM), core)
     assert column(gains, "l_orderkey") == list(range(10, 4000))
     assert set(lines.inputFiles()) <= set(gains.inputFiles())
+
+
+def test_a_refresh_appends_new_orders_without_shuffling_them(spark_at_scale, tmp_path):
+    warehouse, orders = Warehouse(spark_at_scale, tmp_path), bulky_rows(spark_at_scale, ORDERS)
+    build_mart(warehouse, {ORDERS: orders.where("o_orderkey < 10")}, [DIM_ORDERS])
+    with shuffle_files(spark_at_scale) as sizes:
+        refresh_mart(warehouse, {ORDERS: orders}, [DIM_ORDERS], arrived={ORDERS: orders.where("o_orderkey >= 5")})
+    assert column(stored(warehouse, DIM_ORDERS).read(), "o_orderkey") == list(range(4000))
+    assert sum(sizes) < 2**20
