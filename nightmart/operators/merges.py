@@ -38,6 +38,14 @@ def new_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str], null_safe:
     return fresh.union(unmatched(doubtful, known, key, null_safe))
 
 
+def few_new_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str], null_safe: bool = False) -> DataFrame:
+    """The same as :func:`new_rows`, for ``rows`` of which most are stored: only those that may be new are shuffled."""
+    if is_small(rows):
+        return unmatched(rows, stored, key, null_safe)
+    unknown = materialize(unmatched(rows.select(*key).distinct(), stored, key, null_safe, crowds=NO_CROWDS), "new_keys")
+    return balanced_join(narrowed(rows, unknown, key), unknown, key, "left_semi", null_safe=True)
+
+
 def new_whole_rows(rows: DataFrame, stored: DataFrame, null_safe: bool = False) -> DataFrame:
     """What an insert-only merge on all columns adds.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from nightmart.feeds import CUSTOMER, LINEITEM, NATION, ORDERS, Feed
 from nightmart.operators.joins import matched, unmatched
 from nightmart.operators.key_filter import KeyFilter, narrowed, reachable
-from nightmart.operators.merges import new_rows, new_whole_rows
+from nightmart.operators.merges import few_new_rows, new_rows, new_whole_rows
 from nightmart.operators.sizing import is_small
 from nightmart.operators.unions import stacked
 from nightmart.plans.star import FACT, Core, MartTable
@@ -31,6 +31,13 @@ def missing_rows(table: MartTable, present: DataFrame, core: Core) -> DataFrame:
     return table.rows({**core, table.base: unmatched(core[table.base], present, table.merge_key, table.null_safe)})
 
 
+def gains_from_all(table: MartTable, present: DataFrame, core: Core) -> DataFrame:
+    """The missing rows when the arrivals are not known. A dimension finds them by its keys alone."""
+    if table.name == FACT.name:
+        return missing_rows(table, present, core)
+    return table.rows({**core, table.base: few_new_rows(core[table.base], present, table.merge_key, table.null_safe)})
+
+
 def gains_from(arrived: Core, table: MartTable, stored: Table, core: Core) -> DataFrame:
     """The missing rows of ``stored``, given at least the rows that ``core`` has gained since its last write.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from nightmart.feeds import Feed
 from nightmart.operators.merges import differences
-from nightmart.plans.gains import gains_from, missing_rows
+from nightmart.plans.gains import gains_from, gains_from_all
 from nightmart.plans.star import MART, Core, MartTable
 from nightmart.session import side_by_side
 from nightmart.sources.scratch import temporary_scratch
@@ -82,7 +82,8 @@ def refresh_mart(
         elif batch in target.batches():
             target.register()
         elif arrived is None:
-            target.append(missing_rows(table, target.read(), core), batch, table.rule)
+            with temporary_scratch(warehouse.spark):
+                target.append(gains_from_all(table, target.read(), core), batch, table.rule)
         else:
             with temporary_scratch(warehouse.spark):
                 target.append(gains_from(arrived, table, target, core), batch, table.rule)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from nightmart import Warehouse
 from nightmart.feeds import CUSTOMER, LINEITEM, NATION, ORDERS, PARTSUPP
-from nightmart.operators.merges import new_rows, new_whole_rows
+from nightmart.operators.merges import few_new_rows, new_rows, new_whole_rows
 from nightmart.plans import customers
 from nightmart.plans.gains import gains_from, missing_rows
 from nightmart.plans.mart import build_mart, refresh_mart, repair, stored
@@ -33,6 +33,7 @@ def test_an_insert_only_merge_adds_all_copies_of_unseen_keys(either_spark, null_
     rows = frame(either_spark, "a long, b long", [(1, 1), (1, 2), (1, 2), (1, None)])
     expected = [(1, 2), (1, 2), *nulls]
     assert_same_rows(new_rows(rows, present, ["a", "b"], null_safe), expected)
+    assert_same_rows(few_new_rows(rows, present, ["a", "b"], null_safe), expected)
     assert_same_rows(new_whole_rows(rows, present, null_safe), expected)
 
 
@@ -212,3 +213,13 @@ def test_a_refresh_appends_new_orders_without_shuffling_them(spark_at_scale, tmp
         refresh_mart(warehouse, {ORDERS: orders}, [DIM_ORDERS], arrived={ORDERS: orders.where("o_orderkey >= 5")})
     assert column(stored(warehouse, DIM_ORDERS).read(), "o_orderkey") == list(range(4000))
     assert sum(sizes) < 2**20
+
+
+def test_a_merge_of_all_of_core_does_not_shuffle_the_rows_that_are_stored_already(spark_at_scale, tmp_path):
+    warehouse, orders = Warehouse(spark_at_scale, tmp_path), bulky_rows(spark_at_scale, ORDERS)
+    build_mart(warehouse, {ORDERS: orders.where("o_orderkey % 100 != 0")}, [DIM_ORDERS])
+    with shuffle_files(spark_at_scale) as sizes:
+        refresh_mart(warehouse, {ORDERS: orders}, [DIM_ORDERS], "all")
+    added = stored(warehouse, DIM_ORDERS).read(["all"])
+    assert_same_rows(added, orders.where("o_orderkey % 100 = 0").select(*DIM_ORDERS.columns).collect())
+    assert sum(sizes) < 2**20
