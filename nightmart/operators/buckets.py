@@ -1,4 +1,4 @@
-"""Work on buckets of many narrow rows, for results that are far larger than the tables they come from.
+"""Work on buckets of many rows, for shuffles that would be far larger than the tables they come from.
 
 Spark shuffles a row as a whole, which takes several times the bytes of the same values in compressed columns.
 """
@@ -7,19 +7,25 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 Compute = Callable[[pa.Table], pa.Table]
+Meet = Callable[[pa.Table, Iterator[pa.Table]], Iterator[pa.RecordBatch]]
+Keyed = tuple[DataFrame, list[Column | str]]
 
 BUCKET_ROWS = "spark.nightmart.bucketRows"
 
 _DEFAULT_BUCKET_ROWS = 1_000_000
 _BUCKETS_PER_TASK = 16
+_WIDE_BLOCKS_PER_BUCKET = 4
 
 
 def bucket_rows(rows: DataFrame) -> int:
@@ -45,18 +51,38 @@ def by_compressed_bucket(
 
     ``combine`` may merge the rows of a block before the shuffle. It has to keep their ``bucket`` column.
     """
-    buckets, block_rows = _bucket_count(rows, volume), bucket_rows(rows)
-
-    def wrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_parcels(combine(block)) for block in _blocks(batches, block_rows))
+    buckets = _bucket_count(rows, volume)
 
     def unwrap(parcels: pa.Table) -> pa.Table:
-        options = pa.ipc.IpcReadOptions(use_threads=False)
-        parts = (pa.ipc.open_stream(parcel.as_py(), options=options).read_all() for parcel in parcels["parcel"])
-        return compute(pa.concat_tables(parts).combine_chunks())
+        return compute(pa.concat_tables(map(_opened, parcels["parcel"])).combine_chunks())
+
+    return _computed(_wrapped(rows, key, buckets, bucket_rows(rows), combine), buckets, unwrap, schema)
 
-    wrapped = _with_bucket(rows, key, buckets).mapInArrow(wrap, "bucket int, parcel binary")
-    return _computed(wrapped, buckets, unwrap, schema)
+
+def by_shared_bucket(held: Keyed, streamed: Keyed, volume: int, meet: Meet, schema: StructType) -> DataFrame:
+    """Shuffle two wide tables of ``volume`` rows together as compressed columns, so that equal keys share a bucket.
+
+    ``meet`` gets all ``held`` rows of a bucket at once, and its ``streamed`` rows a block at a time.
+    """
+    rows, _ = held
+    buckets = max(_bucket_count(rows, volume), rows.sparkSession.sparkContext.defaultParallelism)
+    block_rows = math.ceil(bucket_rows(rows) / _WIDE_BLOCKS_PER_BUCKET)
+    held_schema = to_arrow_schema(rows.schema)
+
+    def unwrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parcels = (pair for batch in batches for pair in zip(batch["is_streamed"].to_pylist(), batch["parcel"]))
+        table = held_schema.empty_table()
+        for is_streamed, side in groupby(parcels, itemgetter(0)):
+            parts = (part for _, parcel in side for part in _opened(parcel).to_batches())
+            if is_streamed:
+                yield from meet(table, _blocks(parts, block_rows))
+            else:
+                table = pa.Table.from_batches(parts)
+
+    first = _wrapped(*held, buckets, block_rows).withColumn("is_streamed", F.lit(False))
+    second = _wrapped(*streamed, buckets, block_rows).withColumn("is_streamed", F.lit(True))
+    both = first.union(second).repartitionById(buckets, "bucket")
+    return both.sortWithinPartitions("is_streamed").mapInArrow(unwrap, schema)
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
@@ -76,6 +102,15 @@ def _with_bucket(rows: DataFrame, key: list[Column | str], buckets: int) -> Data
     return rows.withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
 
 
+def _wrapped(
+    rows: DataFrame, key: list[Column | str], buckets: int, block_rows: int, combine: Compute = lambda block: block
+) -> DataFrame:
+    def wrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_parcels(combine(block)) for block in _blocks(batches, block_rows))
+
+    return _with_bucket(rows, key, buckets).mapInArrow(wrap, "bucket int, parcel binary")
+
+
 def _computed(rows: DataFrame, buckets: int, compute: Compute, schema: str) -> DataFrame:
     # The number of tasks is fixed, since adaptive execution would size them by their compressed input.
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -101,8 +136,20 @@ def _parcels(block: pa.Table) -> pa.RecordBatch:
     starts, parcels = run_starts(buckets), []
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for start, stop in pairwise([*starts, len(rows)]):
-        parcel = pa.BufferOutputStream()
-        with pa.ipc.new_stream(parcel, rows.schema, options=options) as writer:
-            writer.write_table(rows[start:stop])
+        parcel, content = pa.BufferOutputStream(), _with_texts_numbered(rows[start:stop])
+        with pa.ipc.new_stream(parcel, content.schema, options=options) as writer:
+            writer.write_table(content)
         parcels.append(parcel.getvalue().to_pybytes())
     return pa.record_batch({"bucket": buckets[starts], "parcel": parcels})
+
+
+def _with_texts_numbered(rows: pa.Table) -> pa.Table:
+    """Keep each different text once, since the offsets of repeated ones hardly compress."""
+    columns = [values.dictionary_encode() if pa.types.is_string(values.type) else values for values in rows.columns]
+    return pa.table(columns, rows.column_names)
+
+
+def _opened(parcel: pa.BinaryScalar) -> pa.Table:
+    rows = pa.ipc.open_stream(parcel.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+    types = (kind.value_type if pa.types.is_dictionary(kind) else kind for kind in rows.schema.types)
+    return rows.cast(pa.schema(zip(rows.column_names, types)))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from nightmart.operators.salting import NO_KEYS, crowded_keys, is_integer, key_hash, with_salt
 from nightmart.operators.sizing import is_broadcast, is_small
+from nightmart.operators.wide_joins import wide_left_join
 
 # Join columns: names that both sides share, or a mapping from the left side's to the right side's.
 On = Sequence[str] | Mapping[str, str]
@@ -57,6 +58,17 @@ def lookup(
     return joined
 
 
+def wide_lookup(rows: DataFrame, parents: DataFrame, on: Mapping[str, str], census: DataFrame) -> DataFrame:
+    """A :func:`lookup` by integer keys for wide rows that are stored whole. If they are shuffled, then compressed.
+
+    ``census`` has about the keys of ``rows``, and is cheap to count and to sample.
+    """
+    crowded = crowded_keys(census, list(on))
+    if is_small(rows) or is_broadcast(parents) or crowded_keys(parents, list(on.values())):
+        return lookup(rows, (parents, on), crowded=crowded)
+    return wide_left_join(rows, parents, on, census.count() + parents.count(), crowded)
+
+
 def unmatched(
     rows: DataFrame, others: DataFrame, on: On, null_safe: bool = False, *, crowds: Crowds | None = None
 ) -> DataFrame:

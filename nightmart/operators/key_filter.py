@@ -22,6 +22,9 @@ _BROADCAST_BYTES_PER_WORD = 40
 # With more of its bits set, over a sixth of all other keys would pass.
 _FULLEST = 0.4
 _MOST_RANGES = 32
+_FEW_KEYS = 100_000
+# With fewer parents for each child, making a filter shuffles more than applying it saves.
+_PARENTS_PER_CHILD = 4
 
 
 class KeyFilter:
@@ -41,9 +44,10 @@ class KeyFilter:
         self._types = [field.dataType for field in keys.schema]
         self._is_ranged = is_integer(keys, keys.columns[0])
 
-        lead = self._lead(keys.columns)
-        placed = keys.select(*self._place(keys.columns), lead, _rounded(lead)).toDF("word", "bits", "lead", "stretch")
-        groups = placed.groupingSets([["word"], ["stretch"]], "word", "stretch")
+        # A key counts towards a word and towards a stretch. The many words are shuffled without the key itself.
+        lead, (word, bits) = self._lead(keys.columns), self._place(keys.columns)
+        entries = F.array(_entry(word=word, bits=bits), _entry(stretch=_rounded(lead), lead=lead))
+        groups = keys.select(F.inline(entries)).groupBy("word", "stretch")
         summary = groups.agg(F.bit_or("bits").alias("bits"), F.min("lead").alias("low"), F.max("lead").alias("high"))
         summary = materialize(summary, "key_filter")
 
@@ -55,6 +59,7 @@ class KeyFilter:
         used, ones = table.agg(F.count("*"), F.sum(F.bit_count("filter_bits"))).first() if stretches else (0, 0)
         is_worthwhile = 0 < used * _BROADCAST_BYTES_PER_WORD <= budget and ones <= _FULLEST * 64 * self._size
         self._words = F.broadcast(table) if is_worthwhile else None
+        self.has_few_keys = ones <= 2 * _FEW_KEYS
 
     def passing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose ``key`` may be among the keys."""
@@ -68,9 +73,14 @@ class KeyFilter:
         return rows.join(self._words, self._is_set(key) & self._in_range(key), "left_anti")
 
     def keep(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The passing rows. If they are few they are stored, to be found only once and planned by their true size."""
+        """The passing rows. If a Bloom filter chose them they are stored, to be found once and planned by their size.
+
+        Only the rows of a few keys are worth a shuffle that gathers them into fewer files.
+        """
         passing = self.passing(rows, key)
-        return passing if self._words is None else materialize(in_few_files(passing), "sifted")
+        if self._words is None:
+            return passing
+        return materialize(in_few_files(passing) if self.has_few_keys else passing, "sifted")
 
     def _in_range(self, key: Sequence[str]) -> Column:
         lead = self._lead(key)
@@ -114,11 +124,16 @@ def reachable(parents: DataFrame, children: DataFrame, on: Mapping[str, str]) ->
     ``on`` maps the children's columns to the parents' key.
     """
     wanted, key = children.select(*on), list(on.values())
-    if is_small(parents) or estimated_bytes(wanted) > estimated_bytes(parents.select(*key)):
+    if is_small(parents) or _PARENTS_PER_CHILD * estimated_bytes(wanted) > estimated_bytes(parents.select(*key)):
         return parents
     return KeyFilter(wanted).keep(parents, key)
 
 
+def _entry(**values: Column) -> Column:
+    names = ("word", "bits", "stretch", "lead")
+    return F.struct(*(values.get(name, F.lit(None)).cast("long").alias(name) for name in names))
+
+
 def _rounded(number: Column) -> Column:
     """A long with only its nine leading bits, which leaves under 30,000 different values."""
     shift = F.greatest(F.floor(F.log2(F.abs(number.cast("double")))) - 8, F.lit(0)).cast("int")

@@ -50,7 +50,7 @@ def gains_from(arrived: Core, table: MartTable, stored: Table, core: Core) -> Da
     # Crowded keys and reachable parents are found from all arrivals, so the unseen ones are computed only once.
     rows = arrived[table.base]
     unseen = new_rows(rows, stored.read(), table.merge_key, table.null_safe)
-    return table.rows({**table.around(rows, core), table.base: unseen}, census=rows)
+    return table.rows_to_store({**table.around(rows, core), table.base: unseen}, census=rows)
 
 
 def _fact_gains(arrived: Core, table: MartTable, stored: Table, core: Core) -> DataFrame:
@@ -67,8 +67,10 @@ def _fact_gains(arrived: Core, table: MartTable, stored: Table, core: Core) -> D
         repeats, orders = stored.read([]), [*orders, present.where(FACT.is_unresolved()).select(*_ORDER)]
     touched = KeyFilter(stacked(keys.toDF(*_ORDER) for keys in orders))
     headers = touched.keep(_keys(ORDERS, core), ORDERS.key)
+    # Many lines go straight into their join: a stored copy would not change its plan.
+    sift = touched.keep if touched.has_few_keys else touched.passing
     near = {
-        LINEITEM: touched.keep(_keys(LINEITEM, core), _ORDER),
+        LINEITEM: sift(_keys(LINEITEM, core), _ORDER),
         ORDERS: headers,
         CUSTOMER: reachable(_keys(CUSTOMER, core), headers, {"o_custkey": "c_custkey"}),
         NATION: core[NATION],

@@ -56,7 +56,7 @@ def build_mart(
 
     def build(table: MartTable) -> None:
         census = raw[table.base] if raw else None
-        stored(warehouse, table).replace(table.rows(core, census=census), batch, table.rule)
+        stored(warehouse, table).replace(table.rows_to_store(core, census), batch, table.rule)
 
     side_by_side(warehouse.spark, build, tables)
 

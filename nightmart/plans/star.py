@@ -25,7 +25,7 @@ from nightmart.feeds import (
     Feed,
     core_schema_of,
 )
-from nightmart.operators.joins import lookup
+from nightmart.operators.joins import lookup, wide_lookup
 from nightmart.operators.key_filter import reachable
 from nightmart.operators.salting import NO_KEYS, crowded_keys
 
@@ -39,7 +39,8 @@ class MartTable:
 
     ``lookups`` is a chain: each parent feed comes with the columns of the feed before it that hold
     its key. A refresh adds the rows whose ``merge_key`` is not stored yet, where null equals null
-    only if ``null_safe``. A table without a merge key is reloaded whole.
+    only if ``null_safe``. A table without a merge key is reloaded whole. One that ``is_wide`` carries
+    many columns through a single lookup.
     """
 
     name: str
@@ -49,6 +50,7 @@ class MartTable:
     merge_key: tuple[str, ...] = ()
     null_safe: bool = False
     resolved_by: str | None = None
+    is_wide: bool = False
 
     @property
     def schema(self) -> StructType:
@@ -84,6 +86,14 @@ class MartTable:
             crowded = crowded_keys(census, link)
         return lookup(base, *self.parents(core), distinct=distinct, crowded=crowded).select(*self.columns)
 
+    def rows_to_store(self, core: Core, census: DataFrame | None = None) -> DataFrame:
+        """The same as :meth:`rows`, planned for a reader of every column."""
+        if not self.is_wide:
+            return self.rows(core, census=census)
+        base = core[self.base].select(*self.columns_read(self.base))
+        [(parents, on)] = self.parents(core)
+        return wide_lookup(base, parents, on, base if census is None else census).select(*self.columns)
+
     def parents(self, core: Core) -> list[tuple[DataFrame, dict[str, str]]]:
         """The rows and the join columns of each lookup, ready for :func:`lookup`."""
         return [
@@ -132,6 +142,7 @@ DIM_LINEITEM = MartTable(
     lookups=((PARTSUPP, ("l_partkey", "l_suppkey")),),
     merge_key=("l_orderkey",),
     resolved_by="ps_supplycost",
+    is_wide=True,
 )
 DIM_ORDERS = MartTable("dim_orders", ORDERS, _all_but(ORDERS, "o_custkey"), merge_key=ORDERS.key)
 DIM_CUSTOMER = MartTable("dim_customer", CUSTOMER, _all_but(CUSTOMER, "c_nationkey"), merge_key=CUSTOMER.key)

@@ -1,15 +1,19 @@
 """Joins spread crowded keys over tasks, and return what Spark's plain joins return."""
 
+from datetime import date
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from nightmart.operators.joins import NO_CROWDS, Crowds, balanced_join, lookup, unmatched
+from nightmart.operators.buckets import BUCKET_ROWS
+from nightmart.operators.joins import NO_CROWDS, Crowds, balanced_join, lookup, unmatched, wide_lookup
 from nightmart.operators.salting import CROWDED_KEY_ROWS, NO_KEYS, crowded_keys, with_salt
 from nightmart.operators.sizing import SMALL_TABLE_BYTES
+from nightmart.operators.wide_joins import wide_left_join
 from tests.building import frame
 from tests.comparing import assert_same_rows
+from tests.sessions import at_scale
 
 ROWS = 90_000
 
@@ -116,3 +120,36 @@ def test_joins_that_salt_would_falsify_are_refused(spark):
         balanced_join(numbers, numbers.select(F.col("id").cast("string")), ["id"])
     with pytest.raises(ValueError, match="right side"):
         balanced_join(numbers, numbers, ["id"], "left", crowds=Crowds(right=frozenset([1])))
+
+
+@pytest.mark.parametrize(("children", "parents"), [(400, 60), (400, 0), (0, 60)])
+def test_a_wide_join_returns_the_rows_of_a_plain_one_for_repeated_null_and_crowded_keys(spark, children, parents):
+    session, random = at_scale(spark), Random(3)
+    session.conf.set(BUCKET_ROWS, 30)
+    session.conf.set(CROWDED_KEY_ROWS, 25)
+
+    def drawn(schema, count, *values):
+        choices = ([None, 0, 0, 0, -1, 2**62, 2**62 + 1, -(2**63)], [None, 0, 1, 2, 3], *values)
+        return frame(session, schema, [tuple(map(random.choice, choices)) for _ in range(count)])
+
+    left = drawn("a long, b int, note string, day date", children, [None, "", "📦"], [None, date(1970, 1, 1)])
+    right = drawn("c long, d long, cost double, stock long", parents, [None, 0.1], [None, 2**63 - 1])
+    joined = wide_left_join(left, right, {"a": "c", "b": "d"}, children + parents, crowded_keys(left, ["a", "b"]))
+    plain = left.join(right, [left.a == right.c, left.b == right.d], "left")
+    assert joined.dtypes == plain.dtypes
+    assert_same_rows(joined, plain.collect())
+
+
+def test_a_wide_join_returns_each_pair_once_where_a_key_multiplies_beyond_a_batch(spark):
+    left = spark.range(0, 300, 1, 1).select(F.lit(7).alias("key"), F.col("id").alias("child"))
+    right = spark.range(170).select(F.lit(7).alias("parent_key"), F.col("id").alias("parent"))
+    joined = wide_left_join(left, right, {"key": "parent_key"}, 470)
+    assert_same_rows(joined, [(7, child, 7, parent) for child in range(300) for parent in range(170)])
+
+
+@pytest.mark.parametrize("copies", [False, True])
+def test_a_wide_lookup_spreads_a_key_that_crowds_either_side(skew_aware, copies):
+    crowded, even = lopsided(skew_aware, copies), skew_aware.range(ROWS)
+    skew_aware.conf.set(BUCKET_ROWS, 3_000)
+    assert_spread(wide_lookup(crowded, even, {"key": "id"}, crowded), ROWS)
+    assert_spread(wide_lookup(even, crowded, {"id": "key"}, even), ROWS + ROWS // 3 - 1)

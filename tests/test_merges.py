@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from nightmart import Warehouse
 from nightmart.feeds import CUSTOMER, LINEITEM, NATION, ORDERS, PARTSUPP
-from nightmart.operators.merges import few_new_rows, new_rows, new_whole_rows
+from nightmart.operators.merges import differences, few_new_rows, new_rows, new_whole_rows
+from nightmart.operators.salting import CROWDED_KEY_ROWS
+from nightmart.operators.sizing import estimated_bytes
 from nightmart.plans import customers
 from nightmart.plans.gains import gains_from, missing_rows
 from nightmart.plans.mart import build_mart, refresh_mart, repair, stored
@@ -17,6 +19,7 @@ from nightmart.sources.extract import Extract
 from nightmart.sources.scratch import materialize
 from tests.building import column, crash_at_commit, frame, night, shuffle_files
 from tests.comparing import assert_same_rows
+from tests.sessions import at_scale
 
 
 def bulky_rows(spark, feed):
@@ -223,3 +226,28 @@ def test_a_merge_of_all_of_core_does_not_shuffle_the_rows_that_are_stored_alread
     added = stored(warehouse, DIM_ORDERS).read(["all"])
     assert_same_rows(added, orders.where("o_orderkey % 100 = 0").select(*DIM_ORDERS.columns).collect())
     assert sum(sizes) < 2**20
+
+
+@pytest.mark.parametrize("is_refresh", [False, True])
+def test_lines_that_meet_their_offers_are_shuffled_at_about_their_stored_size(spark, tmp_path, is_refresh):
+    session = at_scale(spark)
+    session.conf.unset(CROWDED_KEY_ROWS)
+
+    def varied_rows(feed, count, **keys):
+        def value(field):
+            number = F.pmod(F.hash("id", F.lit(field.name)), F.lit(50))
+            return F.date_from_unix_date(number) if field.dataType.typeName() == "date" else number
+
+        columns = (keys.get(each.name, value(each)).cast(each.dataType).alias(each.name) for each in feed.core_schema)
+        return materialize(session.range(0, count, 1, 1).select(*columns), "varied")
+
+    lines = varied_rows(LINEITEM, 100_000, l_partkey=F.col("id") % 1000, l_suppkey=F.lit(1))
+    offers = varied_rows(PARTSUPP, 900, ps_partkey=F.col("id"), ps_suppkey=F.lit(1))
+    warehouse, core = Warehouse(session, tmp_path), {LINEITEM: lines, PARTSUPP: offers}
+    with shuffle_files(session) as sizes:
+        if is_refresh:
+            refresh_mart(warehouse, core, [DIM_LINEITEM], arrived=core)
+        else:
+            build_mart(warehouse, core, [DIM_LINEITEM])
+    assert sum(sizes) < 2.5 * estimated_bytes(lines)
+    assert differences(DIM_LINEITEM.rows(core), stored(warehouse, DIM_LINEITEM).read()).isEmpty()

@@ -12,7 +12,7 @@ from nightmart.operators.parsing import parse_lines
 from nightmart.sources.extract import Extract
 from nightmart.sources.scratch import materialize
 from nightmart.sources.tables import Table, in_few_files
-from tests.building import column, final_plan, rows_scanned
+from tests.building import column, final_plan, rows_scanned, shuffle_files
 
 # The JVM interprets a method of this size for ever, several times slower.
 HUGE_METHOD_BYTES = 8000
@@ -33,6 +33,16 @@ def test_a_key_filter_does_not_shuffle_the_rows_that_it_sifts(spark_at_scale):
     assert "BroadcastHashJoin" in plan and "ShuffleQueryStage" not in plan
 
 
+def test_a_filter_of_many_keys_shuffles_little_and_stores_its_rows_unshuffled(spark):
+    keys = spark.range(0, 300_000, 2, 1)
+    with shuffle_files(spark) as making:
+        key_filter = KeyFilter(keys)
+    with shuffle_files(spark) as keeping:
+        kept = key_filter.keep(spark.range(300_000), ["id"])
+    assert keys.exceptAll(kept).isEmpty() and kept.count() < 151_000
+    assert sum(making) < 16 * 150_000 and not keeping
+
+
 @pytest.mark.parametrize(("words", "budget"), [(4, 2**20), (1000, 400)], ids=["saturated", "too large"])
 def test_a_key_filter_is_not_broadcast_unless_it_passes_its_checks(spark, words, budget):
     session = spark.newSession()
